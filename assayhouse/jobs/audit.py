@@ -2,21 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.jobs.bookkeeping import record_outcomes, store_metrics
+from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets, store_metrics
 from assayhouse.operators.audit import artifacts, datasets, report
 from assayhouse.operators.keyed import lookup
-from assayhouse.operators.lakehouse.references import with_datasets
 from assayhouse.operators.runs.queues import waits_for
 from assayhouse.session import materialize, run_together
 from assayhouse.sources.warehouse import Warehouse
 
 
-def resolve_audits(runs: DataFrame, registry: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Audit runs with their training file and whether it can be audited."""
-    return materialize(datasets.with_audit_outcome(with_datasets(runs, registry, manifests, ["train"])))
+def resolve_audits(warehouse: Warehouse, wanted: Column) -> DataFrame:
+    """The wanted runs with their training file and whether it can be audited."""
+    runs = warehouse.read("model_runs").where(wanted)
+    return materialize(datasets.with_audit_outcome(resolve_datasets(warehouse, runs, "train")))
 
 
 def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,8 +36,7 @@ def serve_audit_queue(warehouse: Warehouse, now: datetime) -> DataFrame:
     Each gets a nested JSON report and a result per score. A run whose pinned snapshot does not resolve fails
     alone, since its training data cannot be identified.
     """
-    runs, registry, manifests = map(warehouse.read, ("model_runs", "dataset_registry", "snapshot_manifests"))
-    queue = resolve_audits(runs.where(waits_for("audit")), registry, manifests)
+    queue = resolve_audits(warehouse, waits_for("audit"))
     scores, hashes = score_audits(warehouse, queue)
     has_failed = F.col("outcome") == "bad_ref"
     served = queue.join(scores.select("run_id", "n_hashed", *report.STORED_METRICS), "run_id", "left").withColumns(

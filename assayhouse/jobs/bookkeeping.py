@@ -1,11 +1,12 @@
-"""The writes that several jobs share: results, tags and run statuses. Each is safe to repeat."""
+"""What the queue jobs share: finding a run's data, and writes of results, tags and statuses that can repeat."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse.operators.lakehouse.references import with_datasets
 from assayhouse.operators.ordering import with_next_ids
 from assayhouse.operators.runs.results import metric_list, result_rows
 from assayhouse.operators.runs.state import with_status
@@ -15,6 +16,12 @@ from assayhouse.sources.warehouse import Warehouse
 _POSTING_KEY = ("origin", "origin_id", "run_id")
 
 
+def resolve_datasets(warehouse: Warehouse, runs: DataFrame, role: str) -> DataFrame:
+    """Add to runs where their data for a role is, or why they have none."""
+    registry, manifests = warehouse.read("dataset_registry"), warehouse.read("snapshot_manifests")
+    return with_datasets(runs, registry, manifests, [role], warehouse.use_snapshots)
+
+
 def store_results(warehouse: Warehouse, rows: DataFrame) -> int:
     """Append the result rows of postings that are not stored yet, under ids that follow all earlier ones."""
     table = warehouse.table("run_results")
@@ -22,13 +29,18 @@ def store_results(warehouse: Warehouse, rows: DataFrame) -> int:
     return table.append(with_next_ids(table.missing(rows, _POSTING_KEY), "result_id", table.read(), order))
 
 
-def store_metrics(warehouse: Warehouse, origin: str, runs: DataFrame, names: Sequence[str], now: datetime) -> int:
-    """Store the metric columns of served runs, once per attempt.
+def attempt_id() -> Column:
+    """Tells a run's attempts apart by when the previous one finished.
 
-    An attempt is known by the run's ``finished_at`` as it was picked up. That changes only when the attempt's
-    status is recorded, so a restart stores nothing twice while a run that is retried later stores anew.
+    That changes only once an attempt's outcome is recorded. A restarted job thus recognises its own earlier
+    writes, while a run that is retried later counts as new.
     """
-    attempts = runs.withColumns({"origin_id": F.zeroifnull(F.unix_micros("finished_at")), "created_at": F.lit(now)})
+    return F.zeroifnull(F.unix_micros("finished_at"))
+
+
+def store_metrics(warehouse: Warehouse, origin: str, runs: DataFrame, names: Sequence[str], now: datetime) -> int:
+    """Store the metric columns of served runs, once per attempt."""
+    attempts = runs.withColumns({"origin_id": attempt_id(), "created_at": F.lit(now)})
     return store_results(warehouse, result_rows(attempts, origin, metric_list(names)))
 
 

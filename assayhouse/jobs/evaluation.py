@@ -1,6 +1,5 @@
 """Jobs that evaluate runs and experiments, and learn a cheap judge."""
 
-import json
 from dataclasses import asdict
 from datetime import datetime
 
@@ -8,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse import scoring
-from assayhouse.jobs.bookkeeping import record_outcomes, set_tags, store_metrics
+from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets, set_tags, store_metrics
 from assayhouse.operators.evaluation import context_judge, experiments, metrics
 from assayhouse.operators.evaluation.generation import with_inference_mode
+from assayhouse.operators.evaluation.model_judge import Judge, LikelihoodJudge, judge_samples
 from assayhouse.operators.keyed import lookup
-from assayhouse.operators.lakehouse.references import with_datasets
+from assayhouse.operators.ordering import with_next_ids
 from assayhouse.operators.runs import tags
 from assayhouse.operators.runs.queues import waits_for
 from assayhouse.session import checkpoint, materialize, run_together
@@ -20,6 +20,24 @@ from assayhouse.sources import exports, files
 from assayhouse.sources.warehouse import Warehouse
 
 
+def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | None = None) -> int:
+    """Store a reply for each sample of a queued run that has none yet, and return their number.
+
+    The answer judged is the run's generated one if there is one, else the dataset's own.
+    """
+    replies, answers = warehouse.table("judge_outputs"), warehouse.read("generated_answers")
+    waiting = resolve_datasets(warehouse, warehouse.read("model_runs").where(waits_for("evaluation")), "eval")
+    readers = waiting.select("run_id", F.col("dataset_path").alias("file_path"))
+    wanted = lookup(readers, warehouse.read("eval_samples"), ["file_path"], "inner")
+    unjudged = replies.missing(wanted, metrics.SAMPLE_KEY).join(answers, list(metrics.SAMPLE_KEY), "left")
+    requests = with_next_ids(unjudged, "judgement_id", replies.read(), metrics.SAMPLE_KEY)
+
+    cases = requests.withColumns({"sample_id": F.col("judgement_id"), "answer": F.coalesce("generated_answer", "answer")})
+    judged = judge_samples(cases, judge or LikelihoodJudge.fit(cases)).withColumnRenamed("sample_id", "judgement_id")
+    complete = requests.withColumns({"judged_at": F.lit(now), "model_answer": F.col("generated_answer")})
+    return replies.append(complete.join(judged, "judgement_id").select(replies.read().columns))
+
+
 def serve_evaluation_queue(
     warehouse: Warehouse, now: datetime, threshold: float = scoring.VALIDATION_THRESHOLD
 ) -> DataFrame:
@@ -29,7 +47,7 @@ def serve_evaluation_queue(
     table, and the verdict to the tags. A run without samples fails alone.
     """
     samples, registry = warehouse.read("eval_samples"), warehouse.read("dataset_registry")
-    queue = materialize(_evaluation_queue(warehouse, samples, registry))
+    queue = materialize(_evaluation_queue(warehouse, samples))
     scores = materialize(_queued_scores(queue, warehouse.read("judge_outputs"), samples))
     is_scored = F.isnull("error")
     served = checkpoint(
@@ -87,21 +105,22 @@ def learn_context_judge(
     judge = context_judge.ContextJudge.fit(labelled, n_folds)
     predictions = judge.held_out(labelled)
     quality = context_judge.prediction_quality(predictions) | {"n_folds": n_folds, "seed": seed}
-    files.create_text(spark, files.join(folder, "held_out_quality.json"), json.dumps(quality))
-    files.create_text(spark, files.join(folder, "model.json"), json.dumps(asdict(judge)))
+    files.create_json(spark, files.join(folder, "held_out_quality.json"), quality)
+    files.create_json(spark, files.join(folder, "model.json"), asdict(judge))
     return predictions
 
 
 def load_context_judge(spark: SparkSession, folder: str) -> context_judge.ContextJudge:
     """The judge that ``learn_context_judge`` saved, ready to score new samples."""
-    return context_judge.ContextJudge(**json.loads(files.read_text(spark, files.join(folder, "model.json"))))
+    return context_judge.ContextJudge(**files.read_json(spark, files.join(folder, "model.json")))
 
 
-def _evaluation_queue(warehouse: Warehouse, samples: DataFrame, registry: DataFrame) -> DataFrame:
+def _evaluation_queue(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     waiting = warehouse.read("model_runs").where(waits_for("evaluation"))
-    resolved = with_datasets(waiting, registry, warehouse.read("snapshot_manifests"), ["eval"])
+    resolved = resolve_datasets(warehouse, waiting, "eval")
     sizes = samples.groupBy(F.col("file_path").alias("dataset_path")).agg(F.count("*").alias("n_samples"))
-    queue = with_inference_mode(lookup(resolved, sizes, ["dataset_path"]), warehouse.read("model_files"))
+    from_outside, tuned_here = (warehouse.read(name).select("model_name") for name in ("model_files", "tuned_models"))
+    queue = with_inference_mode(lookup(resolved, sizes, ["dataset_path"]), from_outside.union(tuned_here))
     has_samples = F.isnotnull("n_samples")
     return queue.withColumns(
         {

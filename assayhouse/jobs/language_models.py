@@ -1,0 +1,82 @@
+"""Jobs that fine-tune a small base model for each run, and answer with the fine-tuned models."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assayhouse.functions.numbers import is_finite
+from assayhouse.jobs.bookkeeping import attempt_id, record_outcomes, resolve_datasets, store_metrics
+from assayhouse.jobs.training import load_training_sets
+from assayhouse.operators.evaluation.sampling import sample_answers
+from assayhouse.operators.keyed import latest, lookup
+from assayhouse.operators.ordering import with_position
+from assayhouse.operators.runs.queues import waits_for
+from assayhouse.operators.training.finetuning import BaseModel, finetune, has_usable_settings
+from assayhouse.operators.training.prompts import line_prompts
+from assayhouse.scoring import TRAINING_METRICS
+from assayhouse.session import materialize
+from assayhouse.sources.warehouse import Warehouse
+
+
+def pretrain_base(lines: DataFrame) -> BaseModel:
+    """Pretrain a base model on every well-formed example among landed lines."""
+    return BaseModel.pretrain(materialize(line_prompts(lines).select("prompt")).dropna())
+
+
+def train_and_register(warehouse: Warehouse, runs: DataFrame, base: BaseModel, seed: int = 0) -> DataFrame:
+    """Fine-tune a model for each run and store it in ``tuned_models`` as its model's next version.
+
+    Returns the runs with their version and losses, or their ``error``. A run whose ``model_id`` is a stored
+    model starts from that model's latest version. An attempt that already has its model is not trained again.
+    """
+    models = warehouse.table("tuned_models")
+    loaded, prompts = load_training_sets(warehouse, runs)
+    checked = loaded.withColumns(
+        {"error": F.coalesce("error", F.when(~has_usable_settings(), "bad_settings")), "attempt": attempt_id()}
+    )
+    untrained = models.missing(checked.where(F.isnull("error")), ["run_id", "attempt"])
+    newest = latest(models.read().select("model_name", "version", "layers"), ["model_name"], ["version"])
+    starts = newest.drop("version").toDF("model_id", "start_layers")
+    tuned = materialize(finetune(lookup(untrained, starts, ["model_id"]), prompts, base, seed))
+    converged = checked.select("run_id", "attempt", "model_name").join(tuned.where(is_finite("train_loss")), "run_id")
+    models.append(_with_next_version(converged, warehouse.read("model_runs"), models.read()))
+
+    outcomes = checked.join(models.read().drop("model_name", "layers"), ["run_id", "attempt"], "left")
+    return outcomes.withColumn("error", F.coalesce("error", F.when(F.isnull("version"), "diverged")))
+
+
+def finetune_queue(warehouse: Warehouse, base: BaseModel, now: datetime, seed: int = 0) -> DataFrame:
+    """Train and register every pending fine-tuning run, store its metrics, and hand it to evaluation."""
+    trained = train_and_register(warehouse, warehouse.read("model_runs").where(waits_for("training")), base, seed)
+    is_trained = F.isnull("error")
+    served = trained.withColumns(
+        {
+            "next_status": F.when(is_trained, "evaluating").otherwise("failed"),
+            "registry_name": F.when(is_trained, F.col("model_name")).otherwise(F.col("registry_name")),
+            "registry_version": F.coalesce(F.col("version").cast("string"), "registry_version"),
+        }
+    )
+    store_metrics(warehouse, "training", served, TRAINING_METRICS, now)
+    record_outcomes(warehouse, served, now)
+    return served
+
+
+def answer_evaluation_queue(warehouse: Warehouse, base: BaseModel, seed: int = 0) -> DataFrame:
+    """Sample and store the answers of every run that waits for evaluation with a model in ``tuned_models``."""
+    waiting = warehouse.read("model_runs").where(waits_for("evaluation"))
+    resolved = resolve_datasets(warehouse, waiting, "eval")
+    models = latest(warehouse.read("tuned_models").select("run_id", "version", "layers"), ["run_id"], ["version"])
+    runs = materialize(resolved.select("run_id", "dataset_path").join(models, "run_id"))
+    answers = warehouse.table("generated_answers")
+    answers.upsert(sample_answers(runs, warehouse.read("eval_samples"), base, seed=seed))
+    return answers.read().join(runs, "run_id", "left_semi")
+
+
+def _with_next_version(new_models: DataFrame, runs: DataFrame, models: DataFrame) -> DataFrame:
+    """Versions go on from the highest that a stored model or a run's registry entry has."""
+    registered = runs.select("registry_name", F.col("registry_version").try_cast("bigint"))
+    taken = models.select("model_name", "version").union(registered).groupBy("model_name")
+    numbered = with_position(new_models, ["model_name"], ["run_id"], "version")
+    continued = lookup(numbered, taken.agg(F.max("version").alias("last_version")), ["model_name"])
+    return continued.withColumn("version", F.col("version") + F.zeroifnull("last_version")).drop("last_version")

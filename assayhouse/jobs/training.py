@@ -1,6 +1,5 @@
 """Jobs that prepare training sequences and fit the count-based language model."""
 
-import json
 import time
 from datetime import datetime
 
@@ -8,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import first_label
-from assayhouse.jobs.bookkeeping import record_outcomes
+from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets
 from assayhouse.operators.keyed import lookup, spread
-from assayhouse.operators.lakehouse.references import at_paths, with_datasets
+from assayhouse.operators.lakehouse.references import at_paths
 from assayhouse.operators.runs.queues import waits_for
 from assayhouse.operators.training import bigram
 from assayhouse.operators.training.prompts import format_sft_prompts, line_prompts
@@ -52,9 +51,8 @@ def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame
     A file is read once, however many runs train on it. One bad example makes its whole file unusable.
     """
     length = F.col("training_params.max_seq_length")
-    resolved = materialize(
-        with_datasets(runs, warehouse.read("dataset_registry"), warehouse.read("snapshot_manifests"), ["train"])
-    ).withColumn("max_len", F.when(length >= 1, length).otherwise(MAX_SEQUENCE_LENGTH))
+    max_len = F.when(length >= 1, length).otherwise(MAX_SEQUENCE_LENGTH)
+    resolved = materialize(resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train"))
     prompts = materialize(
         line_prompts(at_paths(warehouse.read("dataset_lines"), resolved)).withColumnRenamed("file_path", "dataset_path")
     )
@@ -120,7 +118,7 @@ def train_next_token_model(
     losses = bigram.BigramModel.load(spark, folder).losses(pairs, ["source_id"])
     stored_losses = materialize(losses, files.join(folder, "metrics.parquet"))
     settings = {"model": "bigram", "max_len": max_len, "discount": discount, "seconds": time.monotonic() - started}
-    files.create_text(spark, files.join(folder, "training.json"), json.dumps(settings))
+    files.create_json(spark, files.join(folder, "training.json"), settings)
     return stored_losses
 
 

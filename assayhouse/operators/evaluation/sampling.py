@@ -1,0 +1,116 @@
+"""Sampled answers from each run's own fine-tuned model."""
+
+from collections.abc import Callable, Iterator
+from functools import cache, partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assayhouse.functions.text import words
+from assayhouse.operators.evaluation.generation import or_failed, with_rag_prompt
+from assayhouse.operators.keyed import lookup
+from assayhouse.operators.ordering import in_batches
+from assayhouse.operators.training import network
+from assayhouse.operators.training.finetuning import BaseModel
+from assayhouse.operators.training.tokens import END_OF_TEXT_ID, FIRST_WORD_ID, UNKNOWN_ID
+
+TEMPERATURE = 0.7
+TOP_P = 0.9
+# A run's layers travel once per batch of this many of its samples.
+SAMPLES_PER_BATCH = 128
+# The share of probability that goes to continuing as the prompt does, which ties the answer to its context.
+COPY_SHARE = 0.5
+# The words of the prompt templates. An answer ends where the model would write one.
+STOP_WORDS = ("###", "Context:", "Question:", "Answer:")
+_ANSWERS = pa.schema({"run_id": pa.int64(), "sample_id": pa.int64(), "reply": pa.string()})
+
+
+def sample_answers(
+    runs: DataFrame,
+    samples: DataFrame,
+    base: BaseModel,
+    temperature: float = TEMPERATURE,
+    top_p: float = TOP_P,
+    seed: int = 0,
+) -> DataFrame:
+    """Answer every sample at each run's ``dataset_path`` with the run's ``layers``, or else the base model's.
+
+    Each answer has its own seed, so neither partitioning nor a retried task changes it. A sample without a
+    question, or one that a broken model fails on, is marked and spoils no other.
+    """
+    spark = runs.sparkSession
+    prompts = with_rag_prompt(samples).select(
+        F.col("file_path").alias("dataset_path"),
+        "sample_id",
+        F.when(F.isnotnull("question"), F.slice(words("prompt"), 1, F.col("input_len"))).alias("words"),
+        "max_new_tokens",
+    )
+    requests = lookup(runs.select("run_id", "dataset_path"), prompts, ["dataset_path"], "inner").drop("dataset_path")
+    batches = in_batches(requests, ["run_id"], ["sample_id"], SAMPLES_PER_BATCH, "requests")
+    model = spark.sparkContext.broadcast((base.tokenizer.vocabulary, base.weights))
+
+    def generate(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, weights = model.value
+        known = {word: index for index, word in enumerate(vocabulary, FIRST_WORD_ID)}
+        for chunk in chunks:
+            for run_id, batch, layers in zip(*chunk.columns, strict=True):
+                predict, answers = _predictor(weights | network.from_bytes(layers.as_py())), []
+                for request in batch.as_py():
+                    key = {"run_id": run_id.as_py(), "sample_id": request["sample_id"]}
+                    random = np.random.default_rng([seed, *(part % 2**64 for part in key.values())])
+                    draw = partial(draw_token, temperature=temperature, top_p=top_p, random=random)
+                    answers.append(key | {"reply": _continue(request, vocabulary, known, predict, draw)})
+                yield pa.RecordBatch.from_pylist(answers, _ANSWERS)
+
+    tasks = lookup(batches, runs.select("run_id", "layers"), ["run_id"]).select("run_id", "requests", "layers")
+    replies = tasks.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        generate, "run_id bigint, sample_id bigint, reply string"
+    )
+    return replies.select(
+        "run_id", "sample_id", or_failed("reply").alias("generated_answer"), F.isnull("reply").alias("failed")
+    )
+
+
+def draw_token(weights: np.ndarray, temperature: float, top_p: float, random: np.random.Generator) -> int:
+    """Nucleus sampling: sharpen by the temperature, then draw among the likeliest tokens that reach ``top_p``."""
+    order = np.argsort(-weights)
+    cumulative = np.cumsum((weights[order] / weights[order[0]]) ** (1 / temperature))
+    nucleus_mass = cumulative[np.searchsorted(cumulative, top_p * cumulative[-1])]
+    return int(order[np.searchsorted(cumulative, random.random() * nucleus_mass)])
+
+
+def _predictor(weights: network.Weights) -> Callable[[int], np.ndarray]:
+    return cache(lambda previous: np.exp(network.log_probabilities(weights, previous)))
+
+
+def _continue(
+    request: dict,
+    vocabulary: list[str],
+    known: dict[str, int],
+    predict: Callable[[int], np.ndarray],
+    draw: Callable[[np.ndarray], int],
+) -> str | None:
+    """Prompt words outside the vocabulary get ids of their own for this answer, so they can be copied."""
+    if request["words"] is None:
+        return None
+    n_ids, extra = FIRST_WORD_ID + len(vocabulary), {}
+    prompt, stops = (
+        np.array([known.get(word) or extra.setdefault(word, n_ids + len(extra)) for word in text])
+        for text in (request["words"], STOP_WORDS)
+    )
+    spelling, answer, previous = vocabulary + list(extra), [], prompt[-1]
+    while len(answer) < request["max_new_tokens"]:
+        followers = prompt[1:][prompt[:-1] == previous] if answer else prompt
+        weights = np.bincount(followers, minlength=n_ids + len(extra)) * (COPY_SHARE / max(len(followers), 1))
+        weights[:n_ids] += (1 - COPY_SHARE) * predict(previous if previous < n_ids else UNKNOWN_ID)
+        weights[END_OF_TEXT_ID] = weights[END_OF_TEXT_ID] + weights[stops].sum() if answer else 0
+        weights[UNKNOWN_ID] = weights[stops] = 0
+        if not weights.sum() > 0:
+            return None
+        previous = draw(weights)
+        if previous == END_OF_TEXT_ID:
+            break
+        answer.append(spelling[previous - FIRST_WORD_ID])
+    return " ".join(answer)

@@ -1,0 +1,140 @@
+"""Fine-tuning of many runs at once.
+
+Spark reduces each training file to token-pair counts, once however many runs use it and however large it is.
+What is left is bounded by the vocabulary, and the runs are then optimised side by side across the cluster.
+"""
+
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from assayhouse.functions.logic import all_of
+from assayhouse.functions.numbers import is_finite, perplexity
+from assayhouse.operators.keyed import lookup
+from assayhouse.operators.ordering import in_batches
+from assayhouse.operators.runs.requests import setting
+from assayhouse.operators.training import network
+from assayhouse.operators.training.bigram import count_pairs
+from assayhouse.operators.training.tokens import END_OF_TEXT_ID, FIRST_WORD_ID, WordTokenizer, with_token_ids
+from assayhouse.sources import files
+
+# A file's counts travel once per batch of this many runs that train on it.
+RUNS_PER_BATCH = 8
+_PRETRAINING = network.Schedule(epochs=12, batch_size=128, learning_rate=0.03, warmup_steps=0)
+_TUNED = """
+    run_id bigint, n_examples bigint, total_steps bigint, base_loss double, train_loss double,
+    train_runtime double, layers binary"""
+
+
+@dataclass(frozen=True)
+class BaseModel:
+    """A pretrained model: its tokenizer and all its weights."""
+
+    tokenizer: WordTokenizer
+    weights: network.Weights
+
+    @classmethod
+    def pretrain(cls, prompts: DataFrame, n_words: int = 1022, width: int = 32, seed: int = 0) -> "BaseModel":
+        """Train a model on whole prompts. Only their pair counts, at most ``n_words`` squared, are gathered."""
+        tokenizer = WordTokenizer.fit(prompts, "prompt", n_words)
+        ended = with_token_ids(prompts, tokenizer).withColumn("token_ids", _with_end_of_text())
+        pairs = count_pairs(ended, "token_ids", F.lit(END_OF_TEXT_ID), []).toArrow()
+        n_ids = FIRST_WORD_ID + len(tokenizer.vocabulary)
+        data = network.PairCounts.of(*(column.to_numpy() for column in pairs.columns), n_ids)
+        return cls(tokenizer, network.pretrain(data, width, _PRETRAINING, np.random.default_rng(seed)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BaseModel":
+        weights = network.from_bytes(files.read_bytes(spark, files.join(folder, "weights.npz")))
+        return cls(WordTokenizer.load(spark, folder), weights)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.tokenizer.save(spark, folder)
+        files.create_bytes(spark, files.join(folder, "weights.npz"), network.to_bytes(self.weights))
+
+
+def training_settings() -> Column:
+    """A run's optimiser and adapter settings, with defaults filled in. ``lora`` is null for full tuning."""
+    names = ("r", "lora_alpha", "lora_dropout", "target_modules")
+    lora = F.struct(*(setting(f"training_params.lora.{name}").alias(name) for name in names))
+    accumulated = setting("training_params.gradient_accumulation_steps").cast("bigint")
+    return F.struct(
+        setting("training_params.epochs").alias("epochs"),
+        (setting("training_params.batch_size") * accumulated).alias("batch_size"),
+        setting("training_params.learning_rate").alias("learning_rate"),
+        setting("training_params.warmup_steps").alias("warmup_steps"),
+        F.when(F.isnotnull("training_params.lora"), lora).alias("lora"),
+    )
+
+
+def has_usable_settings() -> Column:
+    """Whether a run's settings are within the ranges that the optimiser can work with."""
+    own = training_settings()
+    lora, rate = own["lora"], own["learning_rate"]
+    usable_lora = (lora["r"] >= 1) & (lora["lora_dropout"] >= 0) & (lora["lora_dropout"] < 1)
+    counts = [own["epochs"] >= 1, own["batch_size"] >= 1, own["warmup_steps"] >= 0]
+    return all_of([*counts, is_finite(rate), rate > 0, lora.isNull() | usable_lora])
+
+
+def finetune(runs: DataFrame, prompts: DataFrame, base: BaseModel, seed: int = 0) -> DataFrame:
+    """Train one model per run, and return its merged ``layers`` with its losses before and after.
+
+    A run has ``dataset_path``, ``max_len`` and ``training_params``, and ``start_layers`` if it builds on an
+    earlier fine-tuned model. Its randomness comes from its id, so a retried task gives the same model.
+    """
+    spark, layout = runs.sparkSession, ["dataset_path", "max_len"]
+    encoded = lookup(with_token_ids(prompts, base.tokenizer), runs.select(layout).distinct(), layout[:1], "inner")
+    windows = encoded.withColumn("token_ids", F.slice(_with_end_of_text(), 1, F.col("max_len")))
+    counted = count_pairs(windows, "token_ids", F.lit(END_OF_TEXT_ID), layout)
+    pairs = counted.groupBy(layout).agg(F.collect_list(F.struct("previous", "token", "n")).alias("pairs"))
+
+    orders = runs.select(*layout, "run_id", "start_layers", training_settings().alias("settings"))
+    batches = lookup(in_batches(orders, layout, ["run_id"], RUNS_PER_BATCH, "runs"), pairs, layout, "inner")
+    weights, schema = spark.sparkContext.broadcast(base.weights), StructType.fromDDL(_TUNED)
+    arrow_schema = to_arrow_schema(schema)
+
+    def train(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for batch, counts in zip(chunk["runs"], chunk["pairs"], strict=True):
+                columns = (column.to_numpy() for column in counts.values.flatten())
+                data = network.PairCounts.of(*columns, len(weights.value["embedding"]))
+                tuned = [_train_one(run, data, weights.value, seed) for run in batch.as_py()]
+                yield pa.RecordBatch.from_pylist(tuned, arrow_schema)
+
+    tasks = batches.select("runs", "pairs").repartition(spark.sparkContext.defaultParallelism)
+    return tasks.mapInArrow(train, schema).withColumns(
+        {
+            "perplexity": perplexity(F.col("train_loss")),
+            "train_samples_per_second": F.try_divide("n_examples", "train_runtime"),
+        }
+    )
+
+
+def _with_end_of_text() -> Column:
+    return F.array_append("token_ids", END_OF_TEXT_ID)
+
+
+def _train_one(run: dict, data: network.PairCounts, base: network.Weights, seed: int) -> dict:
+    started, random = time.perf_counter(), np.random.default_rng([seed, run["run_id"] % 2**64])
+    start, lora = base | network.from_bytes(run["start_layers"]), run["settings"].pop("lora")
+    schedule = network.Schedule(**run["settings"])
+    if lora:
+        layers = network.tune_adapters(start, data, schedule, lora, random)
+    else:
+        layers = network.tune_layers(start, data, schedule, random)
+    return {
+        "run_id": run["run_id"],
+        "n_examples": int(data.counts[data.previous == END_OF_TEXT_ID].sum()),
+        "total_steps": schedule.n_steps(data),
+        "base_loss": network.mean_loss(start, data),
+        "train_loss": network.mean_loss(start | layers, data),
+        "train_runtime": time.perf_counter() - started,
+        "layers": network.to_bytes(layers),
+    }

@@ -1,0 +1,152 @@
+"""The arithmetic of a small neural next-token model, as it runs inside one task.
+
+The model embeds the previous token, passes it through one residual block, and scores the vocabulary. A text
+thus reduces to counts of token pairs, which Spark aggregates; the code here sees only that bounded matrix.
+"""
+
+import io
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+# The linear layers that fine-tuning may change. The embedding and the output head stay frozen.
+TUNABLE_LAYERS = ("up_proj", "down_proj")
+
+
+class PairCounts(NamedTuple):
+    """``counts[i, token]`` is how often ``token`` follows ``previous[i]``."""
+
+    previous: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, previous: np.ndarray, token: np.ndarray, n: np.ndarray, n_ids: int) -> "PairCounts":
+        contexts, rows = np.unique(previous, return_inverse=True)
+        counts = np.zeros((len(contexts), n_ids), np.float32)
+        counts[rows, token] = n
+        return cls(contexts, counts)
+
+
+class Schedule(NamedTuple):
+    """Adam with a linear warm-up and decay. A batch is ``batch_size`` contexts with all their occurrences."""
+
+    epochs: int
+    batch_size: int
+    learning_rate: float
+    warmup_steps: int
+
+    def n_steps(self, data: PairCounts) -> int:
+        return self.epochs * math.ceil(len(data.previous) / self.batch_size)
+
+
+def log_probabilities(weights: Weights, previous: np.ndarray) -> np.ndarray:
+    """One row of next-token log probabilities for each previous token."""
+    return _forward(weights, previous)[-1]
+
+
+def mean_loss(weights: Weights, data: PairCounts) -> float:
+    """Mean negative log probability of all counted tokens."""
+    weighted = data.counts * log_probabilities(weights, data.previous)
+    return float(-weighted.sum(dtype=np.float64) / data.counts.sum(dtype=np.float64))
+
+
+def pretrain(data: PairCounts, width: int, schedule: Schedule, random: np.random.Generator) -> Weights:
+    """Train all weights from a random start."""
+    n_ids = data.counts.shape[1]
+    shapes = {"embedding": (n_ids, width), "head": (width, n_ids)} | dict.fromkeys(TUNABLE_LAYERS, (width, width))
+    weights = {name: _random_matrix(shape, width, random) for name, shape in shapes.items()}
+    _optimise(weights, lambda batch: _gradients(weights, batch, frozen_ends=False), data, schedule, random)
+    return weights
+
+
+def tune_layers(base: Weights, data: PairCounts, schedule: Schedule, random: np.random.Generator) -> Weights:
+    """Fine-tune the tunable layers in full, and return them."""
+    layers = {name: base[name].copy() for name in TUNABLE_LAYERS}
+    _optimise(layers, lambda batch: _gradients(base | layers, batch), data, schedule, random)
+    return layers
+
+
+def tune_adapters(
+    base: Weights, data: PairCounts, schedule: Schedule, lora: dict, random: np.random.Generator
+) -> Weights:
+    """Train low-rank adapters (Hu et al., arXiv:2106.09685), and return the layers with them merged in.
+
+    If the model has none of the requested ``target_modules``, all its tunable layers get an adapter.
+    """
+    targets = [name for name in TUNABLE_LAYERS if name in lora["target_modules"]] or TUNABLE_LAYERS
+    width, scale, dropout = base["head"].shape[0], lora["lora_alpha"] / lora["r"], lora["lora_dropout"]
+    factors = {f"{name}.a": _random_matrix((width, lora["r"]), width, random) for name in targets}
+    factors |= {f"{name}.b": np.zeros((lora["r"], width), np.float32) for name in targets}
+
+    def merged(gain: np.ndarray | float) -> Weights:
+        return {name: base[name] + gain * factors[f"{name}.a"] @ factors[f"{name}.b"] for name in targets}
+
+    def factor_gradients(batch: PairCounts) -> Weights:
+        gain = (random.random((width, 1)) >= dropout) * np.float32(scale / (1 - dropout))
+        layer = _gradients(base | merged(gain), batch)
+        of_a = {f"{name}.a": gain * layer[name] @ factors[f"{name}.b"].T for name in targets}
+        return of_a | {f"{name}.b": (gain * factors[f"{name}.a"]).T @ layer[name] for name in targets}
+
+    _optimise(factors, factor_gradients, data, schedule, random)
+    return {name: base[name] for name in TUNABLE_LAYERS} | merged(scale)
+
+
+def to_bytes(weights: Weights) -> bytes:
+    """Weights as an ``.npz`` archive, which holds no executable content."""
+    buffer = io.BytesIO()
+    np.savez(buffer, **weights)
+    return buffer.getvalue()
+
+
+def from_bytes(content: bytes | None) -> Weights:
+    """The weights in an ``.npz`` archive; none for ``None``."""
+    return dict(np.load(io.BytesIO(content), allow_pickle=False)) if content else {}
+
+
+def _random_matrix(shape: tuple[int, int], width: int, random: np.random.Generator) -> np.ndarray:
+    return random.standard_normal(shape, np.float32) / np.float32(math.sqrt(width))
+
+
+def _forward(weights: Weights, previous: np.ndarray) -> tuple[np.ndarray, ...]:
+    embedded = weights["embedding"][previous]
+    inner = np.tanh(embedded @ weights["up_proj"])
+    hidden = embedded + inner @ weights["down_proj"]
+    logits = hidden @ weights["head"]
+    logits -= logits.max(axis=-1, keepdims=True)
+    return embedded, inner, hidden, logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
+
+
+def _gradients(weights: Weights, batch: PairCounts, frozen_ends: bool = True) -> Weights:
+    embedded, inner, hidden, log_p = _forward(weights, batch.previous)
+    at_logits = np.exp(log_p) * batch.counts.sum(axis=1, keepdims=True) - batch.counts
+    at_hidden = at_logits @ weights["head"].T
+    at_inner = at_hidden @ weights["down_proj"].T * (1 - inner**2)
+    gradients = {"up_proj": embedded.T @ at_inner, "down_proj": inner.T @ at_hidden}
+    if not frozen_ends:
+        gradients |= {"head": hidden.T @ at_logits, "embedding": np.zeros_like(weights["embedding"])}
+        gradients["embedding"][batch.previous] = at_hidden + at_inner @ weights["up_proj"].T
+    return gradients
+
+
+def _optimise(
+    parameters: Weights,
+    gradients_of: Callable[[PairCounts], Weights],
+    data: PairCounts,
+    schedule: Schedule,
+    random: np.random.Generator,
+) -> None:
+    means, squares = dict.fromkeys(parameters, 0.0), dict.fromkeys(parameters, 0.0)
+    step, n_steps, warmup = 0, schedule.n_steps(data), schedule.warmup_steps
+    for _ in range(schedule.epochs):
+        order = random.permutation(len(data.previous))
+        for start in range(0, len(order), schedule.batch_size):
+            step, rows = step + 1, order[start : start + schedule.batch_size]
+            pace = step / warmup if step <= warmup else (n_steps - step + 1) / (n_steps - warmup)
+            rate = schedule.learning_rate * pace * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            for name, gradient in gradients_of(PairCounts(data.previous[rows], data.counts[rows])).items():
+                means[name] = 0.9 * means[name] + 0.1 * gradient
+                squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
+                parameters[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)

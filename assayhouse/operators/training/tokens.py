@@ -78,7 +78,7 @@ class SubwordTokenizer:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "SubwordTokenizer":
-        definition = files.read_text(spark, path)
+        definition = files.read_bytes(spark, path).decode()
         candidates = map(_parse_tokenizer(definition).token_to_id, _PADDING_TOKENS)
         pad_id = next((token_id for token_id in candidates if token_id is not None), None)
         if pad_id is None:
@@ -86,7 +86,7 @@ class SubwordTokenizer:
         return cls(definition, pad_id)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        files.create_text(spark, files.join(folder, "tokenizer.json"), self.definition)
+        files.create_bytes(spark, files.join(folder, "tokenizer.json"), self.definition.encode())
 
     def encode(self, spark: SparkSession, text: Column | str) -> Column:
         definition = spark.sparkContext.broadcast(self.definition)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayhouse.declarations import load_import_rules
 from assayhouse.jobs import audit as jobs
 from assayhouse.operators.audit import artifacts, datasets, dynamic_tests, personal_data, report, supply_chain
+from assayhouse.operators.audit.named_entities import named_entities
 from assayhouse.operators.runs import results
 from assayhouse.operators.runs.queues import is_audit
 from assayhouse.plans import AS_OF
@@ -19,6 +20,11 @@ def pii_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.pii_findings(read_table(spark, data_dir, "bronze_qa"))
 
 
+def pii_named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of people, places and organisations in the Bronze texts, which patterns miss."""
+    return named_entities(read_table(spark, data_dir, "bronze_qa"))
+
+
 def curation_pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: how many examples pass curation, and how they score for personal data."""
     return personal_data.curation_report(read_table(spark, data_dir, "bronze_qa"))
@@ -46,9 +52,8 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_audit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit run's data-poisoning score, from its training file's personal data and integrity."""
-    names = ("model_runs", "dataset_registry", "snapshot_manifests", "dataset_lines")
-    runs, registry, manifests, lines = read_tables(spark, data_dir, *names)
-    return datasets.data_audit_scores(jobs.resolve_audits(runs.where(is_audit()), registry, manifests), lines)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return datasets.data_audit_scores(jobs.resolve_audits(warehouse, is_audit()), warehouse.read("dataset_lines"))
 
 
 def hash_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +123,7 @@ def ml_sec_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested report that each audit run would get today: scores by phase, file hashes, overall score."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    runs, registry, manifests = map(warehouse.read, ("model_runs", "dataset_registry", "snapshot_manifests"))
-    audits = jobs.resolve_audits(runs.where(is_audit()), registry, manifests)
+    audits = jobs.resolve_audits(warehouse, is_audit())
     return report.security_reports(*jobs.score_audits(warehouse, audits))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.jobs import evaluation as jobs
 from assayhouse.operators.evaluation import generation, lexical, metrics
+from assayhouse.operators.evaluation.model_judge import Judge, LikelihoodJudge, judge_samples
 from assayhouse.operators.inference import Model
 from assayhouse.operators.runs import results
 from assayhouse.plans import AS_OF
@@ -73,6 +74,12 @@ def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexical.judge_agreement(judged, lexical.lexical_scores(samples))
 
 
+def judge_with_language_model(spark: SparkSession, data_dir: str, judge: Judge | None = None) -> DataFrame:
+    """A language model's statements, verdicts, questions and embeddings for every sample, and its metrics."""
+    samples = _samples(spark, data_dir)
+    return judge_samples(samples, judge or LikelihoodJudge.fit(samples))
+
+
 def inference_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question, generated answer, ground truth and scores per sample, as read back from JSON Lines."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -116,7 +116,7 @@ def read_pinned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scratch_layers(spark: SparkSession, data_dir: str) -> jobs.Layers:
-    return jobs.Layers.of(Warehouse.scratch(spark, data_dir, ["bronze_qa"]))
+    return jobs.Layers.of(Warehouse.scratch(spark, data_dir, inherited=["bronze_qa"]))
 
 
 def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,10 @@ from assayhouse.streaming import bronze, run_events, scores
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty Bronze layer after all landed lines were streamed into it, each exactly once."""
-    warehouse = Warehouse.scratch(spark, data_dir, names=())
-    layer, checkpoint_folder = warehouse.table("bronze_qa"), warehouse.path("checkpoints", "bronze_qa")
-    bronze.start_bronze_ingest(table_path(data_dir, "dataset_lines"), layer, checkpoint_folder).awaitTermination()
-    is_corrupt = F.isnotnull("corrupt_record").alias("is_corrupt")
-    return layer.read().select("file_path", "line_no", *TEXT_COLUMNS, is_corrupt, "ingestion_ts", *BATCH_KEY)
+    warehouse = Warehouse.scratch(spark, data_dir, inherited=())
+    bronze.start_bronze_ingest(table_path(data_dir, "dataset_lines"), warehouse).awaitTermination()
+    layer = warehouse.read("bronze_qa").withColumn("is_corrupt", F.isnotnull("corrupt_record"))
+    return layer.select("file_path", "line_no", *TEXT_COLUMNS, "is_corrupt", "ingestion_ts", *BATCH_KEY)
 
 
 def run_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

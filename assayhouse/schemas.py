@@ -77,11 +77,21 @@ LINEAGE_COLUMNS = {
     "run_results": "origin string, origin_id bigint, entry_pos int",
 }
 
+# Tables that a job reads before its first write to them.
+JOB_SCHEMAS = {
+    "generated_answers": "run_id bigint, sample_id bigint, generated_answer string, failed boolean",
+    "tuned_models": """
+        model_name string, version bigint, run_id bigint, attempt bigint, n_examples bigint,
+        total_steps bigint, base_loss double, train_loss double, perplexity double, train_runtime double,
+        train_samples_per_second double, layers binary""",
+}
+
 # Tables in which a newer row replaces the older one with the same key. All others are append-only.
 TABLE_KEYS = {
     "approval_gates": ("event_id",),
     "artifact_hashes": ("model_name", "rel_path"),
     "error_bursts": ("window_start",),
+    "generated_answers": ("run_id", "sample_id"),
     "inference_tables": ("run_id", "sample_id"),
     "model_runs": ("run_id",),
     "model_stages": ("entity_id",),
@@ -98,6 +108,6 @@ JSON_TABLES = ("inference_tables", "security_reports")
 
 
 def stored_schema(name: str) -> str | None:
-    """The schema of a stored input table; ``None`` for a table that takes the schema of its first write."""
-    parts = [columns[name] for columns in (INPUT_SCHEMAS, LINEAGE_COLUMNS) if name in columns]
+    """The schema of a stored table; ``None`` for a table that takes the schema of its first write."""
+    parts = [columns[name] for columns in (INPUT_SCHEMAS, LINEAGE_COLUMNS, JOB_SCHEMAS) if name in columns]
     return ", ".join(parts) or None

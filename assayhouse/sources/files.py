@@ -1,5 +1,6 @@
 """Small metadata files on any Hadoop file system: local disk, HDFS or an object store."""
 
+import json
 import uuid
 from contextlib import closing
 
@@ -47,23 +48,33 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return 0 if matches is None else len(matches)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def read_json(spark: SparkSession, path: str):
+    """The value in a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def create_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a small JSON file, as ``create_bytes`` does."""
+    create_bytes(spark, path, json.dumps(value, indent=1, ensure_ascii=False).encode())
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,7 @@
 """Readers that turn landed text files into the line, sample and request tables.
 
 A path names one file, a folder or a glob, and a missing one is an error. A folder called ``*.jsonl``, such as
-a Gold export, counts as one file made of its parts.
+a Gold export, counts as one file made of its parts. A ``*.parquet`` path holds the finished table already.
 """
 
 import json
@@ -34,16 +34,15 @@ def read_lines(
     batch_id: str | None = None,
     numbered: bool = True,
 ) -> DataFrame:
-    """JSON Lines files as a ``dataset_lines`` table; a ``*.parquet`` path is such a table already.
+    """JSON Lines files as a ``dataset_lines`` table.
 
     Blank and malformed lines are kept. Numbering the lines of text files takes a sort; without ``numbered``,
     reading is one pass and ``line_no`` is null.
     """
-    reader = configure(spark).read
     if is_parquet(path):
-        lines = reader.schema(INPUT_SCHEMAS["dataset_lines"]).parquet(str(path))
+        lines = _read_parquet(spark, "dataset_lines", path)
     else:
-        lines = as_lines(scan_text(reader, path), numbered)
+        lines = as_lines(scan_text(configure(spark).read, path), numbered)
     return with_lineage(lines, source_id, batch_id)
 
 
@@ -83,6 +82,8 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
 
     A sample without a ``sample_id`` of its own gets a stable one from its file and line.
     """
+    if is_parquet(path):
+        return _read_parquet(spark, "eval_samples", path)
     records = json_values.objects(F.array("raw_line"))
     typed = F.transform(records, lambda record: F.try_variant_get(record, "$", _SAMPLE_FIELDS))
     samples = read_lines(spark, path).select("file_path", "line_no", F.inline(typed))
@@ -91,9 +92,9 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_run_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Files with one JSON request per line as a ``run_requests`` table, or such a table itself."""
+    """Files with one JSON request per line as a ``run_requests`` table."""
     if is_parquet(path):
-        return configure(spark).read.schema(INPUT_SCHEMAS["run_requests"]).parquet(str(path))
+        return _read_parquet(spark, "run_requests", path)
     lines = read_lines(spark, path).where(~is_blank("raw_line"))
     return lines.select(
         F.xxhash64("file_path", "line_no", "raw_line").alias("request_id"),
@@ -104,7 +105,7 @@ def read_run_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_experiments(spark: SparkSession, path: str) -> DataFrame:
-    """Experiment files in YAML or JSON as a ``run_requests`` table, or such a table itself."""
+    """Experiment files in YAML or JSON as a ``run_requests`` table."""
     if is_parquet(path):
         return read_run_requests(spark, path)
     documents = configure(spark).read.text(str(path), wholetext=True, recursiveFileLookup=True)
@@ -119,6 +120,10 @@ def read_experiments(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(str(path))
+
+
 def _yaml_as_json(documents: pd.Series) -> pd.Series:
     import yaml
 

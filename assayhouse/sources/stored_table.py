@@ -2,19 +2,19 @@
 
 Each write goes to a new sub-folder, a *segment*, and counts only once a small version file lists it::
 
-    silver/segments/00000002-5f0c.../part-*.parquet
+    silver/segments/00000000-5f0c.../part-*.parquet
     silver/versions/00000002.json
 
 A stopped write is therefore invisible, and a DataFrame read earlier stays valid while the table changes. No
 file is ever overwritten or deleted. A table takes one writer at a time; a second one fails when it commits.
 """
 
-import json
+import re
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,8 @@ from assayhouse.sources import files
 
 # A keyed table is rewritten as one segment when it has this many, which bounds the cost of reading it.
 MAX_KEYED_SEGMENTS = 32
-_SEGMENT_NAME = "[0-9]{8}-[0-9a-f]{32}"
+# A segment's name starts with its place in the table, so later changes sort after earlier ones.
+_SEGMENT_NAME = r"/segments/([0-9]{8}-[0-9a-f]{32})(?:/[^/]+)?$"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class _Version:
 class StoredTable:
     """An append-only table or, with a ``key``, one in which the newest row of each key counts.
 
-    ``seed`` names existing Parquet data that the table starts from. It is read in place and never changed.
+    The table starts from ``seed``, another table or a Parquet path, which is read in place and never changed.
     Writes may add columns; older rows read as null there. Every write returns the number of rows written.
     """
 
@@ -49,14 +50,14 @@ class StoredTable:
         *,
         schema: str | None = None,
         key: Sequence[str] = (),
-        seed: str | None = None,
+        seed: "str | StoredTable | None" = None,
         file_format: str = "parquet",
     ):
         self.spark = configure(spark)
         self.path = files.qualified(spark, path)
         self.key = list(key)
         self._declared_schema = schema
-        self._seed = seed and files.qualified(spark, seed)
+        self._seed = seed
         self._format = file_format
 
     def segments(self) -> list[str]:
@@ -74,13 +75,10 @@ class StoredTable:
     def segments_holding(self, keys: DataFrame) -> list[str]:
         """The segments with a row that equals a row of ``keys`` in all columns of ``keys``."""
         segments = self.segments()
-        name = F.regexp_extract("_metadata.file_path", rf"/segments/({_SEGMENT_NAME})/[^/]+\z", 1)
-        rows = self.read_segments(segments).select(*keys.columns, name.alias("_segment")).distinct()
+        rows = self.read_segments(segments).select(*keys.columns, _segment_of_row()).distinct()
         matches = rows.join(keys, keys.columns, "left_semi").select("_segment").distinct()
         names = {row[0] for row in matches.collect()}
-        own = files.join(self.path, "segments", "")
-        # Rows of the seed, which is no folder of this table, come with an empty name.
-        return [path for path in segments if (path.removeprefix(own) if path.startswith(own) else "") in names]
+        return [path for path in segments if "".join(re.findall(_SEGMENT_NAME, path)) in names]
 
     def read(self) -> DataFrame:
         """The rows as of now. A table that does not exist yet is empty if its schema is declared."""
@@ -90,7 +88,7 @@ class StoredTable:
         base, changes = self._scan(version, version.segments[:1]), self._scan(version, version.segments[1:])
         unchanged = base.join(changes, self.key, "left_anti").select(base.columns)
         if len(version.segments) > 2:
-            changes = latest(changes, self.key, ["_metadata.file_path"])
+            changes = latest(changes, self.key, [_segment_of_row()])
         return unchanged.unionByName(changes)
 
     def read_segments(self, segments: Sequence[str]) -> DataFrame:
@@ -138,8 +136,10 @@ class StoredTable:
     def _version(self) -> _Version:
         number = files.count_matches(self.spark, files.join(self.path, "versions", "*.json"))
         if number:
-            return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
-        return _Version(segments=[self._seed] if self._seed else [])
+            return _Version(**files.read_json(self.spark, self._version_file(number)))
+        if isinstance(self._seed, StoredTable):
+            return replace(self._seed._version(), number=0)
+        return _Version(segments=[files.qualified(self.spark, self._seed)] if self._seed else [])
 
     def _version_file(self, number: int) -> str:
         return files.join(self.path, "versions", f"{number:08d}.json")
@@ -162,7 +162,7 @@ class StoredTable:
     ) -> int:
         number = version.number + 1
         schema = _widened(self._schema(version), rows.schema)
-        segment = files.join(self.path, "segments", f"{number:08d}-{uuid.uuid4().hex}")
+        segment = files.join(self.path, "segments", f"{len(kept):08d}-{uuid.uuid4().hex}")
         counter = Observation()
         writer = rows.observe(counter, F.count("*").alias("rows")).write
         writer.format(self._format).option("ignoreNullFields", False).save(segment)
@@ -170,10 +170,15 @@ class StoredTable:
         segments = [*kept, segment] if written or not kept else kept
         if segments != version.segments:
             update = _Version(number, segments, schema.jsonValue(), version.stream_batches | (batches or {}))
-            files.create_text(self.spark, self._version_file(number), json.dumps(asdict(update), indent=1))
+            files.create_json(self.spark, self._version_file(number), asdict(update))
         return written
 
 
+def _segment_of_row() -> Column:
+    """The name of the segment that a row was read from; empty for a plain Parquet seed."""
+    return F.regexp_extract("_metadata.file_path", _SEGMENT_NAME, 1).alias("_segment")
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """``stored`` plus the columns that only ``incoming`` has. A column may not change its type."""
     columns = {column.name: column for column in stored}

@@ -1,7 +1,12 @@
-"""Access to tables by name: a read-only folder of Parquet tables, and the warehouse that jobs write to."""
+"""Tables by name under one root folder.
+
+A table is either plain Parquet data at ``<root>/<name>.parquet``, which is never changed, or a stored table at
+``<root>/<name>``. The first write to a plain table starts a stored one on top of it.
+"""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,33 +16,28 @@ from assayhouse.sources import files
 from assayhouse.sources.stored_table import StoredTable
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
-    return files.join(data_dir, f"{name}.parquet")
-
-
-def find_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = schemas.INPUT_SCHEMAS) -> dict[str, str]:
-    """The paths of those input tables that a data folder has. A missing folder is an error."""
-    if not files.exists(spark, data_dir):
-        raise FileNotFoundError(data_dir)
-    paths = {name: table_path(data_dir, name) for name in names}
-    return {name: path for name, path in paths.items() if files.exists(spark, path)}
+def table_path(root: str, name: str) -> str:
+    """Where a root keeps a plain table, as one Parquet file or a folder of them."""
+    return files.join(root, f"{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read input tables from a data folder with their declared schemas."""
+def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Read input tables with their declared schemas. A missing table is an error."""
     configure(spark)
     return [
-        spark.read.schema(schemas.INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names
+        Warehouse(spark, root).read(name)
+        if files.exists(spark, files.join(root, name, "versions"))
+        else spark.read.schema(schemas.INPUT_SCHEMAS[name]).parquet(table_path(root, name))
+        for name in names
     ]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from a data folder."""
-    return read_tables(spark, data_dir, name)[0]
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one input table."""
+    return read_tables(spark, root, name)[0]
 
 
-def open_table(spark: SparkSession, name: str, path: str, seed: str | None = None) -> StoredTable:
+def open_table(spark: SparkSession, name: str, path: str, seed: str | StoredTable | None = None) -> StoredTable:
     """The stored table at ``path``, with the schema, key and file format that belong to ``name``."""
     return StoredTable(
         spark,
@@ -49,47 +49,51 @@ def open_table(spark: SparkSession, name: str, path: str, seed: str | None = Non
     )
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """A root folder with one stored table per name.
+    """The tables that jobs read and write.
 
-    ``seeds`` maps names to existing Parquet data that those tables start from. ``inputs`` maps names to
-    DataFrames that are read instead of a stored table, such as a folder of landed files. Catalog namespaces
-    start with ``namespace_prefix``, so that several warehouses can share one catalog.
+    Input tables that ``root`` does not have yet start from those under ``base``, without a copy and without
+    changing them. ``inputs`` maps names to DataFrames that are read instead of a table, such as a folder of
+    landed files. Catalog namespaces start with ``namespace_prefix``, so that warehouses can share a catalog.
+    Without ``use_snapshots``, jobs ignore snapshot pins and go by the dataset registry alone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        *,
-        seeds: Mapping[str, str] | None = None,
-        inputs: Mapping[str, DataFrame] | None = None,
-        namespace_prefix: str = "",
-    ):
-        self.spark = spark
-        self.root = files.qualified(spark, root)
-        self.namespace_prefix = namespace_prefix
-        self._seeds = seeds or {}
-        self._inputs = inputs or {}
+    spark: SparkSession
+    root: str
+    base: str | None = None
+    inherited: Collection[str] = tuple(schemas.INPUT_SCHEMAS)
+    inputs: Mapping[str, DataFrame] = field(default_factory=dict)
+    namespace_prefix: str = ""
+    use_snapshots: bool = True
+
+    def __post_init__(self) -> None:
+        if self.base and not files.exists(self.spark, self.base):
+            raise FileNotFoundError(self.base)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str, names: Iterable[str] = schemas.INPUT_SCHEMAS) -> "Warehouse":
-        """A new warehouse in the shared folder that starts from the tables of a data folder, or some of them."""
+    def scratch(cls, spark: SparkSession, base: str, **settings) -> "Warehouse":
+        """A new warehouse in the shared folder, on which jobs can run without touching ``base``."""
         prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
-        return cls(spark, scratch_folder(spark), seeds=find_tables(spark, data_dir, names), namespace_prefix=prefix)
+        return cls(spark, scratch_folder(spark), base, namespace_prefix=prefix, **settings)
 
     def path(self, *names: str) -> str:
-        """A path under the root."""
-        return files.join(self.root, *names)
+        """An absolute path under the root."""
+        return files.plain(self.spark, files.join(self.root, *names))
 
     def new_folder(self, kind: str) -> str:
         """An unused path under ``kind``, for output that counts only once a table points to it."""
         return self.path(kind, uuid.uuid4().hex)
 
     def table(self, name: str) -> StoredTable:
-        """The stored table of that name, which need not exist yet."""
-        return open_table(self.spark, name, self.path(name), self._seeds.get(name))
+        """The table of that name, which need not exist yet."""
+        return open_table(self.spark, name, files.join(self.root, name), self._seed(name))
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._inputs[name] if name in self._inputs else self.table(name).read()
+        """The current rows of a table. An input table that does not exist yet is empty."""
+        return self.inputs[name] if name in self.inputs else self.table(name).read()
+
+    def _seed(self, name: str) -> str | StoredTable | None:
+        if files.exists(self.spark, table_path(self.root, name)):
+            return table_path(self.root, name)
+        return Warehouse(self.spark, self.base).table(name) if self.base and name in self.inherited else None

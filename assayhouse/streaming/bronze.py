@@ -5,14 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayhouse.operators.lakehouse.landing import bronze_rows
 from assayhouse.sources import landed_files, streams
-from assayhouse.sources.stored_table import StoredTable
+from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming.runtime import writer
 
 
 def start_bronze_ingest(
     source_path: str,
-    bronze: StoredTable,
-    checkpoint_folder: str,
+    warehouse: Warehouse,
     source_id: str | None = None,
     every: str | None = None,
     max_files: int | None = None,
@@ -22,6 +21,7 @@ def start_bronze_ingest(
     The source is a folder of JSON Lines files, or a ``*.parquet`` table of lines. Bronze commits a batch's
     number together with its rows, so a batch that is replayed after a stop is recognised.
     """
+    bronze, checkpoint_folder = warehouse.table("bronze_qa"), warehouse.path("checkpoints", "bronze_qa")
     is_table = landed_files.is_parquet(source_path)
     if is_table:
         arriving = streams.read_stream(bronze.spark, "dataset_lines", source_path, max_files)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from assayhouse.plans import sql
 from assayhouse.schemas import INPUT_SCHEMAS
-from assayhouse.sources.warehouse import Warehouse, find_tables
+from assayhouse.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 4, 1, tzinfo=UTC)
 START = datetime(2025, 3, 20, tzinfo=UTC)
@@ -80,8 +80,9 @@ def write_tables(folder: Path, **given: Iterable[dict]) -> str:
 
 
 def warehouse_of(spark: SparkSession, folder: Path, **given: Iterable[dict]) -> Warehouse:
-    seeds = find_tables(spark, write_tables(folder / "seed", **given), given)
-    return Warehouse(spark, str(folder / "warehouse"), seeds=seeds, namespace_prefix=f"{folder.name}_")
+    """A new warehouse that starts from the given tables only."""
+    base = write_tables(folder / "base", **given)
+    return Warehouse(spark, str(folder / "warehouse"), base, list(given), namespace_prefix=f"{folder.name}_")
 
 
 def lines_of(*texts: str, **shared) -> list[dict]:
