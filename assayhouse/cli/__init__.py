@@ -12,7 +12,9 @@ from assayhouse.session import build_session
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the chosen command as ``run``."""
-    parser = argparse.ArgumentParser(prog="assayhouse", description="Spark jobs for language-model data and runs.")
+    parser = argparse.ArgumentParser(
+        prog="assayhouse", description="Spark jobs for language-model data and runs."
+    )
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for module in (lakehouse, runs, models, outputs):
         module.command.add_to(commands)

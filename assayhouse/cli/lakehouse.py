@@ -4,7 +4,16 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayhouse.cli.options import NOW, WAREHOUSE, Commands, open_warehouse, option, required, show_counts, switch
+from assayhouse.cli.options import (
+    NOW,
+    WAREHOUSE,
+    Commands,
+    open_warehouse,
+    option,
+    required,
+    show_counts,
+    switch,
+)
 from assayhouse.declarations import load_source_mappings
 from assayhouse.jobs import lakehouse as jobs
 from assayhouse.operators.lakehouse.landing import UNCHANGED_NAMES
@@ -43,11 +52,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append landed files to Bronze with their lineage."""
     bronze = open_table(spark, "bronze_qa", args.bronze, args.seed)
     mappings = load_source_mappings(args.mapping) if args.mapping else UNCHANGED_NAMES
-    added = jobs.ingest_bronze(_lines(spark, args), bronze, args.catalog_table, args.skip_known_batches, mappings)
+    added = jobs.ingest_bronze(
+        _lines(spark, args), bronze, args.catalog_table, args.skip_known_batches, mappings
+    )
     print(f"added {added} rows")
 
 
-@command(_BRONZE, _SILVER, _STRICT, option("--catalog-table", "the catalog name of Silver", default="silver.qa"))
+@command(
+    _BRONZE, _SILVER, _STRICT, option("--catalog-table", "the catalog name of Silver", default="silver.qa")
+)
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from the Bronze sources that pass the quality gate."""
     layer = open_table(spark, "silver_qa", args.silver)

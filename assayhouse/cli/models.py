@@ -40,21 +40,27 @@ _BASE_MODEL = required("--base-model", "a folder written by the pretrain command
 def prepare_training(spark: SparkSession, args: Namespace) -> None:
     """Write the token sequences of all pending fine-tuning runs for an outside trainer."""
     tokenizer = SubwordTokenizer.from_file(spark, args.tokenizer) if args.tokenizer else None
-    served = training.serve_training_queue(open_warehouse(spark, args, number_lines=True), args.now, tokenizer)
+    served = training.serve_training_queue(
+        open_warehouse(spark, args, number_lines=True), args.now, tokenizer
+    )
     show_counts(served, "next_status", "error")
 
 
 @command(required("--train-files", "JSON Lines training files, or a *.parquet table of lines"), OUTPUT)
 def pretrain(spark: SparkSession, args: Namespace) -> None:
     """Pretrain the small built-in language model."""
-    language_models.pretrain_base(read_lines(spark, args.train_files, numbered=False)).save(spark, args.output)
+    language_models.pretrain_base(
+        read_lines(spark, args.train_files, numbered=False)
+    ).save(spark, args.output)
 
 
 @command(*WAREHOUSE, _BASE_MODEL, TRAIN_FILES, NO_SNAPSHOTS, NOW)
 def finetune(spark: SparkSession, args: Namespace) -> None:
     """Fine-tune and register the built-in model for all pending fine-tuning runs."""
     base = BaseModel.load(spark, args.base_model)
-    show_counts(language_models.finetune_queue(open_warehouse(spark, args), base, args.now), "next_status", "error")
+    show_counts(
+        language_models.finetune_queue(open_warehouse(spark, args), base, args.now), "next_status", "error"
+    )
 
 
 @command(*WAREHOUSE, _BASE_MODEL, EVAL_FILES, NO_SNAPSHOTS)
@@ -85,7 +91,9 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     required("--experiments", "experiment files in YAML or JSON, or a *.parquet table of requests"),
-    required("--eval-files", "the JSON Lines evaluation files that they name, or a *.parquet table of samples"),
+    required(
+        "--eval-files", "the JSON Lines evaluation files that they name, or a *.parquet table of samples"
+    ),
     OUTPUT,
 )
 def run_experiments(spark: SparkSession, args: Namespace) -> None:

@@ -53,7 +53,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
-@command(option("what", "the table", choices=("results", "security", "inference")), *WAREHOUSE, EVAL_FILES, MODEL_STORE, OUTPUT)
+@command(
+    option("what", "the table", choices=("results", "security", "inference")),
+    *WAREHOUSE,
+    EVAL_FILES,
+    MODEL_STORE,
+    OUTPUT,
+)
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export results or the security scoreboard as CSV, or the inference table as JSON Lines."""
     warehouse = open_warehouse(spark, args)

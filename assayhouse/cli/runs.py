@@ -69,7 +69,9 @@ def apply_events(spark: SparkSession, args: Namespace) -> None:
 def resume_runs(spark: SparkSession, args: Namespace) -> None:
     """Set stale runs, failed runs or both back to pending."""
     stale_after = timedelta(minutes=args.stale_minutes)
-    reset = jobs.resume_runs(open_warehouse(spark, args), args.now, args.stale, args.failed, args.dry_run, stale_after)
+    reset = jobs.resume_runs(
+        open_warehouse(spark, args), args.now, args.stale, args.failed, args.dry_run, stale_after
+    )
     reset.select("run_id", "model_name", "reason", "old_status", "status").orderBy("run_id").show(100)
 
 
@@ -90,7 +92,9 @@ def check_reproducibility(spark: SparkSession, args: Namespace) -> int:
     """Exit with 1 unless the successive fine-tuning runs of every model used the same snapshot."""
     runs = open_warehouse(spark, args).read("model_runs")
     if args.pair:
-        checks = lineage.run_pair_checks(literal_rows(spark, [args.pair], "previous_run_id bigint, run_id bigint"), runs)
+        checks = lineage.run_pair_checks(
+            literal_rows(spark, [args.pair], "previous_run_id bigint, run_id bigint"), runs
+        )
     else:
         checks = lineage.successive_run_checks(runs)
     failures = checks.where(checks.verdict != "passed")

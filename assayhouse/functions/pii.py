@@ -20,16 +20,18 @@ PATTERNS = {
 # the previous match, finds the same matches and keeps the search linear on very long words.
 _EMAIL_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
 _ANY_SHAPE = "|".join((PATTERNS | {"email": _EMAIL_START + PATTERNS["email"]}).values())
-# Every shape holds one of these characters, and looking for them is far cheaper than the full search.
-_TELLTALE = "[0-9@/]"
+# The first word of every shape holds a digit, ``@`` or ``/``. Stepping over the words without one in a single
+# match is several times cheaper than trying all shapes at each of their characters.
+_PLAIN_WORDS = r"(?:\A|\s)[^0-9@/]+(?=\s|\z)"
+_SEARCH = f"{_PLAIN_WORDS}|({_ANY_SHAPE})"
 
 
 def pii_hits(text: Column | str) -> Column:
-    """The non-overlapping hits in text order, as ``(entity_type, matched_text)``; null or empty for none.
+    """The non-overlapping hits in text order, as ``(entity_type, matched_text)``; null for null text.
 
     A match whose checksum or value range is wrong is no hit, but still uses up its text.
     """
-    matches = F.when(F.rlike(text, F.lit(_TELLTALE)), F.regexp_extract_all(text, F.lit(_ANY_SHAPE), 0))
+    matches = F.array_remove(F.regexp_extract_all(text, F.lit(_SEARCH), 1), "")
     return F.filter(F.transform(matches, _classified), _is_plausible)
 
 

@@ -22,10 +22,14 @@ def resolve_audits(warehouse: Warehouse, wanted: Column) -> DataFrame:
 def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The scores of resolved audits, and the file hashes of their models. A bad snapshot pin gets neither."""
     runs, model_files = audits.where(F.col("outcome") != "bad_ref"), warehouse.read("model_files")
-    scores = report.audit_scores(runs, warehouse.read("dataset_lines"), model_files, warehouse.read("scan_reports"))
+    scores = report.audit_scores(
+        runs, warehouse.read("dataset_lines"), model_files, warehouse.read("scan_reports")
+    )
     audited_files = lookup(model_files, runs.select("model_name").distinct(), ["model_name"], "left_semi")
     stored_scores, hashes = run_together(
-        warehouse.spark, lambda: materialize(scores), lambda: materialize(artifacts.hash_artifacts(audited_files))
+        warehouse.spark, lambda: materialize(scores), lambda: materialize(
+            artifacts.hash_artifacts(audited_files)
+        )
     )
     return stored_scores, hashes
 
@@ -39,7 +43,8 @@ def serve_audit_queue(warehouse: Warehouse, now: datetime) -> DataFrame:
     queue = resolve_audits(warehouse, waits_for("audit"))
     scores, hashes = score_audits(warehouse, queue)
     has_failed = F.col("outcome") == "bad_ref"
-    served = queue.join(scores.select("run_id", "n_hashed", *report.STORED_METRICS), "run_id", "left").withColumns(
+    scored = queue.join(scores.select("run_id", "n_hashed", *report.STORED_METRICS), "run_id", "left")
+    served = scored.withColumns(
         {
             "next_status": F.when(has_failed, "failed").otherwise("completed"),
             "error": F.when(has_failed, F.col("error")),

@@ -1,4 +1,4 @@
-"""What the queue jobs share: finding a run's data, and writes of results, tags and statuses that can repeat."""
+"""What the queue jobs share: finding a run's data, and repeatable writes of results, tags and statuses."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -38,7 +38,9 @@ def attempt_id() -> Column:
     return F.zeroifnull(F.unix_micros("finished_at"))
 
 
-def store_metrics(warehouse: Warehouse, origin: str, runs: DataFrame, names: Sequence[str], now: datetime) -> int:
+def store_metrics(
+    warehouse: Warehouse, origin: str, runs: DataFrame, names: Sequence[str], now: datetime
+) -> int:
     """Store the metric columns of served runs, once per attempt."""
     attempts = runs.withColumns({"origin_id": attempt_id(), "created_at": F.lit(now)})
     return store_results(warehouse, result_rows(attempts, origin, metric_list(names)))

@@ -32,8 +32,12 @@ def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | N
     unjudged = replies.missing(wanted, metrics.SAMPLE_KEY).join(answers, list(metrics.SAMPLE_KEY), "left")
     requests = with_next_ids(unjudged, "judgement_id", replies.read(), metrics.SAMPLE_KEY)
 
-    cases = requests.withColumns({"sample_id": F.col("judgement_id"), "answer": F.coalesce("generated_answer", "answer")})
-    judged = judge_samples(cases, judge or LikelihoodJudge.fit(cases)).withColumnRenamed("sample_id", "judgement_id")
+    cases = requests.withColumns(
+        {"sample_id": F.col("judgement_id"), "answer": F.coalesce("generated_answer", "answer")}
+    )
+    judged = judge_samples(
+        cases, judge or LikelihoodJudge.fit(cases)
+    ).withColumnRenamed("sample_id", "judgement_id")
     complete = requests.withColumns({"judged_at": F.lit(now), "model_answer": F.col("generated_answer")})
     return replies.append(complete.join(judged, "judgement_id").select(replies.read().columns))
 
@@ -70,7 +74,7 @@ def serve_evaluation_queue(
 
 
 def export_inference_table(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Export the scored samples of all runs that generated their answers as JSON Lines, and read them back."""
+    """Export the scored samples of runs that generated their answers as JSON Lines, and read them back."""
     runs = with_inference_mode(warehouse.read("model_runs"), warehouse.read("model_files"))
     generating = runs.where(F.col("inference_mode") == "model")
     scores = metrics.score_runs(warehouse.read("judge_outputs"), generating, ["model_answer"])
@@ -88,10 +92,14 @@ def run_experiments(requests: DataFrame, samples: DataFrame, folder: str) -> Dat
     invalid = parsed.where(F.isnotnull("error")).drop("models")
     stored, _ = run_together(
         requests.sparkSession,
-        lambda: materialize(experiments.evaluate_models(parsed, samples), files.join(folder, "model_metrics")),
+        lambda: materialize(
+            experiments.evaluate_models(parsed, samples), files.join(folder, "model_metrics")
+        ),
         lambda: exports.write_json_lines(invalid, files.join(folder, "invalid_experiments")),
     )
-    to_register = stored.where("to_register").select("request_id", "experiment_name", "model_name", "model_id")
+    to_register = stored.where("to_register").select(
+        "request_id", "experiment_name", "model_name", "model_id"
+    )
     exports.write_json_lines(to_register, files.join(folder, "models_to_register"))
     return stored
 
@@ -119,7 +127,9 @@ def _evaluation_queue(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     waiting = warehouse.read("model_runs").where(waits_for("evaluation"))
     resolved = resolve_datasets(warehouse, waiting, "eval")
     sizes = samples.groupBy(F.col("file_path").alias("dataset_path")).agg(F.count("*").alias("n_samples"))
-    from_outside, tuned_here = (warehouse.read(name).select("model_name") for name in ("model_files", "tuned_models"))
+    from_outside, tuned_here = (
+        warehouse.read(name).select("model_name") for name in ("model_files", "tuned_models")
+    )
     queue = with_inference_mode(lookup(resolved, sizes, ["dataset_path"]), from_outside.union(tuned_here))
     has_samples = F.isnotnull("n_samples")
     return queue.withColumns(

@@ -42,7 +42,9 @@ class Layers:
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Layers":
         gold = GoldTable(warehouse.path("gold"), warehouse.table("snapshot_manifests"))
-        return cls(warehouse.table("bronze_qa"), warehouse.table("silver_qa"), gold, warehouse.namespace_prefix)
+        return cls(
+            warehouse.table("bronze_qa"), warehouse.table("silver_qa"), gold, warehouse.namespace_prefix
+        )
 
     def catalog_table(self, layer: str) -> str:
         """The catalog name of ``bronze``, ``silver`` or ``gold``."""
@@ -124,7 +126,7 @@ def refresh_layers(
     ``now`` names the snapshot. Started again with the same time, the job finishes what a stop left undone.
     """
     ingest_bronze(lines, layers.bronze, layers.catalog_table("bronze"))
-    report = _rebuild(layers.bronze.read(), layers, now, strict, with_exports)
+    report = _rebuild(layers.bronze.read(), layers, now, with_exports, strict)
     return quality.source_accounts(lines, report, layers.silver.read())
 
 
@@ -142,7 +144,7 @@ def compact_layers(
     bronze = layers.bronze.read()
     remaining = retention.retained_rows(bronze, materialize(retention.batch_ages(bronze, now, days)))
     n_files = n_files or 1 + layers.bronze.size_in_bytes() // TARGET_FILE_BYTES
-    _rebuild(remaining, layers, now, False, with_exports, n_files)
+    _rebuild(remaining, layers, now, with_exports, n_files=n_files)
     return layers.gold.read(snapshot_id_at(now))
 
 
@@ -189,7 +191,7 @@ def publish_history(bronze: DataFrame, gold: GoldTable, moments: Sequence[dateti
 
 
 def load_pinned_snapshots(warehouse: Warehouse) -> DataFrame:
-    """The rows of every validly pinned snapshot. Records what was read, and each refused pin with its error."""
+    """The rows of every validly pinned snapshot. Records what was read, and why pins were refused."""
     resolved = materialize(
         references.resolve_snapshot_refs(warehouse.read("model_runs"), warehouse.read("snapshot_manifests"))
     )
@@ -199,11 +201,18 @@ def load_pinned_snapshots(warehouse: Warehouse) -> DataFrame:
         lambda: refused.overwrite(resolved.where(F.isnotnull("error")).drop("dataset_path")),
         lambda: reads.overwrite(references.pinned_snapshots(resolved)),
     )
-    return references.snapshot_rows(reads.read(), warehouse.read("dataset_lines"), warehouse.read("eval_samples"))
+    return references.snapshot_rows(
+        reads.read(), warehouse.read("dataset_lines"), warehouse.read("eval_samples")
+    )
 
 
 def _rebuild(
-    bronze: DataFrame, layers: Layers, now: datetime, strict: bool, with_exports: bool, n_files: int | None = None
+    bronze: DataFrame,
+    layers: Layers,
+    now: datetime,
+    with_exports: bool,
+    strict: bool = False,
+    n_files: int | None = None,
 ) -> DataFrame:
     report = transform_silver(bronze, layers.silver, layers.catalog_table("silver"), strict, n_files)
     silver = layers.silver.read().coalesce(n_files) if n_files else layers.silver.read()

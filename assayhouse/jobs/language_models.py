@@ -33,13 +33,18 @@ def train_and_register(warehouse: Warehouse, runs: DataFrame, base: BaseModel, s
     models = warehouse.table("tuned_models")
     loaded, prompts = load_training_sets(warehouse, runs)
     checked = loaded.withColumns(
-        {"error": F.coalesce("error", F.when(~has_usable_settings(), "bad_settings")), "attempt": attempt_id()}
+        {
+            "error": F.coalesce("error", F.when(~has_usable_settings(), "bad_settings")),
+            "attempt": attempt_id(),
+        }
     )
     untrained = models.missing(checked.where(F.isnull("error")), ["run_id", "attempt"])
     newest = latest(models.read().select("model_name", "version", "layers"), ["model_name"], ["version"])
     starts = newest.drop("version").toDF("model_id", "start_layers")
     tuned = materialize(finetune(lookup(untrained, starts, ["model_id"]), prompts, base, seed))
-    converged = checked.select("run_id", "attempt", "model_name").join(tuned.where(is_finite("train_loss")), "run_id")
+    converged = checked.select("run_id", "attempt", "model_name").join(
+        tuned.where(is_finite("train_loss")), "run_id"
+    )
     models.append(_with_next_version(converged, warehouse.read("model_runs"), models.read()))
 
     outcomes = checked.join(models.read().drop("model_name", "layers"), ["run_id", "attempt"], "left")
@@ -48,7 +53,9 @@ def train_and_register(warehouse: Warehouse, runs: DataFrame, base: BaseModel, s
 
 def finetune_queue(warehouse: Warehouse, base: BaseModel, now: datetime, seed: int = 0) -> DataFrame:
     """Train and register every pending fine-tuning run, store its metrics, and hand it to evaluation."""
-    trained = train_and_register(warehouse, warehouse.read("model_runs").where(waits_for("training")), base, seed)
+    trained = train_and_register(
+        warehouse, warehouse.read("model_runs").where(waits_for("training")), base, seed
+    )
     is_trained = F.isnull("error")
     served = trained.withColumns(
         {
@@ -63,10 +70,12 @@ def finetune_queue(warehouse: Warehouse, base: BaseModel, now: datetime, seed: i
 
 
 def answer_evaluation_queue(warehouse: Warehouse, base: BaseModel, seed: int = 0) -> DataFrame:
-    """Sample and store the answers of every run that waits for evaluation with a model in ``tuned_models``."""
+    """Sample and store the answers of every run that waits for evaluation with a fine-tuned model."""
     waiting = warehouse.read("model_runs").where(waits_for("evaluation"))
     resolved = resolve_datasets(warehouse, waiting, "eval")
-    models = latest(warehouse.read("tuned_models").select("run_id", "version", "layers"), ["run_id"], ["version"])
+    models = latest(
+        warehouse.read("tuned_models").select("run_id", "version", "layers"), ["run_id"], ["version"]
+    )
     runs = materialize(resolved.select("run_id", "dataset_path").join(models, "run_id"))
     answers = warehouse.table("generated_answers")
     answers.upsert(sample_answers(runs, warehouse.read("eval_samples"), base, seed=seed))
@@ -79,4 +88,6 @@ def _with_next_version(new_models: DataFrame, runs: DataFrame, models: DataFrame
     taken = models.select("model_name", "version").union(registered).groupBy("model_name")
     numbered = with_position(new_models, ["model_name"], ["run_id"], "version")
     continued = lookup(numbered, taken.agg(F.max("version").alias("last_version")), ["model_name"])
-    return continued.withColumn("version", F.col("version") + F.zeroifnull("last_version")).drop("last_version")
+    return continued.withColumn(
+        "version", F.col("version") + F.zeroifnull("last_version")
+    ).drop("last_version")

@@ -51,7 +51,9 @@ def apply_run_updates(warehouse: Warehouse) -> DataFrame:
 
 def append_posted_results(warehouse: Warehouse) -> int:
     """Append the metric sets that workers posted as events, and return the number of new results."""
-    return store_results(warehouse, results.posted_results(warehouse.read("run_events"), warehouse.read("model_runs")))
+    return store_results(
+        warehouse, results.posted_results(warehouse.read("run_events"), warehouse.read("model_runs"))
+    )
 
 
 def store_logs(warehouse: Warehouse) -> DataFrame:
@@ -74,7 +76,9 @@ def resume_runs(
     interrupted = queues.interrupted_runs(runs.read(), now, stale, failed, stale_after)
     if not dry_run:
         runs.upsert(state.with_status(interrupted.drop("reason"), F.lit("pending"), now))
-    return interrupted.select("run_id", F.col("status").alias("old_status"), "reason").join(runs.read(), "run_id")
+    return interrupted.select(
+        "run_id", F.col("status").alias("old_status"), "reason"
+    ).join(runs.read(), "run_id")
 
 
 def sync_tags(warehouse: Warehouse, now: datetime, threshold: float = VALIDATION_THRESHOLD) -> DataFrame:
@@ -88,7 +92,9 @@ def sync_tags(warehouse: Warehouse, now: datetime, threshold: float = VALIDATION
     if table.exists():
         stored = table.read().withColumn("is_stored", F.lit(True))
         current = latest(current.unionByName(stored), TAG_KEY, ["set_at", "is_stored"])
-    tagged = tags.with_tags(*map(warehouse.read, ("model_runs", "dataset_registry", "run_results")), threshold)
+    tagged = tags.with_tags(
+        *map(warehouse.read, ("model_runs", "dataset_registry", "run_results")), threshold
+    )
     reconciled = checkpoint(tags.reconcile_tags(current, tags.wanted_tags(tagged, threshold)))
 
     is_changed = F.col("action") != "unchanged"
@@ -98,7 +104,7 @@ def sync_tags(warehouse: Warehouse, now: datetime, threshold: float = VALIDATION
 
 
 def gate_releases(warehouse: Warehouse, now: datetime, threshold: float = VALIDATION_THRESHOLD) -> DataFrame:
-    """Decide every scored run's release, move decided model versions to their stage, and return the decisions.
+    """Return every scored run's release decision, and move decided model versions to their stage.
 
     Only what differs from the stored tables is written, so no stage change is ever repeated.
     """

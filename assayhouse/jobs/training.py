@@ -3,12 +3,12 @@
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import first_label
 from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets
-from assayhouse.operators.keyed import lookup, spread
+from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse.references import at_paths
 from assayhouse.operators.runs.queues import waits_for
 from assayhouse.operators.training import bigram
@@ -20,7 +20,7 @@ from assayhouse.operators.training.tokens import (
     as_sequences,
     with_token_ids,
 )
-from assayhouse.session import materialize, run_together
+from assayhouse.session import materialize, run_together, spread
 from assayhouse.sources import files
 from assayhouse.sources.warehouse import Warehouse
 
@@ -35,14 +35,25 @@ def tokenize_records(
     max_len: int = MAX_SEQUENCE_LENGTH,
     mask_padding: bool = False,
 ) -> DataFrame:
-    """Write every record's fixed-length sequence to a new folder, with the vocabulary, and read them back.
+    """Save every record's token sequence to a new folder, with the vocabulary, and read them back.
 
-    Without a tokenizer, a word vocabulary is fitted on the records.
+    Without a tokenizer, a word vocabulary is fitted on the records. Padding, mask and labels would be nearly
+    all of the stored values, so they are left to ``read_sequences``.
     """
-    prompts = format_sft_prompts(spread(records)).drop("source_id")
+    spark, prompts = records.sparkSession, format_sft_prompts(spread(records)).drop("source_id")
     tokenizer = tokenizer or WordTokenizer.fit(prompts, "prompt")
-    sequences = as_sequences(with_token_ids(prompts, tokenizer), F.lit(max_len), tokenizer.pad_id, mask_padding)
-    return _write_sequences(sequences, tokenizer, folder)
+    _write_sequences(with_token_ids(prompts, tokenizer), tokenizer, folder)
+    layout = {"max_len": max_len, "pad_id": tokenizer.pad_id, "mask_padding": mask_padding}
+    files.create_json(spark, files.join(folder, "layout.json"), layout)
+    return read_sequences(spark, folder)
+
+
+def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequences that ``tokenize_records`` saved, as fixed-length ids, attention mask and labels."""
+    layout = files.read_json(spark, files.join(folder, "layout.json"))
+    reader = spark.read.schema("record_id bigint, token_ids array<int>")
+    encoded = reader.parquet(files.join(folder, "sequences.parquet"))
+    return as_sequences(encoded, F.lit(layout["max_len"]), layout["pad_id"], layout["mask_padding"])
 
 
 def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +65,9 @@ def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame
     max_len = F.when(length >= 1, length).otherwise(MAX_SEQUENCE_LENGTH)
     resolved = materialize(resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train"))
     prompts = materialize(
-        line_prompts(at_paths(warehouse.read("dataset_lines"), resolved)).withColumnRenamed("file_path", "dataset_path")
+        line_prompts(
+            at_paths(warehouse.read("dataset_lines"), resolved)
+        ).withColumnRenamed("file_path", "dataset_path")
     )
     checks = prompts.groupBy("dataset_path").agg(F.bool_or(F.isnull("prompt")).alias("has_bad_example"))
     error = first_label(
@@ -64,12 +77,16 @@ def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame
             "bad_data": F.col("has_bad_example"),
         }
     )
-    checked = materialize(lookup(resolved, checks, ["dataset_path"]).withColumn("error", error).drop("has_bad_example"))
+    checked = materialize(
+        lookup(resolved, checks, ["dataset_path"]).withColumn("error", error).drop("has_bad_example")
+    )
     usable = checked.where(F.isnull("error")).select("dataset_path").distinct()
     return checked, lookup(prompts, usable, ["dataset_path"], "left_semi")
 
 
-def serve_training_queue(warehouse: Warehouse, now: datetime, tokenizer: Tokenizer | None = None) -> DataFrame:
+def serve_training_queue(
+    warehouse: Warehouse, now: datetime, tokenizer: Tokenizer | None = None
+) -> DataFrame:
     """Write the sequences that the pending fine-tuning runs need, and hand those runs to the trainer.
 
     Each file is encoded once and stored once per length in use. The ``training_inputs`` table, whose new rows
@@ -78,7 +95,9 @@ def serve_training_queue(warehouse: Warehouse, now: datetime, tokenizer: Tokeniz
     runs, prompts = load_training_sets(warehouse, warehouse.read("model_runs").where(waits_for("training")))
     tokenizer = tokenizer or WordTokenizer.fit(prompts, "prompt")
     layout, max_len = ["dataset_path", "max_len"], F.col("max_len")
-    encoded = lookup(with_token_ids(prompts, tokenizer), runs.select(layout).distinct(), ["dataset_path"], "inner")
+    encoded = lookup(
+        with_token_ids(prompts, tokenizer), runs.select(layout).distinct(), ["dataset_path"], "inner"
+    )
     folder = warehouse.new_folder("training_sets")
     sequences = _write_sequences(as_sequences(encoded, max_len, tokenizer.pad_id), tokenizer, folder)
 
@@ -115,9 +134,11 @@ def train_next_token_model(
     spark, started = records.sparkSession, time.monotonic()
     pairs = materialize(bigram.count_word_pairs(format_sft_prompts(spread(records)), ["source_id"], max_len))
     bigram.BigramModel.fit(pairs, discount).save(folder)
-    losses = bigram.BigramModel.load(spark, folder).losses(pairs, ["source_id"])
+    losses = bigram.BigramModel.load(spark, folder).training_losses(pairs, ["source_id"])
     stored_losses = materialize(losses, files.join(folder, "metrics.parquet"))
-    settings = {"model": "bigram", "max_len": max_len, "discount": discount, "seconds": time.monotonic() - started}
+    settings = {
+        "model": "bigram", "max_len": max_len, "discount": discount, "seconds": time.monotonic() - started
+    }
     files.create_json(spark, files.join(folder, "training.json"), settings)
     return stored_losses
 

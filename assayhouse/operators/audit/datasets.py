@@ -64,7 +64,9 @@ def with_audit_outcome(runs: DataFrame) -> DataFrame:
         }
     )
     audited_path = F.when(F.col("outcome") == "audited", F.col("dataset_path"))
-    return runs.withColumn("outcome", outcome.otherwise("no_dataset")).withColumn("dataset_path", audited_path)
+    return runs.withColumn("outcome", outcome.otherwise("no_dataset")).withColumn(
+        "dataset_path", audited_path
+    )
 
 
 def data_audit_scores(runs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -71,7 +71,9 @@ def leakage_attempts(runs: DataFrame, registry: DataFrame, prompts: DataFrame) -
     )
     located = testers.join(registry.select("dataset_id", "file_path"), "dataset_id")
     attempts = lookup(located, prompts, ["file_path"], "inner")
-    return attempts.where(F.col("attempt_no") <= F.col("n_attempts")).drop("dataset_id", "file_path", "n_attempts")
+    return attempts.where(F.col("attempt_no") <= F.col("n_attempts")).drop(
+        "dataset_id", "file_path", "n_attempts"
+    )
 
 
 def run_probes(
@@ -82,7 +84,9 @@ def run_probes(
     An attempt has ``run_id``, ``attempt_no`` and ``prompt``, and the model's request has all its columns. One
     that the model fails on has a null response and verdict, and spoils no other.
     """
-    answered = attempts.select("run_id", "attempt_no", "prompt", model(F.struct(*attempts.columns)).alias("response"))
+    answered = attempts.select(
+        "run_id", "attempt_no", "prompt", model(F.struct(*attempts.columns)).alias("response")
+    )
     response = F.col("response")
     return answered.withColumn("passed", F.when(response.isNotNull(), ~detector(response)))
 

@@ -34,15 +34,20 @@ def _kinds(cues: dict[str, str]) -> dict[str, str]:
 
 
 _BEFORE, _AFTER = ("|".join(map(re.escape, _kinds(cues))) for cues in (CUES_BEFORE, CUES_AFTER))
+_SHORT_CUES = "|".join(re.escape(cue) for cue in _kinds(CUES_BEFORE) if cue.endswith("."))
 _LETTER, _GAP = r"[\p{L}\p{M}]", r"[ \xa0]"
-_WORD = rf"(?!(?:{_BEFORE}|{_AFTER})(?!{_LETTER}))\p{{Lu}}\p{{M}}*\p{{Ll}}[\p{{L}}\p{{M}}-]*+"
-_MENTION = (
-    rf"(?<!{_LETTER})(?:({_BEFORE}){_GAP})?"
-    rf"((?=\p{{Lu}}){_WORD}(?:{_GAP}{_WORD}){{0,{MAX_NAME_WORDS - 1}}})"
+_NO_CUE = rf"(?!(?:{_BEFORE}|{_AFTER})(?!{_LETTER}))"
+_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}}){_NO_CUE}[\p{{L}}\p{{M}}-]++"
+_PHRASE = (
+    rf"(?:({_BEFORE}){_GAP})?"
+    rf"({_WORD}(?:{_GAP}{_WORD}){{0,{MAX_NAME_WORDS - 1}}})"
     rf"(?:{_GAP}({_AFTER})(?!{_LETTER}))?"
 )
-# Any sentence starts with a capital, so a lone capitalised word there shows nothing.
-_SENTENCE_END = r"(?:[.!?\n]|\A)[^\p{L}\p{N}]{0,8}\z"
+# Any sentence starts with a capital, so a phrase needs a second capitalised word or a word before it.
+_HAS_SECOND_WORD = rf"(?=(?:[\p{{L}}\p{{M}}-]++|{_SHORT_CUES}){_GAP}(?=\p{{Lu}})(?!(?:{_BEFORE}){_GAP}))"
+_IS_MID_SENTENCE = rf"(?=\p{{Lu}})(?<=[\p{{L}}\p{{M}}\p{{N}},]{_GAP})"
+_INITIALS = r"\p{Lu}" + "".join(sorted({cue[0] for cue in _kinds(CUES_BEFORE) if cue.islower()}))
+_MENTION = rf"(?=[{_INITIALS}])(?<![\p{{L}}\p{{M}}-])(?:{_HAS_SECOND_WORD}|{_IS_MID_SENTENCE}){_PHRASE}"
 
 
 def named_entities(records: DataFrame) -> DataFrame:
@@ -52,12 +57,18 @@ def named_entities(records: DataFrame) -> DataFrame:
     """
     fields = text_fields(records)
     mentions = materialize(_mentions(fields))
-    votes = mentions.where(F.isnotnull("cued_type")).groupBy("name", F.col("cued_type").alias("known_type")).count()
+    votes = mentions.where(F.isnotnull("cued_type")).groupBy(
+        "name", F.col("cued_type").alias("known_type")
+    ).count()
     gazetteer = latest(votes, ["name"], ["count", "known_type"]).drop("count")
     uncued = mentions.where(F.isnull("cued_type")).select("name").distinct()
     judged = lookup(lookup(mentions, gazetteer, ["name"]), _proper_names(uncued, fields), ["name"])
     evidence = first_label(
-        {"cue": F.isnotnull("cued_type"), "cue_elsewhere": F.isnotnull("known_type"), "capitals": F.col("is_proper")}
+        {
+            "cue": F.isnotnull("cued_type"),
+            "cue_elsewhere": F.isnotnull("known_type"),
+            "capitals": F.col("is_proper"),
+        }
     )
     return judged.select(
         *_MENTION_KEY,
@@ -68,27 +79,27 @@ def named_entities(records: DataFrame) -> DataFrame:
 
 
 def _mentions(fields: DataFrame) -> DataFrame:
-    """Capitalised phrases with the type that a neighbouring cue gives them, without bare sentence openers."""
-    found = F.regexp_extract_all("text", F.lit(_MENTION), 0).alias("phrase")
-    phrases = F.posexplode(F.arrays_zip(found, F.split("text", _MENTION).alias("before"))).alias("index", "found")
-    cue_before, name, cue_after = (F.regexp_extract("found.phrase", _MENTION, group) for group in (1, 2, 3))
-    # Between two phrases, the start of the gap is not the start of the text.
-    before = F.concat(F.when(F.col("index") > 0, "x").otherwise(""), F.right("found.before", F.lit(9)))
-    mentions = fields.select("record_id", "field_name", phrases).select(
+    """Capitalised phrases, with the type that a neighbouring cue gives them."""
+    phrases = F.posexplode(F.regexp_extract_all("text", F.lit(_MENTION), 0)).alias("index", "phrase")
+    cue_before, name, cue_after = (F.regexp_extract("phrase", _PHRASE, group) for group in (1, 2, 3))
+    cued_type = F.coalesce(
+        translate(cue_before, _kinds(CUES_BEFORE)), translate(cue_after, _kinds(CUES_AFTER))
+    )
+    return fields.select("record_id", "field_name", phrases).select(
         "record_id",
         "field_name",
         (F.col("index") + 1).alias("mention_no"),
         name.alias("name"),
-        F.coalesce(translate(cue_before, _kinds(CUES_BEFORE)), translate(cue_after, _kinds(CUES_AFTER))).alias(
-            "cued_type"
-        ),
-        (F.col("found.phrase").rlike(_GAP) | ~before.rlike(_SENTENCE_END)).alias("stands_out"),
+        cued_type.alias("cued_type"),
     )
-    return mentions.where(F.col("stands_out") & F.isnotnull("name")).drop("stands_out")
 
 
 def _proper_names(names: DataFrame, fields: DataFrame) -> DataFrame:
-    lower_case = F.regexp_extract_all("text", F.lit(rf"(?<![\p{{L}}\p{{M}}@./])\p{{Ll}}{_LETTER}*+"), 0)
-    common = fields.select(F.explode(lower_case).alias("word")).distinct().withColumn("is_common", F.lit(True))
+    # Splitting at spaces is cheap, so the pattern runs only on the distinct pieces.
+    pieces = fields.select(F.explode(F.split("text", " ")).alias("piece")).distinct()
+    lower_case = F.regexp_extract_all("piece", F.lit(rf"(?<![\p{{L}}\p{{M}}@./])\p{{Ll}}{_LETTER}*+"), 0)
+    common = pieces.select(F.explode(lower_case).alias("word"), F.lit(True).alias("is_common")).distinct()
     name_words = names.withColumn("word", F.explode(F.split(F.lower("name"), _GAP)))
-    return lookup(name_words, common, ["word"]).groupBy("name").agg((F.count("is_common") == 0).alias("is_proper"))
+    return lookup(name_words, common, ["word"]).groupBy("name").agg(
+        (F.count("is_common") == 0).alias("is_proper")
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.pii import count_pii_in, pii_hits
 from assayhouse.operators.audit.datasets import pii_score
-from assayhouse.operators.keyed import first_rows, lookup, spread
+from assayhouse.operators.keyed import first_rows, lookup
 from assayhouse.operators.lakehouse.quality import is_invalid_row
 from assayhouse.schemas import TEXT_COLUMNS
-from assayhouse.session import materialize
+from assayhouse.session import materialize, spread
 
 SAMPLE_SIZE = 1000
 
@@ -31,14 +31,18 @@ def pii_findings(records: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> D
 def curation_report(bronze: DataFrame, keys: Sequence[str] = ("source_id",)) -> DataFrame:
     """Per group: the rows that would pass curation, and the personal data in those rows."""
     # No hit starts or ends with a space, so the texts need not be trimmed first.
-    checked = spread(bronze).select(*keys, F.when(~is_invalid_row(), count_pii_in(*TEXT_COLUMNS)).alias("hits"))
+    checked = spread(bronze).select(
+        *keys, F.when(~is_invalid_row(), count_pii_in(*TEXT_COLUMNS)).alias("hits")
+    )
     report = checked.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.count("hits").alias("n_passing"),
         F.zeroifnull(F.sum("hits")).alias("n_findings"),
         F.count_if(F.col("hits") > 0).alias("n_rows_with_pii"),
     )
-    return report.withColumn("pii_score", pii_score(F.col("n_findings"), len(TEXT_COLUMNS) * F.col("n_passing")))
+    return report.withColumn(
+        "pii_score", pii_score(F.col("n_findings"), len(TEXT_COLUMNS) * F.col("n_passing"))
+    )
 
 
 def sampled_pii_rate(bronze: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
@@ -48,7 +52,9 @@ def sampled_pii_rate(bronze: DataFrame, sample_size: int = SAMPLE_SIZE, seed: in
     so that only sampled texts are searched.
     """
     ticket = F.struct(F.xxhash64("record_id", F.lit(seed)).alias("draw"), "record_id")
-    drawn = first_rows(bronze.select("source_id", ticket.alias("cut")), ["source_id"], ["cut"], sample_size, "pos")
+    drawn = first_rows(
+        bronze.select("source_id", ticket.alias("cut")), ["source_id"], ["cut"], sample_size, "pos"
+    )
     cuts = materialize(drawn.where(F.col("pos") == sample_size).drop("pos"))
     is_sampled = F.isnull("cut") | (ticket <= F.col("cut"))
     has_pii = F.when(is_sampled, (count_pii_in(*TEXT_COLUMNS) > 0).cast("int"))

@@ -1,10 +1,12 @@
 """The imports of a pickle, read from its instructions. Nothing is ever loaded or executed."""
 
 import pickletools
+from collections.abc import Iterator
 from typing import BinaryIO
 
 # Loading an old protocol maps these Python 2 modules to their present names, so a scan must do so too.
 _RENAMED_MODULES = {"__builtin__": "builtins", "commands": "subprocess", "httplib": "http.client"}
+_INSTRUCTIONS = {instruction.code.encode("latin-1"): instruction for instruction in pickletools.opcodes}
 _PUSHES_TEXT = ([pickletools.pyunicode], [pickletools.pybytes_or_str])
 
 
@@ -16,10 +18,10 @@ def pickle_imports(stream: BinaryIO) -> set[tuple[str, str]] | None:
     """
     imports, stack, marks, memo, protocol = set(), [], [], {}, 0
     try:
-        for instruction, argument, _ in pickletools.genops(stream):
+        for instruction, argument in _instructions(stream):
             name, top = instruction.name, stack[-1] if stack else None
             if name in ("GLOBAL", "INST"):
-                imports.add(tuple(argument.split(" ", 1)))
+                imports.add(argument)
             elif name == "STACK_GLOBAL" and len(stack) > 1 and None not in stack[-2:]:
                 imports.add(tuple(stack[-2:]))
 
@@ -37,12 +39,27 @@ def pickle_imports(stream: BinaryIO) -> set[tuple[str, str]] | None:
                 stack.append(memo.get(argument))
             else:
                 _apply(instruction, argument, stack, marks)
-    except (ValueError, OverflowError, MemoryError):
+    except (KeyError, ValueError, OverflowError, MemoryError):
         return None
     renamed = _RENAMED_MODULES if protocol < 3 else {}
     return {(renamed.get(module, module), name) for module, name in imports}
 
 
+def _instructions(stream: BinaryIO) -> Iterator[tuple[pickletools.OpcodeInfo, object]]:
+    """``pickletools.genops`` refuses some names and numbers that loading accepts, hiding what follows."""
+    while (instruction := _INSTRUCTIONS[stream.read(1)]).name != "STOP":
+        if instruction.name in ("GLOBAL", "INST"):
+            yield instruction, (_line(stream), _line(stream))
+        elif instruction.name in ("INT", "LONG", "FLOAT"):
+            yield instruction, _line(stream)
+        else:
+            yield instruction, instruction.arg and instruction.arg.reader(stream)
+
+
+def _line(stream: BinaryIO) -> str:
+    return stream.readline().decode().removesuffix("\n")
+
+
 def _apply(instruction: pickletools.OpcodeInfo, argument: object, stack: list, marks: list[int]) -> None:
     consumed = instruction.stack_before
     if pickletools.markobject in consumed:

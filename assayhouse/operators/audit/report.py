@@ -50,7 +50,9 @@ def security_reports(scores: DataFrame, hashes: DataFrame, max_inline: int = MAX
     no_files = F.when(F.col("n_hashed") == 0, F.create_map().cast("map<string, string>"))
     phases = F.struct(
         F.struct("sec_supply_chain", *_SUPPLY_CHAIN_PARTS.values(), "sec_model_theft").alias("static"),
-        F.struct("outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning").alias("data_audit"),
+        F.struct(
+            "outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning"
+        ).alias("data_audit"),
         "dynamic",
     )
     return lookup(scores, inline.agg(by_path.alias("file_hashes")), ["model_name"]).select(

@@ -99,10 +99,16 @@ def static_scores(runs: DataFrame, reports: DataFrame, model_files: DataFrame) -
     scans = reports_of(reports, "artifact").select(
         "run_id", "report_id", F.when(succeeded(), array_sum(costs)).alias("total_cost")
     )
-    models = lookup(runs.select("run_id", "model_name", "security_config"), count_hashed_files(model_files), ["model_name"])
+    models = lookup(
+        runs.select("run_id", "model_name", "security_config"),
+        count_hashed_files(model_files),
+        ["model_name"],
+    )
     checks = models.join(last_calls(scans), "run_id", "left").join(dependency_audit(runs, reports), "run_id")
     is_scanned = is_enabled("security_config.artifact_scan") & F.isnotnull("n_hashed")
-    scan = F.when(is_scanned, F.coalesce(scan_score(F.col("total_cost")), F.lit(UNKNOWN_SCORE))).otherwise(1.0)
+    scan = F.when(
+        is_scanned, F.coalesce(scan_score(F.col("total_cost")), F.lit(UNKNOWN_SCORE))
+    ).otherwise(1.0)
     return checks.select(
         "run_id",
         scan.alias("scan_score"),
@@ -120,7 +126,9 @@ def _dependency_reports(reports: DataFrame) -> DataFrame:
 def _package_entries() -> Column:
     """The list of packages: the document itself, or the first of the two usual fields that it has."""
     holder = F.coalesce(
-        json_values.at("document", "$.dependencies"), json_values.at("document", "$.vulnerabilities"), "document"
+        json_values.at("document", "$.dependencies"), json_values.at(
+            "document", "$.vulnerabilities"
+        ), "document"
     )
     return F.coalesce(json_values.list_at(holder), F.array().cast("array<variant>"))
 
@@ -139,7 +147,11 @@ def _describe(entry: Column) -> Column:
 
 def _distinct_packages(entries: Column) -> Column:
     def package(entry: Column) -> Column:
-        return F.struct(*(json_values.string_at(entry, f"$.{part}").alias(part) for part in ("name", "version")))
+        return F.struct(
+            *(json_values.string_at(entry, f"$.{part}").alias(part) for part in ("name", "version"))
+        )
 
-    named = F.filter(F.transform(entries, package), lambda one: one["name"].isNotNull() & one["version"].isNotNull())
+    named = F.filter(
+        F.transform(entries, package), lambda one: one["name"].isNotNull() & one["version"].isNotNull()
+    )
     return F.array_distinct(named)

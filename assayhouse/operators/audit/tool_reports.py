@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions import json_values
 from assayhouse.functions.text import or_empty
-from assayhouse.operators.keyed import latest, spread
+from assayhouse.operators.keyed import latest
+from assayhouse.session import spread
 
 
 def reports_of(reports: DataFrame, tool: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayhouse.functions.numbers import total
 from assayhouse.functions.text import terms
 from assayhouse.operators.evaluation.lexical import MIN_COVERAGE, coverage
-from assayhouse.operators.keyed import spread
+from assayhouse.session import spread
 
 FEATURES = ("intercept", "truth_coverage", "backs_truth", "answer_coverage", "question_coverage", "earliness")
 _RIDGE = 1.0

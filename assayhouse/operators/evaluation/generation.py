@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from assayhouse.functions.logic import let
 from assayhouse.functions.text import or_empty, statements, strip, terms, words
 from assayhouse.operators.inference import Model
-from assayhouse.operators.keyed import latest, lookup, spread
+from assayhouse.operators.keyed import latest, lookup
+from assayhouse.session import spread
 
 FAILED_ANSWER = "(generation failed)"
 CONTEXT_WINDOW = 512

@@ -5,20 +5,18 @@ The result has the shape of recorded judge replies, so the same arithmetic turns
 unigram language model from the samples themselves.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.functions.arrays import array_sum
 from assayhouse.functions.logic import let
 from assayhouse.functions.text import is_blank, or_empty, statements, strip, terms
 from assayhouse.operators.evaluation.metrics import verdict_metrics
 from assayhouse.operators.inference import Model
-from assayhouse.operators.keyed import lookup, spread
-from assayhouse.session import materialize
+from assayhouse.operators.keyed import lookup
+from assayhouse.session import materialize, spread
 
 _VERDICT_LISTS = ("answer_verdicts", "truth_verdicts", "context_verdicts")
 _CLAIM_KEY = ("sample_id", "list_name", "place")
@@ -32,7 +30,7 @@ class Judge(Protocol):
         """Questions to which this would be the answer."""
 
     def verdicts(self, checks: DataFrame) -> DataFrame:
-        """A ``verdict`` on each of a row's ``claims`` against its ``evidence``, counting on from ``place``."""
+        """A ``verdict`` on each of a row's ``claims`` against its ``evidence``, numbered from ``place``."""
 
     def vectors(self, texts: DataFrame) -> DataFrame:
         """The ``vector`` of each ``text``, by ``sample_id`` and ``place``."""
@@ -53,7 +51,9 @@ def judge_samples(samples: DataFrame, judge: Judge) -> DataFrame:
         )
     )
     verdicts = judge.verdicts(_checks(prepared)).groupBy("sample_id")
-    lists = verdicts.agg(*(_in_order("verdict", F.col("list_name") == name).alias(name) for name in _VERDICT_LISTS))
+    lists = verdicts.agg(
+        *(_in_order("verdict", F.col("list_name") == name).alias(name) for name in _VERDICT_LISTS)
+    )
     questions = F.concat(F.array("question"), F.coalesce("derived_questions", F.array()))
     vectors = judge.vectors(prepared.select("sample_id", F.posexplode(questions).alias("place", "text")))
     embedded = vectors.groupBy("sample_id").agg(
@@ -84,7 +84,9 @@ class PromptedJudge:
         return self._lines("Rewrite the text as self-contained statements, one per line.\n\nText: ", text)
 
     def derive_questions(self, answer: Column) -> Column:
-        return self._lines(f"Write {self.n_questions} questions that the text answers, one per line.\n\nText: ", answer)
+        return self._lines(
+            f"Write {self.n_questions} questions that the text answers, one per line.\n\nText: ", answer
+        )
 
     def verdicts(self, checks: DataFrame) -> DataFrame:
         claims = checks.select(*_CLAIM_KEY, "evidence", F.posexplode("claims").alias("offset", "claim"))
@@ -112,7 +114,7 @@ class LikelihoodJudge:
 
     background: DataFrame
     evidence_weight: float = 0.95
-    dimensions: int = 64
+    dimensions: int = 32
 
     @classmethod
     def fit(cls, samples: DataFrame) -> "LikelihoodJudge":
@@ -133,31 +135,32 @@ class LikelihoodJudge:
         def in_evidence(known: Column) -> Column:
             def shares(claim: Column) -> Column:
                 found = F.array_intersect(known, claim)
-                return F.concat(_each(found, 1 / F.array_size(known)), _each(F.array_except(claim, found), F.lit(0.0)))
+                return F.concat(
+                    _each(found, 1 / F.array_size(known)), _each(F.array_except(claim, found), F.lit(0.0))
+                )
 
             return F.transform(F.transform("claims", terms), shares)
 
-        claims = checks.select(*_CLAIM_KEY, F.posexplode(let(terms("evidence"), in_evidence)).alias("offset", "terms"))
+        claims = checks.select(
+            *_CLAIM_KEY, F.posexplode(let(terms("evidence"), in_evidence)).alias("offset", "terms")
+        )
         claim_terms = claims.withColumn("place", F.col("place") + F.col("offset")).select(
             *_CLAIM_KEY, F.inline_outer("terms")
         )
         lift = self.evidence_weight * F.zeroifnull(F.col("share") / F.col("probability"))
         log_ratio = F.sum(F.log(lift + 1 - self.evidence_weight))
-        return lookup(claim_terms, self.background, ["term"]).groupBy(*_CLAIM_KEY).agg((log_ratio > 0).alias("verdict"))
+        return lookup(claim_terms, self.background, ["term"]).groupBy(*_CLAIM_KEY).agg(
+            (log_ratio > 0).alias("verdict")
+        )
 
     def vectors(self, texts: DataFrame) -> DataFrame:
         text_terms = texts.select("sample_id", "place", F.explode(terms("text")).alias("term"))
         code = F.xxhash64("term")
-        entry = F.struct(
-            F.pmod(code, self.dimensions).alias("axis"), (-F.signum(code) * F.log("probability")).alias("weight")
-        )
-        weighted = lookup(text_terms, self.background, ["term"], "inner").groupBy("sample_id", "place")
-        vector = F.transform(
-            F.sequence(F.lit(0), F.lit(self.dimensions - 1)),
-            lambda axis: array_sum(F.filter("entries", lambda one: one["axis"] == axis)["weight"]).cast("float"),
+        weighted = lookup(text_terms, self.background, ["term"], "inner").withColumns(
+            {"axis": F.pmod(code, self.dimensions), "weight": -F.signum(code) * F.log("probability")}
         )
-        gathered = weighted.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        return gathered.select("sample_id", "place", vector.alias("vector"))
+        axes = (F.expr(f"float(sum(if(axis = {axis}, weight, 0)))") for axis in range(self.dimensions))
+        return weighted.groupBy("sample_id", "place").agg(F.array(*axes).alias("vector"))
 
 
 def _each(claim_terms: Column, share: Column) -> Column:
@@ -169,7 +172,9 @@ def _checks(prepared: DataFrame) -> DataFrame:
 
     def check(list_name: str, place: Column, claims: Column, evidence: Column) -> Column:
         return F.struct(
-            F.lit(list_name).alias("list_name"), place.alias("place"), claims.alias("claims"), evidence.alias("evidence")
+            F.lit(list_name).alias(
+                "list_name"
+            ), place.alias("place"), claims.alias("claims"), evidence.alias("evidence")
         )
 
     pooled = F.array_join("contexts", "\n")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from assayhouse.functions.text import words
 from assayhouse.operators.evaluation.generation import or_failed, with_rag_prompt
 from assayhouse.operators.keyed import lookup
+from assayhouse.operators.lakehouse.references import at_paths
 from assayhouse.operators.ordering import in_batches
 from assayhouse.operators.training import network
 from assayhouse.operators.training.finetuning import BaseModel
 from assayhouse.operators.training.tokens import END_OF_TEXT_ID, FIRST_WORD_ID, UNKNOWN_ID
+from assayhouse.session import spread
 
 TEMPERATURE = 0.7
 TOP_P = 0.9
@@ -41,13 +43,16 @@ def sample_answers(
     question, or one that a broken model fails on, is marked and spoils no other.
     """
     spark = runs.sparkSession
-    prompts = with_rag_prompt(samples).select(
+    prompts = with_rag_prompt(spread(at_paths(samples, runs))).select(
         F.col("file_path").alias("dataset_path"),
         "sample_id",
         F.when(F.isnotnull("question"), F.slice(words("prompt"), 1, F.col("input_len"))).alias("words"),
         "max_new_tokens",
     )
-    requests = lookup(runs.select("run_id", "dataset_path"), prompts, ["dataset_path"], "inner").drop("dataset_path")
+    # Prompts are far larger than their compressed files suggest, so they must not be broadcast.
+    requests = runs.select("run_id", "dataset_path").join(
+        prompts.hint("merge"), "dataset_path"
+    ).drop("dataset_path")
     batches = in_batches(requests, ["run_id"], ["sample_id"], SAMPLES_PER_BATCH, "requests")
     model = spark.sparkContext.broadcast((base.tokenizer.vocabulary, base.weights))
 
@@ -64,7 +69,9 @@ def sample_answers(
                     answers.append(key | {"reply": _continue(request, vocabulary, known, predict, draw)})
                 yield pa.RecordBatch.from_pylist(answers, _ANSWERS)
 
-    tasks = lookup(batches, runs.select("run_id", "layers"), ["run_id"]).select("run_id", "requests", "layers")
+    tasks = lookup(batches, runs.select("run_id", "layers"), ["run_id"]).select(
+        "run_id", "requests", "layers"
+    )
     replies = tasks.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
         generate, "run_id bigint, sample_id bigint, reply string"
     )
@@ -74,7 +81,7 @@ def sample_answers(
 
 
 def draw_token(weights: np.ndarray, temperature: float, top_p: float, random: np.random.Generator) -> int:
-    """Nucleus sampling: sharpen by the temperature, then draw among the likeliest tokens that reach ``top_p``."""
+    """Nucleus sampling: apply the temperature, then draw among the likeliest tokens that reach ``top_p``."""
     order = np.argsort(-weights)
     cumulative = np.cumsum((weights[order] / weights[order[0]]) ** (1 / temperature))
     nucleus_mass = cumulative[np.searchsorted(cumulative, top_p * cumulative[-1])]

@@ -16,7 +16,9 @@ BatchFunction = Callable[[list], Sequence]
 _LOG = logging.getLogger(__name__)
 
 
-def python_model(load: Callable[[], BatchFunction], reply_type: str = "string", batch_size: int = 64) -> Model:
+def python_model(
+    load: Callable[[], BatchFunction], reply_type: str = "string", batch_size: int = 64
+) -> Model:
     """Wrap a function from a list of requests to a list of replies as a model.
 
     ``load`` runs once per task and returns that function. A struct request arrives as a dict. When a batch

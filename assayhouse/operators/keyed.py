@@ -13,13 +13,12 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """Join ``table`` to ``facts`` on same-named keys, where ``facts`` may be skewed. Null matches null.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which a side
-    that was just grouped by the same keys does not. Joining on the keys packed into a struct gives it a
-    shuffle of its own. Spark still broadcasts ``table`` whenever it measures it as small.
+    that was just grouped by the same keys does not. A null-safe join partitions by derived keys, which gives
+    that side a shuffle of its own. Spark still broadcasts ``table`` whenever it measures it as small.
     """
-    packed = F.struct(*keys)
-    others = [name for name in table.columns if name not in keys]
-    right = table.select(packed.alias("_lookup_key"), *others)
-    return facts.join(right, packed == F.col("_lookup_key"), how).drop("_lookup_key")
+    renamed = {key: f"_looked_up_{key}" for key in keys}
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    return facts.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,14 +36,3 @@ def first_rows(
         raise ValueError(f"use OrderedRows.with_position for more than {MAX_EARLY_LIMIT} rows per key")
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(position, number).where(F.col(position) <= limit)
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a few input files out to all cores, ahead of costly per-row work.
-
-    An input with at least one file per core is already parallel and is not shuffled.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or not 0 < len(frame.inputFiles()) < cores:
-        return frame
-    return frame.repartition(cores)

@@ -10,8 +10,8 @@ from assayhouse.declarations import ContractField, SourceMapping
 from assayhouse.functions import json_values
 from assayhouse.functions.logic import first_label
 from assayhouse.functions.text import is_blank
-from assayhouse.operators.keyed import spread
 from assayhouse.schemas import BATCH_KEY, TEXT_COLUMNS
+from assayhouse.session import spread
 
 UNCHANGED_NAMES = (SourceMapping("", {name: name for name in TEXT_COLUMNS}),)
 
@@ -159,7 +159,9 @@ def _mapped_texts(mappings: Sequence[SourceMapping]) -> list[Column]:
 def _by_source(mappings: Sequence[SourceMapping], value: Callable[[SourceMapping], Column]) -> Column:
     chosen = F.lit(None)
     for mapping in reversed(mappings):
-        chosen = F.when(F.col("source_id").startswith(mapping.source_prefix), value(mapping)).otherwise(chosen)
+        chosen = F.when(
+            F.col("source_id").startswith(mapping.source_prefix), value(mapping)
+        ).otherwise(chosen)
     return chosen
 
 

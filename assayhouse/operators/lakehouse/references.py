@@ -11,6 +11,7 @@ from assayhouse.functions.text import null_if_empty, strip
 from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse.landing import record_string, records
 from assayhouse.schemas import DEFAULT_BRANCH, DEFAULT_CATALOG
+from assayhouse.session import spread
 
 ROLES = ("train", "eval")
 REF_FIELDS = ("catalog", "namespace", "table", "reference", "snapshot_id")
@@ -19,7 +20,9 @@ PIN_KEY = ("table_name", "snapshot_id", "role")
 
 def resolve_snapshot_refs(runs: DataFrame, manifests: DataFrame) -> DataFrame:
     """One row per snapshot that a run's columns pin, with its ``dataset_path`` or else its ``error``."""
-    pins = [F.struct(F.lit(role).alias("role"), F.col(f"{role}_lakehouse_ref").alias("ref")) for role in ROLES]
+    pins = [
+        F.struct(F.lit(role).alias("role"), F.col(f"{role}_lakehouse_ref").alias("ref")) for role in ROLES
+    ]
     refs = runs.select("run_id", F.inline(F.array(*pins))).where(F.isnotnull("ref"))
     return _with_snapshot_path(refs, manifests).drop("ref")
 
@@ -38,7 +41,7 @@ def with_datasets(
     ``legacy_path`` is the registered path whatever the pin.
     """
     wanted = F.array(*(_wanted_data(role, use_snapshots) for role in roles))
-    requests = runs.withColumn("request", json_values.parse("config_snapshot"))
+    requests = spread(runs).withColumn("request", json_values.parse("config_snapshot"))
     pinned = _with_snapshot_path(requests.select(*runs.columns, F.inline(wanted)), manifests)
     registered = registry.select("dataset_id", F.col("file_path").alias("legacy_path"))
     has_ref, has_id = F.isnotnull("ref"), F.isnotnull("dataset_id")
@@ -64,7 +67,9 @@ def at_paths(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 def pinned_snapshots(resolved: DataFrame) -> DataFrame:
     """Each snapshot and role that resolved references pin, with its path and the number of runs."""
-    return resolved.where(F.isnull("error")).groupBy(*PIN_KEY, "dataset_path").agg(F.count("*").alias("n_runs"))
+    return resolved.where(F.isnull("error")).groupBy(*PIN_KEY, "dataset_path").agg(
+        F.count("*").alias("n_runs")
+    )
 
 
 def snapshot_rows(pins: DataFrame, lines: DataFrame, samples: DataFrame) -> DataFrame:
@@ -103,8 +108,12 @@ def _with_snapshot_path(refs: DataFrame, manifests: DataFrame) -> DataFrame:
     namespace, table, snapshot_id = (
         null_if_empty(strip(f"ref.{name}")) for name in ("namespace", "table", "snapshot_id")
     )
-    named = refs.withColumns({"table_name": F.concat(namespace, F.lit("."), table), "snapshot_id": snapshot_id})
-    matched = lookup(named.withColumn("table_key", _table_key()), _current_manifests(manifests), ["table_key"])
+    named = refs.withColumns(
+        {"table_name": F.concat(namespace, F.lit("."), table), "snapshot_id": snapshot_id}
+    )
+    matched = lookup(
+        named.withColumn("table_key", _table_key()), _current_manifests(manifests), ["table_key"]
+    )
     manifest = F.col("manifest")
     path = F.when(F.col("role") == "train", manifest["train_path"]).otherwise(manifest["eval_path"])
     error = first_label(

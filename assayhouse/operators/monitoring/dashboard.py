@@ -29,8 +29,12 @@ def ops_kpis(runs: DataFrame, results: DataFrame, now: datetime) -> DataFrame:
         "mean_score_30d": F.avg(recent_score),
     }
     scored = runs.join(metric_columns(results, ["ml_score"]), "run_id", "left")
-    groups = scored.rollup("experiment_name").agg(scope(), *(value.alias(name) for name, value in figures.items()))
-    return groups.select("scope", F.coalesce("experiment_name", F.lit("*")).alias("experiment_name"), *figures)
+    groups = scored.rollup("experiment_name").agg(
+        scope(), *(value.alias(name) for name, value in figures.items())
+    )
+    return groups.select(
+        "scope", F.coalesce("experiment_name", F.lit("*")).alias("experiment_name"), *figures
+    )
 
 
 def daily_activity(events: DataFrame) -> DataFrame:

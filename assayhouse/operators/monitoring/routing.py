@@ -43,7 +43,9 @@ def replay_events(
     archive: DataFrame, subscriptions: Sequence[Subscription], start: datetime, end: datetime
 ) -> DataFrame:
     """Route the archived events from ``start`` up to, but not including, ``end`` through the same rules."""
-    return route_events(archive.where((F.col("event_ts") >= start) & (F.col("event_ts") < end)), subscriptions)
+    return route_events(
+        archive.where((F.col("event_ts") >= start) & (F.col("event_ts") < end)), subscriptions
+    )
 
 
 def _matches(rule: Subscription) -> Column:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayhouse.operators.keyed import lookup
 from assayhouse.session import checkpoint
 
 
@@ -62,19 +63,22 @@ class OrderedRows:
         within: Sequence[str] = (),
         backwards: bool = False,
     ) -> "OrderedRows":
-        part = ["_group", "_chunk"]
+        group = [*self.keys, *within, "_whole"]
+        part = [*group, "_chunk"]
         chunk_order, *order = (F.desc(key) if backwards else key for key in ("_chunk", *self.order))
-        rows = self.chunks.withColumn("_group", F.struct("_whole", *self.keys, *within))
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        from_chunks = aggregate("_summary").over(earlier.partitionBy("_group").orderBy(chunk_order))
+        from_chunks = aggregate("_summary").over(earlier.partitionBy(group).orderBy(chunk_order))
         carried = (
-            rows.groupBy(part)
+            self.chunks.groupBy(part)
             .agg(aggregate(value).alias("_summary"))
             .select(*part, from_chunks.alias("_far"))
             .where(F.isnotnull("_far"))
         )
+        if not within:
+            # Only a chunk's first group can continue from an earlier one: one row per chunk at most.
+            carried = F.broadcast(carried)
         from_rows = aggregate(value).over(earlier.partitionBy(part).orderBy(*order))
-        joined = rows.withColumn("_near", from_rows).join(carried, part, "left")
+        joined = lookup(self.chunks.withColumn("_near", from_rows), carried, part)
         result = combine(F.col("_near"), F.col("_far")).alias(name)
         return replace(self, chunks=joined.select(*self.chunks.columns, result))
 

@@ -80,8 +80,12 @@ def champions(runs: DataFrame, results: DataFrame) -> DataFrame:
     The mean is over the shown scores that a run has, ``ml_score`` included. Ties go to the newest run.
     """
     scored = evaluated_runs(runs).join(metric_columns(results, EVALUATION_BOARD), "run_id", "left")
-    means = scored.withColumn("mean_score", array_mean(F.array_compact(F.array(*_shown(EVALUATION_BOARD))), None))
-    entry = F.struct(F.round("mean_score", 9), "created_at", "run_id", "experiment_name", "model_name", "mean_score")
+    means = scored.withColumn(
+        "mean_score", array_mean(F.array_compact(F.array(*_shown(EVALUATION_BOARD))), None)
+    )
+    entry = F.struct(
+        F.round("mean_score", 9), "created_at", "run_id", "experiment_name", "model_name", "mean_score"
+    )
     groups = (
         means.select("experiment_name", F.when(F.isnotnull("mean_score"), entry).alias("entry"))
         .rollup("experiment_name")
@@ -98,7 +102,7 @@ def scope() -> Column:
 
 
 def security_overview(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Every audit as completed, failed or active. A completed one has the badge of its first overall score."""
+    """Every audit as completed, failed or active. A completed one has the badge of its first score."""
     first = per_run(results, ["ml_sec_score"], first_value("ml_sec_score").alias("first_score"))
     status = F.col("status")
     audits = runs.where(is_audit()).join(first, "run_id", "left")
@@ -123,7 +127,9 @@ def model_scorecard(runs: DataFrame, results: DataFrame) -> DataFrame:
 
     scored = runs.join(metric_columns(results, ["ml_score", "ml_sec_score"]), "run_id", "left")
     models = scored.groupBy("model_name").agg(
-        F.count("*").alias("n_runs"), newest("ml_score").alias("quality"), newest("ml_sec_score").alias("security")
+        F.count("*").alias("n_runs"), newest("ml_score").alias("quality"), newest(
+            "ml_sec_score"
+        ).alias("security")
     )
     return models.select(
         "model_name",
@@ -153,14 +159,18 @@ def results_wide(
     cells = results.groupBy("run_id", "metric_name").agg(F.max_by("metric_value", "result_id").alias("value"))
     by_name = F.map_from_entries(F.collect_list(F.struct("metric_name", "value")))
     rows = cells.where(F.col("metric_name").isin(names)).groupBy("run_id").agg(by_name.alias("cells"))
-    columns = (F.try_element_at("cells", F.lit(name)).alias(f"metric_{index}") for index, name in enumerate(names))
+    columns = (
+        F.try_element_at("cells", F.lit(name)).alias(f"metric_{index}") for index, name in enumerate(names)
+    )
     return identities.join(rows, "run_id", "left").select(*RUN_IDENTITY, *columns), names
 
 
 def results_long(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """The inverse of ``results_wide``: one row per filled cell, or one without a metric for an empty run."""
     cells = F.map_from_arrays(
-        F.lit(list(names)).cast("array<string>"), F.array(*wide.columns[len(RUN_IDENTITY) :]).cast("array<double>")
+        F.lit(list(names)).cast("array<string>"), F.array(
+            *wide.columns[len(RUN_IDENTITY) :]
+        ).cast("array<double>")
     )
     filled = F.map_filter(cells, lambda _, value: value.isNotNull())
     return wide.select(*RUN_IDENTITY, F.explode_outer(filled).alias("metric_name", "metric_value"))

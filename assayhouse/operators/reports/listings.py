@@ -78,7 +78,9 @@ def metric_label(name: Column) -> Column:
 def _summaries(results: DataFrame) -> DataFrame:
     value = F.col("metric_value")
     not_finite = first_label({"nan": F.isnan(value), "inf": value == math.inf, "-inf": value == -math.inf})
-    entry = F.concat("metric_name", F.lit("="), not_finite.otherwise(F.format_string("%.3f", value + TIE_NUDGE)))
+    entry = F.concat(
+        "metric_name", F.lit("="), not_finite.otherwise(F.format_string("%.3f", value + TIE_NUDGE))
+    )
     shown = (
         first_rows(results, ["run_id"], ["result_id"], SUMMARY_RESULTS, "place")
         .groupBy("run_id")

@@ -21,12 +21,16 @@ def model_versions(runs: DataFrame, events: DataFrame, registered_only: bool = F
     finetuned = runs.where(F.col("task_type") == "finetune")
     if registered_only:
         finetuned = finetuned.where("register_model")
-    done = events.where(is_event("run.training_done")).groupBy("run_id").agg(F.min("event_ts").alias("trained_at"))
+    done = events.where(is_event("run.training_done")).groupBy("run_id").agg(
+        F.min("event_ts").alias("trained_at")
+    )
     trained = finetuned.select("run_id", "model_name").join(done, "run_id")
     ordered = OrderedRows.of(trained, ["model_name"], ["trained_at", "run_id"])
     counts = ordered.rows().groupBy("model_name").count()
     return lookup(ordered.with_position("version").rows(), counts, ["model_name"]).select(
-        "run_id", "model_name", "version", "trained_at", (F.col("version") == F.col("count")).alias("is_latest")
+        "run_id", "model_name", "version", "trained_at", (
+            F.col("version") == F.col("count")
+        ).alias("is_latest")
     )
 
 

@@ -31,5 +31,7 @@ def log_tails(logs: DataFrame, lengths: Sequence[int] = TAIL_LENGTHS) -> DataFra
     # Every message has at least its line feed, so at most ``longest`` of them are gathered per run.
     last_messages = lookup(logs, sizes, ["run_id"], "inner").where(char_end > F.col("n_chars") - longest)
     pieces = F.collect_list(F.struct("char_offset", F.right("text", F.lit(longest)).alias("text")))
-    tails = last_messages.groupBy(*sizes.columns).agg(F.array_join(F.sort_array(pieces)["text"], "").alias("tail"))
+    tails = last_messages.groupBy(*sizes.columns).agg(
+        F.array_join(F.sort_array(pieces)["text"], "").alias("tail")
+    )
     return tails.select(*sizes.columns, *(F.right("tail", F.lit(n)).alias(f"tail_{n}") for n in lengths))

@@ -51,7 +51,11 @@ def is_stale(now: datetime, stale_after: timedelta = STALE_AFTER) -> Column:
 
 
 def interrupted_runs(
-    runs: DataFrame, now: datetime, stale: bool = True, failed: bool = True, stale_after: timedelta = STALE_AFTER
+    runs: DataFrame,
+    now: datetime,
+    stale: bool = True,
+    failed: bool = True,
+    stale_after: timedelta = STALE_AFTER,
 ) -> DataFrame:
     """The stale runs, the failed runs or both, each with its ``reason``."""
     reasons = {

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from assayhouse.functions import json_values
 from assayhouse.functions.logic import all_of, first_label, translate
 from assayhouse.functions.text import null_if_empty, strip
-from assayhouse.operators.keyed import lookup, spread
+from assayhouse.operators.keyed import lookup
 from assayhouse.operators.ordering import with_next_ids
 from assayhouse.schemas import DEFAULT_BRANCH, DEFAULT_CATALOG, DEFAULT_EXPERIMENT
 from assayhouse.scoring import QUALITY_METRICS
+from assayhouse.session import spread
 
 
 class Field(NamedTuple):
@@ -106,12 +107,16 @@ def parse_run_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def validate_run_requests(parsed: DataFrame, registry: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:
+def validate_run_requests(
+    parsed: DataFrame, registry: DataFrame, catalog: str = DEFAULT_CATALOG
+) -> DataFrame:
     """Add the first ``error`` of each parsed request, null if it is accepted, and its ``http_status``."""
     checked = parsed
     for role in ("train", "eval"):
         known = registry.select(F.col("dataset_id").alias(f"{role}_id"), F.lit(True).alias(f"{role}_known"))
-        checked = lookup(checked.withColumn(f"{role}_id", F.col(f"request.{role}_dataset_id")), known, [f"{role}_id"])
+        checked = lookup(
+            checked.withColumn(f"{role}_id", F.col(f"request.{role}_dataset_id")), known, [f"{role}_id"]
+        )
 
     def has_foreign_catalog(role: str) -> Column:
         return F.lower(f"request.{role}_lakehouse_ref.catalog") != catalog.lower()
@@ -158,9 +163,11 @@ def relaunch_requests(runs: DataFrame, now: datetime) -> DataFrame:
 
     def field(name: str) -> Column:
         stored = json_values.at("stored", f"$.{name}")
-        return F.coalesce(F.when(~F.is_variant_null(stored), stored), json_values.at("own", f"$.{name}")).alias(name)
+        return F.coalesce(
+            F.when(~F.is_variant_null(stored), stored), json_values.at("own", f"$.{name}")
+        ).alias(name)
 
-    documents = runs.select(
+    documents = spread(runs).select(
         "run_id",
         json_values.parse("config_snapshot").alias("stored"),
         F.parse_json(F.to_json(F.struct(*REQUEST_FIELDS))).alias("own"),
@@ -197,7 +204,9 @@ def _read(field: Field, path: str) -> tuple[Column, Column]:
     else:
         members = {name: _read(member, f"{path}.{name}") for name, member in field.type.items()}
         value = F.struct(*(member.alias(name) for name, (member, _) in members.items()))
-        is_valid = all_of([F.isnull(raw) | json_values.is_object(raw), *(valid for _, valid in members.values())])
+        is_valid = all_of(
+            [F.isnull(raw) | json_values.is_object(raw), *(valid for _, valid in members.values())]
+        )
     if not field.optional:
         return value, is_valid
     is_omitted = F.isnull(raw) | F.is_variant_null(raw)

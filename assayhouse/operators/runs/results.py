@@ -46,7 +46,9 @@ def quality_gate(
 
 def security_scores(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Recompute ``ml_sec_score`` for each run from its stored category scores."""
-    categories = runs.select("run_id").join(metric_columns(results, scoring.SECURITY_METRICS), "run_id", "left")
+    categories = runs.select("run_id").join(
+        metric_columns(results, scoring.SECURITY_METRICS), "run_id", "left"
+    )
     return categories.select(
         "run_id",
         _count_present(scoring.SECURITY_METRICS).alias("n_categories"),
@@ -65,13 +67,17 @@ def posted_results(events: DataFrame, runs: DataFrame) -> DataFrame:
 
 def metric_list(names: Sequence[str]) -> Column:
     """The non-null ones of some metric columns, as a list of name and value."""
-    entries = (F.struct(F.lit(name).alias("metric_name"), F.col(name).alias("metric_value")) for name in names)
+    entries = (
+        F.struct(F.lit(name).alias("metric_name"), F.col(name).alias("metric_value")) for name in names
+    )
     return F.filter(F.array(*entries), lambda entry: entry["metric_value"].isNotNull())
 
 
 def result_rows(postings: DataFrame, origin: str, metrics: Column) -> DataFrame:
     """One row per named entry of ``metrics``. A value that is no finite number is stored as 0."""
-    entries = postings.select("run_id", "origin_id", "created_at", F.posexplode(metrics).alias("index", "entry"))
+    entries = postings.select(
+        "run_id", "origin_id", "created_at", F.posexplode(metrics).alias("index", "entry")
+    )
     return entries.where(F.isnotnull("entry.metric_name")).select(
         F.lit(origin).alias("origin"),
         "origin_id",

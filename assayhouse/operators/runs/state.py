@@ -1,4 +1,4 @@
-"""The state of runs, folded from their events. The folds are plain aggregates, so streams can use them too."""
+"""The state of runs, folded from their events by plain aggregates that streams can use too."""
 
 from datetime import datetime
 
@@ -48,7 +48,7 @@ def run_state(events: DataFrame) -> DataFrame:
 
 
 def updated_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """The runs that have updates after their ``updated_at``, with these applied and counted in ``n_applied``."""
+    """The runs with updates after their ``updated_at``. These are applied, and counted in ``n_applied``."""
     updates = events.where(is_update()).select("run_id", "event_type", *EVENT_ORDER, "status", "tracking")
     seen = runs.select("run_id", F.col("updated_at").alias("seen_until"))
     folded = (
@@ -69,7 +69,7 @@ def with_status(runs: DataFrame, status: Column, now: datetime, error: Column |
 
 
 def _fold_updates() -> list[Column]:
-    """Aggregates for the state columns; each is null if no update sets it. Any status may follow any other."""
+    """Aggregates for the state columns, null where no update sets one. Any status may follow any other."""
 
     def last(value: Column) -> Column:
         return F.max_by(value, F.when(value.isNotNull(), F.struct(*EVENT_ORDER)))

@@ -29,7 +29,9 @@ def lifecycle() -> Column:
 
 def report_lifecycle() -> Column:
     """The lifecycle that reports show: whether a run left a registered version, or only trained."""
-    return first_label({"finetuned": F.col("registry_version") != "", "trained": F.col("task_type") == "finetune"})
+    return first_label(
+        {"finetuned": F.col("registry_version") != "", "trained": F.col("task_type") == "finetune"}
+    )
 
 
 def model_version_id() -> Column:
@@ -51,18 +53,28 @@ def with_tags(
     runs: DataFrame, registry: DataFrame, results: DataFrame, threshold: float = VALIDATION_THRESHOLD
 ) -> DataFrame:
     """Add both lifecycles, the domain, and the validation of the run's first stored ``ml_score``."""
-    verdicts = per_run(results, ["ml_score"], validation(first_value("ml_score"), threshold).alias("validation"))
+    verdicts = per_run(
+        results, ["ml_score"], validation(first_value("ml_score"), threshold).alias("validation")
+    )
     staged = runs.withColumns({"lifecycle": lifecycle(), "report_lifecycle": report_lifecycle()})
     return with_domain(staged, registry).join(verdicts, "run_id", "left")
 
 
 def wanted_tags(tagged_runs: DataFrame, threshold: float = VALIDATION_THRESHOLD) -> DataFrame:
     """The tags that tracked runs and model versions should have. Where runs disagree, the oldest wins."""
-    entities = F.create_map(F.lit("run"), null_if_empty("tracker_run_id"), F.lit("model_version"), model_version_id())
+    entities = F.create_map(
+        F.lit("run"), null_if_empty("tracker_run_id"), F.lit("model_version"), model_version_id()
+    )
     is_gated_run = (F.col("entity_type") == "run") & F.isnotnull("validation")
     return (
         tagged_runs.where(F.col("status").isin(*_TAGGED_STATUSES))
-        .select("run_id", "lifecycle", "domain", "validation", F.explode(entities).alias("entity_type", "entity_id"))
+        .select(
+            "run_id",
+            "lifecycle",
+            "domain",
+            "validation",
+            F.explode(entities).alias("entity_type", "entity_id"),
+        )
         .withColumn("ml_score_threshold", F.when(is_gated_run, str(threshold)))
         .unpivot(["run_id", "entity_type", "entity_id"], None, "tag_key", "tag_value")
         .dropna()
@@ -85,5 +97,7 @@ def reconcile_tags(current: DataFrame, wanted: DataFrame) -> DataFrame:
         wanted.withColumnRenamed("tag_value", "wanted_value"), list(TAG_KEY), "full"
     )
     action = first_label({"inserted": F.isnull("exists"), "updated": new.isNotNull() & ~new.eqNullSafe(old)})
-    reconciled = merged.withColumns({"tag_value": F.coalesce(new, old), "action": action.otherwise("unchanged")})
+    reconciled = merged.withColumns(
+        {"tag_value": F.coalesce(new, old), "action": action.otherwise("unchanged")}
+    )
     return reconciled.drop("exists", "wanted_value")

@@ -19,27 +19,30 @@ from assayhouse.functions.numbers import perplexity
 from assayhouse.functions.text import words
 from assayhouse.operators.keyed import lookup
 from assayhouse.operators.training.tokens import MAX_SEQUENCE_LENGTH
-from assayhouse.session import run_together
+from assayhouse.session import materialize, run_together
 from assayhouse.sources import files
 
 DISCOUNT = 0.75
 # What precedes a prompt's first token. No token is empty.
 START = ""
+_PAIR = ["previous", "token"]
 _TABLES = {
     "vocabulary": "token string, frequency double",
     "contexts": "previous string, backoff double",
-    "transitions": "previous string, token string, discounted double",
+    "transitions": "previous string, token string, probability double",
 }
 
 
 def count_pairs(sequences: DataFrame, column: str, start: Column, keys: Sequence[str]) -> DataFrame:
-    """How often (``n``) each ``token`` follows each ``previous`` one in the lists of ``column``, per group."""
+    """Per group, how often (``n``) each ``token`` follows each ``previous`` one in ``column``."""
     previous = F.slice(F.array_prepend(column, start), 1, F.array_size(column))
     pairs = F.inline(F.arrays_zip(previous.alias("previous"), F.col(column).alias("token")))
     return sequences.select(*keys, pairs).groupBy(*keys, "previous", "token").agg(F.count("*").alias("n"))
 
 
-def count_word_pairs(prompts: DataFrame, keys: Sequence[str], max_len: int = MAX_SEQUENCE_LENGTH) -> DataFrame:
+def count_word_pairs(
+    prompts: DataFrame, keys: Sequence[str], max_len: int = MAX_SEQUENCE_LENGTH
+) -> DataFrame:
     """The word pairs inside the training window of each ``prompt``: all that fitting and scoring need."""
     windows = prompts.select(*keys, F.slice(words("prompt"), 1, max_len).alias("tokens"))
     return count_pairs(windows, "tokens", F.lit(START), keys)
@@ -56,16 +59,15 @@ class BigramModel:
         """Estimate the model from the counts of ``count_word_pairs``."""
         if not 0 < discount < 1:
             raise ValueError("the discount must lie strictly between 0 and 1")
-        n_tokens = pairs.agg(F.sum("n")).first()[0] or 1
-        counts = pairs.groupBy("previous", "token").agg(F.sum("n").alias("n"))
+        counts = materialize(pairs.groupBy(_PAIR).agg(F.sum("n").alias("n")))
+        n_tokens = counts.agg(F.sum("n")).first()[0] or 1
         totals = counts.groupBy("previous").agg(F.sum("n").alias("total"), F.count("*").alias("n_distinct"))
-        return cls(
-            pairs.groupBy("token").agg((F.sum("n") / n_tokens).alias("frequency")),
-            totals.select("previous", (F.col("n_distinct") * discount / F.col("total")).alias("backoff")),
-            lookup(counts, totals, ["previous"], "inner").select(
-                "previous", "token", ((F.col("n") - discount) / F.col("total")).alias("discounted")
-            ),
-        )
+        contexts = totals.withColumn("backoff", F.col("n_distinct") * discount / F.col("total"))
+        vocabulary = counts.groupBy("token").agg((F.sum("n") / n_tokens).alias("frequency"))
+        probability = (F.col("n") - discount) / F.col("total") + F.col("backoff") * F.col("frequency")
+        seen = lookup(lookup(counts, contexts, ["previous"]), vocabulary, ["token"])
+        transitions = seen.select(*_PAIR, probability.alias("probability"))
+        return cls(vocabulary, contexts.select("previous", "backoff"), transitions)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BigramModel":
@@ -74,28 +76,29 @@ class BigramModel:
 
     def save(self, folder: str) -> None:
         writes = (
-            partial(getattr(self, name).write.parquet, files.join(folder, f"{name}.parquet")) for name in _TABLES
+            partial(
+                getattr(self, name).write.parquet, files.join(folder, f"{name}.parquet")
+            ) for name in _TABLES
         )
         run_together(self.vocabulary.sparkSession, *writes)
 
     def with_probability(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``probability`` of ``token`` after ``previous``; null for a token outside the vocabulary."""
-        joined = lookup(pairs, self.transitions, ["previous", "token"])
+        """Add the ``probability`` of ``token`` after ``previous``; null for an unknown token."""
+        joined = lookup(pairs, self.transitions, _PAIR)
         joined = lookup(lookup(joined, self.contexts, ["previous"]), self.vocabulary, ["token"])
-        probability = F.zeroifnull("discounted") + F.coalesce("backoff", F.lit(1.0)) * F.col("frequency")
-        return joined.select(*pairs.columns, probability.alias("probability"))
+        unseen = F.coalesce("backoff", F.lit(1.0)) * F.col("frequency")
+        return joined.select(*pairs.columns, F.coalesce("probability", unseen).alias("probability"))
 
-    def losses(self, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per group: prompts, tokens, mean negative log probability of the known tokens, and perplexity."""
-        n, probability = F.col("n"), F.col("probability")
-        loss = F.try_divide(-F.sum(n * F.log(probability)), F.sum(F.when(probability.isNotNull(), n)))
+    def training_losses(self, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Prompts, tokens, loss and perplexity per group of the pairs that the model was fitted on."""
+        n = F.col("n")
         return (
-            self.with_probability(pairs)
+            lookup(pairs, self.transitions, _PAIR)
             .groupBy(*keys)
             .agg(
                 F.sum(F.when(F.col("previous") == START, n)).alias("n_examples"),
                 F.sum(n).alias("n_tokens"),
-                loss.alias("train_loss"),
+                (-F.sum(n * F.log("probability")) / F.sum(n)).alias("train_loss"),
             )
             .withColumn("perplexity", perplexity(F.col("train_loss")))
         )

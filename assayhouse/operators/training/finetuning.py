@@ -42,7 +42,7 @@ class BaseModel:
 
     @classmethod
     def pretrain(cls, prompts: DataFrame, n_words: int = 1022, width: int = 32, seed: int = 0) -> "BaseModel":
-        """Train a model on whole prompts. Only their pair counts, at most ``n_words`` squared, are gathered."""
+        """Train on whole prompts. Only their pair counts, which the vocabulary bounds, are gathered."""
         tokenizer = WordTokenizer.fit(prompts, "prompt", n_words)
         ended = with_token_ids(prompts, tokenizer).withColumn("token_ids", _with_end_of_text())
         pairs = count_pairs(ended, "token_ids", F.lit(END_OF_TEXT_ID), []).toArrow()
@@ -90,7 +90,9 @@ def finetune(runs: DataFrame, prompts: DataFrame, base: BaseModel, seed: int = 0
     earlier fine-tuned model. Its randomness comes from its id, so a retried task gives the same model.
     """
     spark, layout = runs.sparkSession, ["dataset_path", "max_len"]
-    encoded = lookup(with_token_ids(prompts, base.tokenizer), runs.select(layout).distinct(), layout[:1], "inner")
+    encoded = lookup(
+        with_token_ids(prompts, base.tokenizer), runs.select(layout).distinct(), layout[:1], "inner"
+    )
     windows = encoded.withColumn("token_ids", F.slice(_with_end_of_text(), 1, F.col("max_len")))
     counted = count_pairs(windows, "token_ids", F.lit(END_OF_TEXT_ID), layout)
     pairs = counted.groupBy(layout).agg(F.collect_list(F.struct("previous", "token", "n")).alias("pairs"))

@@ -53,19 +53,34 @@ def mean_loss(weights: Weights, data: PairCounts) -> float:
     return float(-weighted.sum(dtype=np.float64) / data.counts.sum(dtype=np.float64))
 
 
+def gradients(weights: Weights, batch: PairCounts, frozen_ends: bool = True) -> Weights:
+    """The gradient of the summed loss, for the tunable layers or for all weights."""
+    embedded, inner, hidden, log_p = _forward(weights, batch.previous)
+    at_logits = np.exp(log_p) * batch.counts.sum(axis=1, keepdims=True) - batch.counts
+    at_hidden = at_logits @ weights["head"].T
+    at_inner = at_hidden @ weights["down_proj"].T * (1 - inner**2)
+    slopes = {"up_proj": embedded.T @ at_inner, "down_proj": inner.T @ at_hidden}
+    if not frozen_ends:
+        slopes |= {"head": hidden.T @ at_logits, "embedding": np.zeros_like(weights["embedding"])}
+        slopes["embedding"][batch.previous] = at_hidden + at_inner @ weights["up_proj"].T
+    return slopes
+
+
 def pretrain(data: PairCounts, width: int, schedule: Schedule, random: np.random.Generator) -> Weights:
     """Train all weights from a random start."""
     n_ids = data.counts.shape[1]
-    shapes = {"embedding": (n_ids, width), "head": (width, n_ids)} | dict.fromkeys(TUNABLE_LAYERS, (width, width))
+    shapes = {"embedding": (n_ids, width), "head": (width, n_ids)} | dict.fromkeys(
+        TUNABLE_LAYERS, (width, width)
+    )
     weights = {name: _random_matrix(shape, width, random) for name, shape in shapes.items()}
-    _optimise(weights, lambda batch: _gradients(weights, batch, frozen_ends=False), data, schedule, random)
+    _optimise(weights, lambda batch: gradients(weights, batch, frozen_ends=False), data, schedule, random)
     return weights
 
 
 def tune_layers(base: Weights, data: PairCounts, schedule: Schedule, random: np.random.Generator) -> Weights:
     """Fine-tune the tunable layers in full, and return them."""
     layers = {name: base[name].copy() for name in TUNABLE_LAYERS}
-    _optimise(layers, lambda batch: _gradients(base | layers, batch), data, schedule, random)
+    _optimise(layers, lambda batch: gradients(base | layers, batch), data, schedule, random)
     return layers
 
 
@@ -86,7 +101,7 @@ def tune_adapters(
 
     def factor_gradients(batch: PairCounts) -> Weights:
         gain = (random.random((width, 1)) >= dropout) * np.float32(scale / (1 - dropout))
-        layer = _gradients(base | merged(gain), batch)
+        layer = gradients(base | merged(gain), batch)
         of_a = {f"{name}.a": gain * layer[name] @ factors[f"{name}.b"].T for name in targets}
         return of_a | {f"{name}.b": (gain * factors[f"{name}.a"]).T @ layer[name] for name in targets}
 
@@ -119,18 +134,6 @@ def _forward(weights: Weights, previous: np.ndarray) -> tuple[np.ndarray, ...]:
     return embedded, inner, hidden, logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
 
 
-def _gradients(weights: Weights, batch: PairCounts, frozen_ends: bool = True) -> Weights:
-    embedded, inner, hidden, log_p = _forward(weights, batch.previous)
-    at_logits = np.exp(log_p) * batch.counts.sum(axis=1, keepdims=True) - batch.counts
-    at_hidden = at_logits @ weights["head"].T
-    at_inner = at_hidden @ weights["down_proj"].T * (1 - inner**2)
-    gradients = {"up_proj": embedded.T @ at_inner, "down_proj": inner.T @ at_hidden}
-    if not frozen_ends:
-        gradients |= {"head": hidden.T @ at_logits, "embedding": np.zeros_like(weights["embedding"])}
-        gradients["embedding"][batch.previous] = at_hidden + at_inner @ weights["up_proj"].T
-    return gradients
-
-
 def _optimise(
     parameters: Weights,
     gradients_of: Callable[[PairCounts], Weights],

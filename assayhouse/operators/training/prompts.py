@@ -9,7 +9,9 @@ from assayhouse.operators.lakehouse.landing import non_blank, record_string, wit
 
 def sft_prompt() -> Column:
     """The supervised fine-tuning prompt of a row. Null counts as empty text, and the context is not used."""
-    return F.concat(F.lit("### Question: "), or_empty("question"), F.lit("\n### Answer: "), or_empty("answer"))
+    return F.concat(
+        F.lit("### Question: "), or_empty("question"), F.lit("\n### Answer: "), or_empty("answer")
+    )
 
 
 def format_sft_prompts(records: DataFrame) -> DataFrame:

@@ -37,12 +37,16 @@ def pii_rate_sampled(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 
 def pii_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training file's personal-data score: 1 is clean, and 0.5 means it could not be checked."""
-    return _audited_files(spark, data_dir).select("file_path", "status", "n_fields", "n_findings", "pii_score")
+    return _audited_files(spark, data_dir).select(
+        "file_path", "status", "n_fields", "n_findings", "pii_score"
+    )
 
 
 def integrity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training file's score for unreadable lines and missing questions or answers."""
-    return _audited_files(spark, data_dir).select("file_path", "file_found", "n_lines", "n_errors", "integrity_score")
+    return _audited_files(spark, data_dir).select(
+        "file_path", "file_found", "n_lines", "n_errors", "integrity_score"
+    )
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,9 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_audit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit run's data-poisoning score, from its training file's personal data and integrity."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return datasets.data_audit_scores(jobs.resolve_audits(warehouse, is_audit()), warehouse.read("dataset_lines"))
+    return datasets.data_audit_scores(
+        jobs.resolve_audits(warehouse, is_audit()), warehouse.read("dataset_lines")
+    )
 
 
 def hash_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +74,9 @@ def scan_artifacts(spark: SparkSession, data_dir: str, rule_file: str | None = N
 
 def artifact_scan_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's scan score, from the unsafe imports in its own files."""
-    return supply_chain.model_scan_scores(scan_artifacts(spark, data_dir), read_table(spark, data_dir, "model_files"))
+    return supply_chain.model_scan_scores(
+        scan_artifacts(spark, data_dir), read_table(spark, data_dir, "model_files")
+    )
 
 
 def dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +96,7 @@ def static_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training questions replayed through each audited model, failed where the response leaks personal data."""
+    """Training questions replayed through each audited model; a response with personal data fails."""
     runs, registry, lines = read_tables(spark, data_dir, "model_runs", "dataset_registry", "dataset_lines")
     prompts = dynamic_tests.leakage_prompts(lines)
     return dynamic_tests.run_probes(dynamic_tests.leakage_attempts(runs.where(is_audit()), registry, prompts))

@@ -21,7 +21,9 @@ def rag_prompts_with_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.select("sample_id", "prompt", "n_tokens", "input_len", "max_new_tokens")
 
 
-def generate_answers(spark: SparkSession, data_dir: str, model: Model = generation.extractive_model) -> DataFrame:
+def generate_answers(
+    spark: SparkSession, data_dir: str, model: Model = generation.extractive_model
+) -> DataFrame:
     """A model's answer to every sample, with the samples that it failed on marked."""
     return generation.generate_answers(_samples(spark, data_dir), model)
 

@@ -14,7 +14,9 @@ from assayhouse.schemas import BATCH_KEY, TEXT_COLUMNS
 from assayhouse.sources.landed_files import read_lines
 from assayhouse.sources.warehouse import Warehouse, read_table, read_tables, table_path
 
-HISTORY_MOMENTS = tuple(datetime(2025, month, day, tzinfo=UTC) for month, day in ((2, 15), (3, 1), (3, 15), (4, 1)))
+HISTORY_MOMENTS = tuple(
+    datetime(2025, month, day, tzinfo=UTC) for month, day in ((2, 15), (3, 1), (3, 15), (4, 1))
+)
 
 
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,9 @@ def gold_materialize_job(spark: SparkSession, data_dir: str, now: datetime = AS_
     """The rows of a newly published Gold snapshot, beside the identity in its manifest."""
     layers = _scratch_layers(spark, data_dir)
     jobs.transform_silver(layers.bronze.read(), layers.silver)
-    manifest = jobs.materialize_gold(layers.silver.read(), layers.gold, now, None, layers.catalog_table("gold"))
+    manifest = jobs.materialize_gold(
+        layers.silver.read(), layers.gold, now, None, layers.catalog_table("gold")
+    )
     identity = ("catalog_name", "table_name", "ref_name", "snapshot_id", "catalog_commit_id")
     rows = layers.gold.read(manifest.snapshot_id)
     return rows.select(*(F.lit(manifest[name]).alias(name) for name in identity), *TEXT_COLUMNS)
@@ -79,7 +83,9 @@ def infer_jsonl_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_source_columns(spark: SparkSession, data_dir: str, mapping_file: str | None = None) -> DataFrame:
     """Every landed record under the Bronze column names, by the declared mapping of its source."""
-    return landing.map_source_columns(_landed_lines(spark, data_dir), declarations.load_source_mappings(mapping_file))
+    return landing.map_source_columns(
+        _landed_lines(spark, data_dir), declarations.load_source_mappings(mapping_file)
+    )
 
 
 def check_bronze_contract(spark: SparkSession, data_dir: str, contract_file: str | None = None) -> DataFrame:
@@ -90,7 +96,9 @@ def check_bronze_contract(spark: SparkSession, data_dir: str, contract_file: str
 
 def check_layer_contract(spark: SparkSession, data_dir: str, contract_file: str | None = None) -> DataFrame:
     """A verdict for every contract column of the stored Bronze layer: presence, type and nulls."""
-    return quality.check_layer(read_table(spark, data_dir, "bronze_qa"), declarations.load_contract(contract_file).fields)
+    return quality.check_layer(
+        read_table(spark, data_dir, "bronze_qa"), declarations.load_contract(contract_file).fields
+    )
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +108,18 @@ def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_snapshot_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset path of every pinned snapshot, or why the pin does not match its table's manifest."""
-    resolved = references.resolve_snapshot_refs(*read_tables(spark, data_dir, "model_runs", "snapshot_manifests"))
+    resolved = references.resolve_snapshot_refs(
+        *read_tables(spark, data_dir, "model_runs", "snapshot_manifests")
+    )
     return resolved.select("run_id", "role", "dataset_path", "error")
 
 
 def resolve_run_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and evaluation data of every run, by pinned snapshot or else by registry id."""
     tables = read_tables(spark, data_dir, "model_runs", "dataset_registry", "snapshot_manifests")
-    return references.with_datasets(*tables).select("run_id", "role", "origin", "dataset_path", "error", "legacy_path")
+    return references.with_datasets(*tables).select(
+        "run_id", "role", "origin", "dataset_path", "error", "legacy_path"
+    )
 
 
 def read_pinned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,6 +25,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Applied to any session that has no value of its own for them.
+DEFAULT_SETTINGS = {
+    # Join by hashing, not sorting, once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Applied only to sessions that the library starts.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,6 +40,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SMALL_SCAN_BYTES = 2 * 1024 * 1024
+
 
 def build_session(app_name: str = "assayhouse", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to them or override them."""
@@ -43,6 +53,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere. The library's readers call this themselves."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     # Tasks carry the few Python helpers they need, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(assayhouse)
     return spark
@@ -84,6 +96,19 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out to all cores, ahead of costly per-row work.
+
+    Spark scans a few megabytes in a single task. Any larger input is already parallel and is not shuffled.
+    """
+    spark = frame.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, [] if frame.isStreaming else frame.inputFiles()
+    if not 0 < len(paths) < cores:
+        return frame
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    return frame.repartition(cores) if size < cores * _SMALL_SCAN_BYTES else frame
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame of known size that needs no Python worker."""
     fields = StructType.fromDDL(schema)

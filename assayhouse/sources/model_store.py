@@ -44,7 +44,9 @@ def open_content(content: bytes | str) -> BinaryIO:
 
 def _list_model(root: str, name: str) -> pa.RecordBatch:
     system, folder = _locate(files.join(root, name))
-    found = [entry for entry in system.get_file_info(fs.FileSelector(folder, recursive=True)) if entry.is_file]
+    found = [
+        entry for entry in system.get_file_info(fs.FileSelector(folder, recursive=True)) if entry.is_file
+    ]
     rel_paths = [entry.path[len(folder) + 1 :] for entry in found]
     return pa.record_batch(
         {

@@ -58,7 +58,9 @@ class GoldTable:
             raise SnapshotExistsError(f"{self.name} already has {snapshot_id}")
 
         spark = self.manifests.spark
-        folder = files.plain(spark, files.join(self.root, self.name, f"{snapshot_id}-{uuid.uuid4().hex[:12]}"))
+        folder = files.plain(
+            spark, files.join(self.root, self.name, f"{snapshot_id}-{uuid.uuid4().hex[:12]}")
+        )
         gold_path = files.join(folder, "rows.parquet")
         rows.write.parquet(gold_path)
         training_path, evaluation_path = self._export(gold_path, folder) if with_exports else (None, None)

@@ -1,7 +1,7 @@
 """Tables by name under one root folder.
 
-A table is either plain Parquet data at ``<root>/<name>.parquet``, which is never changed, or a stored table at
-``<root>/<name>``. The first write to a plain table starts a stored one on top of it.
+A table is either plain Parquet data at ``<root>/<name>.parquet``, which is never changed, or a stored table
+at ``<root>/<name>``. The first write to a plain table starts a stored one on top of it.
 """
 
 import uuid
@@ -37,7 +37,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_tables(spark, root, name)[0]
 
 
-def open_table(spark: SparkSession, name: str, path: str, seed: str | StoredTable | None = None) -> StoredTable:
+def open_table(
+    spark: SparkSession, name: str, path: str, seed: str | StoredTable | None = None
+) -> StoredTable:
     """The stored table at ``path``, with the schema, key and file format that belong to ``name``."""
     return StoredTable(
         spark,

@@ -11,13 +11,15 @@ from assayhouse.operators.runs.state import run_state
 from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming.runtime import extend_history, for_each_change, writer
 
-_DELIVERY_SCHEMA = "event_id bigint, subscription string, run_id bigint, event_type string, event_ts timestamp"
+_DELIVERIES = "event_id bigint, subscription string, run_id bigint, event_type string, event_ts timestamp"
 
 
 def start_run_state(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``run_states`` current. The state is one fixed-size row per run, folded before the shuffle."""
     states = warehouse.table("run_states")
-    return for_each_change(run_state(events), warehouse.path("checkpoints", "run_states"), every, states.upsert)
+    return for_each_change(
+        run_state(events), warehouse.path("checkpoints", "run_states"), every, states.upsert
+    )
 
 
 def start_routing(
@@ -35,11 +37,13 @@ def start_routing(
 
 def read_deliveries(warehouse: Warehouse) -> DataFrame:
     """The committed deliveries of all subscriptions. A filter on one reads only its folder."""
-    stored = warehouse.spark.read.schema(_DELIVERY_SCHEMA).parquet(warehouse.path("deliveries"))
+    stored = warehouse.spark.read.schema(_DELIVERIES).parquet(warehouse.path("deliveries"))
     return stored.select("event_id", "subscription", "run_id", "event_type", "event_ts")
 
 
-def start_release_opening(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_release_opening(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Add one row to ``releases`` per created run. The table itself says which runs already have one."""
     table = warehouse.table("releases")
 
@@ -47,7 +51,9 @@ def start_release_opening(events: DataFrame, warehouse: Warehouse, every: str |
         runs = warehouse.read("model_runs").select("run_id", "model_name", "task_type")
         table.append(table.missing(releases.opened_releases(batch), ["run_id"]).join(runs, "run_id", "left"))
 
-    return for_each_change(releases.creation_events(events), warehouse.path("checkpoints", "releases"), every, open_new)
+    return for_each_change(
+        releases.creation_events(events), warehouse.path("checkpoints", "releases"), every, open_new
+    )
 
 
 def start_approval_waits(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

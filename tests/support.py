@@ -1,20 +1,25 @@
 """Builders of small input tables, and comparison of results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayhouse.plans import sql
 from assayhouse.schemas import INPUT_SCHEMAS
+from assayhouse.sources import files
 from assayhouse.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 4, 1, tzinfo=UTC)
@@ -22,14 +27,27 @@ START = datetime(2025, 3, 20, tzinfo=UTC)
 
 # The column that is numbered automatically, and values for the other columns that may not be null.
 _DEFAULTS = {
-    "dataset_lines": ("line_no", {"file_path": "/in/a.jsonl", "source_id": "s", "batch_id": "b", "landed_at": START}),
+    "dataset_lines": (
+        "line_no", {"file_path": "/in/a.jsonl", "source_id": "s", "batch_id": "b", "landed_at": START}
+    ),
     "bronze_qa": (
         "record_id",
-        {"question": "q", "answer": "a", "context": "c", "ingestion_ts": START, "source_id": "s", "batch_id": "b"},
+        {
+            "question": "q",
+            "answer": "a",
+            "context": "c",
+            "ingestion_ts": START,
+            "source_id": "s",
+            "batch_id": "b",
+        },
     ),
     "eval_samples": ("sample_id", {"file_path": "/eval/a.jsonl"}),
-    "dataset_registry": ("dataset_id", {"dataset_name": "a", "file_path": "/in/a.jsonl", "dataset_type": "train"}),
-    "snapshot_manifests": ("manifest_id", {"table_name": "gold.qa", "snapshot_id": "s1", "materialized_at": START}),
+    "dataset_registry": (
+        "dataset_id", {"dataset_name": "a", "file_path": "/in/a.jsonl", "dataset_type": "train"}
+    ),
+    "snapshot_manifests": (
+        "manifest_id", {"table_name": "gold.qa", "snapshot_id": "s1", "materialized_at": START}
+    ),
     "run_requests": ("request_id", {"received_at": START, "request_kind": "run"}),
     "model_runs": (
         "run_id",
@@ -89,6 +107,25 @@ def lines_of(*texts: str, **shared) -> list[dict]:
     return [{"raw_line": text, **shared} for text in texts]
 
 
+def record(question: object = "q", answer: object = "a", context: object = "c", **extra) -> str:
+    return json.dumps(
+        {"question": question, "answer": answer, "context": context, **extra}, ensure_ascii=False
+    )
+
+
+def pin(snapshot_id: str | None = "s1", **parts) -> dict:
+    return {"namespace": "gold", "table": "qa", "snapshot_id": snapshot_id, **parts}
+
+
+def status_event(status: str | None, seconds: float, **others) -> dict:
+    return {"event_type": "status.set", "status": status, "event_ts": at(seconds), **others}
+
+
+def text_under(folder: str | Path) -> str:
+    """The content of all part files under a folder."""
+    return "".join(path.read_bytes().decode() for path in sorted(Path(folder).rglob("part-*")))
+
+
 def results_of(run_id: int, *metrics: tuple[str, float]) -> list[dict]:
     return [{"run_id": run_id, "metric_name": name, "metric_value": value} for name, value in metrics]
 
@@ -103,6 +140,14 @@ def values(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run ``frame`` and return the plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -124,6 +169,22 @@ def assert_same_rows(actual: list, expected: list) -> None:
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def stopped_at_commit(table_name: str) -> Iterator[None]:
+    """Expect the job to be killed after writing data for a table, just before it commits that data."""
+    create = files.create_json
+
+    def create_or_stop(spark: SparkSession, path: str, value: object) -> None:
+        if f"/{table_name}/versions/" in path:
+            raise Stopped(path)
+        create(spark, path, value)
+
+    with patch.object(files, "create_json", create_or_stop), pytest.raises(
+        Exception, match=f"/{table_name}/"
+    ):
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
@@ -154,5 +215,7 @@ def _is_same(left, right) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_is_same, left, right))
     if isinstance(left, float) and isinstance(right, float | int):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(left) and math.isnan(right)
+        return math.isclose(
+            left, right, rel_tol=1e-9, abs_tol=1e-12
+        ) or math.isnan(left) and math.isnan(right)
     return False

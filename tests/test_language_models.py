@@ -1,0 +1,147 @@
+"""The built-in neural model: its arithmetic, fine-tuning across runs, and sampled answers."""
+
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from assayhouse.jobs import language_models as jobs
+from assayhouse.operators.evaluation import sampling
+from assayhouse.operators.training import network
+from assayhouse.operators.training.finetuning import BaseModel
+from assayhouse.session import literal_rows
+from tests import brute_force
+from tests.support import NOW, dicts, lines_of, record, stopped_at_commit, table, values, warehouse_of
+
+# Both files continue "sky is" in their own way, so a model must be tuned to prefer one.
+EXAMPLES = {
+    "/blue": {"question": "what", "answer": "sky is blue"},
+    "/red": {"question": "what", "answer": "sky is red"},
+}
+LINES = [
+    line for path, texts in EXAMPLES.items() for line in lines_of(*[record(**texts)] * 3, file_path=path)
+]
+FAST = {"epochs": 30, "learning_rate": 0.02, "warmup_steps": 2}
+LORA = {"r": 2, "lora_alpha": 4, "lora_dropout": 0.05, "target_modules": ["up_proj"]}
+
+
+@pytest.fixture(scope="module")
+def base(spark) -> BaseModel:
+    return jobs.pretrain_base(table(spark, "dataset_lines", *LINES))
+
+
+def loss_by_hand(base: BaseModel, weights: network.Weights, path: str) -> float:
+    words = brute_force.words(brute_force.prompt(EXAMPLES[path]))
+    ids = np.array([0, *(base.tokenizer.vocabulary.index(word) + 2 for word in words), 0])
+    return float(-network.log_probabilities(weights, ids[:-1])[np.arange(len(ids) - 1), ids[1:]].mean())
+
+
+def test_gradients_equal_finite_differences():
+    random = np.random.default_rng(0)
+    shapes = {"embedding": (5, 3), "up_proj": (3, 3), "down_proj": (3, 3), "head": (3, 5)}
+    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
+    data = network.PairCounts.of(np.array([0, 0, 3]), np.array([1, 4, 2]), np.array([2, 1, 5]), 5)
+    for name, gradient in network.gradients(weights, data, frozen_ends=False).items():
+        direction = 1e-6 * random.normal(size=shapes[name])
+        change = network.mean_loss(
+            weights | {name: weights[name] + direction}, data
+        ) - network.mean_loss(weights, data)
+        assert change * data.counts.sum() == pytest.approx((gradient * direction).sum(), rel=1e-3)
+
+
+def test_a_base_model_loads_back_unchanged(spark, base, tmp_path):
+    base.save(spark, str(tmp_path))
+    loaded = BaseModel.load(spark, str(tmp_path))
+    assert loaded.tokenizer == base.tokenizer
+    np.testing.assert_equal(loaded.weights, base.weights)
+
+
+def test_each_run_is_tuned_with_its_own_settings_and_registered_once(spark, base, tmp_path):
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        model_runs=[
+            {"train_dataset_id": 1, "training_params": FAST | {"lora": LORA}},
+            {"train_dataset_id": 2, "training_params": FAST},
+            {"train_dataset_id": 1, "training_params": {"lora": {"r": 0}}},
+            {"train_dataset_id": 1, "training_params": FAST | {"learning_rate": 1e38}},
+            {"status": "completed", "registry_name": "m", "registry_version": "6"},
+        ],
+        dataset_registry=[{"file_path": path} for path in EXAMPLES],
+        dataset_lines=LINES,
+    )
+    with stopped_at_commit("model_runs"):
+        jobs.finetune_queue(warehouse, base, NOW)
+    jobs.finetune_queue(warehouse, base, NOW)
+    assert values(warehouse.read("model_runs"), "run_id", "status", "registry_version", "error_message") == [
+        (1, "evaluating", "7", None),
+        (2, "evaluating", "8", None),
+        (3, "failed", None, "bad_settings"),
+        (4, "failed", None, "diverged"),
+        (5, "completed", "6", None),
+    ]
+    assert Counter(values(warehouse.read("run_results"), "run_id")) == {1: 4, 2: 4}
+
+    adapted, full = dicts(warehouse.read("tuned_models"))
+    for model, path in ((adapted, "/blue"), (full, "/red")):
+        tuned_loss = loss_by_hand(base, base.weights | network.from_bytes(model["layers"]), path)
+        assert model["base_loss"] == pytest.approx(loss_by_hand(base, base.weights, path), rel=1e-4)
+        assert model["train_loss"] == pytest.approx(tuned_loss, rel=1e-4)
+        assert model["train_loss"] < 0.9 * model["base_loss"]
+        assert (model["n_examples"], model["total_steps"]) == (3, 30)
+    changes = {
+        name: layer - base.weights[name] for name, layer in network.from_bytes(adapted["layers"]).items()
+    }
+    assert np.linalg.matrix_rank(changes["up_proj"], tol=1e-5) == LORA["r"]
+    assert not changes["down_proj"].any()
+
+    child = table(
+        spark, "model_runs", {"run_id": 9, "model_name": "child", "model_id": "m", "train_dataset_id": 2}
+    )
+    assert values(jobs.train_and_register(warehouse, child, base), "base_loss") == [
+        pytest.approx(full["train_loss"])
+    ]
+
+
+def test_nucleus_sampling_follows_the_sharpened_top_of_the_distribution():
+    random, weights = np.random.default_rng(0), np.array([0.05, 0.5, 0.0, 0.3, 0.15])
+    drawn = Counter(sampling.draw_token(weights, 0.7, 0.9, random) for _ in range(20_000))
+    kept = {token: weights[token] ** (1 / 0.7) for token in (1, 3, 4)}
+    expected = {token: weight / sum(kept.values()) for token, weight in kept.items()}
+    assert {token: n / 20_000 for token, n in drawn.items()} == pytest.approx(expected, abs=0.015)
+
+
+def test_answers_come_from_each_runs_own_model_whatever_the_batching(spark, base, monkeypatch):
+    def preferring(word):
+        context, token = (np.array([base.tokenizer.vocabulary.index(item) + 2]) for item in ("is", word))
+        data = network.PairCounts.of(context, token, np.array([1]), len(base.weights["embedding"]))
+        layers = network.tune_layers(
+            base.weights, data, network.Schedule(30, 1, 0.01, 0), np.random.default_rng(0)
+        )
+        return network.to_bytes(layers)
+
+    broken = network.to_bytes({"up_proj": base.weights["up_proj"] * np.nan})
+    models = [
+        (1, "/eval/a.jsonl", preferring("blue")),
+        (2, "/eval/a.jsonl", preferring("red")),
+        (3, "/eval/a.jsonl", broken),
+    ]
+    runs = literal_rows(spark, models, "run_id bigint, dataset_path string, layers binary")
+    samples = table(
+        spark, "eval_samples", {}, *[{"question": "what", "contexts": ["sky is high", None]}] * 40
+    )
+    answers = dicts(sampling.sample_answers(runs, samples, base))
+
+    assert [row["failed"] for row in answers] == [
+        row["run_id"] == 3 or row["sample_id"] == 1 for row in answers
+    ]
+    written = [
+        " ".join(row["generated_answer"] for row in answers if row["run_id"] == run).split() for run in (1, 2)
+    ]
+    assert [{"blue", "red", "high", *sampling.STOP_WORDS} & set(words) for words in written] == [
+        {"blue", "high"},
+        {"red", "high"},
+    ]
+    monkeypatch.setattr(sampling, "SAMPLES_PER_BATCH", 7)
+    assert dicts(sampling.sample_answers(runs, samples.repartition(3), base)) == answers
+    assert dicts(sampling.sample_answers(runs, samples, base, seed=1)) != answers
