@@ -23,6 +23,7 @@ from assayhouse.operators.runs import lineage
 from assayhouse.operators.runs.requests import relaunch_requests
 from assayhouse.session import literal_rows
 from assayhouse.sources.landed_files import read_run_requests
+from assayhouse.sources.stored_table import StoredTable
 
 command = Commands()
 
@@ -110,3 +111,11 @@ def compact_tables(spark: SparkSession, args: Namespace) -> None:
     warehouse = open_warehouse(spark, args)
     for name in args.tables:
         print(f"{name}: {warehouse.table(name).compact()} rows")
+
+
+@command(option("folders", "the folders of stored tables", nargs="+"))
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that stored tables no longer use, for a storage tool to reclaim."""
+    for folder in args.folders:
+        for segment in StoredTable(spark, folder).unused_segments():
+            print(segment)

@@ -11,7 +11,7 @@ from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets, set_t
 from assayhouse.operators.evaluation import context_judge, experiments, metrics
 from assayhouse.operators.evaluation.generation import with_inference_mode
 from assayhouse.operators.evaluation.model_judge import Judge, LikelihoodJudge, judge_samples
-from assayhouse.operators.keyed import lookup
+from assayhouse.operators.keyed import fan_out, lookup
 from assayhouse.operators.ordering import with_next_ids
 from assayhouse.operators.runs import tags
 from assayhouse.operators.runs.queues import waits_for
@@ -28,7 +28,7 @@ def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | N
     replies, answers = warehouse.table("judge_outputs"), warehouse.read("generated_answers")
     waiting = resolve_datasets(warehouse, warehouse.read("model_runs").where(waits_for("evaluation")), "eval")
     readers = waiting.select("run_id", F.col("dataset_path").alias("file_path"))
-    wanted = lookup(readers, warehouse.read("eval_samples"), ["file_path"], "inner")
+    wanted = fan_out(readers, warehouse.read("eval_samples"), ["file_path"], "run_id")
     unjudged = replies.missing(wanted, metrics.SAMPLE_KEY).join(answers, list(metrics.SAMPLE_KEY), "left")
     requests = with_next_ids(unjudged, "judgement_id", replies.read(), metrics.SAMPLE_KEY)
 
@@ -143,6 +143,7 @@ def _evaluation_queue(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
 
 def _queued_scores(queue: DataFrame, replies: DataFrame, samples: DataFrame) -> DataFrame:
     """The latest scores of queued runs, for the samples of their own evaluation set only."""
-    scores = metrics.score_runs(replies, queue, ["dataset_path", "inference_mode", "model_answer"])
+    own_replies = lookup(replies, queue.select("run_id"), ["run_id"], "left_semi")
+    scores = metrics.score_runs(own_replies, queue, ["dataset_path", "inference_mode", "model_answer"])
     members = samples.select("sample_id", F.col("file_path").alias("dataset_path"))
     return lookup(scores, members, members.columns, "left_semi")

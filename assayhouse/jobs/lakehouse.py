@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayhouse.declarations import SourceMapping, load_contract
+from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse import landing, quality, references, retention
 from assayhouse.schemas import BATCH_KEY
 from assayhouse.session import materialize, run_together
@@ -65,7 +66,10 @@ def ingest_bronze(
     stop is not in Bronze at all, and is loaded whole the next time.
     """
     offered = lines.withColumn("ingestion_ts", F.col("landed_at"))
-    new_lines = bronze.missing(offered, BATCH_KEY if skip_known_batches else _DELIVERY_KEY)
+    key = BATCH_KEY if skip_known_batches else _DELIVERY_KEY
+    # The overlap is found from the keys alone and is usually empty, so the lines themselves need no shuffle.
+    known = materialize(offered.select(*key).distinct().intersect(bronze.read().select(*key).distinct()))
+    new_lines = lookup(offered, known, key, "left_anti")
     added = bronze.append(landing.bronze_rows(new_lines, mappings))
     if catalog_table:
         catalog.publish_segments(bronze, catalog_table)

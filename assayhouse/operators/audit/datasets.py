@@ -2,11 +2,13 @@
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from assayhouse.functions.logic import any_of, first_label
 from assayhouse.functions.numbers import at_least_zero, ratio, total
@@ -21,6 +23,8 @@ from assayhouse.scoring import UNKNOWN_SCORE, is_enabled
 # Shares of the two file scores in ``sec_data_poisoning``.
 PII_WEIGHT, INTEGRITY_WEIGHT = 0.6, 0.4
 FINGERPRINT_DIGITS = 16
+# A block holds at most 2^8 consecutive lines.
+_BLOCK_BITS = 8
 _REQUIRED_FIELDS = ("question", "answer")
 _FINGERPRINTS = pa.schema(
     {"file_path": pa.string(), "n_lines": pa.int64(), "n_bytes": pa.int64(), "fingerprint": pa.string()}
@@ -87,13 +91,16 @@ def data_audit_scores(runs: DataFrame, lines: DataFrame) -> DataFrame:
 def fingerprint_files(lines: DataFrame) -> DataFrame:
     """The start of the SHA-256 of each file's bytes, as ``sha256sum`` would give it.
 
-    SHA-256 cannot be split, so a file's lines stream through one task in order. They are sorted on disk and
-    hashed batch by batch, which keeps memory constant whatever the size of the file.
+    Lines are ordered and joined into blocks in parallel. SHA-256 itself cannot be split, so a file's blocks
+    then stream through one task in order, which needs constant memory whatever the size of the file.
     """
-    content = F.concat("raw_line", F.lit("\n")).cast("binary").alias("content")
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    schema = "file_path string, n_lines bigint, n_bytes bigint, fingerprint string"
-    return ordered.select("file_path", content).mapInArrow(_hash_sorted_lines, schema)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
+    blocks = lines.groupBy("file_path", F.shiftright("line_no", _BLOCK_BITS).alias("block")).agg(
+        F.count("*").alias("n_lines"),
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("content"),
+    )
+    ordered = blocks.repartition("file_path").sortWithinPartitions("file_path", "block")
+    return ordered.drop("block").mapInArrow(_hash_sorted_blocks, from_arrow_schema(_FINGERPRINTS))
 
 
 def _tally_lines(lines: DataFrame) -> DataFrame:
@@ -116,31 +123,18 @@ def _tally_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-class _FileDigest:
-    def __init__(self, path: str):
-        self.path, self.n_lines, self.n_bytes, self.digest = path, 0, 0, hashlib.sha256()
-
-    def add(self, lines: pa.Array) -> None:
-        content = b"".join(lines.to_numpy(zero_copy_only=False))
-        self.n_lines += len(lines)
-        self.n_bytes += len(content)
-        self.digest.update(content)
-
-    def row(self) -> dict:
-        values = (self.path, self.n_lines, self.n_bytes, self.digest.hexdigest()[:FINGERPRINT_DIGITS])
-        return dict(zip(_FINGERPRINTS.names, values, strict=True))
-
-
-def _hash_sorted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    digests: list[_FileDigest] = []
-    for batch in batches:
-        stretches, start = pc.run_end_encode(batch["file_path"]), 0
-        for path, end in zip(stretches.values.to_pylist(), stretches.run_ends.to_pylist(), strict=True):
-            if not digests or digests[-1].path != path:
-                digests.append(_FileDigest(path))
-            digests[-1].add(batch["content"][start:end])
-            start = end
-        # The last file may go on in the next batch.
-        yield pa.RecordBatch.from_pylist([digest.row() for digest in digests[:-1]], _FINGERPRINTS)
-        digests = digests[-1:]
-    yield pa.RecordBatch.from_pylist([digest.row() for digest in digests], _FINGERPRINTS)
+def _hash_sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = chain.from_iterable(batch.to_pylist() for batch in batches)
+    rows = (_hash_file(path, own) for path, own in groupby(blocks, itemgetter("file_path")))
+    while finished := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_pylist(finished, _FINGERPRINTS)
+
+
+def _hash_file(path: str, blocks: Iterator[dict]) -> dict:
+    digest, n_lines, n_bytes = hashlib.sha256(), 0, 0
+    for block in blocks:
+        digest.update(block["content"])
+        n_lines += block["n_lines"]
+        n_bytes += len(block["content"])
+    fingerprint = digest.hexdigest()[:FINGERPRINT_DIGITS]
+    return {"file_path": path, "n_lines": n_lines, "n_bytes": n_bytes, "fingerprint": fingerprint}

@@ -93,14 +93,16 @@ class ContextJudge:
         trained_models = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds)), F.col("fold"))
         examples = labelled.select("label", "features", F.explode(trained_models).alias("model"))
 
-        weights = np.zeros((n_folds + 1, size))
+        # Each model stops on its own, so that not even its number of steps depends on its held-out labels.
+        weights, moving = np.zeros((n_folds + 1, size)), np.ones(n_folds + 1, bool)
         for _ in range(_MAX_STEPS):
             predicted = examples.withColumn("p", _probability(weights, F.col("model")))
             steps = np.zeros_like(weights)
             for model, *values in predicted.groupBy("model").agg(*sums).collect():
                 steps[model] = _newton_step(weights[model], values[:size], values[size:])
-            weights -= steps
-            if np.abs(steps).max() < _TOLERANCE:
+            weights[moving] -= steps[moving]
+            moving &= np.abs(steps).max(axis=1) >= _TOLERANCE
+            if not moving.any():
                 break
         # The last digits depend on the order in which tasks add up.
         *by_fold, final = weights.round(6).tolist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.text import words
 from assayhouse.operators.evaluation.generation import or_failed, with_rag_prompt
-from assayhouse.operators.keyed import lookup
+from assayhouse.operators.keyed import fan_out, lookup
 from assayhouse.operators.lakehouse.references import at_paths
 from assayhouse.operators.ordering import in_batches
 from assayhouse.operators.training import network
@@ -49,10 +49,8 @@ def sample_answers(
         F.when(F.isnotnull("question"), F.slice(words("prompt"), 1, F.col("input_len"))).alias("words"),
         "max_new_tokens",
     )
-    # Prompts are far larger than their compressed files suggest, so they must not be broadcast.
-    requests = runs.select("run_id", "dataset_path").join(
-        prompts.hint("merge"), "dataset_path"
-    ).drop("dataset_path")
+    readers = runs.select("run_id", "dataset_path")
+    requests = fan_out(readers, prompts, ["dataset_path"], "run_id").drop("dataset_path")
     batches = in_batches(requests, ["run_id"], ["sample_id"], SAMPLES_PER_BATCH, "requests")
     model = spark.sparkContext.broadcast((base.tokenizer.vocabulary, base.weights))
 

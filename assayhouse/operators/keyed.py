@@ -21,6 +21,18 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def fan_out(users: DataFrame, shared: DataFrame, keys: Sequence[str], user_id: Column | str) -> DataFrame:
+    """Give each of ``users`` all ``shared`` rows with its keys, where a great many users may have the same.
+
+    Such a join is small going in and large coming out, which adaptive execution cannot see. So the users of a
+    key are dealt into lanes, and each lane in use gets its own copy of the shared rows.
+    """
+    n_lanes, part = users.sparkSession.sparkContext.defaultParallelism, [*keys, "_lane"]
+    laned = users.withColumn("_lane", F.pmod(F.xxhash64(user_id), n_lanes)).repartition(n_lanes, *part)
+    copies = lookup(shared, laned.select(part).distinct().hint("shuffle_hash"), keys, "inner")
+    return laned.join(copies.repartition(n_lanes, *part).hint("merge"), part).drop("_lane")
+
+
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the highest ``order`` of each key. Each task shuffles at most one row per key."""
     others = [name for name in frame.columns if name not in keys]

@@ -22,13 +22,15 @@ class OrderedRows:
     chunks: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    n_chunks: int
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedRows":
         """Cut ``frame`` into chunks. The cuts come from a sample, so a checkpoint keeps them in place."""
         ranges = frame.repartitionByRange(*keys, *order)
-        chunks = ranges.withColumns({"_chunk": F.spark_partition_id(), "_whole": F.lit(True)})
-        return cls(checkpoint(chunks), keys, order)
+        # ``_whole`` is the group of all rows, which stands in when there are no keys.
+        chunks = checkpoint(ranges.withColumns({"_chunk": F.spark_partition_id(), "_whole": F.lit(True)}))
+        return cls(chunks, keys, order, chunks.rdd.getNumPartitions())
 
     def with_position(self, name: str, within: Sequence[str] = ()) -> "OrderedRows":
         """Number each group's rows from 1. ``within`` divides the groups further."""
@@ -67,20 +69,17 @@ class OrderedRows:
         part = [*group, "_chunk"]
         chunk_order, *order = (F.desc(key) if backwards else key for key in ("_chunk", *self.order))
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        from_chunks = aggregate("_summary").over(earlier.partitionBy(group).orderBy(chunk_order))
-        carried = (
-            self.chunks.groupBy(part)
-            .agg(aggregate(value).alias("_summary"))
-            .select(*part, from_chunks.alias("_far"))
-            .where(F.isnotnull("_far"))
-        )
-        if not within:
-            # Only a chunk's first group can continue from an earlier one: one row per chunk at most.
-            carried = F.broadcast(carried)
         from_rows = aggregate(value).over(earlier.partitionBy(part).orderBy(*order))
-        joined = lookup(self.chunks.withColumn("_near", from_rows), carried, part)
-        result = combine(F.col("_near"), F.col("_far")).alias(name)
-        return replace(self, chunks=joined.select(*self.chunks.columns, result))
+        rows, far = self.chunks.withColumn("_near", from_rows), F.lit(None)
+        if self.n_chunks > 1:
+            from_chunks = aggregate("_summary").over(earlier.partitionBy(group).orderBy(chunk_order))
+            summaries = self.chunks.groupBy(part).agg(aggregate(value).alias("_summary"))
+            carried = summaries.select(*part, from_chunks.alias("_far")).where(F.isnotnull("_far"))
+            # Only a chunk's first group can continue from an earlier chunk, which makes one row per chunk at
+            # most. Groups that ``within`` divides further have no such bound.
+            rows, far = lookup(rows, carried if within else F.broadcast(carried), part), F.col("_far")
+        result = combine(F.col("_near"), far).alias(name)
+        return replace(self, chunks=rows.select(*self.chunks.columns, result))
 
 
 def with_position(

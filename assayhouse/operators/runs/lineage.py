@@ -10,7 +10,7 @@ from assayhouse.functions.text import or_empty
 from assayhouse.operators.keyed import lookup
 from assayhouse.operators.ordering import OrderedRows
 from assayhouse.operators.runs.state import is_event
-from assayhouse.session import checkpoint
+from assayhouse.session import materialize
 
 
 def model_versions(runs: DataFrame, events: DataFrame, registered_only: bool = False) -> DataFrame:
@@ -68,7 +68,7 @@ def model_ancestry(runs: DataFrame) -> DataFrame:
     start = {"ancestor": F.col("parent_id"), "depth": F.lit(1).cast("bigint"), "finished": F.lit(False)}
     unfinished, settled = models.withColumns(start), []
     while True:
-        advanced = checkpoint(_jump(unfinished, reduce(DataFrame.union, settled, unfinished)))
+        advanced = materialize(_jump(unfinished, reduce(DataFrame.union, settled, unfinished)))
         unfinished = advanced.where(~F.col("finished"))
         settled.append(advanced.where("finished"))
         n_finished, n_models = advanced.agg(F.count_if("finished"), F.count("*")).first()

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from assayhouse.functions.logic import all_of
 from assayhouse.functions.numbers import is_finite, perplexity
-from assayhouse.operators.keyed import lookup
+from assayhouse.operators.keyed import fan_out, lookup
 from assayhouse.operators.ordering import in_batches
 from assayhouse.operators.runs.requests import setting
 from assayhouse.operators.training import network
@@ -98,7 +98,8 @@ def finetune(runs: DataFrame, prompts: DataFrame, base: BaseModel, seed: int = 0
     pairs = counted.groupBy(layout).agg(F.collect_list(F.struct("previous", "token", "n")).alias("pairs"))
 
     orders = runs.select(*layout, "run_id", "start_layers", training_settings().alias("settings"))
-    batches = lookup(in_batches(orders, layout, ["run_id"], RUNS_PER_BATCH, "runs"), pairs, layout, "inner")
+    batches = in_batches(orders, layout, ["run_id"], RUNS_PER_BATCH, "runs")
+    tasks = fan_out(batches, pairs, layout, F.array_min("runs.run_id")).select("runs", "pairs")
     weights, schema = spark.sparkContext.broadcast(base.weights), StructType.fromDDL(_TUNED)
     arrow_schema = to_arrow_schema(schema)
 
@@ -110,7 +111,6 @@ def finetune(runs: DataFrame, prompts: DataFrame, base: BaseModel, seed: int = 0
                 tuned = [_train_one(run, data, weights.value, seed) for run in batch.as_py()]
                 yield pa.RecordBatch.from_pylist(tuned, arrow_schema)
 
-    tasks = batches.select("runs", "pairs").repartition(spark.sparkContext.defaultParallelism)
     return tasks.mapInArrow(train, schema).withColumns(
         {
             "perplexity": perplexity(F.col("train_loss")),

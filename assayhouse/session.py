@@ -1,7 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -29,6 +28,11 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Join by hashing, not sorting, once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep the state of streams off the heap, and checkpoint only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Applied only to sessions that the library starts.
@@ -67,15 +71,15 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="assayhouse-")
+        folder = files.new_temporary_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that nothing else uses."""
-    return files.join(shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
+    """An unused path inside the shared folder, for data that lasts as long as the application."""
+    return files.join(files.new_temporary_folder(spark, shared_folder(spark)), "data")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

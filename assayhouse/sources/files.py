@@ -41,11 +41,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return 0 if matches is None else len(matches)
+    return len(_glob(spark, pattern))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -75,6 +78,21 @@ def create_json(spark: SparkSession, path: str, value: object) -> None:
     create_bytes(spark, path, json.dumps(value, indent=1, ensure_ascii=False).encode())
 
 
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder inside ``parent``. That folder goes when the application ends."""
+    folder = join(parent, f"assayhouse-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"cannot create {folder}")
+    system.deleteOnExit(location)
+    return folder
+
+
+def _glob(spark: SparkSession, pattern: str):
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

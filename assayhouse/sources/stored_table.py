@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,9 +61,14 @@ class StoredTable:
         self._format = file_format
 
     def segments(self) -> list[str]:
-        """The paths that hold the current rows, oldest first. Any other segment may be cleared away."""
+        """The paths that hold the current rows, oldest first."""
         return self._version().segments
 
+    def unused_segments(self) -> list[str]:
+        """Folders of replaced or stopped writes, which can be reclaimed once no job is using the table."""
+        stored = files.matches(self.spark, files.join(self.path, "segments", "*"))
+        return sorted(set(stored) - set(self.segments()))
+
     def exists(self) -> bool:
         """Whether the table has been seeded or written to."""
         return bool(self.segments())
@@ -163,10 +168,8 @@ class StoredTable:
         number = version.number + 1
         schema = _widened(self._schema(version), rows.schema)
         segment = files.join(self.path, "segments", f"{len(kept):08d}-{uuid.uuid4().hex}")
-        counter = Observation()
-        writer = rows.observe(counter, F.count("*").alias("rows")).write
-        writer.format(self._format).option("ignoreNullFields", False).save(segment)
-        written = counter.get["rows"]
+        rows.write.format(self._format).option("ignoreNullFields", False).save(segment)
+        written = self.spark.read.schema(schema).format(self._format).load(segment).count()
         segments = [*kept, segment] if written or not kept else kept
         if segments != version.segments:
             update = _Version(number, segments, schema.jsonValue(), version.stream_batches | (batches or {}))

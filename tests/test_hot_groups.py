@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from assayhouse.operators.keyed import first_rows, latest, lookup
+from assayhouse.operators.keyed import fan_out, first_rows, latest, lookup
 from assayhouse.operators.ordering import OrderedRows, in_batches, with_next_ids, with_recent_values
 from assayhouse.session import literal_rows
 from tests.support import dicts, executed_plan, session_settings, values
@@ -86,6 +86,14 @@ def test_choices_per_key_are_made_before_the_shuffle(rows):
         first_rows(rows, ["key"], ["id"], 1001, "place")
 
 
+def test_a_fan_out_of_one_shared_key_runs_in_several_tasks(spark, rows):
+    shared = literal_rows(spark, [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4)], "key string, item int")
+    joined = fan_out(rows, shared, ["key"], "id")
+    assert dicts(joined) == dicts(rows.join(shared, "key"))
+    tasks = values(joined.select("key", F.spark_partition_id().alias("task")).where("key = 'hot'"), "task")
+    assert len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism // 2)
+
+
 def test_a_lookup_in_an_aggregate_splits_the_hot_partition(spark, as_on_a_cluster):
     facts = spark.range(0, 60_000, numPartitions=8).select(
         F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id").alias("payload")

@@ -51,6 +51,7 @@ def test_a_stopped_write_is_invisible_and_earlier_reads_stay_valid(spark, tmp_pa
     table.overwrite(pairs(spark))
     assert values(table.read()) == []
     assert values(earlier) == [(1, "old")]
+    assert values(spark.read.parquet(*table.unused_segments())) == [(1, "old"), (2, "lost")]
 
 
 def test_a_replayed_stream_batch_is_appended_once(spark, tmp_path):
