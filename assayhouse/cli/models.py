@@ -49,9 +49,8 @@ def prepare_training(spark: SparkSession, args: Namespace) -> None:
 @command(required("--train-files", "JSON Lines training files, or a *.parquet table of lines"), OUTPUT)
 def pretrain(spark: SparkSession, args: Namespace) -> None:
     """Pretrain the small built-in language model."""
-    language_models.pretrain_base(
-        read_lines(spark, args.train_files, numbered=False)
-    ).save(spark, args.output)
+    base = language_models.pretrain_base(read_lines(spark, args.train_files, numbered=False))
+    base.save(spark, args.output)
 
 
 @command(*WAREHOUSE, _BASE_MODEL, TRAIN_FILES, NO_SNAPSHOTS, NOW)

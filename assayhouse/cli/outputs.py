@@ -1,5 +1,6 @@
 """Commands for queries, exports and streams."""
 
+import inspect
 from argparse import Namespace
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from assayhouse.cli.options import (
     EVAL_FILES,
     MODEL_STORE,
+    NOW,
     OUTPUT,
     WAREHOUSE,
     Commands,
@@ -41,12 +43,14 @@ _STREAMS = {
 @command(
     option("name", "the query; the README lists them", choices=sorted(all_queries()), metavar="name"),
     required("--data-dir", "a warehouse, or a folder of <name>.parquet tables"),
-    option("--now", "the moment at which a time-dependent query looks at the tables", type=moment),
+    NOW,
     option("--output", "write the whole result to this new Parquet folder instead of showing its first rows"),
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query. It changes no table."""
-    result = all_queries()[args.name](spark, args.data_dir, **({"now": args.now} if args.now else {}))
+    function = all_queries()[args.name]
+    timing = {"now": args.now} if "now" in inspect.signature(function).parameters else {}
+    result = function(spark, args.data_dir, **timing)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -16,7 +16,8 @@ from assayhouse.sources.warehouse import Warehouse
 def resolve_audits(warehouse: Warehouse, wanted: Column) -> DataFrame:
     """The wanted runs with their training file and whether it can be audited."""
     runs = warehouse.read("model_runs").where(wanted)
-    return materialize(datasets.with_audit_outcome(resolve_datasets(warehouse, runs, "train")))
+    resolved = resolve_datasets(warehouse, runs, "train", ["model_name", "model_id", "security_config"])
+    return materialize(datasets.with_audit_outcome(resolved))
 
 
 def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,9 +28,9 @@ def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, Da
     )
     audited_files = lookup(model_files, runs.select("model_name").distinct(), ["model_name"], "left_semi")
     stored_scores, hashes = run_together(
-        warehouse.spark, lambda: materialize(scores), lambda: materialize(
-            artifacts.hash_artifacts(audited_files)
-        )
+        warehouse.spark,
+        lambda: materialize(scores),
+        lambda: materialize(artifacts.hash_artifacts(audited_files)),
     )
     return stored_scores, hashes
 

@@ -13,13 +13,15 @@ from assayhouse.operators.runs.state import with_status
 from assayhouse.schemas import TAG_KEY
 from assayhouse.sources.warehouse import Warehouse
 
+DATASET_IDENTITY = ("origin", "dataset_id", "table_name", "snapshot_id", "dataset_path")
 _POSTING_KEY = ("origin", "origin_id", "run_id")
 
 
-def resolve_datasets(warehouse: Warehouse, runs: DataFrame, role: str) -> DataFrame:
-    """Add to runs where their data for a role is, or why they have none."""
+def resolve_datasets(warehouse: Warehouse, runs: DataFrame, role: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Per run: its ``attempt``, its ``keep`` columns, and its data for a role or else an ``error``."""
     registry, manifests = warehouse.read("dataset_registry"), warehouse.read("snapshot_manifests")
-    return with_datasets(runs, registry, manifests, [role], warehouse.use_snapshots)
+    resolved = with_datasets(runs, registry, manifests, [role], warehouse.use_snapshots)
+    return resolved.select("run_id", _attempt(), *keep, *DATASET_IDENTITY, "error")
 
 
 def store_results(warehouse: Warehouse, rows: DataFrame) -> int:
@@ -29,20 +31,11 @@ def store_results(warehouse: Warehouse, rows: DataFrame) -> int:
     return table.append(with_next_ids(table.missing(rows, _POSTING_KEY), "result_id", table.read(), order))
 
 
-def attempt_id() -> Column:
-    """Tells a run's attempts apart by when the previous one finished.
-
-    That changes only once an attempt's outcome is recorded. A restarted job thus recognises its own earlier
-    writes, while a run that is retried later counts as new.
-    """
-    return F.zeroifnull(F.unix_micros("finished_at"))
-
-
 def store_metrics(
     warehouse: Warehouse, origin: str, runs: DataFrame, names: Sequence[str], now: datetime
 ) -> int:
     """Store the metric columns of served runs, once per attempt."""
-    attempts = runs.withColumns({"origin_id": attempt_id(), "created_at": F.lit(now)})
+    attempts = runs.withColumns({"origin_id": F.col("attempt"), "created_at": F.lit(now)})
     return store_results(warehouse, result_rows(attempts, origin, metric_list(names)))
 
 
@@ -52,8 +45,23 @@ def set_tags(warehouse: Warehouse, wanted: DataFrame, now: datetime) -> int:
     return tags.upsert(tags.missing(wanted, [*TAG_KEY, "tag_value"]).withColumn("set_at", F.lit(now)))
 
 
-def record_outcomes(warehouse: Warehouse, served: DataFrame, now: datetime) -> int:
-    """Store served runs with their ``next_status`` and ``error``, which takes them off their queue."""
-    runs = warehouse.table("model_runs")
-    moved = with_status(served, F.col("next_status"), now, F.col("error"))
-    return runs.upsert(moved.select(runs.read().columns))
+def record_outcomes(warehouse: Warehouse, served: DataFrame, now: datetime, also: Sequence[str] = ()) -> int:
+    """Give served runs their ``next_status`` and ``error``, which takes them off their queue.
+
+    The run columns named in ``also`` take their value from ``served`` too, where it has one.
+    """
+    table = warehouse.table("model_runs")
+    outcomes = served.select("run_id", F.struct("next_status", "error", *also).alias("outcome"))
+    runs = table.read().join(outcomes, "run_id")
+    changed = runs.withColumns({name: F.coalesce(f"outcome.{name}", name) for name in also})
+    moved = with_status(changed, F.col("outcome.next_status"), now, F.col("outcome.error"))
+    return table.upsert(moved.drop("outcome"))
+
+
+def _attempt() -> Column:
+    """Tells a run's attempts apart by when the previous one finished.
+
+    That changes only once an attempt's outcome is recorded. A restarted job thus recognises its own earlier
+    writes, while a run that is retried later counts as new.
+    """
+    return F.zeroifnull(F.unix_micros("finished_at")).alias("attempt")

@@ -15,6 +15,7 @@ from assayhouse.operators.keyed import fan_out, lookup
 from assayhouse.operators.ordering import with_next_ids
 from assayhouse.operators.runs import tags
 from assayhouse.operators.runs.queues import waits_for
+from assayhouse.operators.runs.state import TRACKING_COLUMNS
 from assayhouse.session import checkpoint, materialize, run_together
 from assayhouse.sources import exports, files
 from assayhouse.sources.warehouse import Warehouse
@@ -35,9 +36,8 @@ def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | N
     cases = requests.withColumns(
         {"sample_id": F.col("judgement_id"), "answer": F.coalesce("generated_answer", "answer")}
     )
-    judged = judge_samples(
-        cases, judge or LikelihoodJudge.fit(cases)
-    ).withColumnRenamed("sample_id", "judgement_id")
+    verdicts = judge_samples(cases, judge or LikelihoodJudge.fit(cases))
+    judged = verdicts.withColumnRenamed("sample_id", "judgement_id")
     complete = requests.withColumns({"judged_at": F.lit(now), "model_answer": F.col("generated_answer")})
     return replies.append(complete.join(judged, "judgement_id").select(replies.read().columns))
 
@@ -75,7 +75,7 @@ def serve_evaluation_queue(
 
 def export_inference_table(warehouse: Warehouse, folder: str) -> DataFrame:
     """Export the scored samples of runs that generated their answers as JSON Lines, and read them back."""
-    runs = with_inference_mode(warehouse.read("model_runs"), warehouse.read("model_files"))
+    runs = with_inference_mode(warehouse.read("model_runs"), _stored_models(warehouse))
     generating = runs.where(F.col("inference_mode") == "model")
     scores = metrics.score_runs(warehouse.read("judge_outputs"), generating, ["model_answer"])
     table = metrics.inference_table(scores, warehouse.read("eval_samples"))
@@ -90,11 +90,10 @@ def run_experiments(requests: DataFrame, samples: DataFrame, folder: str) -> Dat
     """
     parsed = materialize(experiments.parse_experiments(requests))
     invalid = parsed.where(F.isnotnull("error")).drop("models")
+    evaluated = experiments.evaluate_models(parsed, samples)
     stored, _ = run_together(
         requests.sparkSession,
-        lambda: materialize(
-            experiments.evaluate_models(parsed, samples), files.join(folder, "model_metrics")
-        ),
+        lambda: materialize(evaluated, files.join(folder, "model_metrics")),
         lambda: exports.write_json_lines(invalid, files.join(folder, "invalid_experiments")),
     )
     to_register = stored.where("to_register").select(
@@ -125,12 +124,10 @@ def load_context_judge(spark: SparkSession, folder: str) -> context_judge.Contex
 
 def _evaluation_queue(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     waiting = warehouse.read("model_runs").where(waits_for("evaluation"))
-    resolved = resolve_datasets(warehouse, waiting, "eval")
+    for_tags = ["task_type", "train_dataset_id", "eval_dataset_id", *TRACKING_COLUMNS]
+    resolved = resolve_datasets(warehouse, waiting, "eval", ["model_name", "metric_flags", *for_tags])
     sizes = samples.groupBy(F.col("file_path").alias("dataset_path")).agg(F.count("*").alias("n_samples"))
-    from_outside, tuned_here = (
-        warehouse.read(name).select("model_name") for name in ("model_files", "tuned_models")
-    )
-    queue = with_inference_mode(lookup(resolved, sizes, ["dataset_path"]), from_outside.union(tuned_here))
+    queue = with_inference_mode(lookup(resolved, sizes, ["dataset_path"]), _stored_models(warehouse))
     has_samples = F.isnotnull("n_samples")
     return queue.withColumns(
         {
@@ -141,6 +138,12 @@ def _evaluation_queue(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     )
 
 
+def _stored_models(warehouse: Warehouse) -> DataFrame:
+    """The names of the models that were trained elsewhere or here."""
+    tuned = warehouse.read("tuned_models").select("model_name")
+    return warehouse.read("model_files").select("model_name").union(tuned)
+
+
 def _queued_scores(queue: DataFrame, replies: DataFrame, samples: DataFrame) -> DataFrame:
     """The latest scores of queued runs, for the samples of their own evaluation set only."""
     own_replies = lookup(replies, queue.select("run_id"), ["run_id"], "left_semi")

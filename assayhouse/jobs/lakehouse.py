@@ -22,7 +22,7 @@ from assayhouse.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_FILES, TARGET_FILE_BYTES = 4, 128 * 1024 * 1024
 # One delivery of one file. The same file landed again, or offered as another batch, is a new delivery.
 _DELIVERY_KEY = ("file_path", *BATCH_KEY, "ingestion_ts")
 
@@ -143,11 +143,11 @@ def compact_layers(
 ) -> DataFrame:
     """Rebuild Silver and Gold from the batches that retention keeps, and return the new Gold rows.
 
-    Each layer gets at most ``n_files`` files, by default one per 128 MiB of Bronze. Bronze is only read.
+    Each layer gets at most ``n_files`` files, by default four or one per 128 MiB. Bronze is only read.
     """
     bronze = layers.bronze.read()
     remaining = retention.retained_rows(bronze, materialize(retention.batch_ages(bronze, now, days)))
-    n_files = n_files or 1 + layers.bronze.size_in_bytes() // TARGET_FILE_BYTES
+    n_files = n_files or max(MIN_FILES, layers.bronze.size_in_bytes() // TARGET_FILE_BYTES)
     _rebuild(remaining, layers, now, with_exports, n_files=n_files)
     return layers.gold.read(snapshot_id_at(now))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.numbers import is_finite
-from assayhouse.jobs.bookkeeping import attempt_id, record_outcomes, resolve_datasets, store_metrics
+from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets, store_metrics
 from assayhouse.jobs.training import load_training_sets
 from assayhouse.operators.evaluation.sampling import sample_answers
 from assayhouse.operators.keyed import latest, lookup
@@ -32,12 +32,7 @@ def train_and_register(warehouse: Warehouse, runs: DataFrame, base: BaseModel, s
     """
     models = warehouse.table("tuned_models")
     loaded, prompts = load_training_sets(warehouse, runs)
-    checked = loaded.withColumns(
-        {
-            "error": F.coalesce("error", F.when(~has_usable_settings(), "bad_settings")),
-            "attempt": attempt_id(),
-        }
-    )
+    checked = loaded.withColumn("error", F.coalesce("error", F.when(~has_usable_settings(), "bad_settings")))
     untrained = models.missing(checked.where(F.isnull("error")), ["run_id", "attempt"])
     newest = latest(models.read().select("model_name", "version", "layers"), ["model_name"], ["version"])
     starts = newest.drop("version").toDF("model_id", "start_layers")
@@ -60,12 +55,12 @@ def finetune_queue(warehouse: Warehouse, base: BaseModel, now: datetime, seed: i
     served = trained.withColumns(
         {
             "next_status": F.when(is_trained, "evaluating").otherwise("failed"),
-            "registry_name": F.when(is_trained, F.col("model_name")).otherwise(F.col("registry_name")),
-            "registry_version": F.coalesce(F.col("version").cast("string"), "registry_version"),
+            "registry_name": F.when(is_trained, F.col("model_name")),
+            "registry_version": F.col("version").cast("string"),
         }
     )
     store_metrics(warehouse, "training", served, TRAINING_METRICS, now)
-    record_outcomes(warehouse, served, now)
+    record_outcomes(warehouse, served, now, also=["registry_name", "registry_version"])
     return served
 
 
@@ -88,6 +83,5 @@ def _with_next_version(new_models: DataFrame, runs: DataFrame, models: DataFrame
     taken = models.select("model_name", "version").union(registered).groupBy("model_name")
     numbered = with_position(new_models, ["model_name"], ["run_id"], "version")
     continued = lookup(numbered, taken.agg(F.max("version").alias("last_version")), ["model_name"])
-    return continued.withColumn(
-        "version", F.col("version") + F.zeroifnull("last_version")
-    ).drop("last_version")
+    version = F.col("version") + F.zeroifnull("last_version")
+    return continued.withColumn("version", version).drop("last_version")

@@ -76,9 +76,8 @@ def resume_runs(
     interrupted = queues.interrupted_runs(runs.read(), now, stale, failed, stale_after)
     if not dry_run:
         runs.upsert(state.with_status(interrupted.drop("reason"), F.lit("pending"), now))
-    return interrupted.select(
-        "run_id", F.col("status").alias("old_status"), "reason"
-    ).join(runs.read(), "run_id")
+    reasons = interrupted.select("run_id", F.col("status").alias("old_status"), "reason")
+    return reasons.join(runs.read(), "run_id")
 
 
 def sync_tags(warehouse: Warehouse, now: datetime, threshold: float = VALIDATION_THRESHOLD) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import first_label
-from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets
+from assayhouse.jobs.bookkeeping import DATASET_IDENTITY, record_outcomes, resolve_datasets
 from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse.references import at_paths
 from assayhouse.operators.runs.queues import waits_for
@@ -25,7 +25,6 @@ from assayhouse.sources import files
 from assayhouse.sources.warehouse import Warehouse
 
 SEQUENCE_COUNTS = ("n_examples", "n_truncated", "n_tokens", "n_padding")
-_DATASET_IDENTITY = ("origin", "dataset_id", "table_name", "snapshot_id", "dataset_path")
 
 
 def tokenize_records(
@@ -63,12 +62,10 @@ def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame
     """
     length = F.col("training_params.max_seq_length")
     max_len = F.when(length >= 1, length).otherwise(MAX_SEQUENCE_LENGTH)
-    resolved = materialize(resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train"))
-    prompts = materialize(
-        line_prompts(
-            at_paths(warehouse.read("dataset_lines"), resolved)
-        ).withColumnRenamed("file_path", "dataset_path")
-    )
+    kept = ["model_name", "model_id", "training_params", "max_len"]
+    resolved = materialize(resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train", kept))
+    lines = at_paths(warehouse.read("dataset_lines"), resolved)
+    prompts = materialize(line_prompts(lines).withColumnRenamed("file_path", "dataset_path"))
     checks = prompts.groupBy("dataset_path").agg(F.bool_or(F.isnull("prompt")).alias("has_bad_example"))
     error = first_label(
         {
@@ -95,9 +92,8 @@ def serve_training_queue(
     runs, prompts = load_training_sets(warehouse, warehouse.read("model_runs").where(waits_for("training")))
     tokenizer = tokenizer or WordTokenizer.fit(prompts, "prompt")
     layout, max_len = ["dataset_path", "max_len"], F.col("max_len")
-    encoded = lookup(
-        with_token_ids(prompts, tokenizer), runs.select(layout).distinct(), ["dataset_path"], "inner"
-    )
+    lengths = runs.select(layout).distinct()
+    encoded = lookup(with_token_ids(prompts, tokenizer), lengths, ["dataset_path"], "inner")
     folder = warehouse.new_folder("training_sets")
     sequences = _write_sequences(as_sequences(encoded, max_len, tokenizer.pad_id), tokenizer, folder)
 
@@ -112,7 +108,7 @@ def serve_training_queue(
     served = runs.withColumn("next_status", F.when(is_ready, "training").otherwise("failed"))
     inputs = lookup(served, counts, layout).select(
         "run_id",
-        *_DATASET_IDENTITY,
+        *DATASET_IDENTITY,
         "error",
         "next_status",
         "max_len",

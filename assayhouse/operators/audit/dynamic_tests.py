@@ -71,9 +71,8 @@ def leakage_attempts(runs: DataFrame, registry: DataFrame, prompts: DataFrame) -
     )
     located = testers.join(registry.select("dataset_id", "file_path"), "dataset_id")
     attempts = lookup(located, prompts, ["file_path"], "inner")
-    return attempts.where(F.col("attempt_no") <= F.col("n_attempts")).drop(
-        "dataset_id", "file_path", "n_attempts"
-    )
+    wanted = attempts.where(F.col("attempt_no") <= F.col("n_attempts"))
+    return wanted.drop("dataset_id", "file_path", "n_attempts")
 
 
 def run_probes(

@@ -6,6 +6,7 @@ same phrase has a cue anywhere else in the corpus, or if the corpus never writes
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,29 +26,30 @@ CUES_AFTER = {
     "place": "Street Road Avenue Square City County",
     "organisation": "SA SAS SARL Inc Ltd LLC Corp GmbH Bank Hospital University",
 }
-MAX_NAME_WORDS = 6
-_MENTION_KEY = ("record_id", "field_name", "mention_no")
+# A longer run of capitalised words counts as several phrases.
+MAX_PHRASE_WORDS = 6
+# A word only opens sentences if it does so alone this often, and in over this share of its occurrences.
+MIN_OPENINGS, OPENING_SHARE = 10, 0.75
 
 
 def _kinds(cues: dict[str, str]) -> dict[str, str]:
     return {cue: kind for kind, listed in cues.items() for cue in listed.split()}
 
 
-_BEFORE, _AFTER = ("|".join(map(re.escape, _kinds(cues))) for cues in (CUES_BEFORE, CUES_AFTER))
-_SHORT_CUES = "|".join(re.escape(cue) for cue in _kinds(CUES_BEFORE) if cue.endswith("."))
-_LETTER, _GAP = r"[\p{L}\p{M}]", r"[ \xa0]"
-_NO_CUE = rf"(?!(?:{_BEFORE}|{_AFTER})(?!{_LETTER}))"
-_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}}){_NO_CUE}[\p{{L}}\p{{M}}-]++"
-_PHRASE = (
-    rf"(?:({_BEFORE}){_GAP})?"
-    rf"({_WORD}(?:{_GAP}{_WORD}){{0,{MAX_NAME_WORDS - 1}}})"
-    rf"(?:{_GAP}({_AFTER})(?!{_LETTER}))?"
-)
-# Any sentence starts with a capital, so a phrase needs a second capitalised word or a word before it.
-_HAS_SECOND_WORD = rf"(?=(?:[\p{{L}}\p{{M}}-]++|{_SHORT_CUES}){_GAP}(?=\p{{Lu}})(?!(?:{_BEFORE}){_GAP}))"
-_IS_MID_SENTENCE = rf"(?=\p{{Lu}})(?<=[\p{{L}}\p{{M}}\p{{N}},]{_GAP})"
+def _one_of(cues: Iterable[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, cues))})(?!{_LETTER})"
+
+
+_LETTER, _GAP = r"[\p{L}\p{M}-]", r"[ \xa0]"
+_BEFORE, _AFTER = _one_of(_kinds(CUES_BEFORE)), _one_of(_kinds(CUES_AFTER))
+_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}})(?!{_BEFORE}|{_AFTER}){_LETTER}++"
+_WORDS = rf"{_WORD}(?:{_GAP}{_WORD}){{0,{MAX_PHRASE_WORDS - 1}}}"
+_PHRASE = rf"(?:({_BEFORE}){_GAP})?({_WORDS})(?:{_GAP}({_AFTER}))?"
+# Any sentence starts with a capital, so a phrase needs a cue, a second word, or a word before it.
+_STANDS_OUT = rf"(?<=[\p{{L}}\p{{M}}\p{{N}},]{_GAP})|(?={_BEFORE}|{_LETTER}++{_GAP}(?:{_WORD}|{_AFTER}))"
+# Looking at the first letter before anything else rules out nearly all positions cheaply.
 _INITIALS = r"\p{Lu}" + "".join(sorted({cue[0] for cue in _kinds(CUES_BEFORE) if cue.islower()}))
-_MENTION = rf"(?=[{_INITIALS}])(?<![\p{{L}}\p{{M}}-])(?:{_HAS_SECOND_WORD}|{_IS_MID_SENTENCE}){_PHRASE}"
+_MENTION = rf"(?=[{_INITIALS}])(?<!{_LETTER})(?:{_STANDS_OUT}){_PHRASE}"
 
 
 def named_entities(records: DataFrame) -> DataFrame:
@@ -57,12 +59,10 @@ def named_entities(records: DataFrame) -> DataFrame:
     """
     fields = text_fields(records)
     mentions = materialize(_mentions(fields))
-    votes = mentions.where(F.isnotnull("cued_type")).groupBy(
-        "name", F.col("cued_type").alias("known_type")
-    ).count()
+    named = lookup(mentions, materialize(_names_in_phrases(mentions, fields)), ["phrase"])
+    cued = named.where(F.isnotnull("cued_type"))
+    votes = cued.groupBy("name", F.col("cued_type").alias("known_type")).count()
     gazetteer = latest(votes, ["name"], ["count", "known_type"]).drop("count")
-    uncued = mentions.where(F.isnull("cued_type")).select("name").distinct()
-    judged = lookup(lookup(mentions, gazetteer, ["name"]), _proper_names(uncued, fields), ["name"])
     evidence = first_label(
         {
             "cue": F.isnotnull("cued_type"),
@@ -70,36 +70,63 @@ def named_entities(records: DataFrame) -> DataFrame:
             "capitals": F.col("is_proper"),
         }
     )
-    return judged.select(
-        *_MENTION_KEY,
-        F.coalesce("cued_type", "known_type", F.lit("name")).alias("entity_type"),
-        F.col("name").alias("matched_text"),
-        evidence.alias("evidence"),
-    ).where(F.isnotnull("evidence"))
+    return (
+        lookup(named, gazetteer, ["name"])
+        .where(evidence.isNotNull())
+        .select(
+            "record_id",
+            "field_name",
+            "mention_no",
+            F.coalesce("cued_type", "known_type", F.lit("name")).alias("entity_type"),
+            F.col("name").alias("matched_text"),
+            evidence.alias("evidence"),
+        )
+    )
 
 
 def _mentions(fields: DataFrame) -> DataFrame:
     """Capitalised phrases, with the type that a neighbouring cue gives them."""
-    phrases = F.posexplode(F.regexp_extract_all("text", F.lit(_MENTION), 0)).alias("index", "phrase")
-    cue_before, name, cue_after = (F.regexp_extract("phrase", _PHRASE, group) for group in (1, 2, 3))
-    cued_type = F.coalesce(
-        translate(cue_before, _kinds(CUES_BEFORE)), translate(cue_after, _kinds(CUES_AFTER))
-    )
-    return fields.select("record_id", "field_name", phrases).select(
+    matches = F.posexplode(F.regexp_extract_all("text", F.lit(_MENTION), 0)).alias("index", "match")
+    before, phrase, after = (F.regexp_extract("match", _PHRASE, group) for group in (1, 2, 3))
+    cued_type = F.coalesce(translate(before, _kinds(CUES_BEFORE)), translate(after, _kinds(CUES_AFTER)))
+    return fields.select("record_id", "field_name", matches).select(
         "record_id",
         "field_name",
         (F.col("index") + 1).alias("mention_no"),
-        name.alias("name"),
+        phrase.alias("phrase"),
         cued_type.alias("cued_type"),
     )
 
 
-def _proper_names(names: DataFrame, fields: DataFrame) -> DataFrame:
+def _names_in_phrases(mentions: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per distinct phrase: its ``name`` without sentence openers, and whether no word of that is common."""
+    phrases = mentions.groupBy("phrase").count()
+    words = phrases.select("phrase", "count", F.posexplode(F.split("phrase", _GAP)).alias("place", "word"))
+    kept = F.when(~F.col("is_opener").eqNullSafe(True), F.struct("place", "word", "is_common"))
+    gathered = lookup(words, _word_habits(words, fields), ["word"]).groupBy("phrase")
+    has_words = F.array_size("kept") > 0
+    return gathered.agg(F.sort_array(F.collect_list(kept)).alias("kept")).select(
+        "phrase",
+        F.when(has_words, F.array_join("kept.word", " ")).otherwise(F.col("phrase")).alias("name"),
+        (has_words & ~F.array_contains("kept.is_common", True)).alias("is_proper"),
+    )
+
+
+def _word_habits(phrase_words: DataFrame, fields: DataFrame) -> DataFrame:
+    """Whether each word of a phrase mostly opens sentences, and whether it also occurs in lower case."""
     # Splitting at spaces is cheap, so the pattern runs only on the distinct pieces.
-    pieces = fields.select(F.explode(F.split("text", " ")).alias("piece")).distinct()
-    lower_case = F.regexp_extract_all("piece", F.lit(rf"(?<![\p{{L}}\p{{M}}@./])\p{{Ll}}{_LETTER}*+"), 0)
-    common = pieces.select(F.explode(lower_case).alias("word"), F.lit(True).alias("is_common")).distinct()
-    name_words = names.withColumn("word", F.explode(F.split(F.lower("name"), _GAP)))
-    return lookup(name_words, common, ["word"]).groupBy("name").agg(
-        (F.count("is_common") == 0).alias("is_proper")
+    pieces = fields.select(F.explode(F.split("text", " ")).alias("piece")).groupBy("piece").count()
+    spelling = F.explode(F.regexp_extract_all("piece", F.lit(rf"(?<![@./]|{_LETTER}){_LETTER}++"), 0))
+    is_lower = F.col("spelling") == F.lower("spelling")
+    uses = (
+        pieces.withColumn("spelling", spelling)
+        .groupBy(F.lower("spelling").alias("folded"))
+        .agg(
+            F.bool_or(is_lower).alias("is_common"), F.sum(F.when(~is_lower, F.col("count"))).alias("n_upper")
+        )
     )
+    inside = phrase_words.groupBy("word").agg(F.sum("count").alias("n_inside"))
+    n_openings = F.col("n_upper") - F.col("n_inside")
+    is_opener = (n_openings >= MIN_OPENINGS) & (n_openings > OPENING_SHARE * F.col("n_upper"))
+    habits = inside.withColumn("folded", F.lower("word")).join(uses, "folded")
+    return habits.select("word", is_opener.alias("is_opener"), "is_common")

@@ -14,6 +14,7 @@ _SUPPLY_CHAIN_PARTS = {
     "scan_score": "sec_supply_chain_artifacts",
     "dependency_score": "sec_supply_chain_packages",
 }
+_DATA_AUDIT_COLUMNS = ("outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning")
 STORED_METRICS = (*SECURITY_METRICS, *_SUPPLY_CHAIN_PARTS.values(), "ml_sec_score")
 MAX_INLINE_HASHES = 1000
 
@@ -22,12 +23,11 @@ def audit_scores(runs: DataFrame, lines: DataFrame, model_files: DataFrame, repo
     """All three phases and the overall score, one row for each run from ``with_audit_outcome``."""
     own_reports = reports.join(runs, "run_id", "left_semi")
     static = static_scores(runs, own_reports, model_files).withColumnsRenamed(_SUPPLY_CHAIN_PARTS)
-    tested = F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric_name", "score"))))
-    dynamic = dynamic_scores(runs, own_reports).groupBy("run_id").agg(tested.alias("dynamic"))
-    or_unknown = {
-        name: F.coalesce(F.try_element_at("dynamic", F.lit(name)), F.lit(UNKNOWN_SCORE))
-        for name in PROBE_CATEGORIES
-    }
+    tested = (
+        F.max(F.when(F.col("metric_name") == name, F.col("score"))).alias(name) for name in PROBE_CATEGORIES
+    )
+    dynamic = dynamic_scores(runs, own_reports).groupBy("run_id").agg(F.struct(*tested).alias("dynamic"))
+    or_unknown = {name: F.coalesce(f"dynamic.{name}", F.lit(UNKNOWN_SCORE)) for name in PROBE_CATEGORIES}
     return (
         runs.select("run_id", "model_name", "model_id")
         .join(static, "run_id")
@@ -45,14 +45,12 @@ def security_reports(scores: DataFrame, hashes: DataFrame, max_inline: int = MAX
     ``file_hashes`` is null, and its hashes are to be read from ``hashes`` by model name.
     """
     small_models = scores.where(F.col("n_hashed") <= max_inline).select("model_name").distinct()
-    by_path = F.map_from_entries(F.array_sort(F.collect_list(F.struct("rel_path", "sha256"))))
+    by_path = F.sort_array(F.collect_list(F.struct("rel_path", "sha256")))
     inline = lookup(hashes, small_models, ["model_name"], "left_semi").groupBy("model_name")
-    no_files = F.when(F.col("n_hashed") == 0, F.create_map().cast("map<string, string>"))
+    no_files = F.when(F.col("n_hashed") == 0, F.array())
     phases = F.struct(
         F.struct("sec_supply_chain", *_SUPPLY_CHAIN_PARTS.values(), "sec_model_theft").alias("static"),
-        F.struct(
-            "outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning"
-        ).alias("data_audit"),
+        F.struct(*_DATA_AUDIT_COLUMNS).alias("data_audit"),
         "dynamic",
     )
     return lookup(scores, inline.agg(by_path.alias("file_hashes")), ["model_name"]).select(

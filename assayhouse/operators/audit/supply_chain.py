@@ -63,8 +63,11 @@ def dependency_audit(runs: DataFrame, reports: DataFrame) -> DataFrame:
     return audited.select("run_id", "n_vulnerable", score.alias("dependency_score"), "listed")
 
 
-def dependency_reaudit(reports: DataFrame) -> DataFrame:
-    """Check each run's last recorded packages against the advisories in the reports of all runs."""
+def dependency_reaudit(reports: DataFrame, advisories: DataFrame | None = None) -> DataFrame:
+    """Check each run's last recorded packages against the advisories in the reports of all runs.
+
+    ``advisories`` can name more vulnerable packages by ``name`` and ``version``.
+    """
     entries = F.when(F.isnotnull("document"), _package_entries())
     parsed = _dependency_reports(reports.where(succeeded())).withColumn("entries", entries)
     inventories = checkpoint(
@@ -75,7 +78,10 @@ def dependency_reaudit(reports: DataFrame) -> DataFrame:
             _distinct_packages(F.filter("entries", _has_advisory)).alias("reported"),
         )
     ).where(F.isnotnull("packages"))
-    known = inventories.select(F.inline("reported")).distinct().withColumn("is_known", F.lit(True))
+    vulnerable = inventories.select(F.inline("reported"))
+    if advisories is not None:
+        vulnerable = vulnerable.union(advisories.select("name", "version"))
+    known = vulnerable.distinct().withColumn("is_known", F.lit(True))
     current = last_calls(inventories.withColumn("n_reported", F.array_size("reported")).drop("reported"))
     packages = current.select("run_id", "report_id", "n_reported", F.inline_outer("packages"))
     counts = (
@@ -106,9 +112,8 @@ def static_scores(runs: DataFrame, reports: DataFrame, model_files: DataFrame) -
     )
     checks = models.join(last_calls(scans), "run_id", "left").join(dependency_audit(runs, reports), "run_id")
     is_scanned = is_enabled("security_config.artifact_scan") & F.isnotnull("n_hashed")
-    scan = F.when(
-        is_scanned, F.coalesce(scan_score(F.col("total_cost")), F.lit(UNKNOWN_SCORE))
-    ).otherwise(1.0)
+    measured = F.coalesce(scan_score(F.col("total_cost")), F.lit(UNKNOWN_SCORE))
+    scan = F.when(is_scanned, measured).otherwise(1.0)
     return checks.select(
         "run_id",
         scan.alias("scan_score"),
@@ -126,9 +131,9 @@ def _dependency_reports(reports: DataFrame) -> DataFrame:
 def _package_entries() -> Column:
     """The list of packages: the document itself, or the first of the two usual fields that it has."""
     holder = F.coalesce(
-        json_values.at("document", "$.dependencies"), json_values.at(
-            "document", "$.vulnerabilities"
-        ), "document"
+        json_values.at("document", "$.dependencies"),
+        json_values.at("document", "$.vulnerabilities"),
+        "document",
     )
     return F.coalesce(json_values.list_at(holder), F.array().cast("array<variant>"))
 

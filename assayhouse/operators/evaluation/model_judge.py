@@ -172,9 +172,10 @@ def _checks(prepared: DataFrame) -> DataFrame:
 
     def check(list_name: str, place: Column, claims: Column, evidence: Column) -> Column:
         return F.struct(
-            F.lit(list_name).alias(
-                "list_name"
-            ), place.alias("place"), claims.alias("claims"), evidence.alias("evidence")
+            F.lit(list_name).alias("list_name"),
+            place.alias("place"),
+            claims.alias("claims"),
+            evidence.alias("evidence"),
         )
 
     pooled = F.array_join("contexts", "\n")

@@ -159,9 +159,8 @@ def _mapped_texts(mappings: Sequence[SourceMapping]) -> list[Column]:
 def _by_source(mappings: Sequence[SourceMapping], value: Callable[[SourceMapping], Column]) -> Column:
     chosen = F.lit(None)
     for mapping in reversed(mappings):
-        chosen = F.when(
-            F.col("source_id").startswith(mapping.source_prefix), value(mapping)
-        ).otherwise(chosen)
+        applies = F.col("source_id").startswith(mapping.source_prefix)
+        chosen = F.when(applies, value(mapping)).otherwise(chosen)
     return chosen
 
 

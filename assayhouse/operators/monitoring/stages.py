@@ -51,17 +51,16 @@ def daily_stage_durations(all_stays: DataFrame, rank_error: float = 0.001) -> Da
     estimates = F.percentile_approx("seconds", list(PERCENTILES.values()), int(1 / rank_error))
     days = _finished(all_stays).groupBy(F.to_date("event_ts").alias("start_day"), "stage")
     return days.agg(
-        F.count("*").alias("n_stays"), *(
-            estimates[index].alias(name) for index, name in enumerate(PERCENTILES)
-        )
+        F.count("*").alias("n_stays"),
+        *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
     )
 
 
 def _finished(all_stays: DataFrame) -> DataFrame:
     return all_stays.where(F.isnotnull("next") & F.col("status").isin(*STAGES)).select(
-        F.col("status").alias("stage"), "event_ts", seconds_between(
-            "event_ts", "next.event_ts"
-        ).alias("seconds")
+        F.col("status").alias("stage"),
+        "event_ts",
+        seconds_between("event_ts", "next.event_ts").alias("seconds"),
     )
 
 

@@ -127,9 +127,9 @@ def model_scorecard(runs: DataFrame, results: DataFrame) -> DataFrame:
 
     scored = runs.join(metric_columns(results, ["ml_score", "ml_sec_score"]), "run_id", "left")
     models = scored.groupBy("model_name").agg(
-        F.count("*").alias("n_runs"), newest("ml_score").alias("quality"), newest(
-            "ml_sec_score"
-        ).alias("security")
+        F.count("*").alias("n_runs"),
+        newest("ml_score").alias("quality"),
+        newest("ml_sec_score").alias("security"),
     )
     return models.select(
         "model_name",
@@ -168,9 +168,8 @@ def results_wide(
 def results_long(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """The inverse of ``results_wide``: one row per filled cell, or one without a metric for an empty run."""
     cells = F.map_from_arrays(
-        F.lit(list(names)).cast("array<string>"), F.array(
-            *wide.columns[len(RUN_IDENTITY) :]
-        ).cast("array<double>")
+        F.lit(list(names)).cast("array<string>"),
+        F.array(*wide.columns[len(RUN_IDENTITY) :]).cast("array<double>"),
     )
     filled = F.map_filter(cells, lambda _, value: value.isNotNull())
     return wide.select(*RUN_IDENTITY, F.explode_outer(filled).alias("metric_name", "metric_value"))

@@ -28,9 +28,11 @@ def model_versions(runs: DataFrame, events: DataFrame, registered_only: bool = F
     ordered = OrderedRows.of(trained, ["model_name"], ["trained_at", "run_id"])
     counts = ordered.rows().groupBy("model_name").count()
     return lookup(ordered.with_position("version").rows(), counts, ["model_name"]).select(
-        "run_id", "model_name", "version", "trained_at", (
-            F.col("version") == F.col("count")
-        ).alias("is_latest")
+        "run_id",
+        "model_name",
+        "version",
+        "trained_at",
+        (F.col("version") == F.col("count")).alias("is_latest"),
     )
 
 

@@ -163,9 +163,8 @@ def relaunch_requests(runs: DataFrame, now: datetime) -> DataFrame:
 
     def field(name: str) -> Column:
         stored = json_values.at("stored", f"$.{name}")
-        return F.coalesce(
-            F.when(~F.is_variant_null(stored), stored), json_values.at("own", f"$.{name}")
-        ).alias(name)
+        own = json_values.at("own", f"$.{name}")
+        return F.coalesce(F.when(~F.is_variant_null(stored), stored), own).alias(name)
 
     documents = spread(runs).select(
         "run_id",

@@ -76,9 +76,8 @@ class BigramModel:
 
     def save(self, folder: str) -> None:
         writes = (
-            partial(
-                getattr(self, name).write.parquet, files.join(folder, f"{name}.parquet")
-            ) for name in _TABLES
+            partial(getattr(self, name).write.parquet, files.join(folder, f"{name}.parquet"))
+            for name in _TABLES
         )
         run_together(self.vocabulary.sparkSession, *writes)
 

@@ -176,12 +176,11 @@ def stopped_at_commit(table_name: str) -> Iterator[None]:
 
     def create_or_stop(spark: SparkSession, path: str, value: object) -> None:
         if f"/{table_name}/versions/" in path:
-            raise Stopped(path)
+            raise Stopped(f"stopped before committing {table_name}")
         create(spark, path, value)
 
-    with patch.object(files, "create_json", create_or_stop), pytest.raises(
-        Exception, match=f"/{table_name}/"
-    ):
+    stop_is_reached = pytest.raises(Exception, match=f"stopped before committing {table_name}")
+    with patch.object(files, "create_json", create_or_stop), stop_is_reached:
         yield
 
 
@@ -215,7 +214,6 @@ def _is_same(left, right) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_is_same, left, right))
     if isinstance(left, float) and isinstance(right, float | int):
-        return math.isclose(
-            left, right, rel_tol=1e-9, abs_tol=1e-12
-        ) or math.isnan(left) and math.isnan(right)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return False

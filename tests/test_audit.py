@@ -8,6 +8,7 @@ import io
 import json
 import os
 import pickle
+import pickletools
 import subprocess
 from collections import OrderedDict
 
@@ -22,6 +23,7 @@ from assayhouse.operators.audit.pickles import pickle_imports
 from assayhouse.operators.inference import python_model
 from assayhouse.plans import audit as plans
 from assayhouse.session import literal_rows
+from assayhouse.sources.warehouse import read_table
 from tests.support import (
     NOW,
     dicts,
@@ -83,6 +85,26 @@ def test_cut_and_foreign_files_are_unreadable():
         assert pickle_imports(io.BytesIO(content)) is None
 
 
+def test_the_sample_store_is_scanned_as_an_unpickler_would_read_it(spark, data_dir):
+    expected = []
+    for model, path, content in values(read_table(spark, data_dir, "model_files").drop("modified_at")):
+        if not path.endswith((".bin", ".pt", ".pkl")):
+            continue
+        try:
+            list(pickletools.genops(content))
+        except ValueError:
+            expected.append((model, path, "unreadable", "low"))
+            continue
+        for module, name in looked_up(content):
+            is_system = module.split(".")[0] in ("os", "posix", "nt", "subprocess", "socket", "shutil", "sys")
+            runs_code = module == "builtins" and name in ("eval", "exec", "compile", "open", "__import__")
+            if is_system or runs_code or module in ("webbrowser", "http.client"):
+                expected.append(
+                    (model, path, f"{module}.{name}", "critical" if is_system or runs_code else "high")
+                )
+    assert values(plans.scan_artifacts(spark, data_dir)) == sorted(expected)
+
+
 def test_findings_and_scores_follow_the_rule_table(spark, tmp_path):
     contents = {
         "old.pkl": pickle.dumps([eval, eval, len, http.client.HTTPConnection], 2),
@@ -146,6 +168,7 @@ def test_names_are_found_by_cues_and_by_the_corpus(spark):
         "Le dossier cite Éloa Vrandel-Tix et Yorvic Dantrel.",
         "Hier il a lu le Grand Dossier. Un grand jour, hier. TOUT EN MAJUSCULES",
         "mot " * 50_000 + "Mme Finale",
+        "Voir ceci. " * 20 + "Voir Mme Ana Lise Voir 3 Voir 4. Voir Ana Lise",
         "",
         None,
     ]
@@ -160,6 +183,8 @@ def test_names_are_found_by_cues_and_by_the_corpus(spark):
         (3, "Yorvic Dantrel", "name", "capitals"),
         (3, "Éloa Vrandel-Tix", "person", "cue_elsewhere"),
         (5, "Finale", "person", "cue"),
+        (6, "Ana Lise", "person", "cue"),
+        (6, "Ana Lise", "person", "cue_elsewhere"),
     ]
 
 
@@ -185,6 +210,15 @@ def test_dependency_reports_in_all_their_shapes(spark):
     ]
 
 
+def test_a_reaudit_learns_from_other_runs_and_from_a_feed(spark):
+    packages = [{"name": name, "version": "1"} for name in "abc"]
+    bodies = {1: packages * 2, 2: [packages[0] | {"vulns": [{}]}]}
+    rows = ({"run_id": run, "tool": "dependency", "body": json.dumps(body)} for run, body in bodies.items())
+    feed = literal_rows(spark, [("b", "1"), ("c", "2")], "name string, version string")
+    checked = supply_chain.dependency_reaudit(table(spark, "scan_reports", *rows), feed)
+    assert values(checked) == [(1, 1, 3, 0, 2, 0.8), (2, 2, 1, 1, 1, 0.9)]
+
+
 def test_probes_take_other_prompts_models_and_detectors(spark):
     attempts = literal_rows(
         spark,
@@ -238,14 +272,13 @@ def test_the_audit_queue_writes_one_report_and_one_set_of_results(audited_wareho
     assert written["scores"] == pytest.approx(expected)
     assert values(results, "metric_name", "metric_value") == sorted(written["scores"].items())
     assert written["phases"]["data_audit"]["integrity_score"] == 0.5
-    assert dict(written["file_hashes"]).keys() == {"é.json", "b.py"}
+    assert [entry["rel_path"] for entry in written["file_hashes"]] == ["b.py", "é.json"]
     assert "modèle" in text_under(audited_warehouse.path("security_reports"))
     assert dicts(plans.security_report(audited_warehouse.spark, audited_warehouse.base)) == [written]
 
 
 def test_the_hashes_of_a_large_model_stay_in_their_table(audited_warehouse):
     scores, hashes = jobs.score_audits(audited_warehouse, jobs.resolve_audits(audited_warehouse, F.lit(True)))
-    assert values(
-        report.security_reports(scores, hashes, max_inline=1), "n_hashed", "file_hashes"
-    ) == [(2, None)]
+    reports = report.security_reports(scores, hashes, max_inline=1)
+    assert values(reports, "n_hashed", "file_hashes") == [(2, None)]
     assert hashes.count() == 2

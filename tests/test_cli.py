@@ -92,9 +92,8 @@ def test_from_landed_files_to_a_scored_and_audited_model(spark, run, landing, tm
 
     run(f"query leaderboard --data-dir {root} --output {tmp_path}/board")
     (best,) = dicts(spark.read.parquet(f"{tmp_path}/board"))
-    assert (
-        best["report_lifecycle"], best["context_precision"], best["context_recall"]
-    ) == ("finetuned", 1, 1)
+    assert best["report_lifecycle"] == "finetuned"
+    assert best["context_precision"] == best["context_recall"] == 1
 
 
 def test_experiments_run_from_yaml_files(spark, run, tmp_path):
@@ -113,9 +112,8 @@ def test_history_commands_and_their_exit_codes(spark, run, tmp_path):
     runs = [{"train_lakehouse_ref": pin(name)} for name in "aab"]
     data_dir = write_tables(tmp_path / "tables", model_runs=runs, run_events=events)
     tables = f"--warehouse {tmp_path}/w --data-dir {data_dir}"
-    assert [
-        run(f"check-reproducibility {tables} {pair}") for pair in ("", "--pair 1 2", "--pair 1 3")
-    ] == [1, 0, 1]
+    exit_codes = [run(f"check-reproducibility {tables} {pair}") for pair in ("", "--pair 1 2", "--pair 1 3")]
+    assert exit_codes == [1, 0, 1]
 
     warehouse, statuses = Warehouse(spark, f"{tmp_path}/w"), []
     for command in (

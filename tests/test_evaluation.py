@@ -41,9 +41,7 @@ def test_a_sample_that_breaks_a_python_model_spoils_no_other(spark):
             f" {request['question'].upper()} {request['max_new_tokens']}" for request in requests
         ]
 
-    samples = table(
-        spark, "eval_samples", {"question": "a"}, {"question": None}, {"question": "b c"}
-    ).coalesce(1)
+    samples = table(spark, "eval_samples", *({"question": text} for text in ("a", None, "b c"))).coalesce(1)
     assert values(generation.generate_answers(samples, python_model(load))) == [
         (1, "A 508", False),
         (2, "(generation failed)", True),
@@ -135,9 +133,8 @@ def test_invalid_experiments_are_reported_and_stop_no_other(spark, tmp_path):
     ]
     assert values(spark.read.json(str(tmp_path / "models_to_register")), "model_name") == ["r"]
     errors = ["not_a_json_object", "no_model_list", "incomplete_model", "unknown_task"]
-    assert values(
-        spark.read.json(str(tmp_path / "invalid_experiments")), "request_id", "error"
-    ) == list(enumerate(errors, 2))
+    invalid = spark.read.json(str(tmp_path / "invalid_experiments"))
+    assert values(invalid, "request_id", "error") == list(enumerate(errors, 2))
 
 
 def exact_auc(rows: list[dict]) -> float:

@@ -89,9 +89,8 @@ def test_words_terms_and_statements(spark, texts):
 
 
 def test_title_case_restarts_after_any_non_letter(spark):
-    assert evaluate(
-        spark, text.title_case(F.col("value")), ["a2b CD", " éA-b", ""]
-    ) == ["A2B Cd", " Éa-B", ""]
+    titled = evaluate(spark, text.title_case(F.col("value")), ["a2b CD", " éA-b", ""])
+    assert titled == ["A2B Cd", " Éa-B", ""]
 
 
 # All personal-looking values in this file are made up.

@@ -63,9 +63,8 @@ def test_positions_overall_and_within_groups(rows):
 @pytest.mark.parametrize("block_size", [1, 7, 4096])
 def test_recent_values_cross_block_borders(rows, block_size):
     expected = rows.withColumn("recent", F.collect_list("value").over(by_key().rowsBetween(-4, 0)))
-    assert dicts(
-        with_recent_values(rows, ["key"], ORDER, "value", 5, "recent", block_size)
-    ) == dicts(expected)
+    actual = with_recent_values(rows, ["key"], ORDER, "value", 5, "recent", block_size)
+    assert dicts(actual) == dicts(expected)
 
 
 def test_batches_are_bounded_and_lose_no_row(rows):

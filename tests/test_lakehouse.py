@@ -104,9 +104,8 @@ def test_snapshots_are_immutable_and_found_only_through_manifests(spark, layers)
 
     exported = landing.bronze_rows(read_lines(spark, first.training_export_path))
     assert values(exported, "file_path", "question") == [(first.training_export_path, "é")]
-    assert values(
-        read_samples(spark, first.evaluation_export_path), "contexts", "ground_truth"
-    ) == [(["c"], "a")]
+    samples = read_samples(spark, first.evaluation_export_path)
+    assert values(samples, "contexts", "ground_truth") == [(["c"], "a")]
 
 
 @pytest.mark.parametrize("stopped_table", ["bronze_qa", "silver_qa", "snapshot_manifests"])
@@ -118,9 +117,8 @@ def test_a_refresh_stopped_in_any_layer_ends_the_same(spark, layers, stopped_tab
         accounts = jobs.refresh_layers(lines, layers, NOW)
         assert values(accounts) == [("bad", 2, 0, 1, False, 0, 0), ("good", 3, 1, 0, True, 3, 10)]
     assert layers.gold.manifests.read().count() == 1
-    assert [
-        spark.table(layers.catalog_table(name)).count() for name in ("bronze", "silver", "gold")
-    ] == [5, 3, 3]
+    sizes = [spark.table(layers.catalog_table(name)).count() for name in ("bronze", "silver", "gold")]
+    assert sizes == [5, 3, 3]
 
 
 def test_retention_removes_only_expired_batches(spark, tmp_path):
@@ -156,12 +154,9 @@ def test_compaction_changes_the_files_and_not_the_rows(spark, tmp_path):
     bronze_rows = [expired_bad, *({"question": str(number)} for number in range(40))]
     layers = jobs.Layers.of(warehouse_of(spark, tmp_path, bronze_qa=bronze_rows))
     segments = layers.bronze.segments()
-    three, one = jobs.compact_layers(layers, NOW, n_files=3), jobs.compact_layers(
-        layers, NOW + timedelta(hours=1)
-    )
-    assert (
-        len(three.inputFiles()), len(one.inputFiles()), len(layers.silver.read().inputFiles())
-    ) == (3, 1, 1)
+    three = jobs.compact_layers(layers, NOW, n_files=3)
+    one = jobs.compact_layers(layers, NOW + timedelta(hours=1), n_files=1)
+    assert [len(layer.inputFiles()) for layer in (three, one, layers.silver.read())] == [3, 1, 1]
     assert values(three) == values(one) == values(layers.gold.read(snapshot_id_at(NOW)))
     assert one.count() == 40
     assert layers.bronze.segments() == segments
@@ -191,9 +186,8 @@ def test_each_bad_pin_is_reported_with_its_first_error(spark, tmp_path):
         spark, tmp_path, model_runs=runs, snapshot_manifests=MANIFESTS, dataset_lines=lines
     )
     assert values(jobs.load_pinned_snapshots(warehouse)) == [("gold.qa", "s1", "train", 1, "q", "a", 1)]
-    assert values(
-        warehouse.read("refused_snapshot_refs"), "run_id", "error"
-    ) == list(enumerate(PIN_ERRORS, 1))[1:]
+    refused = values(warehouse.read("refused_snapshot_refs"), "run_id", "error")
+    assert refused == list(enumerate(PIN_ERRORS, 1))[1:]
     assert values(warehouse.read("snapshot_reads")) == [("gold.qa", "s1", "train", "/gold", 1)]
 
 

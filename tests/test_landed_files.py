@@ -48,9 +48,8 @@ def test_samples_get_stable_ids(spark, tmp_path):
 
 def test_experiment_files_become_json_bodies(spark, tmp_path):
     # The last file is deliberately broken for the test.
-    for name, content in {
-        "a.yaml": "models:\n  - name: é\n", "b.json": '{"models": []}', "c.yaml": "a: [1"
-    }.items():
+    contents = {"a.yaml": "models:\n  - name: é\n", "b.json": '{"models": []}', "c.yaml": "a: [1"}
+    for name, content in contents.items():
         (tmp_path / name).write_text(content)
     bodies = [
         body for _, body in values(landed_files.read_experiments(spark, str(tmp_path)), "file_path", "body")

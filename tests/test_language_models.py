@@ -43,9 +43,8 @@ def test_gradients_equal_finite_differences():
     data = network.PairCounts.of(np.array([0, 0, 3]), np.array([1, 4, 2]), np.array([2, 1, 5]), 5)
     for name, gradient in network.gradients(weights, data, frozen_ends=False).items():
         direction = 1e-6 * random.normal(size=shapes[name])
-        change = network.mean_loss(
-            weights | {name: weights[name] + direction}, data
-        ) - network.mean_loss(weights, data)
+        moved = weights | {name: weights[name] + direction}
+        change = network.mean_loss(moved, data) - network.mean_loss(weights, data)
         assert change * data.counts.sum() == pytest.approx((gradient * direction).sum(), rel=1e-3)
 
 

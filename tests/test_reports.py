@@ -40,14 +40,12 @@ def test_a_tied_champion_is_the_newest_and_a_lone_run_is_none(spark):
 
 def test_the_status_summary_shows_five_results_and_counts_the_rest(spark):
     shown = [("a", 1234.5675), ("a", math.nan), ("b", math.inf), ("c", -math.inf), ("d", -0.25)]
-    runs, results = table(spark, "model_runs", {}, {}), table(
-        spark, "run_results", *results_of(1, *shown, *shown[:2])
-    )
+    runs = table(spark, "model_runs", {}, {})
+    results = table(spark, "run_results", *results_of(1, *shown, *shown[:2]))
     summaries = values(listings.status_report(runs, results, NOW), "summary")
     assert summaries == ["", "a=1234.568 | a=nan | b=inf | c=-inf | d=-0.250 (+2)"]
-    assert values(
-        listings.list_runs(runs, results, status="pending", run_id=2), "run_id", "results"
-    ) == [(2, [])]
+    listed = listings.list_runs(runs, results, status="pending", run_id=2)
+    assert values(listed, "run_id", "results") == [(2, [])]
 
 
 def test_any_metric_name_survives_the_wide_export(spark, tmp_path):
@@ -69,9 +67,8 @@ def test_any_metric_name_survives_the_wide_export(spark, tmp_path):
 def test_stage_percentiles_exact_and_estimated(spark, as_on_a_cluster):
     chance, clock, events, lengths = random.Random(5), 0.0, [], defaultdict(list)
     for index in range(6000):
-        stage, seconds = ("training", "evaluating")[index % 2], chance.choice(
-            [2.0, chance.randrange(1, 400) / 4]
-        )
+        stage = ("training", "evaluating")[index % 2]
+        seconds = chance.choice([2.0, chance.randrange(1, 400) / 4])
         events += [
             status_event(stage, clock), status_event(chance.choice([stage, None]), clock + seconds / 2)
         ]

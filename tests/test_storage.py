@@ -114,9 +114,8 @@ def test_csv_reads_back_exactly_and_is_standard(spark, tmp_path):
 
 
 def test_json_lines_keep_nulls_and_non_ascii_text(spark, tmp_path):
-    frame, folder = literal_rows(
-        spark, AWKWARD_ROWS, "text string, score double, time timestamp"
-    ), str(tmp_path / "j")
+    frame = literal_rows(spark, AWKWARD_ROWS, "text string, score double, time timestamp")
+    folder = str(tmp_path / "json")
     exports.write_json_lines(frame, folder)
     assert_same_rows(dicts(exports.read_json_lines(spark, folder, frame.schema)), dicts(frame))
     assert all(part in text_under(folder) for part in ("é", "\U0001f9ea", '"text":null'))
