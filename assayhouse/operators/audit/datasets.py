@@ -22,6 +22,7 @@ from assayhouse.scoring import UNKNOWN_SCORE, is_enabled
 
 # Shares of the two file scores in ``sec_data_poisoning``.
 PII_WEIGHT, INTEGRITY_WEIGHT = 0.6, 0.4
+DATA_AUDIT_COLUMNS = ("outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning")
 FINGERPRINT_DIGITS = 16
 # A block holds at most 2^8 consecutive lines.
 _BLOCK_BITS = 8
@@ -73,8 +74,8 @@ def with_audit_outcome(runs: DataFrame) -> DataFrame:
     )
 
 
-def data_audit_scores(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The data-poisoning score of runs from ``with_audit_outcome``. A shared file is audited once."""
+def with_data_audit(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the data-poisoning score to runs from ``with_audit_outcome``. A shared file is audited once."""
     paths = runs.select(F.col("dataset_path").alias("file_path")).dropna()
     per_file = audit_files(at_paths(lines, runs), paths).select(
         F.col("file_path").alias("dataset_path"), "pii_score", "integrity_score"
@@ -84,8 +85,7 @@ def data_audit_scores(runs: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("outcome") == "no_dataset", UNKNOWN_SCORE)
         .otherwise(PII_WEIGHT * F.col("pii_score") + INTEGRITY_WEIGHT * F.col("integrity_score"))
     )
-    scored = lookup(runs.select("run_id", "outcome", "dataset_path"), per_file, ["dataset_path"])
-    return scored.withColumn("sec_data_poisoning", score)
+    return lookup(runs, per_file, ["dataset_path"]).withColumn("sec_data_poisoning", score)
 
 
 def fingerprint_files(lines: DataFrame) -> DataFrame:

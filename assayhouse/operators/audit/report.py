@@ -1,11 +1,12 @@
 """The overall security score of a run, and its nested report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.operators.audit.datasets import data_audit_scores
-from assayhouse.operators.audit.dynamic_tests import PROBE_CATEGORIES, dynamic_scores
-from assayhouse.operators.audit.supply_chain import static_scores
+from assayhouse.operators.audit.datasets import DATA_AUDIT_COLUMNS, with_data_audit
+from assayhouse.operators.audit.dynamic_tests import PROBE_CATEGORIES, PROBER, RED_TEAM, blended_score
+from assayhouse.operators.audit.supply_chain import DEPENDENCY_CHECKER, SCANNER, with_static_scores
+from assayhouse.operators.audit.tool_reports import with_last_scores
 from assayhouse.operators.keyed import lookup
 from assayhouse.scoring import SECURITY_METRICS, UNKNOWN_SCORE, security_score
 
@@ -14,27 +15,21 @@ _SUPPLY_CHAIN_PARTS = {
     "scan_score": "sec_supply_chain_artifacts",
     "dependency_score": "sec_supply_chain_packages",
 }
-_DATA_AUDIT_COLUMNS = ("outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning")
 STORED_METRICS = (*SECURITY_METRICS, *_SUPPLY_CHAIN_PARTS.values(), "ml_sec_score")
 MAX_INLINE_HASHES = 1000
 
 
 def audit_scores(runs: DataFrame, lines: DataFrame, model_files: DataFrame, reports: DataFrame) -> DataFrame:
     """All three phases and the overall score, one row for each run from ``with_audit_outcome``."""
-    own_reports = reports.join(runs, "run_id", "left_semi")
-    static = static_scores(runs, own_reports, model_files).withColumnsRenamed(_SUPPLY_CHAIN_PARTS)
-    tested = (
-        F.max(F.when(F.col("metric_name") == name, F.col("score"))).alias(name) for name in PROBE_CATEGORIES
-    )
-    dynamic = dynamic_scores(runs, own_reports).groupBy("run_id").agg(F.struct(*tested).alias("dynamic"))
-    or_unknown = {name: F.coalesce(f"dynamic.{name}", F.lit(UNKNOWN_SCORE)) for name in PROBE_CATEGORIES}
+    tools = [SCANNER, DEPENDENCY_CHECKER, PROBER, RED_TEAM]
+    checked = with_last_scores(with_data_audit(runs, lines), reports.join(runs, "run_id", "left_semi"), tools)
     return (
-        runs.select("run_id", "model_name", "model_id")
-        .join(static, "run_id")
-        .join(data_audit_scores(runs, lines), "run_id")
-        .join(dynamic, "run_id", "left")
-        .withColumns(or_unknown)
+        with_static_scores(checked, model_files)
+        .withColumnsRenamed(_SUPPLY_CHAIN_PARTS)
+        .withColumn("dynamic", F.struct(*(blended_score(name).alias(name) for name in PROBE_CATEGORIES)))
+        .withColumns({name: F.coalesce(f"dynamic.{name}", F.lit(UNKNOWN_SCORE)) for name in PROBE_CATEGORIES})
         .withColumn("ml_sec_score", security_score())
+        .select("run_id", "model_name", "model_id", "n_hashed", _phases(), *STORED_METRICS)
     )
 
 
@@ -48,18 +43,18 @@ def security_reports(scores: DataFrame, hashes: DataFrame, max_inline: int = MAX
     by_path = F.sort_array(F.collect_list(F.struct("rel_path", "sha256")))
     inline = lookup(hashes, small_models, ["model_name"], "left_semi").groupBy("model_name")
     no_files = F.when(F.col("n_hashed") == 0, F.array())
-    phases = F.struct(
-        F.struct("sec_supply_chain", *_SUPPLY_CHAIN_PARTS.values(), "sec_model_theft").alias("static"),
-        F.struct(*_DATA_AUDIT_COLUMNS).alias("data_audit"),
-        "dynamic",
-    )
     return lookup(scores, inline.agg(by_path.alias("file_hashes")), ["model_name"]).select(
         "run_id",
         "model_name",
         "model_id",
-        phases.alias("phases"),
+        "phases",
         "n_hashed",
         F.coalesce("file_hashes", no_files).alias("file_hashes"),
         F.struct(*STORED_METRICS).alias("scores"),
         "ml_sec_score",
     )
+
+
+def _phases() -> Column:
+    static = F.struct("sec_supply_chain", *_SUPPLY_CHAIN_PARTS.values(), "sec_model_theft").alias("static")
+    return F.struct(static, F.struct(*DATA_AUDIT_COLUMNS).alias("data_audit"), "dynamic").alias("phases")

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions import json_values
 from assayhouse.functions.arrays import array_sum, length
-from assayhouse.functions.logic import translate
+from assayhouse.functions.logic import let, translate
 from assayhouse.functions.numbers import at_least_zero
-from assayhouse.functions.text import is_blank, or_empty
+from assayhouse.functions.text import is_blank
 from assayhouse.operators.audit.artifacts import count_hashed_files
-from assayhouse.operators.audit.tool_reports import body_objects, last_calls, reports_of, succeeded
+from assayhouse.operators.audit.tool_reports import (
+    Tool,
+    body_objects,
+    last_calls,
+    reports_of,
+    succeeded,
+    with_last_scores,
+)
 from assayhouse.operators.keyed import lookup
 from assayhouse.scoring import UNKNOWN_SCORE, is_enabled
 from assayhouse.session import checkpoint
@@ -48,10 +55,7 @@ def model_scan_scores(findings: DataFrame, model_files: DataFrame) -> DataFrame:
 
 def dependency_audit(runs: DataFrame, reports: DataFrame) -> DataFrame:
     """Each run's vulnerable packages by its last dependency report; unknown without a usable one."""
-    usable = succeeded() & (F.isnotnull("document") | is_blank(or_empty("body")))
-    flagged = _dependency_reports(reports).withColumn(
-        "vulnerable", F.when(usable, F.filter(_package_entries(), _has_advisory))
-    )
+    flagged = reports_of(reports, "dependency").withColumn("vulnerable", _vulnerable_entries())
     summaries = flagged.select(
         "run_id",
         "report_id",
@@ -68,16 +72,15 @@ def dependency_reaudit(reports: DataFrame, advisories: DataFrame | None = None)
 
     ``advisories`` can name more vulnerable packages by ``name`` and ``version``.
     """
-    entries = F.when(F.isnotnull("document"), _package_entries())
-    parsed = _dependency_reports(reports.where(succeeded())).withColumn("entries", entries)
-    inventories = checkpoint(
-        parsed.select(
-            "run_id",
-            "report_id",
-            _distinct_packages(F.col("entries")).alias("packages"),
-            _distinct_packages(F.filter("entries", _has_advisory)).alias("reported"),
-        )
-    ).where(F.isnotnull("packages"))
+    entries = let(json_values.parse("body"), _package_entries)
+    parsed = reports_of(reports.where(succeeded()), "dependency").withColumn("entries", entries)
+    listed = parsed.select(
+        "run_id",
+        "report_id",
+        _distinct_packages(F.col("entries")).alias("packages"),
+        _distinct_packages(F.filter("entries", _has_advisory)).alias("reported"),
+    )
+    inventories = checkpoint(listed).where(F.isnotnull("packages"))
     vulnerable = inventories.select(F.inline("reported"))
     if advisories is not None:
         vulnerable = vulnerable.union(advisories.select("name", "version"))
@@ -97,45 +100,56 @@ def dependency_reaudit(reports: DataFrame, advisories: DataFrame | None = None)
 
 
 def static_scores(runs: DataFrame, reports: DataFrame, model_files: DataFrame) -> DataFrame:
-    """Each run's supply-chain and model-theft scores with their parts, and its number of hashed files.
+    """Each run's supply-chain score with its two parts, and its model-theft score."""
+    scored = with_static_scores(with_last_scores(runs, reports, [SCANNER, DEPENDENCY_CHECKER]), model_files)
+    return scored.select("run_id", "scan_score", "dependency_score", "sec_supply_chain", "sec_model_theft")
+
+
+def with_static_scores(runs: DataFrame, model_files: DataFrame) -> DataFrame:
+    """Add the static scores and ``n_hashed`` to runs that have the last scores of both static tools.
 
     The scan scores 1 when it is switched off or the model has no files, and unknown when it failed.
     """
-    costs = F.transform(body_objects(), lambda issue: issue_cost(json_values.string_at(issue, "$.severity")))
-    scans = reports_of(reports, "artifact").select(
-        "run_id", "report_id", F.when(succeeded(), array_sum(costs)).alias("total_cost")
-    )
-    models = lookup(
-        runs.select("run_id", "model_name", "security_config"),
-        count_hashed_files(model_files),
-        ["model_name"],
+    scanned, dependencies = (
+        F.coalesce(tool.column(), F.lit(UNKNOWN_SCORE)) for tool in (SCANNER, DEPENDENCY_CHECKER)
     )
-    checks = models.join(last_calls(scans), "run_id", "left").join(dependency_audit(runs, reports), "run_id")
-    is_scanned = is_enabled("security_config.artifact_scan") & F.isnotnull("n_hashed")
-    measured = F.coalesce(scan_score(F.col("total_cost")), F.lit(UNKNOWN_SCORE))
-    scan = F.when(is_scanned, measured).otherwise(1.0)
-    return checks.select(
-        "run_id",
-        scan.alias("scan_score"),
-        "dependency_score",
-        (SCAN_WEIGHT * scan + DEPENDENCY_WEIGHT * F.col("dependency_score")).alias("sec_supply_chain"),
-        F.when(F.col("n_hashed") > 0, 1.0).otherwise(UNKNOWN_SCORE).alias("sec_model_theft"),
-        F.zeroifnull("n_hashed").alias("n_hashed"),
+    needs_scan = is_enabled("security_config.artifact_scan") & F.isnotnull("n_hashed")
+    scan = F.when(needs_scan, scanned).otherwise(1.0)
+    return lookup(runs, count_hashed_files(model_files), ["model_name"]).withColumns(
+        {
+            "scan_score": scan,
+            "dependency_score": dependencies,
+            "sec_supply_chain": SCAN_WEIGHT * scan + DEPENDENCY_WEIGHT * dependencies,
+            "sec_model_theft": F.when(F.col("n_hashed") > 0, 1.0).otherwise(UNKNOWN_SCORE),
+            "n_hashed": F.zeroifnull("n_hashed"),
+        }
     )
 
 
-def _dependency_reports(reports: DataFrame) -> DataFrame:
-    return reports_of(reports, "dependency").withColumn("document", json_values.parse("body"))
+def _scan_report_score() -> Column:
+    costs = F.transform(body_objects(), lambda issue: issue_cost(json_values.string_at(issue, "$.severity")))
+    return F.when(succeeded(), let(array_sum(costs), scan_score))
+
+
+def _dependency_report_score() -> Column:
+    return let(F.array_size(_vulnerable_entries()), dependency_score)
+
 
+SCANNER = Tool("artifact", _scan_report_score)
+DEPENDENCY_CHECKER = Tool("dependency", _dependency_report_score)
 
-def _package_entries() -> Column:
+
+def _vulnerable_entries() -> Column:
+    """A report's entries that have an advisory; null if it is unusable. A blank body has no entries."""
+    body = F.when(~is_blank("body"), F.col("body")).otherwise("[]")
+    return F.when(succeeded(), F.filter(let(json_values.parse(body), _package_entries), _has_advisory))
+
+
+def _package_entries(document: Column) -> Column:
     """The list of packages: the document itself, or the first of the two usual fields that it has."""
-    holder = F.coalesce(
-        json_values.at("document", "$.dependencies"),
-        json_values.at("document", "$.vulnerabilities"),
-        "document",
-    )
-    return F.coalesce(json_values.list_at(holder), F.array().cast("array<variant>"))
+    fields = (json_values.at(document, path) for path in ("$.dependencies", "$.vulnerabilities"))
+    none = F.when(document.isNotNull(), F.array().cast("array<variant>"))
+    return F.coalesce(json_values.list_at(F.coalesce(*fields, document)), none)
 
 
 def _has_advisory(entry: Column) -> Column:

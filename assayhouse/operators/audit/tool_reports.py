@@ -1,6 +1,7 @@
-"""What the readers of raw audit-tool reports share. Bodies are reduced to counts before any shuffle."""
+"""What the readers of raw audit-tool reports share. Bodies are reduced to numbers before any shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,32 @@ from assayhouse.operators.keyed import latest
 from assayhouse.session import spread
 
 
-def reports_of(reports: DataFrame, tool: str) -> DataFrame:
-    """The reports of one tool."""
-    return spread(reports.where(F.col("tool") == tool))
+class Tool(NamedTuple):
+    """An audit tool, how to score one of its reports, and the checks for which it is called separately."""
+
+    name: str
+    score: Callable[[], Column]
+    checks: tuple[str, ...] = ()
+
+    def column(self, check: str | None = None) -> str:
+        """Where ``with_last_scores`` puts the score of this tool, or of one of its checks."""
+        return f"last_{self.name}_{check or 'call'}"
+
+
+def with_last_scores(runs: DataFrame, reports: DataFrame, tools: Sequence[Tool]) -> DataFrame:
+    """Add the score of each run's last report per tool and check; null without one.
+
+    One pass over the reports serves all the tools.
+    """
+    score = F.coalesce(*(F.when(F.col("tool") == tool.name, tool.score()) for tool in tools))
+    scored = reports_of(reports, *(tool.name for tool in tools)).withColumn("score", score)
+    last_scores = (_last_score(tool, check) for tool in tools for check in tool.checks or [None])
+    return runs.join(scored.groupBy("run_id").agg(*last_scores), "run_id", "left")
+
+
+def reports_of(reports: DataFrame, *tools: str) -> DataFrame:
+    """The reports of some tools."""
+    return spread(reports.where(F.col("tool").isin(*tools)))
 
 
 def succeeded() -> Column:
@@ -29,3 +53,10 @@ def body_objects() -> Column:
 def last_calls(summaries: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
     """A retry replaces the earlier report, even when the retry failed."""
     return latest(summaries, keys, ["report_id"])
+
+
+def _last_score(tool: Tool, check: str | None) -> Column:
+    is_call = F.col("tool") == tool.name
+    if check:
+        is_call &= F.col("check_name") == check
+    return F.max_by("score", F.when(is_call, F.col("report_id"))).alias(tool.column(check))

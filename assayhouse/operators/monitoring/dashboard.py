@@ -1,16 +1,26 @@
 """The figures of the operations dashboard."""
 
 from datetime import datetime, timedelta
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse.functions.numbers import seconds_between
 from assayhouse.operators.reports.boards import scope
 from assayhouse.operators.runs.results import metric_columns
+from assayhouse.operators.runs.state import is_event
 
 RECENT_DAYS = 30
 # 2^14 buckets give a standard error below one percent in at most 16 KiB per day.
 _SKETCH_BITS = 14
+# The events that mark each milestone of a run.
+_MILESTONES = {
+    "created_at": ("run.created",),
+    "trained_at": ("run.training_done",),
+    "evaluated_at": ("run.eval_passed", "run.eval_rejected"),
+    "decided_at": ("release.approved", "release.refused"),
+}
 
 
 def ops_kpis(runs: DataFrame, results: DataFrame, now: datetime) -> DataFrame:
@@ -37,6 +47,31 @@ def ops_kpis(runs: DataFrame, results: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def lead_times(events: DataFrame) -> DataFrame:
+    """Per created run: the seconds from creation to trained, to evaluated, to decided, and in total.
+
+    Each milestone is the first event of its kind. A step runs from the last milestone reached before it, and
+    is null if its own is missing or lies earlier than that.
+    """
+    firsts = (
+        F.min(F.when(is_event(*types), F.col("event_ts"))).alias(name) for name, types in _MILESTONES.items()
+    )
+    reached = events.where(is_event(*chain(*_MILESTONES.values()))).groupBy("run_id").agg(*firsts)
+
+    def step(end: str, *starts: str) -> Column:
+        seconds = seconds_between(F.coalesce(*starts), end)
+        return F.when(seconds >= 0, seconds)
+
+    return reached.where(F.isnotnull("created_at")).select(
+        "run_id",
+        "created_at",
+        step("trained_at", "created_at").alias("training_seconds"),
+        step("evaluated_at", "trained_at", "created_at").alias("evaluation_seconds"),
+        step("decided_at", "evaluated_at", "trained_at", "created_at").alias("approval_seconds"),
+        step("decided_at", "created_at").alias("total_seconds"),
+    )
+
+
 def daily_activity(events: DataFrame) -> DataFrame:
     """Estimated distinct active runs per UTC day, and over the 30 days that end with it.
 

@@ -3,6 +3,7 @@
 Encoding is a map over Arrow batches with a vocabulary of bounded size, so texts are never shuffled.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -92,6 +93,8 @@ class SubwordTokenizer:
         definition = spark.sparkContext.broadcast(self.definition)
 
         def subword_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # A task has one core, so the tokenizer must not start a thread for each core of the machine.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = _parse_tokenizer(definition.value)
             for texts in batches:
                 encodings = tokenizer.encode_batch_fast(texts.to_pylist())

@@ -57,9 +57,9 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_audit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit run's data-poisoning score, from its training file's personal data and integrity."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return datasets.data_audit_scores(
-        jobs.resolve_audits(warehouse, is_audit()), warehouse.read("dataset_lines")
-    )
+    runs = jobs.resolve_audits(warehouse, is_audit())
+    audited = datasets.with_data_audit(runs, warehouse.read("dataset_lines"))
+    return audited.select("run_id", *datasets.DATA_AUDIT_COLUMNS)
 
 
 def hash_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:

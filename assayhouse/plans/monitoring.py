@@ -35,6 +35,11 @@ def stage_durations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.daily_stage_durations(stages.stays(read_table(spark, data_dir, "run_events")))
 
 
+def run_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each run took through training, evaluation and approval, and from creation to its decision."""
+    return dashboard.lead_times(read_table(spark, data_dir, "run_events"))
+
+
 def ops_kpis(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Active runs, success rate and mean quality score, overall and per experiment."""
     return dashboard.ops_kpis(*read_tables(spark, data_dir, "model_runs", "run_results"), now)

@@ -22,8 +22,8 @@ from assayhouse.operators.keyed import latest, lookup
 from assayhouse.session import configure
 from assayhouse.sources import files
 
-# A keyed table is rewritten as one segment when it has this many, which bounds the cost of reading it.
-MAX_KEYED_SEGMENTS = 32
+# Frequent small writes, as from a stream, are merged once this many in a row stay under this size together.
+MERGED_SEGMENTS, MAX_MERGED_BYTES = 16, 1024**3
 # A segment's name starts with its place in the table, so later changes sort after earlier ones.
 _SEGMENT_NAME = r"/segments/([0-9]{8}-[0-9a-f]{32})(?:/[^/]+)?$"
 
@@ -75,7 +75,7 @@ class StoredTable:
 
     def size_in_bytes(self) -> int:
         """The size of the current segments on storage."""
-        return sum(files.size_in_bytes(self.spark, path) for path in self.segments())
+        return self._size(self.segments())
 
     def segments_holding(self, keys: DataFrame) -> list[str]:
         """The segments with a row that equals a row of ``keys`` in all columns of ``keys``."""
@@ -88,21 +88,15 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now. A table that does not exist yet is empty if its schema is declared."""
         version = self._version()
-        if not self.key or len(version.segments) < 2:
-            return self._scan(version, version.segments)
-        base, changes = self._scan(version, version.segments[:1]), self._scan(version, version.segments[1:])
-        unchanged = base.join(changes, self.key, "left_anti").select(base.columns)
-        if len(version.segments) > 2:
-            changes = latest(changes, self.key, [_segment_of_row()])
-        return unchanged.unionByName(changes)
+        return self._rows(version, version.segments)
 
     def read_segments(self, segments: Sequence[str]) -> DataFrame:
         """The rows stored in some of the segments."""
-        return self._scan(self._version(), segments)
+        return self._rows(self._version(), segments)
 
     def append(self, rows: DataFrame, stream_batch: tuple[str, int] | None = None) -> int:
         """Add rows. A ``(stream, batch number)`` that was already appended is not appended again."""
-        version = self._version()
+        version = self._merge_small_segments()
         if stream_batch is None:
             return self._write(version, version.segments, rows)
         stream, number = stream_batch
@@ -120,10 +114,7 @@ class StoredTable:
         """Insert or replace whole rows by key. ``rows`` must hold each key at most once."""
         if not self.key:
             raise ValueError(f"{self.path} has no key")
-        written = self.append(rows)
-        if len(self.segments()) >= MAX_KEYED_SEGMENTS:
-            self.compact()
-        return written
+        return self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows. The earlier ones stay readable until the new ones are complete."""
@@ -138,6 +129,17 @@ class StoredTable:
         """Rewrite the current rows as one segment of evenly sized files."""
         return self._write(self._version(), [], self.read().hint("rebalance"))
 
+    def _merge_small_segments(self) -> _Version:
+        version = self._version()
+        kept, last = version.segments[:-MERGED_SEGMENTS], version.segments[-MERGED_SEGMENTS:]
+        if len(last) < MERGED_SEGMENTS or self._size(last) > MAX_MERGED_BYTES:
+            return version
+        self._write(version, kept, self._rows(version, last).hint("rebalance"))
+        return self._version()
+
+    def _size(self, segments: Sequence[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, path) for path in segments)
+
     def _version(self) -> _Version:
         number = files.count_matches(self.spark, files.join(self.path, "versions", "*.json"))
         if number:
@@ -156,6 +158,16 @@ class StoredTable:
             return StructType.fromDDL(self._declared_schema)
         return self.spark.read.parquet(*version.segments).schema if version.segments else StructType()
 
+    def _rows(self, version: _Version, segments: Sequence[str]) -> DataFrame:
+        if not self.key or len(segments) < 2:
+            return self._scan(version, segments)
+        # The oldest segment is usually by far the largest. An anti join spares it the shuffle.
+        oldest, changes = self._scan(version, segments[:1]), self._scan(version, segments[1:])
+        unchanged = oldest.join(changes, self.key, "left_anti").select(oldest.columns)
+        if len(segments) > 2:
+            changes = latest(changes, self.key, [_segment_of_row()])
+        return unchanged.unionByName(changes)
+
     def _scan(self, version: _Version, segments: Sequence[str]) -> DataFrame:
         schema = self._schema(version)
         if not schema.fields:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from assayhouse.session import build_session
-from tests.support import session_settings
+from tests.support import AS_ON_A_CLUSTER, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,10 +37,5 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Plan small inputs like large ones: no broadcast joins, and no merging of small partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield

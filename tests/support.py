@@ -25,6 +25,12 @@ from assayhouse.sources.warehouse import Warehouse
 NOW = datetime(2025, 4, 1, tzinfo=UTC)
 START = datetime(2025, 3, 20, tzinfo=UTC)
 
+# Plans small inputs like large ones: no automatic broadcasts, and no merging of small partitions.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # The column that is numbered automatically, and values for the other columns that may not be null.
 _DEFAULTS = {
     "dataset_lines": (

@@ -31,7 +31,7 @@ def test_appends_may_add_columns_but_not_change_types(spark, tmp_path):
 
 
 def test_the_newest_row_of_a_key_counts_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_KEYED_SEGMENTS", 4)
+    monkeypatch.setattr(stored_table, "MERGED_SEGMENTS", 4)
     table, expected = StoredTable(spark, str(tmp_path), key=["id"]), {}
     for changes in ({1: "a", 2: "b"}, {2: "c", 3: "d"}, {2: None}, {1: "e"}, {3: "f"}):
         table.upsert(pairs(spark, *changes.items()))
@@ -41,6 +41,19 @@ def test_the_newest_row_of_a_key_counts_through_compaction(spark, tmp_path, monk
     assert len(table.segments()) == 2
 
 
+def test_only_small_segments_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MERGED_SEGMENTS", 2)
+    monkeypatch.setattr(stored_table, "MAX_MERGED_BYTES", 20_000)
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(50_000))
+    (large,) = table.segments()
+    for _ in range(4):
+        table.append(spark.range(1))
+    assert table.read().count() == 50_004
+    assert table.segments()[0] == large
+    assert len(table.segments()) == 3
+
+
 def test_a_stopped_write_is_invisible_and_earlier_reads_stay_valid(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "t"))
     table.overwrite(pairs(spark, (1, "old")))
