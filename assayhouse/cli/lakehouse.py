@@ -97,7 +97,7 @@ def gold(spark: SparkSession, args: Namespace) -> None:
     print(f"published {manifest.snapshot_id} at {manifest.gold_path}")
 
 
-@command(*_SOURCE, *WAREHOUSE, _STRICT, _NO_EXPORTS, NOW)
+@command(*_SOURCE, WAREHOUSE, _STRICT, _NO_EXPORTS, NOW)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Carry landed files through Bronze, Silver and Gold."""
     layers = jobs.Layers.of(open_warehouse(spark, args))
@@ -105,7 +105,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     show_counts(accounts, "passed")
 
 
-@command(*WAREHOUSE, option("--files", "the number of files per layer", type=int), _DAYS, _NO_EXPORTS, NOW)
+@command(WAREHOUSE, option("--files", "the number of files per layer", type=int), _DAYS, _NO_EXPORTS, NOW)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver and Gold into few files from the batches that retention keeps."""
     layers = jobs.Layers.of(open_warehouse(spark, args))

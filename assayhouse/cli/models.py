@@ -31,7 +31,7 @@ _BASE_MODEL = required("--base-model", "a folder written by the pretrain command
 
 
 @command(
-    *WAREHOUSE,
+    WAREHOUSE,
     TRAIN_FILES,
     NO_SNAPSHOTS,
     option("--tokenizer", "a tokenizer.json (default: a word vocabulary fitted on the data)"),
@@ -53,7 +53,7 @@ def pretrain(spark: SparkSession, args: Namespace) -> None:
     base.save(spark, args.output)
 
 
-@command(*WAREHOUSE, _BASE_MODEL, TRAIN_FILES, NO_SNAPSHOTS, NOW)
+@command(WAREHOUSE, _BASE_MODEL, TRAIN_FILES, NO_SNAPSHOTS, NOW)
 def finetune(spark: SparkSession, args: Namespace) -> None:
     """Fine-tune and register the built-in model for all pending fine-tuning runs."""
     base = BaseModel.load(spark, args.base_model)
@@ -62,27 +62,27 @@ def finetune(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(*WAREHOUSE, _BASE_MODEL, EVAL_FILES, NO_SNAPSHOTS)
+@command(WAREHOUSE, _BASE_MODEL, EVAL_FILES, NO_SNAPSHOTS)
 def generate(spark: SparkSession, args: Namespace) -> None:
     """Sample answers with the fine-tuned model of every run that waits for evaluation."""
     base = BaseModel.load(spark, args.base_model)
     show_counts(language_models.answer_evaluation_queue(open_warehouse(spark, args), base), "failed")
 
 
-@command(*WAREHOUSE, EVAL_FILES, NO_SNAPSHOTS, NOW)
+@command(WAREHOUSE, EVAL_FILES, NO_SNAPSHOTS, NOW)
 def judge(spark: SparkSession, args: Namespace) -> None:
     """Judge the samples of the evaluation queue that have no reply yet, with the built-in judge."""
     print(f"stored {evaluation.judge_evaluation_queue(open_warehouse(spark, args), args.now)} replies")
 
 
-@command(*WAREHOUSE, EVAL_FILES, MODEL_STORE, NO_SNAPSHOTS, THRESHOLD, NOW)
+@command(WAREHOUSE, EVAL_FILES, MODEL_STORE, NO_SNAPSHOTS, THRESHOLD, NOW)
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Score, gate and finish every run that waits for evaluation."""
     served = evaluation.serve_evaluation_queue(open_warehouse(spark, args), args.now, args.threshold)
     show_counts(served, "next_status", "validation", "error")
 
 
-@command(*WAREHOUSE, TRAIN_FILES, MODEL_STORE, NO_SNAPSHOTS, NOW)
+@command(WAREHOUSE, TRAIN_FILES, MODEL_STORE, NO_SNAPSHOTS, NOW)
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Score, report and finish every pending security audit."""
     show_counts(serve_audit_queue(open_warehouse(spark, args), args.now), "next_status", "error")

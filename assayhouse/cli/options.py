@@ -63,10 +63,7 @@ def moment(text: str) -> datetime:
 NOW = option("--now", "the job's time in ISO format (default: the current time)", type=moment, default="now")
 THRESHOLD = option("--threshold", "the lowest ml_score that passes", type=float, default=VALIDATION_THRESHOLD)
 OUTPUT = required("--output", "a folder that does not exist yet")
-WAREHOUSE = (
-    required("--warehouse", "the root folder of the stored tables"),
-    option("--data-dir", "a folder of <name>.parquet tables, from which tables not yet stored start"),
-)
+WAREHOUSE = required("--warehouse", "the root folder of the tables")
 TRAIN_FILES = option("--train-files", "JSON Lines training files, read instead of the dataset_lines table")
 EVAL_FILES = option("--eval-files", "JSON Lines evaluation files, read instead of the eval_samples table")
 MODEL_STORE = option("--model-store", "a folder with one sub-folder per model, read instead of model_files")
@@ -84,7 +81,6 @@ def open_warehouse(spark: SparkSession, args: Namespace, number_lines: bool = Fa
     return Warehouse(
         spark,
         args.warehouse,
-        base=args.data_dir,
         inputs={name: read(spark, given[key]) for name, (key, read) in readers.items() if given.get(key)},
         use_snapshots=not given.get("no_snapshots"),
     )

@@ -59,7 +59,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     option("what", "the table", choices=("results", "security", "inference")),
-    *WAREHOUSE,
+    WAREHOUSE,
     EVAL_FILES,
     MODEL_STORE,
     OUTPUT,
@@ -77,7 +77,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 @command(
     option("name", "the stream", choices=("bronze", *_STREAMS)),
     required("--source", "the folder in which Parquet files, or JSON Lines files for Bronze, arrive"),
-    *WAREHOUSE,
+    WAREHOUSE,
     option("--every", "keep running with this interval, such as '1 minute' (default: stop once caught up)"),
     _SUBSCRIPTIONS,
 )
@@ -95,7 +95,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    *WAREHOUSE,
+    WAREHOUSE,
     required("--start", "the first moment to replay", type=moment),
     required("--end", "the moment before which to stop", type=moment),
     _SUBSCRIPTIONS,

@@ -24,24 +24,33 @@ from assayhouse.operators.runs.requests import relaunch_requests
 from assayhouse.session import literal_rows
 from assayhouse.sources.landed_files import read_run_requests
 from assayhouse.sources.stored_table import StoredTable
+from assayhouse.sources.warehouse import Warehouse
 
 command = Commands()
 
 
-@command(*WAREHOUSE, TRAIN_FILES, EVAL_FILES, NOW)
+@command(WAREHOUSE, required("--data-dir", "a folder of <name>.parquet tables"))
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse's tables from existing Parquet tables, which are neither copied nor changed."""
+    warehouse = Warehouse(spark, args.warehouse, base=args.data_dir)
+    for name in warehouse.inherited:
+        warehouse.table(name).adopt_seed()
+
+
+@command(WAREHOUSE, TRAIN_FILES, EVAL_FILES, NOW)
 def register_datasets(spark: SparkSession, args: Namespace) -> None:
     """Add newly found training and evaluation files to the registry."""
     jobs.register_datasets(open_warehouse(spark, args), args.now).show(truncate=False)
 
 
-@command(*WAREHOUSE, required("--requests", "files with one JSON request per line, or a *.parquet table"))
+@command(WAREHOUSE, required("--requests", "files with one JSON request per line, or a *.parquet table"))
 def submit_runs(spark: SparkSession, args: Namespace) -> None:
     """Store valid run requests as pending runs, and the others with their reason."""
     verdicts = jobs.submit_runs(open_warehouse(spark, args), read_run_requests(spark, args.requests))
     show_counts(verdicts, "http_status", "error")
 
 
-@command(*WAREHOUSE, option("run_ids", "the runs to repeat", type=int, nargs="+"), NOW)
+@command(WAREHOUSE, option("run_ids", "the runs to repeat", type=int, nargs="+"), NOW)
 def relaunch(spark: SparkSession, args: Namespace) -> None:
     """Submit the requests of earlier runs again, as new runs."""
     warehouse = open_warehouse(spark, args)
@@ -50,7 +59,7 @@ def relaunch(spark: SparkSession, args: Namespace) -> None:
     show_counts(jobs.submit_runs(warehouse, requests), "http_status", "error")
 
 
-@command(*WAREHOUSE)
+@command(WAREHOUSE)
 def apply_events(spark: SparkSession, args: Namespace) -> None:
     """Bring the run table, the results and the stored logs up to date with the event log."""
     warehouse = open_warehouse(spark, args)
@@ -60,7 +69,7 @@ def apply_events(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    *WAREHOUSE,
+    WAREHOUSE,
     switch("--stale", "reset the runs that have been silent for too long"),
     switch("--failed", "reset the failed runs"),
     switch("--dry-run", "list the runs, and change nothing"),
@@ -76,19 +85,19 @@ def resume_runs(spark: SparkSession, args: Namespace) -> None:
     reset.select("run_id", "model_name", "reason", "old_status", "status").orderBy("run_id").show(100)
 
 
-@command(*WAREHOUSE, THRESHOLD, NOW)
+@command(WAREHOUSE, THRESHOLD, NOW)
 def sync_tags(spark: SparkSession, args: Namespace) -> None:
     """Reconcile the tags of tracked runs and model versions with run history; suits an hourly schedule."""
     show_counts(jobs.sync_tags(open_warehouse(spark, args), args.now, args.threshold), "action")
 
 
-@command(*WAREHOUSE, THRESHOLD, NOW)
+@command(WAREHOUSE, THRESHOLD, NOW)
 def gate_releases(spark: SparkSession, args: Namespace) -> None:
     """Decide the release of every scored run, and move decided model versions to their stage."""
     show_counts(jobs.gate_releases(open_warehouse(spark, args), args.now, args.threshold), "decision")
 
 
-@command(*WAREHOUSE, option("--pair", "check only these two runs", type=int, nargs=2, metavar="RUN_ID"))
+@command(WAREHOUSE, option("--pair", "check only these two runs", type=int, nargs=2, metavar="RUN_ID"))
 def check_reproducibility(spark: SparkSession, args: Namespace) -> int:
     """Exit with 1 unless the successive fine-tuning runs of every model used the same snapshot."""
     runs = open_warehouse(spark, args).read("model_runs")
@@ -105,7 +114,7 @@ def check_reproducibility(spark: SparkSession, args: Namespace) -> int:
     return 1
 
 
-@command(*WAREHOUSE, option("tables", "the names of the tables", nargs="+"))
+@command(WAREHOUSE, option("tables", "the names of the tables", nargs="+"))
 def compact_tables(spark: SparkSession, args: Namespace) -> None:
     """Rewrite stored tables that many small writes have fragmented."""
     warehouse = open_warehouse(spark, args)

@@ -22,9 +22,9 @@ def resolve_audits(warehouse: Warehouse, wanted: Column) -> DataFrame:
 
 def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The scores of resolved audits, and the file hashes of their models. A bad snapshot pin gets neither."""
-    runs, model_files = audits.where(F.col("outcome") != "bad_ref"), warehouse.read("model_files")
+    runs, model_files = audits.where(F.col("outcome") != "bad_ref"), warehouse.require("model_files")
     scores = report.audit_scores(
-        runs, warehouse.read("dataset_lines"), model_files, warehouse.read("scan_reports")
+        runs, warehouse.require("dataset_lines"), model_files, warehouse.read("scan_reports")
     )
     audited_files = lookup(model_files, runs.select("model_name").distinct(), ["model_name"], "left_semi")
     stored_scores, hashes = run_together(

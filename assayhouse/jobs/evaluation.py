@@ -29,7 +29,7 @@ def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | N
     replies, answers = warehouse.table("judge_outputs"), warehouse.read("generated_answers")
     waiting = resolve_datasets(warehouse, warehouse.read("model_runs").where(waits_for("evaluation")), "eval")
     readers = waiting.select("run_id", F.col("dataset_path").alias("file_path"))
-    wanted = fan_out(readers, warehouse.read("eval_samples"), ["file_path"], "run_id")
+    wanted = fan_out(readers, warehouse.require("eval_samples"), ["file_path"], "run_id")
     unjudged = replies.missing(wanted, metrics.SAMPLE_KEY).join(answers, list(metrics.SAMPLE_KEY), "left")
     requests = with_next_ids(unjudged, "judgement_id", replies.read(), metrics.SAMPLE_KEY)
 
@@ -50,9 +50,9 @@ def serve_evaluation_queue(
     Means and ``ml_score`` go to the results table, per-sample rows of generated answers to the inference
     table, and the verdict to the tags. A run without samples fails alone.
     """
-    samples, registry = warehouse.read("eval_samples"), warehouse.read("dataset_registry")
+    samples, registry = warehouse.require("eval_samples"), warehouse.read("dataset_registry")
     queue = materialize(_evaluation_queue(warehouse, samples))
-    scores = materialize(_queued_scores(queue, warehouse.read("judge_outputs"), samples))
+    scores = materialize(_queued_scores(queue, warehouse.require("judge_outputs"), samples))
     is_scored = F.isnull("error")
     served = checkpoint(
         queue.join(scores.groupBy("run_id").agg(*metrics.zeroed_means()), "run_id", "left")

@@ -73,7 +73,7 @@ def answer_evaluation_queue(warehouse: Warehouse, base: BaseModel, seed: int = 0
     )
     runs = materialize(resolved.select("run_id", "dataset_path").join(models, "run_id"))
     answers = warehouse.table("generated_answers")
-    answers.upsert(sample_answers(runs, warehouse.read("eval_samples"), base, seed=seed))
+    answers.upsert(sample_answers(runs, warehouse.require("eval_samples"), base, seed=seed))
     return answers.read().join(runs, "run_id", "left_semi")
 
 

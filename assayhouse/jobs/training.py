@@ -64,7 +64,7 @@ def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame
     max_len = F.when(length >= 1, length).otherwise(MAX_SEQUENCE_LENGTH)
     kept = ["model_name", "model_id", "training_params", "max_len"]
     resolved = materialize(resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train", kept))
-    lines = at_paths(warehouse.read("dataset_lines"), resolved)
+    lines = at_paths(warehouse.require("dataset_lines"), resolved)
     prompts = materialize(line_prompts(lines).withColumnRenamed("file_path", "dataset_path"))
     checks = prompts.groupBy("dataset_path").agg(F.bool_or(F.isnull("prompt")).alias("has_bad_example"))
     error = first_label(

@@ -6,8 +6,6 @@ from typing import BinaryIO
 
 # Loading an old protocol maps these Python 2 modules to their present names, so a scan must do so too.
 _RENAMED_MODULES = {"__builtin__": "builtins", "commands": "subprocess", "httplib": "http.client"}
-_INSTRUCTIONS = {instruction.code.encode("latin-1"): instruction for instruction in pickletools.opcodes}
-_PUSHES_TEXT = ([pickletools.pyunicode], [pickletools.pybytes_or_str])
 
 
 def pickle_imports(stream: BinaryIO) -> set[tuple[str, str]] | None:
@@ -47,7 +45,7 @@ def pickle_imports(stream: BinaryIO) -> set[tuple[str, str]] | None:
 
 def _instructions(stream: BinaryIO) -> Iterator[tuple[pickletools.OpcodeInfo, object]]:
     """``pickletools.genops`` refuses some names and numbers that loading accepts, hiding what follows."""
-    while (instruction := _INSTRUCTIONS[stream.read(1)]).name != "STOP":
+    while (instruction := pickletools.code2op[stream.read(1).decode("latin-1")]).name != "STOP":
         if instruction.name in ("GLOBAL", "INST"):
             yield instruction, (_line(stream), _line(stream))
         elif instruction.name in ("INT", "LONG", "FLOAT"):
@@ -66,4 +64,5 @@ def _apply(instruction: pickletools.OpcodeInfo, argument: object, stack: list, m
         del stack[marks.pop() if marks else 0 :]
         consumed = consumed[: consumed.index(pickletools.markobject)]
     del stack[max(len(stack) - len(consumed), 0) :]
-    stack += [argument] if instruction.stack_after in _PUSHES_TEXT else [None] * len(instruction.stack_after)
+    pushes_text = instruction.stack_after in ([pickletools.pyunicode], [pickletools.pybytes_or_str])
+    stack += [argument] if pushes_text else [None] * len(instruction.stack_after)

@@ -149,9 +149,8 @@ class LikelihoodJudge:
         )
         lift = self.evidence_weight * F.zeroifnull(F.col("share") / F.col("probability"))
         log_ratio = F.sum(F.log(lift + 1 - self.evidence_weight))
-        return lookup(claim_terms, self.background, ["term"]).groupBy(*_CLAIM_KEY).agg(
-            (log_ratio > 0).alias("verdict")
-        )
+        by_claim = lookup(claim_terms, self.background, ["term"]).groupBy(*_CLAIM_KEY)
+        return by_claim.agg((log_ratio > 0).alias("verdict"))
 
     def vectors(self, texts: DataFrame) -> DataFrame:
         text_terms = texts.select("sample_id", "place", F.explode(terms("text")).alias("term"))

@@ -90,9 +90,8 @@ def finetune(runs: DataFrame, prompts: DataFrame, base: BaseModel, seed: int = 0
     earlier fine-tuned model. Its randomness comes from its id, so a retried task gives the same model.
     """
     spark, layout = runs.sparkSession, ["dataset_path", "max_len"]
-    encoded = lookup(
-        with_token_ids(prompts, base.tokenizer), runs.select(layout).distinct(), layout[:1], "inner"
-    )
+    lengths = runs.select(layout).distinct()
+    encoded = lookup(with_token_ids(prompts, base.tokenizer), lengths, ["dataset_path"], "inner")
     windows = encoded.withColumn("token_ids", F.slice(_with_end_of_text(), 1, F.col("max_len")))
     counted = count_pairs(windows, "token_ids", F.lit(END_OF_TEXT_ID), layout)
     pairs = counted.groupBy(layout).agg(F.collect_list(F.struct("previous", "token", "n")).alias("pairs"))

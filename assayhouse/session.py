@@ -44,7 +44,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_SMALL_SCAN_BYTES = 2 * 1024 * 1024
+_FEW_FILES, _MIN_TASK_BYTES = 32, 4 * 1024 * 1024
 
 
 def build_session(app_name: str = "assayhouse", settings: dict[str, str] | None = None) -> SparkSession:
@@ -103,14 +103,15 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
 def spread(frame: DataFrame) -> DataFrame:
     """Deal the rows of a small input out to all cores, ahead of costly per-row work.
 
-    Spark scans a few megabytes in a single task. Any larger input is already parallel and is not shuffled.
+    Spark gives a whole Parquet row group, and at least a few megabytes, to one task. An input that would keep
+    more than half the cores busy anyway is not shuffled.
     """
     spark = frame.sparkSession
     cores, paths = spark.sparkContext.defaultParallelism, [] if frame.isStreaming else frame.inputFiles()
-    if not 0 < len(paths) < cores:
+    if not 0 < len(paths) <= _FEW_FILES:
         return frame
-    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return frame.repartition(cores) if size < cores * _SMALL_SCAN_BYTES else frame
+    n_tasks = sum(_scan_tasks(spark, unquote(path)) for path in paths)
+    return frame.repartition(cores) if n_tasks <= cores / 2 else frame
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -125,3 +126,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _scan_tasks(spark: SparkSession, path: str) -> float:
+    by_size = files.size_in_bytes(spark, path) / _MIN_TASK_BYTES
+    is_split = by_size > 1 and path.endswith(".parquet")
+    return min(by_size, files.count_row_groups(spark, path)) if is_split else by_size

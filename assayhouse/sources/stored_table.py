@@ -6,7 +6,7 @@ Each write goes to a new sub-folder, a *segment*, and counts only once a small v
     silver/versions/00000002.json
 
 A stopped write is therefore invisible, and a DataFrame read earlier stays valid while the table changes. No
-file is ever overwritten or deleted. A table takes one writer at a time; a second one fails when it commits.
+file is ever overwritten or deleted. A write fails if another writer changed the table since it was last read.
 """
 
 import re
@@ -59,6 +59,7 @@ class StoredTable:
         self._declared_schema = schema
         self._seed = seed
         self._format = file_format
+        self._last_read: int | None = None
 
     def segments(self) -> list[str]:
         """The paths that hold the current rows, oldest first."""
@@ -88,12 +89,19 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now. A table that does not exist yet is empty if its schema is declared."""
         version = self._version()
+        self._last_read = version.number
         return self._rows(version, version.segments)
 
     def read_segments(self, segments: Sequence[str]) -> DataFrame:
         """The rows stored in some of the segments."""
         return self._rows(self._version(), segments)
 
+    def adopt_seed(self) -> None:
+        """Record the seed as the first version, so that the table can be opened without naming it."""
+        version = self._version()
+        if version.number == 0 and version.segments:
+            self._commit(replace(version, number=1, schema=self._schema(version).jsonValue()))
+
     def append(self, rows: DataFrame, stream_batch: tuple[str, int] | None = None) -> int:
         """Add rows. A ``(stream, batch number)`` that was already appended is not appended again."""
         version = self._merge_small_segments()
@@ -185,9 +193,15 @@ class StoredTable:
         segments = [*kept, segment] if written or not kept else kept
         if segments != version.segments:
             update = _Version(number, segments, schema.jsonValue(), version.stream_batches | (batches or {}))
-            files.create_json(self.spark, self._version_file(number), asdict(update))
+            self._commit(update)
         return written
 
+    def _commit(self, version: _Version) -> None:
+        if self._last_read not in (None, version.number - 1):
+            raise FileExistsError(f"another job wrote to {self.path} in the meantime; start this one again")
+        files.create_json(self.spark, self._version_file(version.number), asdict(version))
+        self._last_read = None
+
 
 def _segment_of_row() -> Column:
     """The name of the segment that a row was read from; empty for a plain Parquet seed."""

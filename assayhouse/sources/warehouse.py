@@ -95,6 +95,12 @@ class Warehouse:
         """The current rows of a table. An input table that does not exist yet is empty."""
         return self.inputs[name] if name in self.inputs else self.table(name).read()
 
+    def require(self, name: str) -> DataFrame:
+        """Read a table without which a job would wrongly fail or score a whole queue."""
+        if name not in self.inputs and not self.table(name).exists():
+            raise FileNotFoundError(f"{self.root} has no table {name}, and no files were given in its place")
+        return self.read(name)
+
     def _seed(self, name: str) -> str | StoredTable | None:
         if files.exists(self.spark, table_path(self.root, name)):
             return table_path(self.root, name)

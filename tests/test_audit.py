@@ -64,7 +64,7 @@ CALLABLES = ["cos\nsystem\n", os.system, os.getcwd, {"k": (eval, exec)}, subproc
 READABLE = [
     *(pickle.dumps(CALLABLES, protocol, fix_imports=False) for protocol in range(6)),
     b"\x80\x04\x8c\x02os\x8c\x06system\x8c\x05decoy0\x93.",
-    b"\x80\x04\x8c\x02os(\x8c\x01a\x8c\x01b1\x8c\x06system(0\x93.",
+    b"\x80\x04\x8c\x02os(\x8c\x01a\x8c\x01b\x8c\x01c1\x8c\x06system(0\x93.",
     b"\x80\x04\x8c\x06socket2\x93.",
     b"\x80\x04\x8c\x02osq\x070h\x07Vsystem\n\x93.",
     b"(S'x'\nios\nsystem\n.trailing bytes",
@@ -79,6 +79,18 @@ def test_imports_are_those_that_loading_would_look_up(content):
     assert pickle_imports(io.BytesIO(content)) == looked_up(content) != set()
 
 
+def test_tasks_find_the_same_imports(spark):
+    rows = ({"rel_path": f"{index:02}.pkl", "file_bytes": content} for index, content in enumerate(READABLE))
+    modules = {module for content in READABLE for module, _ in looked_up(content)}
+    rules = [ImportRule("high", module) for module in modules]
+    findings = artifacts.scan_artifacts(table(spark, "model_files", *rows), rules)
+    assert values(findings, "rel_path", "finding") == sorted(
+        (
+            f"{index:02}.pkl", ".".join(pair)
+        ) for index, content in enumerate(READABLE) for pair in looked_up(content)
+    )
+
+
 def test_cut_and_foreign_files_are_unreadable():
     whole = pickle.dumps(CALLABLES, 4)
     for content in [*(whole[:size] for size in range(len(whole))), b"PK\x03\x04", b"\x8e" + b"\x7f" * 8]:

@@ -111,7 +111,11 @@ def test_history_commands_and_their_exit_codes(spark, run, tmp_path):
     events = [status_event("failed", 0), {"event_type": "run.created"}]
     runs = [{"train_lakehouse_ref": pin(name)} for name in "aab"]
     data_dir = write_tables(tmp_path / "tables", model_runs=runs, run_events=events)
-    tables = f"--warehouse {tmp_path}/w --data-dir {data_dir}"
+    tables = f"--warehouse {tmp_path}/w"
+    with pytest.raises(FileNotFoundError, match="dataset_lines"):
+        run(f"prepare-training {tables}")
+    run(f"adopt {tables} --data-dir {data_dir}")
+    assert run(f"query status_report --data-dir {tmp_path}/w") == 0
     exit_codes = [run(f"check-reproducibility {tables} {pair}") for pair in ("", "--pair 1 2", "--pair 1 3")]
     assert exit_codes == [1, 0, 1]
 

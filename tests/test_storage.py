@@ -82,6 +82,15 @@ def test_a_version_is_committed_by_only_one_writer(spark, tmp_path):
     assert files.read_json(spark, str(tmp_path / "1.json")) == "first"
 
 
+def test_a_write_based_on_an_outdated_read_fails(spark, tmp_path):
+    mine, theirs = (StoredTable(spark, str(tmp_path), schema="id bigint") for _ in range(2))
+    new_rows = spark.range(2).exceptAll(mine.read())
+    theirs.append(spark.range(1))
+    with pytest.raises(FileExistsError, match="another job"):
+        mine.append(new_rows)
+    assert mine.append(mine.missing(spark.range(2), ["id"])) == 1
+
+
 def test_missing_tables_and_folders_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
