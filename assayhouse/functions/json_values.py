@@ -41,12 +41,12 @@ def parse_object(text: Column | str) -> Column:
 
 def objects(texts: Column) -> Column:
     """Those elements of a list of texts that are one JSON object each, parsed."""
-    return F.filter(F.transform(texts, parse), is_object)
+    return F.filter(F.transform(texts, parse), lambda value: is_object(value))
 
 
-def is_object(value: Column | str) -> Column:
-    """Whether a value is a JSON object; never null."""
-    return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
+def is_object(value: Column | str, path: str = "$") -> Column:
+    """Whether there is a JSON object at a path; never null."""
+    return F.try_variant_get(value, path, "struct<_: variant>").isNotNull()
 
 
 def member_path(name: str) -> str:

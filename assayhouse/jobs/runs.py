@@ -11,7 +11,7 @@ from assayhouse.operators.monitoring import releases
 from assayhouse.operators.runs import logs, queues, registry, requests, results, state, tags
 from assayhouse.schemas import TAG_KEY
 from assayhouse.scoring import VALIDATION_THRESHOLD
-from assayhouse.session import checkpoint, materialize, run_together
+from assayhouse.session import checkpoint, materialize, run_together, spread
 from assayhouse.sources.warehouse import Warehouse
 
 
@@ -30,7 +30,7 @@ def submit_runs(warehouse: Warehouse, submitted: DataFrame) -> DataFrame:
     A request that already became a run, or was already refused, is not looked at again.
     """
     runs, refused = warehouse.table("model_runs"), warehouse.table("refused_requests")
-    undecided = refused.missing(runs.missing(submitted, ["request_id"]), ["request_id"])
+    undecided = refused.missing(runs.missing(spread(submitted), ["request_id"]), ["request_id"])
     parsed = requests.parse_run_requests(undecided)
     verdicts = materialize(requests.validate_run_requests(parsed, warehouse.read("dataset_registry")))
     run_together(

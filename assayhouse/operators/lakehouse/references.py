@@ -90,7 +90,7 @@ def requested_ref(request: Column | str, role: str) -> Column:
     """The snapshot reference in a parsed request. Wrongly typed parts read as null."""
     path = f"$.{role}_lakehouse_ref"
     fields = (json_values.string_at(request, f"{path}.{name}").alias(name) for name in REF_FIELDS)
-    return F.when(json_values.is_object(json_values.at(request, path)), F.struct(*fields))
+    return F.when(json_values.is_object(request, path), F.struct(*fields))
 
 
 def _wanted_data(role: str, use_snapshots: bool) -> Column:

@@ -99,11 +99,13 @@ def parse_run_requests(requests: DataFrame) -> DataFrame:
 
     Unknown fields are ignored. A value of the wrong JSON type makes the body invalid; it is never converted.
     """
-    request, is_valid = _read(Field(REQUEST_FIELDS), "$")
+    whole = Field(REQUEST_FIELDS)
+    request = F.when(_is_valid(whole, "$", F.col("typed")), F.col("typed"))
     return (
-        spread(requests.where(F.col("request_kind") == "run"))
+        requests.where(F.col("request_kind") == "run")
         .withColumn("document", json_values.parse("body"))
-        .select("request_id", "received_at", "body", F.when(is_valid, request).alias("request"))
+        .withColumn("typed", _typed(whole, "$"))
+        .select("request_id", "received_at", "body", request.alias("request"))
     )
 
 
@@ -192,24 +194,25 @@ def _as_body(request: Column) -> Column:
     return F.to_json(request, {"ignoreNullFields": "false"})
 
 
-def _read(field: Field, path: str) -> tuple[Column, Column]:
-    """The value of a field of ``document``, and whether the field is valid."""
+def _typed(field: Field, path: str) -> Column:
+    """The value of a field of ``document``, or its default; null if it has the wrong type."""
     raw = json_values.at("document", path)
     if isinstance(field.type, str):
         value = _READERS[field.type]("document", path)
-        if field.default is not None:
-            value = F.nvl2(raw, value, F.lit(field.default))
-        is_valid = F.isnotnull(value)
-    else:
-        members = {name: _read(member, f"{path}.{name}") for name, member in field.type.items()}
-        value = F.struct(*(member.alias(name) for name, (member, _) in members.items()))
-        is_valid = all_of(
-            [F.isnull(raw) | json_values.is_object(raw), *(valid for _, valid in members.values())]
-        )
+        return value if field.default is None else F.nvl2(raw, value, F.lit(field.default))
+    members = F.struct(*(_typed(member, f"{path}.{name}").alias(name) for name, member in field.type.items()))
+    is_object = json_values.is_object("document", path)
+    return F.when(is_object if field.optional else is_object | F.isnull(raw), members)
+
+
+def _is_valid(field: Field, path: str, typed: Column) -> Column:
+    members = {} if isinstance(field.type, str) else field.type
+    nested = (_is_valid(member, f"{path}.{name}", typed[name]) for name, member in members.items())
+    is_complete = all_of([F.isnotnull(typed), *nested])
     if not field.optional:
-        return value, is_valid
-    is_omitted = F.isnull(raw) | F.is_variant_null(raw)
-    return F.when(~is_omitted, value), is_omitted | is_valid
+        return is_complete
+    raw = json_values.at("document", path)
+    return is_complete | F.isnull(raw) | F.is_variant_null(raw)
 
 
 def _strings_at(document: str, path: str) -> Column:

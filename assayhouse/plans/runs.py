@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.jobs import runs as jobs
 from assayhouse.operators.runs import lineage, logs, queues, registry, requests, results, state, tags
 from assayhouse.plans import AS_OF
+from assayhouse.session import spread
 from assayhouse.sources.warehouse import Warehouse, read_table, read_tables
 
 
@@ -26,7 +27,7 @@ def list_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run request with its fields typed and defaulted; all null if its body is invalid."""
-    parsed = requests.parse_run_requests(read_table(spark, data_dir, "run_requests"))
+    parsed = requests.parse_run_requests(spread(read_table(spark, data_dir, "run_requests")))
     return parsed.select("request_id", F.isnotnull("request").alias("is_valid"), "request.*")
 
 

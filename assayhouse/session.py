@@ -26,6 +26,8 @@ REQUIRED_SETTINGS = {
 
 # Applied to any session that has no value of its own for them.
 DEFAULT_SETTINGS = {
+    # Spark decides on broadcasts by file size, and texts are about ten times that size in memory.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Join by hashing, not sorting, once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep the state of streams off the heap, and checkpoint only its changes.
