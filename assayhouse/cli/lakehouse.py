@@ -55,7 +55,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     added = jobs.ingest_bronze(
         _lines(spark, args), bronze, args.catalog_table, args.skip_known_batches, mappings
     )
-    print(f"added {added} rows")
+    print(f"added {added.count()} rows")
 
 
 @command(

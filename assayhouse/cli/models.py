@@ -72,7 +72,8 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 @command(WAREHOUSE, EVAL_FILES, NO_SNAPSHOTS, NOW)
 def judge(spark: SparkSession, args: Namespace) -> None:
     """Judge the samples of the evaluation queue that have no reply yet, with the built-in judge."""
-    print(f"stored {evaluation.judge_evaluation_queue(open_warehouse(spark, args), args.now)} replies")
+    replies = evaluation.judge_evaluation_queue(open_warehouse(spark, args), args.now)
+    print(f"stored {replies.count()} replies")
 
 
 @command(WAREHOUSE, EVAL_FILES, MODEL_STORE, NO_SNAPSHOTS, THRESHOLD, NOW)

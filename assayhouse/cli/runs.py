@@ -64,7 +64,7 @@ def apply_events(spark: SparkSession, args: Namespace) -> None:
     """Bring the run table, the results and the stored logs up to date with the event log."""
     warehouse = open_warehouse(spark, args)
     print(f"updated {jobs.apply_run_updates(warehouse).count()} runs")
-    print(f"appended {jobs.append_posted_results(warehouse)} results")
+    print(f"appended {jobs.append_posted_results(warehouse).count()} results")
     print(f"stored {jobs.store_logs(warehouse).count()} log messages")
 
 
@@ -119,7 +119,7 @@ def compact_tables(spark: SparkSession, args: Namespace) -> None:
     """Rewrite stored tables that many small writes have fragmented."""
     warehouse = open_warehouse(spark, args)
     for name in args.tables:
-        print(f"{name}: {warehouse.table(name).compact()} rows")
+        print(f"{name}: {warehouse.table(name).compact().count()} rows")
 
 
 @command(option("folders", "the folders of stored tables", nargs="+"))

@@ -24,7 +24,7 @@ def resolve_datasets(warehouse: Warehouse, runs: DataFrame, role: str, keep: Seq
     return resolved.select("run_id", _attempt(), *keep, *DATASET_IDENTITY, "error")
 
 
-def store_results(warehouse: Warehouse, rows: DataFrame) -> int:
+def store_results(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Append the result rows of postings that are not stored yet, under ids that follow all earlier ones."""
     table = warehouse.table("run_results")
     order = ["created_at", *_POSTING_KEY, "entry_pos"]
@@ -33,19 +33,21 @@ def store_results(warehouse: Warehouse, rows: DataFrame) -> int:
 
 def store_metrics(
     warehouse: Warehouse, origin: str, runs: DataFrame, names: Sequence[str], now: datetime
-) -> int:
+) -> DataFrame:
     """Store the metric columns of served runs, once per attempt."""
     attempts = runs.withColumns({"origin_id": F.col("attempt"), "created_at": F.lit(now)})
     return store_results(warehouse, result_rows(attempts, origin, metric_list(names)))
 
 
-def set_tags(warehouse: Warehouse, wanted: DataFrame, now: datetime) -> int:
+def set_tags(warehouse: Warehouse, wanted: DataFrame, now: datetime) -> DataFrame:
     """Upsert the tags whose stored value differs."""
     tags = warehouse.table("tags")
     return tags.upsert(tags.missing(wanted, [*TAG_KEY, "tag_value"]).withColumn("set_at", F.lit(now)))
 
 
-def record_outcomes(warehouse: Warehouse, served: DataFrame, now: datetime, also: Sequence[str] = ()) -> int:
+def record_outcomes(
+    warehouse: Warehouse, served: DataFrame, now: datetime, also: Sequence[str] = ()
+) -> DataFrame:
     """Give served runs their ``next_status`` and ``error``, which takes them off their queue.
 
     The run columns named in ``also`` take their value from ``served`` too, where it has one.

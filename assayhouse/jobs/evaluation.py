@@ -21,8 +21,8 @@ from assayhouse.sources import exports, files
 from assayhouse.sources.warehouse import Warehouse
 
 
-def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | None = None) -> int:
-    """Store a reply for each sample of a queued run that has none yet, and return their number.
+def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | None = None) -> DataFrame:
+    """Store a reply for each sample of a queued run that has none yet, and return those replies.
 
     The answer judged is the run's generated one if there is one, else the dataset's own.
     """

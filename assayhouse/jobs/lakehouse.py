@@ -58,8 +58,8 @@ def ingest_bronze(
     catalog_table: str | None = None,
     skip_known_batches: bool = False,
     mappings: Sequence[SourceMapping] = landing.UNCHANGED_NAMES,
-) -> int:
-    """Append landed lines to Bronze with their lineage, and return the number of rows added.
+) -> DataFrame:
+    """Append landed lines to Bronze with their lineage, and return the added rows.
 
     A delivery that Bronze already holds is skipped, so a restart appends no file twice. With
     ``skip_known_batches`` so is any file of a batch that it holds. The append is atomic: a batch cut off by a
@@ -95,8 +95,7 @@ def transform_silver(
     """
     quality.require_columns(bronze, load_contract().fields)
     stored_report = gate_report_table(silver)
-    stored_report.overwrite(quality.quality_report(bronze))
-    report = stored_report.read()
+    report = stored_report.overwrite(quality.quality_report(bronze))
     if strict and (n_failed := report.where(~F.col("passed")).count()):
         raise QualityGateError(f"{n_failed} source(s) hold null or empty texts; see {stored_report.path}")
     rows = quality.silver_rows(bronze, report)
@@ -200,14 +199,12 @@ def load_pinned_snapshots(warehouse: Warehouse) -> DataFrame:
         references.resolve_snapshot_refs(warehouse.read("model_runs"), warehouse.read("snapshot_manifests"))
     )
     refused, reads = warehouse.table("refused_snapshot_refs"), warehouse.table("snapshot_reads")
-    run_together(
+    _, pins = run_together(
         warehouse.spark,
         lambda: refused.overwrite(resolved.where(F.isnotnull("error")).drop("dataset_path")),
         lambda: reads.overwrite(references.pinned_snapshots(resolved)),
     )
-    return references.snapshot_rows(
-        reads.read(), warehouse.read("dataset_lines"), warehouse.read("eval_samples")
-    )
+    return references.snapshot_rows(pins, warehouse.read("dataset_lines"), warehouse.read("eval_samples"))
 
 
 def _rebuild(

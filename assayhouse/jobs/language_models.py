@@ -72,9 +72,8 @@ def answer_evaluation_queue(warehouse: Warehouse, base: BaseModel, seed: int = 0
         warehouse.read("tuned_models").select("run_id", "version", "layers"), ["run_id"], ["version"]
     )
     runs = materialize(resolved.select("run_id", "dataset_path").join(models, "run_id"))
-    answers = warehouse.table("generated_answers")
-    answers.upsert(sample_answers(runs, warehouse.require("eval_samples"), base, seed=seed))
-    return answers.read().join(runs, "run_id", "left_semi")
+    answers = sample_answers(runs, warehouse.require("eval_samples"), base, seed=seed)
+    return warehouse.table("generated_answers").upsert(answers)
 
 
 def _with_next_version(new_models: DataFrame, runs: DataFrame, models: DataFrame) -> DataFrame:

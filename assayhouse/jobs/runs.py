@@ -19,9 +19,7 @@ def register_datasets(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Register the training and evaluation files whose name is new, and return the added rows."""
     table = warehouse.table("dataset_registry")
     candidates = registry.dataset_candidates(warehouse.read("dataset_lines"), warehouse.read("eval_samples"))
-    added = registry.new_datasets(candidates, table.read(), now)
-    table.append(added)
-    return added
+    return table.append(registry.new_datasets(candidates, table.read(), now))
 
 
 def submit_runs(warehouse: Warehouse, submitted: DataFrame) -> DataFrame:
@@ -49,8 +47,8 @@ def apply_run_updates(warehouse: Warehouse) -> DataFrame:
     return changed
 
 
-def append_posted_results(warehouse: Warehouse) -> int:
-    """Append the metric sets that workers posted as events, and return the number of new results."""
+def append_posted_results(warehouse: Warehouse) -> DataFrame:
+    """Append the metric sets that workers posted as events, and return the new results."""
     return store_results(
         warehouse, results.posted_results(warehouse.read("run_events"), warehouse.read("model_runs"))
     )
@@ -58,9 +56,7 @@ def append_posted_results(warehouse: Warehouse) -> int:
 
 def store_logs(warehouse: Warehouse) -> DataFrame:
     """Rebuild ``run_logs``, which holds every run's whole log in order, and return it."""
-    table = warehouse.table("run_logs")
-    table.overwrite(logs.ordered_logs(warehouse.read("run_events")))
-    return table.read()
+    return warehouse.table("run_logs").overwrite(logs.ordered_logs(warehouse.read("run_events")))
 
 
 def resume_runs(

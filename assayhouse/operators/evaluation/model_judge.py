@@ -50,7 +50,7 @@ def judge_samples(samples: DataFrame, judge: Judge) -> DataFrame:
             }
         )
     )
-    verdicts = judge.verdicts(_checks(prepared)).groupBy("sample_id")
+    verdicts = judge.verdicts(_claims_and_evidence(prepared)).groupBy("sample_id")
     lists = verdicts.agg(
         *(_in_order("verdict", F.col("list_name") == name).alias(name) for name in _VERDICT_LISTS)
     )
@@ -166,7 +166,7 @@ def _each(claim_terms: Column, share: Column) -> Column:
     return F.transform(claim_terms, lambda term: F.struct(term.alias("term"), share.alias("share")))
 
 
-def _checks(prepared: DataFrame) -> DataFrame:
+def _claims_and_evidence(prepared: DataFrame) -> DataFrame:
     """Both statement lists against all contexts together, and the ground truth against each context."""
 
     def check(list_name: str, place: Column, claims: Column, evidence: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayhouse.schemas import DEFAULT_BRANCH, DEFAULT_CATALOG, INPUT_SCHEMAS
-from assayhouse.session import literal_rows
+from assayhouse.session import literal_rows, run_together
 from assayhouse.sources import files
 from assayhouse.sources.exports import write_json_lines
 from assayhouse.sources.stored_table import StoredTable
@@ -105,6 +105,9 @@ class GoldTable:
             "question", "answer", F.array("context").alias("contexts"), F.col("answer").alias("ground_truth")
         )
         training_path, evaluation_path = files.join(folder, "train.jsonl"), files.join(folder, "eval.jsonl")
-        write_json_lines(rows, training_path)
-        write_json_lines(samples, evaluation_path)
+        run_together(
+            rows.sparkSession,
+            lambda: write_json_lines(rows, training_path),
+            lambda: write_json_lines(samples, evaluation_path),
+        )
         return training_path, evaluation_path

@@ -40,7 +40,7 @@ class StoredTable:
     """An append-only table or, with a ``key``, one in which the newest row of each key counts.
 
     The table starts from ``seed``, another table or a Parquet path, which is read in place and never changed.
-    Writes may add columns; older rows read as null there. Every write returns the number of rows written.
+    Writes may add columns; older rows read as null there. Every write returns its rows as stored.
     """
 
     def __init__(
@@ -102,14 +102,14 @@ class StoredTable:
         if version.number == 0 and version.segments:
             self._commit(replace(version, number=1, schema=self._schema(version).jsonValue()))
 
-    def append(self, rows: DataFrame, stream_batch: tuple[str, int] | None = None) -> int:
+    def append(self, rows: DataFrame, stream_batch: tuple[str, int] | None = None) -> DataFrame:
         """Add rows. A ``(stream, batch number)`` that was already appended is not appended again."""
         version = self._merge_small_segments()
         if stream_batch is None:
             return self._write(version, version.segments, rows)
         stream, number = stream_batch
         if number <= version.stream_batches.get(stream, -1):
-            return 0
+            return self._scan(version, [])
         return self._write(version, version.segments, rows, {stream: number})
 
     def missing(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,22 +118,22 @@ class StoredTable:
             return rows
         return lookup(rows, self.read().select(*columns).distinct(), columns, "left_anti")
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace whole rows by key. ``rows`` must hold each key at most once."""
         if not self.key:
             raise ValueError(f"{self.path} has no key")
         return self.append(rows)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows. The earlier ones stay readable until the new ones are complete."""
         return self._write(_Version(self._version().number), [], rows)
 
-    def replace_segments(self, replaced: Collection[str], rows: DataFrame) -> int:
+    def replace_segments(self, replaced: Collection[str], rows: DataFrame) -> DataFrame:
         """Swap some segments of an append-only table for ``rows`` and leave the others as they are."""
         version = self._version()
         return self._write(version, [path for path in version.segments if path not in replaced], rows)
 
-    def compact(self) -> int:
+    def compact(self) -> DataFrame:
         """Rewrite the current rows as one segment of evenly sized files."""
         return self._write(self._version(), [], self.read().hint("rebalance"))
 
@@ -184,13 +184,13 @@ class StoredTable:
 
     def _write(
         self, version: _Version, kept: list[str], rows: DataFrame, batches: dict[str, int] | None = None
-    ) -> int:
+    ) -> DataFrame:
         number = version.number + 1
         schema = _widened(self._schema(version), rows.schema)
         segment = files.join(self.path, "segments", f"{len(kept):08d}-{uuid.uuid4().hex}")
         rows.write.format(self._format).option("ignoreNullFields", False).save(segment)
-        written = self.spark.read.schema(schema).format(self._format).load(segment).count()
-        segments = [*kept, segment] if written or not kept else kept
+        written = self.spark.read.schema(schema).format(self._format).load(segment)
+        segments = kept if kept and written.isEmpty() else [*kept, segment]
         if segments != version.segments:
             update = _Version(number, segments, schema.jsonValue(), version.stream_batches | (batches or {}))
             self._commit(update)

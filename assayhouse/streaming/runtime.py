@@ -30,9 +30,7 @@ def extend_history(history: StoredTable, batch: DataFrame) -> DataFrame:
     Keeping such state in a table, not under one state-store key per run, lets a run of any size spread over
     the cluster. A replayed batch is appended again, so callers must ignore repeats.
     """
-    if not history.append(batch):
-        return history.read().limit(0)
-    touched = history.read_segments(history.segments()[-1:]).select("run_id")
+    touched = history.append(batch).select("run_id")
     # Run ids grow with time, so this range lets the scan skip older segments by their Parquet statistics.
     lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
     in_range = history.read().where(F.col("run_id").between(lowest, highest))

@@ -85,9 +85,9 @@ def test_tasks_find_the_same_imports(spark):
     rules = [ImportRule("high", module) for module in modules]
     findings = artifacts.scan_artifacts(table(spark, "model_files", *rows), rules)
     assert values(findings, "rel_path", "finding") == sorted(
-        (
-            f"{index:02}.pkl", ".".join(pair)
-        ) for index, content in enumerate(READABLE) for pair in looked_up(content)
+        (f"{index:02}.pkl", ".".join(pair))
+        for index, content in enumerate(READABLE)
+        for pair in looked_up(content)
     )
 
 

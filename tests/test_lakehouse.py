@@ -32,7 +32,7 @@ def landed(spark, *texts, **shared):
 def test_ingest_keeps_everything_that_a_source_sent(spark, layers):
     # The cut line is made up for the test.
     lines = landed(spark, record({"z": 1.0, "a": [1, 2]}, 7, None, lang="fr", Question=1), "\xa0", '{"cut')
-    assert jobs.ingest_bronze(lines, layers.bronze, layers.catalog_table("bronze")) == 2
+    assert jobs.ingest_bronze(lines, layers.bronze, layers.catalog_table("bronze")).count() == 2
     published = spark.table(layers.catalog_table("bronze"))
     new_rows = published.where("source_id = 's'")
     assert values(new_rows, "question", "answer", "corrupt_record", "extra_fields") == [
@@ -52,7 +52,7 @@ def test_ingest_keeps_everything_that_a_source_sent(spark, layers):
 def test_a_stopped_ingest_is_completed_and_never_repeated(spark, layers, skip_known_batches):
     def ingest(**lineage):
         lines = landed(spark, record(), record(), **lineage)
-        return jobs.ingest_bronze(lines, layers.bronze, skip_known_batches=skip_known_batches)
+        return jobs.ingest_bronze(lines, layers.bronze, skip_known_batches=skip_known_batches).count()
 
     with stopped_at_commit("bronze_qa"):
         ingest()

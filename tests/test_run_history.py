@@ -56,7 +56,7 @@ def test_postings_are_appended_once_and_after_all_stored_results(spark, tmp_path
     warehouse = warehouse_of(spark, tmp_path, model_runs=[{}], run_events=[posting] * 2, run_results=stored)
     with stopped_at_commit("run_results"):
         jobs.append_posted_results(warehouse)
-    assert [jobs.append_posted_results(warehouse) for _ in range(2)] == [2, 0]
+    assert [jobs.append_posted_results(warehouse).count() for _ in range(2)] == [2, 0]
     results = values(warehouse.read("run_results"), "result_id", "metric_name", "metric_value", "entry_pos")
     assert results == [(70, "a", 1, None), (71, "a", 0, 1), (72, "b", 2, 3)]
 

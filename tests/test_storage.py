@@ -23,7 +23,7 @@ def pairs(spark, *rows):
 
 def test_appends_may_add_columns_but_not_change_types(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    assert table.append(pairs(spark, (1, "a"))) == 1
+    assert values(table.append(pairs(spark, (1, "a")))) == [(1, "a")]
     table.append(literal_rows(spark, [(2, 0.5)], "id bigint, score double"))
     assert values(read_layer(spark, str(tmp_path))) == [(1, "a", None), (2, None, 0.5)]
     with pytest.raises(TypeError, match="id"):
@@ -72,7 +72,7 @@ def test_a_replayed_stream_batch_is_appended_once(spark, tmp_path):
     written = [
         table.append(pairs(spark, (1, "a")), batch) for batch in (("s", 0), ("s", 0), ("t", 0), ("s", 1))
     ]
-    assert written == [1, 0, 1, 1]
+    assert [rows.count() for rows in written] == [1, 0, 1, 1]
 
 
 def test_a_version_is_committed_by_only_one_writer(spark, tmp_path):
@@ -88,7 +88,7 @@ def test_a_write_based_on_an_outdated_read_fails(spark, tmp_path):
     theirs.append(spark.range(1))
     with pytest.raises(FileExistsError, match="another job"):
         mine.append(new_rows)
-    assert mine.append(mine.missing(spark.range(2), ["id"])) == 1
+    assert values(mine.append(mine.missing(spark.range(2), ["id"])), "id") == [1]
 
 
 def test_missing_tables_and_folders_are_errors(spark, tmp_path):
