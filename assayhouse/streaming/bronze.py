@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from assayhouse.operators.lakehouse.landing import bronze_rows
-from assayhouse.sources import landed_files, streams
+from assayhouse.sources import files, landed_files, streams
 from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming.runtime import writer
 
@@ -31,6 +31,8 @@ def start_bronze_ingest(
     def append(batch: DataFrame, number: int) -> None:
         lines = batch if is_table else landed_files.as_lines(batch, numbered=True)
         rows = bronze_rows(landed_files.with_lineage(lines, source_id, None))
-        bronze.append(rows, stream_batch=(checkpoint_folder, number))
+        # A new checkpoint has a new id, so its batch numbers are not mistaken for those of an earlier one.
+        stream_id = files.read_json(bronze.spark, files.join(checkpoint_folder, "metadata"))["id"]
+        bronze.append(rows, stream_batch=(stream_id, number))
 
     return writer(arriving, checkpoint_folder, every).foreachBatch(append).start()

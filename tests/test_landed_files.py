@@ -19,7 +19,7 @@ def test_lines_keep_their_numbers_and_bytes_across_splits(spark, tmp_path, as_on
     path.parent.mkdir()
     path.write_bytes("".join(f"{text}\n" for text in texts).encode())
     small_pieces = {
-        "spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"
+        "spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"
     }
     with session_settings(spark, small_pieces):
         lines = landed_files.read_lines(spark, str(tmp_path), batch_id="007")

@@ -135,6 +135,15 @@ def test_text_files_stream_into_bronze_as_they_land(warehouse, tmp_path):
     ]
 
 
+def test_a_stream_with_a_new_checkpoint_skips_no_batch(warehouse, tmp_path):
+    for name in "ab":
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.jsonl").write_text(record(name))
+        bronze.start_bronze_ingest(str(tmp_path / name), warehouse).awaitTermination()
+        Path(warehouse.path("checkpoints")).rename(tmp_path / f"checkpoints_of_{name}")
+    assert values(warehouse.read("bronze_qa"), "question") == ["a", "b"]
+
+
 def test_a_lateness_bound_lets_old_state_go(spark, warehouse, inbox):
     for day in range(3):
         errors = [
