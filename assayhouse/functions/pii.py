@@ -20,10 +20,10 @@ PATTERNS = {
 # the previous match, finds the same matches and keeps the search linear on very long words.
 _EMAIL_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
 _ANY_SHAPE = "|".join((PATTERNS | {"email": _EMAIL_START + PATTERNS["email"]}).values())
-# The first word of every shape holds a digit, ``@`` or ``/``. Stepping over the words without one in a single
-# match is several times cheaper than trying all shapes at each of their characters.
-_PLAIN_WORDS = r"(?:\A|\s)[^0-9@/]+(?=\s|\z)"
-_SEARCH = f"{_PLAIN_WORDS}|({_ANY_SHAPE})"
+_ANY_BUT_EMAIL = "|".join(pattern for name, pattern in PATTERNS.items() if name != "email")
+# No shape spans a line feed, or other white space that is not followed by a part of a number, so a text can
+# be cut there. The plain words after a cut go with it: the first word of every shape holds a digit, @ or /.
+_CUT = r"(?:\A|\s(?![0-9 ()-]))(?:[^0-9@/]*(?=\s|\z))?"
 
 
 def pii_hits(text: Column | str) -> Column:
@@ -31,8 +31,8 @@ def pii_hits(text: Column | str) -> Column:
 
     A match whose checksum or value range is wrong is no hit, but still uses up its text.
     """
-    matches = F.array_remove(F.regexp_extract_all(text, F.lit(_SEARCH), 1), "")
-    return F.filter(F.transform(matches, _classified), _is_plausible)
+    pieces = F.array_remove(F.split(F.regexp_replace(text, _CUT, "\n"), "\n"), "")
+    return F.filter(F.transform(F.flatten(F.transform(pieces, _matches)), _classified), _is_plausible)
 
 
 def count_pii(text: Column | str) -> Column:
@@ -45,6 +45,14 @@ def count_pii_in(*texts: Column | str) -> Column:
     return count_pii(F.concat_ws("\n", *texts))
 
 
+def _matches(piece: Column) -> Column:
+    """Looking for an address after each of the many matches in a long number would take quadratic time."""
+    with_email, without = (
+        F.regexp_extract_all(piece, F.lit(shapes), 0) for shapes in (_ANY_SHAPE, _ANY_BUT_EMAIL)
+    )
+    return F.when(piece.contains("@"), with_email).otherwise(without)
+
+
 def _classified(match: Column) -> Column:
     shapes = {name: match.rlike(rf"\A(?:{pattern})\z") for name, pattern in PATTERNS.items()}
     return F.struct(first_label(shapes).alias("entity_type"), match.alias("matched_text"))

@@ -40,7 +40,7 @@ def extractive_model(request: Column) -> Column:
 
     def best(question_terms: Column) -> Column:
         def ranked(statement: Column, index: Column) -> Column:
-            shared = F.array_size(F.array_intersect(terms(statement), question_terms))
+            shared = F.array_size(F.array_intersect(question_terms, terms(statement)))
             return F.struct(shared.alias("shared"), (-index).alias("earliness"), statement.alias("text"))
 
         return F.array_max(F.transform(statements(F.array_join(request["contexts"], "\n")), ranked))["text"]
