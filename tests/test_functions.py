@@ -121,7 +121,7 @@ def test_personal_data_search_equals_a_plain_scan(spark, texts):
 
 def test_personal_data_is_found_at_the_end_of_very_long_texts(spark):
     texts = [filler * 500_000 + " a@b.example" for filler in ("x", "x ", " ", "\t", "x/", "1")]
-    assert evaluate(spark, pii.count_pii("value"), texts) == [1] * 4
+    assert evaluate(spark, pii.count_pii("value"), texts) == [1] * len(texts)
 
 
 def test_average_precision(spark):
