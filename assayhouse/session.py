@@ -30,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Join by hashing, not sorting, once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Python workers get rows in batches of this size, however long the texts in them are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Keep the state of streams off the heap, and checkpoint only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -76,6 +76,13 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name. An existing file of that name is an error."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def read_json(spark: SparkSession, path: str):
     """The value in a small JSON file."""
     return json.loads(read_bytes(spark, path))
