@@ -19,16 +19,13 @@ from assayhouse.cli.options import (
     required,
     show_counts,
 )
-from assayhouse.jobs import evaluation, language_models, training
+from assayhouse.jobs import evaluation, training
 from assayhouse.jobs.audit import serve_audit_queue
-from assayhouse.operators.training.finetuning import BaseModel
 from assayhouse.operators.training.tokens import SubwordTokenizer
 from assayhouse.sources.landed_files import read_experiments, read_lines, read_samples
 
 command = Commands()
 
-_BASE_MODEL = required("--base-model", "a folder written by the pretrain command")
-
 
 @command(
     WAREHOUSE,
@@ -46,29 +43,6 @@ def prepare_training(spark: SparkSession, args: Namespace) -> None:
     show_counts(served, "next_status", "error")
 
 
-@command(required("--train-files", "JSON Lines training files, or a *.parquet table of lines"), OUTPUT)
-def pretrain(spark: SparkSession, args: Namespace) -> None:
-    """Pretrain the small built-in language model."""
-    base = language_models.pretrain_base(read_lines(spark, args.train_files, numbered=False))
-    base.save(spark, args.output)
-
-
-@command(WAREHOUSE, _BASE_MODEL, TRAIN_FILES, NO_SNAPSHOTS, NOW)
-def finetune(spark: SparkSession, args: Namespace) -> None:
-    """Fine-tune and register the built-in model for all pending fine-tuning runs."""
-    base = BaseModel.load(spark, args.base_model)
-    show_counts(
-        language_models.finetune_queue(open_warehouse(spark, args), base, args.now), "next_status", "error"
-    )
-
-
-@command(WAREHOUSE, _BASE_MODEL, EVAL_FILES, NO_SNAPSHOTS)
-def generate(spark: SparkSession, args: Namespace) -> None:
-    """Sample answers with the fine-tuned model of every run that waits for evaluation."""
-    base = BaseModel.load(spark, args.base_model)
-    show_counts(language_models.answer_evaluation_queue(open_warehouse(spark, args), base), "failed")
-
-
 @command(WAREHOUSE, EVAL_FILES, NO_SNAPSHOTS, NOW)
 def judge(spark: SparkSession, args: Namespace) -> None:
     """Judge the samples of the evaluation queue that have no reply yet, with the built-in judge."""

@@ -97,16 +97,6 @@ def with_next_ids(
     return with_position(frame, [], order, name).withColumn(name, F.col(name) + max(highest, 0))
 
 
-def in_batches(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, name: str
-) -> DataFrame:
-    """Gather each group's rows into lists of at most ``size``, one output row per list."""
-    others = F.struct(*(column for column in frame.columns if column not in keys))
-    numbered = with_position(frame, keys, order, "_position")
-    batches = numbered.groupBy(*keys, F.expr(f"(_position - 1) div {size}").alias("_batch"))
-    return batches.agg(F.collect_list(others).alias(name)).drop("_batch")
-
-
 def with_recent_values(
     frame: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from assayhouse.operators.keyed import fan_out, first_rows, latest, lookup
-from assayhouse.operators.ordering import OrderedRows, in_batches, with_next_ids, with_recent_values
+from assayhouse.operators.ordering import OrderedRows, with_next_ids, with_recent_values
 from assayhouse.session import literal_rows
 from tests.support import dicts, executed_plan, session_settings, values
 
@@ -67,12 +67,6 @@ def test_recent_values_cross_block_borders(rows, block_size):
     assert dicts(actual) == dicts(expected)
 
 
-def test_batches_are_bounded_and_lose_no_row(rows):
-    batches = in_batches(rows, ["key"], ["id"], 16, "members")
-    assert max(values(batches.select(F.size("members").alias("size")), "size")) == 16
-    assert dicts(batches.select("key", F.inline("members")).select(rows.columns)) == dicts(rows)
-
-
 def test_new_ids_follow_the_highest_one(rows):
     numbered = with_next_ids(rows.select(F.col("id").alias("old")), "id", rows, ["old"])
     assert values(numbered, "old", "id") == [(old, old + 600) for old in range(600)]
