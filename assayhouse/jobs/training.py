@@ -20,7 +20,7 @@ from assayhouse.operators.training.tokens import (
     as_sequences,
     with_token_ids,
 )
-from assayhouse.session import materialize, run_together, spread
+from assayhouse.session import materialize, run_together
 from assayhouse.sources import files
 from assayhouse.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def tokenize_records(
     Without a tokenizer, a word vocabulary is fitted on the records. Padding, mask and labels would be nearly
     all of the stored values, so they are left to ``read_sequences``.
     """
-    spark, prompts = records.sparkSession, format_sft_prompts(spread(records)).drop("source_id")
+    spark, prompts = records.sparkSession, format_sft_prompts(records).drop("source_id")
     tokenizer = tokenizer or WordTokenizer.fit(prompts, "prompt")
     _write_sequences(with_token_ids(prompts, tokenizer), tokenizer, folder)
     layout = {"max_len": max_len, "pad_id": tokenizer.pad_id, "mask_padding": mask_padding}
@@ -128,7 +128,7 @@ def train_next_token_model(
     The losses are computed with the model as loaded back, and are stored beside it with the settings.
     """
     spark, started = records.sparkSession, time.monotonic()
-    pairs = materialize(bigram.count_word_pairs(format_sft_prompts(spread(records)), ["source_id"], max_len))
+    pairs = materialize(bigram.count_word_pairs(format_sft_prompts(records), ["source_id"], max_len))
     bigram.BigramModel.fit(pairs, discount).save(folder)
     losses = bigram.BigramModel.load(spark, folder).training_losses(pairs, ["source_id"])
     stored_losses = materialize(losses, files.join(folder, "metrics.parquet"))

@@ -10,14 +10,14 @@ from assayhouse.operators.audit.datasets import pii_score
 from assayhouse.operators.keyed import first_rows, lookup
 from assayhouse.operators.lakehouse.quality import is_invalid_row
 from assayhouse.schemas import TEXT_COLUMNS
-from assayhouse.session import materialize, spread
+from assayhouse.session import materialize
 
 SAMPLE_SIZE = 1000
 
 
 def text_fields(records: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """One row per record and text column: ``record_id``, ``field_name`` and ``text``."""
-    return spread(records).unpivot("record_id", list(columns), "field_name", "text")
+    return records.unpivot("record_id", list(columns), "field_name", "text")
 
 
 def pii_findings(records: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
@@ -31,7 +31,7 @@ def pii_findings(records: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> D
 def curation_report(bronze: DataFrame, keys: Sequence[str] = ("source_id",)) -> DataFrame:
     """Per group: the rows that would pass curation, and the personal data in those rows."""
     # No hit starts or ends with a space, so the texts need not be trimmed first.
-    checked = spread(bronze).select(
+    checked = bronze.select(
         *keys, F.when(~is_invalid_row(), count_pii_in(*TEXT_COLUMNS)).alias("hits")
     )
     report = checked.groupBy(*keys).agg(
@@ -59,7 +59,7 @@ def sampled_pii_rate(bronze: DataFrame, sample_size: int = SAMPLE_SIZE, seed: in
     is_sampled = F.isnull("cut") | (ticket <= F.col("cut"))
     has_pii = F.when(is_sampled, (count_pii_in(*TEXT_COLUMNS) > 0).cast("int"))
     return (
-        lookup(spread(bronze), cuts, ["source_id"])
+        lookup(bronze, cuts, ["source_id"])
         .select("source_id", has_pii.alias("has_pii"))
         .groupBy("source_id")
         .agg(

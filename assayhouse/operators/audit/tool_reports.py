@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from assayhouse.functions import json_values
 from assayhouse.functions.text import or_empty
 from assayhouse.operators.keyed import latest
-from assayhouse.session import spread
 
 
 class Tool(NamedTuple):
@@ -37,7 +36,7 @@ def with_last_scores(runs: DataFrame, reports: DataFrame, tools: Sequence[Tool])
 
 def reports_of(reports: DataFrame, *tools: str) -> DataFrame:
     """The reports of some tools."""
-    return spread(reports.where(F.col("tool").isin(*tools)))
+    return reports.where(F.col("tool").isin(*tools))
 
 
 def succeeded() -> Column:

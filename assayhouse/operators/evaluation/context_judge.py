@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from assayhouse.functions.numbers import total
 from assayhouse.functions.text import terms
 from assayhouse.operators.evaluation.lexical import MIN_COVERAGE, coverage
-from assayhouse.session import spread
 
 FEATURES = ("intercept", "truth_coverage", "backs_truth", "answer_coverage", "question_coverage", "earliness")
 _RIDGE = 1.0
@@ -25,7 +24,7 @@ _HISTOGRAM_DECIMALS = 4
 
 def context_features(samples: DataFrame) -> DataFrame:
     """One row per sample and context with its ``features``, and a hash of the sample's texts."""
-    prepared = spread(samples).select(
+    prepared = samples.select(
         "sample_id",
         "contexts",
         F.array_size("contexts").alias("n_contexts"),

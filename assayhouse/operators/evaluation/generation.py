@@ -7,7 +7,6 @@ from assayhouse.functions.logic import let
 from assayhouse.functions.text import or_empty, statements, strip, terms, words
 from assayhouse.operators.inference import Model
 from assayhouse.operators.keyed import latest, lookup
-from assayhouse.session import spread
 
 FAILED_ANSWER = "(generation failed)"
 CONTEXT_WINDOW = 512
@@ -56,7 +55,7 @@ def generate_answers(
     The model's request has ``question``, ``contexts``, ``prompt``, ``input_len`` and ``max_new_tokens``.
     """
     request = F.struct("question", "contexts", "prompt", "input_len", "max_new_tokens")
-    replies = with_rag_prompt(spread(samples), window).select("sample_id", model(request).alias("reply"))
+    replies = with_rag_prompt(samples, window).select("sample_id", model(request).alias("reply"))
     return replies.select(
         "sample_id", or_failed(strip("reply")).alias("generated_answer"), F.isnull("reply").alias("failed")
     )

@@ -16,7 +16,7 @@ from assayhouse.functions.text import is_blank, or_empty, statements, strip, ter
 from assayhouse.operators.evaluation.metrics import verdict_metrics
 from assayhouse.operators.inference import Model
 from assayhouse.operators.keyed import lookup
-from assayhouse.session import materialize, spread
+from assayhouse.session import materialize
 
 _VERDICT_LISTS = ("answer_verdicts", "truth_verdicts", "context_verdicts")
 _CLAIM_KEY = ("sample_id", "list_name", "place")
@@ -42,7 +42,7 @@ def judge_samples(samples: DataFrame, judge: Judge) -> DataFrame:
     The statements and questions are stored before use, so a model that samples is asked for them only once.
     """
     prepared = materialize(
-        spread(samples).withColumns(
+        samples.withColumns(
             {
                 "answer_statements": judge.split(F.col("answer")),
                 "truth_statements": judge.split(F.col("ground_truth")),
@@ -120,7 +120,7 @@ class LikelihoodJudge:
     def fit(cls, samples: DataFrame) -> "LikelihoodJudge":
         """Estimate the corpus model from all texts of the samples."""
         texts = F.concat(F.array("question", "answer", "ground_truth"), F.coalesce("contexts", F.array()))
-        occurrences = spread(samples).select(F.explode(F.flatten(F.transform(texts, terms))).alias("term"))
+        occurrences = samples.select(F.explode(F.flatten(F.transform(texts, terms))).alias("term"))
         counts = materialize(occurrences.groupBy("term").count())
         n_terms = counts.agg(F.sum("count")).first()[0] or 1
         return cls(counts.select("term", (F.col("count") / n_terms).alias("probability")))

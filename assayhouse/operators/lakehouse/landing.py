@@ -11,7 +11,6 @@ from assayhouse.functions import json_values
 from assayhouse.functions.logic import first_label
 from assayhouse.functions.text import is_blank
 from assayhouse.schemas import BATCH_KEY, TEXT_COLUMNS
-from assayhouse.session import spread
 
 UNCHANGED_NAMES = (SourceMapping("", {name: name for name in TEXT_COLUMNS}),)
 
@@ -23,13 +22,13 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 def with_record(lines: DataFrame) -> DataFrame:
     """Add each line's JSON object as ``record``; null if the line is anything else."""
-    return spread(lines).withColumn("record", json_values.parse_object("raw_line"))
+    return lines.withColumn("record", json_values.parse_object("raw_line"))
 
 
 def records(lines: DataFrame) -> DataFrame:
     """Only the lines that are one JSON object, with that object as ``record``."""
     # A filter on ``with_record`` would parse every line twice.
-    return spread(lines).withColumn("record", F.explode(json_values.objects(F.array("raw_line"))))
+    return lines.withColumn("record", F.explode(json_values.objects(F.array("raw_line"))))
 
 
 def record_string(name: str) -> Column:

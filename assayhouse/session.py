@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -48,8 +47,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_FEW_FILES, _MIN_TASK_BYTES = 32, 4 * 1024 * 1024
-
 
 def build_session(app_name: str = "assayhouse", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to them or override them."""
@@ -104,20 +101,6 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a small input out to all cores, ahead of costly per-row work.
-
-    Spark gives a whole Parquet row group, and at least a few megabytes, to one task. An input that would keep
-    more than half the cores busy anyway is not shuffled.
-    """
-    spark = frame.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, [] if frame.isStreaming else frame.inputFiles()
-    if not 0 < len(paths) <= _FEW_FILES:
-        return frame
-    n_tasks = sum(_scan_tasks(spark, unquote(path)) for path in paths)
-    return frame.repartition(cores) if n_tasks <= cores / 2 else frame
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame of known size that needs no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -130,9 +113,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def _scan_tasks(spark: SparkSession, path: str) -> float:
-    by_size = files.size_in_bytes(spark, path) / _MIN_TASK_BYTES
-    is_split = by_size > 1 and path.endswith(".parquet")
-    return min(by_size, files.count_row_groups(spark, path)) if is_split else by_size

@@ -41,14 +41,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def count_row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file, from its footer."""
-    system, location = _locate(spark, path)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(reader.open(system.getConf(), location)) as opened:
-        return opened.getRowGroups().size()
-
-
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]

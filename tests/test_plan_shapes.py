@@ -8,29 +8,28 @@ from assayhouse.plans.index import all_queries
 from assayhouse.sources.warehouse import read_table
 from tests.support import executed_plan, session_settings
 
-MAP_ONLY = {
-    "bronze_qa": ["format_sft_prompts", "pii_findings"],
-    "dataset_lines": ["map_source_columns"],
-    "eval_samples": ["generate_answers", "lexical_faithfulness", "lexical_context_precision"],
-    "model_files": ["hash_artifacts"],
-    "scan_reports": ["probe_pass_rate"],
-}
+MAP_ONLY = [
+    "format_sft_prompts",
+    "pii_findings",
+    "map_source_columns",
+    "generate_answers",
+    "lexical_faithfulness",
+    "lexical_context_precision",
+    "hash_artifacts",
+    "probe_pass_rate",
+]
 PYTHON_STAGE = "EvalPython|InArrow|InPandas"
 
 
 @pytest.fixture
 def plan_of(spark, data_dir, as_on_a_cluster):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
-        yield lambda name, folder=data_dir: executed_plan(all_queries()[name](spark, folder))
+        yield lambda name: executed_plan(all_queries()[name](spark, data_dir))
 
 
-@pytest.mark.parametrize("source", MAP_ONLY)
-def test_per_row_queries_over_many_files_neither_shuffle_nor_leave_the_jvm(
-    spark, data_dir, plan_of, tmp_path, source
-):
-    read_table(spark, data_dir, source).repartition(40).write.parquet(f"{tmp_path}/{source}.parquet")
-    for name in MAP_ONLY[source]:
-        assert not re.search(f"Exchange|{PYTHON_STAGE}", plan_of(name, str(tmp_path))), name
+@pytest.mark.parametrize("name", MAP_ONLY)
+def test_per_row_queries_neither_shuffle_nor_leave_the_jvm(plan_of, name):
+    assert not re.search(f"Exchange|{PYTHON_STAGE}", plan_of(name))
 
 
 @pytest.mark.parametrize(
