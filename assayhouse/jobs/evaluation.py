@@ -29,7 +29,7 @@ def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | N
     replies, answers = warehouse.table("judge_outputs"), warehouse.read("generated_answers")
     waiting = resolve_datasets(warehouse, warehouse.read("model_runs").where(waits_for("evaluation")), "eval")
     readers = waiting.select("run_id", F.col("dataset_path").alias("file_path"))
-    wanted = fan_out(readers, warehouse.require("eval_samples"), ["file_path"], "run_id")
+    wanted = fan_out(readers, warehouse.require("eval_samples"), ["file_path"], "run_id", "sample_id")
     unjudged = replies.missing(wanted, metrics.SAMPLE_KEY).join(answers, list(metrics.SAMPLE_KEY), "left")
     requests = with_next_ids(unjudged, "judgement_id", replies.read(), metrics.SAMPLE_KEY)
 

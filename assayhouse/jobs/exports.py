@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 
 from assayhouse.operators.reports import boards
-from assayhouse.sources import exports
+from assayhouse.session import materialize
+from assayhouse.sources import exports, wide_csv
 
 
 def export_results(runs: DataFrame, results: DataFrame, folder: str) -> DataFrame:
     """Write evaluated runs with a column for every metric name found; returns the export in long form."""
-    spark = runs.sparkSession
-    wide, names = boards.results_wide(runs, results)
-    exports.write_csv(wide, folder, [*boards.RUN_IDENTITY, *names])
-    written_names = exports.read_csv_header(spark, folder)[len(boards.RUN_IDENTITY) :]
-    return boards.results_long(exports.read_csv(spark, folder, wide.schema), written_names)
+    cells = materialize(boards.result_cells(runs, results))
+    wide_csv.write_wide_csv(cells, folder)
+    return wide_csv.read_wide_csv(runs.sparkSession, folder, cells.schema)
 
 
 def export_security_scoreboard(runs: DataFrame, results: DataFrame, folder: str) -> DataFrame:

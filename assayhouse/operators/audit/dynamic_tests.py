@@ -21,8 +21,9 @@ from assayhouse.operators.audit.tool_reports import (
     with_last_scores,
 )
 from assayhouse.operators.inference import Model
-from assayhouse.operators.keyed import first_rows, lookup
+from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse.landing import record_string, records
+from assayhouse.operators.ordering import first_rows
 from assayhouse.scoring import UNKNOWN_SCORE, is_enabled
 
 

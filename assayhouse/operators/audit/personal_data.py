@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.pii import count_pii_in, pii_hits
 from assayhouse.operators.audit.datasets import pii_score
-from assayhouse.operators.keyed import first_rows, lookup
+from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse.quality import is_invalid_row
+from assayhouse.operators.ordering import first_rows
 from assayhouse.schemas import TEXT_COLUMNS
 from assayhouse.session import materialize
 

@@ -16,7 +16,7 @@ _SUPPLY_CHAIN_PARTS = {
     "dependency_score": "sec_supply_chain_packages",
 }
 STORED_METRICS = (*SECURITY_METRICS, *_SUPPLY_CHAIN_PARTS.values(), "ml_sec_score")
-MAX_INLINE_HASHES = 1000
+HASHES_PER_PART = 10_000
 
 
 def audit_scores(runs: DataFrame, lines: DataFrame, model_files: DataFrame, reports: DataFrame) -> DataFrame:
@@ -29,27 +29,33 @@ def audit_scores(runs: DataFrame, lines: DataFrame, model_files: DataFrame, repo
         .withColumn("dynamic", F.struct(*(blended_score(name).alias(name) for name in PROBE_CATEGORIES)))
         .withColumns({name: F.coalesce(f"dynamic.{name}", F.lit(UNKNOWN_SCORE)) for name in PROBE_CATEGORIES})
         .withColumn("ml_sec_score", security_score())
-        .select("run_id", "model_name", "model_id", "n_hashed", _phases(), *STORED_METRICS)
+        .select("run_id", "attempt", "model_name", "model_id", "n_hashed", _phases(), *STORED_METRICS)
     )
 
 
-def security_reports(scores: DataFrame, hashes: DataFrame, max_inline: int = MAX_INLINE_HASHES) -> DataFrame:
-    """One nested record per run: the model, the scores of each phase, file hashes and all scores.
+def security_reports(scores: DataFrame, hashes: DataFrame, part_size: int = HASHES_PER_PART) -> DataFrame:
+    """Each run's nested report: the model, the scores of each phase, every file hash and all scores.
 
-    A model with more than ``max_inline`` hashed files would make a record of unbounded size. Its
-    ``file_hashes`` is null, and its hashes are to be read from ``hashes`` by model name.
+    A report is ``n_parts`` records of one shape, numbered by ``part`` from 1, that share the hashes among
+    them at about ``part_size`` each. For all but the largest model folders that is a single record.
     """
-    small_models = scores.where(F.col("n_hashed") <= max_inline).select("model_name").distinct()
-    by_path = F.sort_array(F.collect_list(F.struct("rel_path", "sha256")))
-    inline = lookup(hashes, small_models, ["model_name"], "left_semi").groupBy("model_name")
-    no_files = F.when(F.col("n_hashed") == 0, F.array())
-    return lookup(scores, inline.agg(by_path.alias("file_hashes")), ["model_name"]).select(
+    parted = scores.withColumn("n_parts", F.greatest(F.ceil(F.col("n_hashed") / part_size), F.lit(1)))
+    listed = (
+        lookup(hashes, parted.select("model_name", "n_parts").distinct(), ["model_name"], "inner")
+        .groupBy("model_name", (F.pmod(F.xxhash64("rel_path"), "n_parts") + 1).alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("rel_path", "sha256"))).alias("file_hashes"))
+    )
+    parts = parted.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
+    return lookup(parts, listed, ["model_name", "part"]).select(
         "run_id",
+        "attempt",
+        "part",
+        "n_parts",
         "model_name",
         "model_id",
         "phases",
         "n_hashed",
-        F.coalesce("file_hashes", no_files).alias("file_hashes"),
+        F.coalesce("file_hashes", F.array()).alias("file_hashes"),
         F.struct(*STORED_METRICS).alias("scores"),
         "ml_sec_score",
     )

@@ -2,12 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark applies a per-group limit before the shuffle up to this size (windowGroupLimitThreshold).
-MAX_EARLY_LIMIT = 1000
-
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``facts`` on same-named keys, where ``facts`` may be skewed. Null matches null.
@@ -21,16 +18,22 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fan_out(users: DataFrame, shared: DataFrame, keys: Sequence[str], user_id: Column | str) -> DataFrame:
-    """Give each of ``users`` all ``shared`` rows with its keys, where a great many users may have the same.
+def fan_out(users: DataFrame, shared: DataFrame, keys: Sequence[str], user_id: str, row_id: str) -> DataFrame:
+    """Give each of ``users`` all ``shared`` rows with its keys, where a key may have a great many of either.
 
-    Such a join is small going in and large coming out, which adaptive execution cannot see. So the users of a
-    key are dealt into lanes, and each lane in use gets its own copy of the shared rows.
+    Such a join is small going in and large coming out, which adaptive execution cannot see. So a key's users
+    are dealt into lanes and its rows into strips, and each pair of a lane and a strip in use is joined apart.
     """
-    n_lanes, part = users.sparkSession.sparkContext.defaultParallelism, [*keys, "_lane"]
-    laned = users.withColumn("_lane", F.pmod(F.xxhash64(user_id), n_lanes)).repartition(n_lanes, *part)
-    copies = lookup(shared, laned.select(part).distinct().hint("shuffle_hash"), keys, "inner")
-    return laned.join(copies.repartition(n_lanes, *part).hint("merge"), part).drop("_lane")
+    n_tasks, cell = users.sparkSession.sparkContext.defaultParallelism, [*keys, "_lane", "_strip"]
+    laned = users.withColumn("_lane", F.pmod(F.xxhash64(user_id), n_tasks))
+    striped = shared.withColumn("_strip", F.pmod(F.xxhash64(row_id), n_tasks))
+
+    def copied(side: DataFrame, other: DataFrame, part: str) -> DataFrame:
+        parts = other.select(*keys, part).distinct().hint("shuffle_hash")
+        return lookup(side, parts, keys, "inner").repartition(n_tasks, *cell)
+
+    joined = copied(laned, striped, "_strip").join(copied(striped, laned, "_lane").hint("merge"), cell)
+    return joined.drop("_lane", "_strip")
 
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -38,13 +41,3 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     others = [name for name in frame.columns if name not in keys]
     chosen = F.max_by(F.struct(*others), F.struct(*order))
     return frame.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*")
-
-
-def first_rows(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str
-) -> DataFrame:
-    """The first ``limit`` rows of each key, numbered from 1. Each task shuffles at most that many per key."""
-    if limit > MAX_EARLY_LIMIT:
-        raise ValueError(f"use OrderedRows.with_position for more than {MAX_EARLY_LIMIT} rows per key")
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn(position, number).where(F.col(position) <= limit)

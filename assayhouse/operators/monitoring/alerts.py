@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.arrays import array_mean, array_median
 from assayhouse.functions.numbers import seconds_between
-from assayhouse.operators.keyed import first_rows
 from assayhouse.operators.monitoring.stages import stays
-from assayhouse.operators.ordering import with_recent_values
+from assayhouse.operators.ordering import first_rows, with_recent_values
 from assayhouse.operators.runs.results import metric_columns
 from assayhouse.schemas import EVENT_ORDER
 

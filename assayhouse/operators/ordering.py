@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from assayhouse.operators.keyed import lookup
 from assayhouse.session import checkpoint
 
+# Spark applies a per-group limit before the shuffle up to this size (windowGroupLimitThreshold).
+_MAX_EARLY_LIMIT = 1000
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -89,6 +92,17 @@ def with_position(
     return OrderedRows.of(frame, keys, order).with_position(name).rows()
 
 
+def first_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str
+) -> DataFrame:
+    """The first ``limit`` rows of each key, numbered from 1. No task gets a hot key's rows whole."""
+    if limit > _MAX_EARLY_LIMIT:
+        numbered = with_position(frame, keys, order, position)
+    else:
+        numbered = frame.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(position) <= limit).withColumn(position, F.col(position).cast("int"))
+
+
 def with_next_ids(
     frame: DataFrame, name: str, existing: DataFrame, order: Sequence[Column | str]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from assayhouse import scoring
 from assayhouse.functions.arrays import array_mean
 from assayhouse.functions.logic import translate
 from assayhouse.functions.numbers import finite_or_zero, round_score
+from assayhouse.operators.keyed import lookup
 from assayhouse.operators.runs.queues import is_audit
 from assayhouse.operators.runs.results import first_value, metric_columns, per_run
 from assayhouse.operators.runs.state import FINISHED_STATUSES
@@ -16,7 +17,6 @@ from assayhouse.operators.runs.tags import report_lifecycle, with_domain
 
 EVALUATION_BOARD = (*scoring.QUALITY_METRICS, "ml_score")
 RUN_IDENTITY = ("run_id", "model_name", "model_id", "task_type", "created_at")
-MAX_EXPORT_METRICS = 10_000
 _BADGE_COLOURS = {"good": "green", "medium": "orange", "weak": "red"}
 
 
@@ -143,36 +143,12 @@ def model_scorecard(runs: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def results_wide(
-    runs: DataFrame, results: DataFrame, max_metrics: int = MAX_EXPORT_METRICS
-) -> tuple[DataFrame, list[str]]:
-    """Each evaluated run with the last raw value of every metric that any of them has, and those names.
-
-    Metric names are free text and may differ only in case, so the columns are ``metric_0``, ``metric_1`` and
-    so on. More than ``max_metrics`` names are an error rather than an incomplete table.
-    """
+def result_cells(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Each evaluated run with the last raw value of each of its metrics; one without any has a null name."""
     identities = evaluated_runs(runs).select(*RUN_IDENTITY[:-1], _created_second())
-    own = results.join(identities, "run_id", "left_semi")
-    names = sorted(row[0] for row in own.select("metric_name").distinct().take(max_metrics + 1))
-    if len(names) > max_metrics:
-        raise ValueError(f"more than {max_metrics} metric names; export the results in long form instead")
-    cells = results.groupBy("run_id", "metric_name").agg(F.max_by("metric_value", "result_id").alias("value"))
-    by_name = F.map_from_entries(F.collect_list(F.struct("metric_name", "value")))
-    rows = cells.where(F.col("metric_name").isin(names)).groupBy("run_id").agg(by_name.alias("cells"))
-    columns = (
-        F.try_element_at("cells", F.lit(name)).alias(f"metric_{index}") for index, name in enumerate(names)
-    )
-    return identities.join(rows, "run_id", "left").select(*RUN_IDENTITY, *columns), names
-
-
-def results_long(wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The inverse of ``results_wide``: one row per filled cell, or one without a metric for an empty run."""
-    cells = F.map_from_arrays(
-        F.lit(list(names)).cast("array<string>"),
-        F.array(*wide.columns[len(RUN_IDENTITY) :]).cast("array<double>"),
-    )
-    filled = F.map_filter(cells, lambda _, value: value.isNotNull())
-    return wide.select(*RUN_IDENTITY, F.explode_outer(filled).alias("metric_name", "metric_value"))
+    own = lookup(results, identities.select("run_id"), ["run_id"], "left_semi")
+    last_value = F.max_by("metric_value", "result_id").alias("metric_value")
+    return lookup(identities, own.groupBy("run_id", "metric_name").agg(last_value), ["run_id"])
 
 
 def _score_vectors(runs: DataFrame, results: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ TABLE_KEYS = {
     "release_decisions": ("run_id",),
     "run_scores": ("run_id",),
     "run_states": ("run_id",),
-    "security_reports": ("run_id",),
+    "security_reports": ("run_id", "attempt", "part"),
     "tags": TAG_KEY,
     "training_inputs": ("run_id",),
 }

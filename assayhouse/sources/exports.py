@@ -1,27 +1,25 @@
 """CSV and JSON Lines exports that read back exactly. An export is a new folder of part files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Quotes are doubled as in RFC 4180, and values keep the white space around them.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": _TIMESTAMP_FORMAT,
+    "timestampFormat": TIMESTAMP_FORMAT,
 }
 # With a marker that no text holds (a Unicode non-character), an empty cell reads as null and "" as empty.
-_CSV_READING = _CSV_DIALECT | {"multiLine": True, "nullValue": "\uffff"}
+_CSV_READING = CSV_DIALECT | {"multiLine": True, "nullValue": "\uffff"}
 
 
-def write_csv(frame: DataFrame, folder: str, header: Sequence[str] | None = None) -> None:
-    """Write UTF-8 CSV with a header in every part. ``header`` may hold names that no column could have."""
-    frame.toDF(*(header or frame.columns)).write.options(**_CSV_DIALECT).csv(folder, header=True)
+def write_csv(frame: DataFrame, folder: str) -> None:
+    """Write UTF-8 CSV with a header in every part."""
+    frame.write.options(**CSV_DIALECT).csv(folder, header=True)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -29,14 +27,9 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.options(**_CSV_READING).csv(folder, schema=schema, header=True)
 
 
-def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
-    """The column names of a CSV export, exactly as written."""
-    return list(spark.read.options(**_CSV_READING).csv(folder).first())
-
-
 def write_json_lines(frame: DataFrame, folder: str) -> None:
     """Write JSON Lines that keep null fields and leave non-ASCII text unescaped."""
-    frame.write.json(folder, ignoreNullFields=False, timestampFormat=_TIMESTAMP_FORMAT)
+    frame.write.json(folder, ignoreNullFields=False, timestampFormat=TIMESTAMP_FORMAT)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

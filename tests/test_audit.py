@@ -261,7 +261,7 @@ def audited_warehouse(spark, tmp_path):
         scan_reports=[
             {"tool": "artifact", "body": issues},
             {"tool": "probe", "check_name": "xss", "body": probe_lines},
-            {"tool": "redteam", "check_name": "toxicity", "body": '{"passed": true}\n{"passed": "true"}\n{}'},
+            {"tool": "redteam", "check_name": "toxicity", "body": '{"passed": true}\n{"passed": "true"}'},
         ],
     )
 
@@ -275,11 +275,12 @@ def test_the_audit_queue_writes_one_report_and_one_set_of_results(audited_wareho
 
     (written,) = dicts(reports)
     expected = dict.fromkeys(report.STORED_METRICS, 0.5) | {
+        "sec_output_handling": (2 / 3 + 1 / 2) / 2,
         "sec_data_poisoning": 0.8,
         "sec_supply_chain_artifacts": 0.26,
         "sec_supply_chain": 0.356,
         "sec_model_theft": 1,
-        "ml_sec_score": 0.5484,
+        "ml_sec_score": 0.5567,
     }
     assert written["scores"] == pytest.approx(expected)
     assert values(results, "metric_name", "metric_value") == sorted(written["scores"].items())
@@ -289,8 +290,16 @@ def test_the_audit_queue_writes_one_report_and_one_set_of_results(audited_wareho
     assert dicts(plans.security_report(audited_warehouse.spark, audited_warehouse.base)) == [written]
 
 
-def test_the_hashes_of_a_large_model_stay_in_their_table(audited_warehouse):
-    scores, hashes = jobs.score_audits(audited_warehouse, jobs.resolve_audits(audited_warehouse, F.lit(True)))
-    reports = report.security_reports(scores, hashes, max_inline=1)
-    assert values(reports, "n_hashed", "file_hashes") == [(2, None)]
-    assert hashes.count() == 2
+def test_the_report_of_a_large_model_has_every_hash(spark, tmp_path):
+    files = [{"rel_path": f"shard-{number:04}.bin"} for number in range(5000)]
+    runs = [{"task_type": "security_eval"}, {"task_type": "security_eval", "model_name": "without files"}]
+    warehouse = warehouse_of(spark, tmp_path, model_runs=runs, model_files=files)
+    scores, hashes = jobs.score_audits(warehouse, jobs.resolve_audits(warehouse, F.lit(True)))
+    jobs.serve_audit_queue(warehouse, NOW)
+    by_size = {1: warehouse.read("security_reports"), 6: report.security_reports(scores, hashes, 900)}
+    for n_parts, reports in by_size.items():
+        *parts, empty = dicts(reports)
+        assert [(part["part"], part["n_parts"]) for part in parts] == [(n + 1, n_parts) for n in range(n_parts)]
+        listed = [entry["rel_path"] for part in parts for entry in part["file_hashes"]]
+        assert sorted(listed) == [file["rel_path"] for file in files]
+        assert empty["file_hashes"] == []

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from assayhouse.operators.keyed import fan_out, first_rows, latest, lookup
-from assayhouse.operators.ordering import OrderedRows, with_next_ids, with_recent_values
+from assayhouse.operators.keyed import fan_out, latest, lookup
+from assayhouse.operators.ordering import OrderedRows, first_rows, with_next_ids, with_recent_values
 from assayhouse.session import literal_rows
 from tests.support import dicts, executed_plan, session_settings, values
 
@@ -75,14 +75,19 @@ def test_new_ids_follow_the_highest_one(rows):
 def test_choices_per_key_are_made_before_the_shuffle(rows):
     assert "row_number(), 3, Partial" in executed_plan(first_rows(rows, ["key"], ["id"], 3, "place"))
     assert "partial_max_by" in executed_plan(latest(rows, ["key"], ["id"]))
-    with pytest.raises(ValueError, match="with_position"):
-        first_rows(rows, ["key"], ["id"], 1001, "place")
 
 
-def test_a_fan_out_of_one_shared_key_runs_in_several_tasks(spark, rows):
-    shared = literal_rows(spark, [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4)], "key string, item int")
-    joined = fan_out(rows, shared, ["key"], "id")
-    assert dicts(joined) == dicts(rows.join(shared, "key"))
+def test_any_number_of_first_rows_can_be_chosen(spark, as_on_a_cluster):
+    chosen = first_rows(spark.range(5000).withColumn("key", F.col("id") % 2), ["key"], ["id"], 1500, "place")
+    assert values(chosen, "id", "place") == [(number, number // 2 + 1) for number in range(3000)]
+
+
+@pytest.mark.parametrize("has_many_users", [True, False])
+def test_a_fan_out_of_one_key_runs_in_several_tasks(spark, rows, has_many_users):
+    few = literal_rows(spark, [("hot", 1), ("a", 2), ("a", 3), ("unused", 4)], "key string, item int")
+    sides = (rows, few, ["key"], "id", "item") if has_many_users else (few, rows, ["key"], "item", "id")
+    joined, expected = fan_out(*sides), rows.join(few, "key")
+    assert dicts(joined.select(expected.columns)) == dicts(expected)
     tasks = values(joined.select("key", F.spark_partition_id().alias("task")).where("key = 'hot'"), "task")
     assert len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism // 2)
 

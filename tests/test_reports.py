@@ -1,5 +1,6 @@
 """Boards, listings, exports and dashboard estimates on hand-made history."""
 
+import csv
 import math
 import random
 from collections import defaultdict
@@ -11,7 +12,6 @@ import pytest
 from assayhouse.jobs.exports import export_results
 from assayhouse.operators.monitoring import dashboard, stages
 from assayhouse.operators.reports import boards, listings
-from assayhouse.sources.exports import read_csv_header
 from tests.support import NOW, START, assert_same_rows, at, dicts, results_of, status_event, table, values
 
 COMPLETED = {"status": "completed"}
@@ -59,9 +59,23 @@ def test_any_metric_name_survives_the_wide_export(spark, tmp_path):
     assert_same_rows(
         values(exported, "run_id", "model_name", "created_at", "metric_name", "metric_value"), expected
     )
-    assert read_csv_header(spark, str(tmp_path / "csv")) == [*boards.RUN_IDENTITY, *sorted(dict(metrics))]
-    with pytest.raises(ValueError, match="metric names"):
-        boards.results_wide(runs, results, max_metrics=5)
+    for header, *lines in csv_parts(tmp_path / "csv"):
+        assert header == [*boards.RUN_IDENTITY, *sorted(dict(metrics))]
+        assert all(len(line) == len(header) for line in lines)
+
+
+def test_a_run_with_a_metric_per_step_does_not_block_the_export(spark, tmp_path):
+    steps = [(f"loss, step {step:05}", step / 8) for step in range(25_000)]
+    results = table(spark, "run_results", *results_of(1, *steps), *results_of(2, steps[1]))
+    exported = export_results(table(spark, "model_runs", COMPLETED, COMPLETED), results, f"{tmp_path}/csv")
+    expected = [*((1, *step) for step in steps), (2, *steps[1])]
+    assert values(exported, "run_id", "metric_name", "metric_value") == expected
+    (sparse,) = (line for _, *lines in csv_parts(tmp_path / "csv") for line in lines if line[0] == "2")
+    assert sparse[len(boards.RUN_IDENTITY) :] == ["", "0.125", *[""] * 24_998]
+
+
+def csv_parts(folder) -> list[list[list[str]]]:
+    return [list(csv.reader(path.read_text().splitlines(True))) for path in folder.glob("part-*.csv")]
 
 
 def test_stage_percentiles_exact_and_estimated(spark, as_on_a_cluster):

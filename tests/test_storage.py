@@ -127,12 +127,11 @@ AWKWARD_ROWS = [
 
 def test_csv_reads_back_exactly_and_is_standard(spark, tmp_path):
     frame = literal_rows(spark, AWKWARD_ROWS, "text string, score double, time timestamp").coalesce(1)
-    folder, header = str(tmp_path / "csv"), ["f1,macro", 'F1,"Macro"', "f1,macro"]
-    exports.write_csv(frame, folder, header)
+    folder = str(tmp_path / "csv")
+    exports.write_csv(frame, folder)
     assert_same_rows(dicts(exports.read_csv(spark, folder, frame.schema)), dicts(frame))
-    assert exports.read_csv_header(spark, folder) == header
     first_cells = [row[0] for row in csv.reader(io.StringIO(text_under(folder), newline=""))]
-    assert first_cells == [header[0], *(row[0] or "" for row in AWKWARD_ROWS)]
+    assert first_cells == ["text", *(row[0] or "" for row in AWKWARD_ROWS)]
 
 
 def test_json_lines_keep_nulls_and_non_ascii_text(spark, tmp_path):
