@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ class Layers:
         """The catalog name of ``bronze``, ``silver`` or ``gold``."""
         return self.namespace_prefix + (self.gold.name if layer == "gold" else f"{layer}.qa")
 
+    def commit_id(self, *settings: object) -> str:
+        """Names what a snapshot is built from: the present state of Bronze, and a job's settings."""
+        return sha256(repr((self.bronze.segments(), settings)).encode()).hexdigest()[:16]
+
 
 def ingest_bronze(
     lines: DataFrame,
@@ -67,8 +72,13 @@ def ingest_bronze(
     """
     offered = lines.withColumn("ingestion_ts", F.col("landed_at"))
     key = BATCH_KEY if skip_known_batches else _DELIVERY_KEY
+    offered_keys, segments = offered.select(*key).distinct(), bronze.segments()
+    if len(segments) > 1 and not skip_known_batches:
+        # A delivery is stored under the day on which it landed, so earlier days need not be read.
+        offered_keys = materialize(offered_keys)
+        segments = bronze.segments(offered_keys.agg(F.min(F.to_date("ingestion_ts"))).first()[0] or date.max)
     # The overlap is found from the keys alone and is usually empty, so the lines themselves need no shuffle.
-    known = materialize(offered.select(*key).distinct().intersect(bronze.read().select(*key).distinct()))
+    known = materialize(offered_keys.intersect(bronze.read_segments(segments).select(*key).distinct()))
     new_lines = lookup(offered, known, key, "left_anti")
     added = bronze.append(landing.bronze_rows(new_lines, mappings))
     if catalog_table:
@@ -95,7 +105,7 @@ def transform_silver(
     """
     quality.require_columns(bronze, load_contract().fields)
     stored_report = gate_report_table(silver)
-    report = stored_report.overwrite(quality.quality_report(bronze))
+    report = stored_report.overwrite(quality.source_report(bronze))
     if strict and (n_failed := report.where(~F.col("passed")).count()):
         raise QualityGateError(f"{n_failed} source(s) hold null or empty texts; see {stored_report.path}")
     rows = quality.silver_rows(bronze, report)
@@ -129,8 +139,8 @@ def refresh_layers(
     ``now`` names the snapshot. Started again with the same time, the job finishes what a stop left undone.
     """
     ingest_bronze(lines, layers.bronze, layers.catalog_table("bronze"))
-    report = _rebuild(layers.bronze.read(), layers, now, with_exports, strict)
-    return quality.source_accounts(lines, report, layers.silver.read())
+    report, _ = _rebuild(layers.bronze.read(), layers, now, layers.commit_id(), with_exports, strict)
+    return quality.source_accounts(lines, report)
 
 
 def compact_layers(
@@ -147,8 +157,8 @@ def compact_layers(
     bronze = layers.bronze.read()
     remaining = retention.retained_rows(bronze, materialize(retention.batch_ages(bronze, now, days)))
     n_files = n_files or max(MIN_FILES, layers.bronze.size_in_bytes() // TARGET_FILE_BYTES)
-    _rebuild(remaining, layers, now, with_exports, n_files=n_files)
-    return layers.gold.read(snapshot_id_at(now))
+    _, manifest = _rebuild(remaining, layers, now, layers.commit_id(days, n_files), with_exports, n_files=n_files)
+    return layers.gold.read(manifest.snapshot_id)
 
 
 def expire_bronze(
@@ -160,16 +170,22 @@ def expire_bronze(
 ) -> DataFrame:
     """Remove the expired batches from Bronze, and list every batch with its age and remaining rows.
 
-    Segments without an expired row are not touched. The others leave the table in one atomic step, and any
-    younger batch that they hold is carried over. The files that left are logged for the storage owner to
+    Bronze is stored by day, and a day whose batches have all expired leaves the table without being read or
+    rewritten. Only a segment that mixes expired and younger batches has the younger ones carried over, by
+    day: the one at the cut-off or, once, a seed. The folders that left are logged for the storage owner to
     reclaim, since jobs that started earlier may still be reading them.
     """
     before = bronze.read()
     ages = materialize(retention.batch_ages(before, now, days))
     if not dry_run:
-        affected = bronze.segments_holding(retention.expired_batches(ages))
+        affected, still_needed = run_together(
+            bronze.spark,
+            lambda: bronze.segments_holding(retention.expired_batches(ages)),
+            lambda: bronze.segments_holding(ages.where(~F.col("expired")).select(*BATCH_KEY)),
+        )
         if affected:
-            bronze.replace_segments(affected, retention.retained_rows(bronze.read_segments(affected), ages))
+            mixed = bronze.read_segments([path for path in affected if path in still_needed])
+            bronze.replace_segments(affected, retention.retained_rows(mixed, ages))
             _LOG.info("no longer part of %s: %s", bronze.path, ", ".join(affected))
         if catalog_table and bronze.exists():
             catalog.publish_segments(bronze, catalog_table)
@@ -211,16 +227,16 @@ def _rebuild(
     bronze: DataFrame,
     layers: Layers,
     now: datetime,
+    commit_id: str,
     with_exports: bool,
     strict: bool = False,
     n_files: int | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, Row]:
     report = transform_silver(bronze, layers.silver, layers.catalog_table("silver"), strict, n_files)
     silver = layers.silver.read().coalesce(n_files) if n_files else layers.silver.read()
-    manifest = layers.gold.manifest(snapshot_id_at(now))
-    manifest = manifest or materialize_gold(silver, layers.gold, now, with_exports=with_exports)
+    manifest = layers.gold.publish_once(quality.gold_rows(silver), now, commit_id, with_exports)
     _publish_gold(layers.gold, manifest, layers.catalog_table("gold"))
-    return report
+    return report, manifest
 
 
 def _publish_gold(gold: GoldTable, manifest: Row, catalog_table: str) -> None:

@@ -13,6 +13,8 @@ from assayhouse.functions.text import is_blank
 from assayhouse.schemas import BATCH_KEY, TEXT_COLUMNS
 
 UNCHANGED_NAMES = (SourceMapping("", {name: name for name in TEXT_COLUMNS}),)
+# In a JSON text: everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -164,6 +166,15 @@ def _by_source(mappings: Sequence[SourceMapping], value: Callable[[SourceMapping
 
 
 def _field_text(name: str) -> Column:
-    """A string as it is and any other value as compact JSON, which a variant would give with sorted keys."""
-    as_written = F.from_json("raw_line", StructType().add(name, StringType()))[name]
+    """A string as it is, and any other value as compact JSON with its keys and numbers as they were written.
+
+    A variant would sort the keys, and ``from_json`` would send the numbers through doubles. So they cross it
+    as strings between marks made of the line's own hash, which no text in that line can imitate.
+    """
+    mark = F.hex(F.xxhash64("raw_line"))
+    opening, closing, quote = F.concat(F.lit("<"), mark), F.concat(mark, F.lit(">")), F.lit('"')
+    marked = F.concat(F.lit("$1"), quote, opening, F.lit(" $2 "), closing, quote)
+    compact = F.from_json(F.regexp_replace("raw_line", _NEXT_NUMBER, marked), StructType().add(name, StringType()))
+    marks = F.concat(F.lit('"?'), opening, F.lit(" | "), closing, F.lit('"?'))
+    as_written = F.regexp_replace(compact[name], marks, "")
     return F.coalesce(record_string(name), F.when(record_kind(name) != "null", as_written))

@@ -68,13 +68,13 @@ def text_length() -> Column:
 
 def quality_report(bronze: DataFrame, keys: Sequence[str] = ("source_id",)) -> DataFrame:
     """Per group: rows, violations by column, invalid rows, and whether it passes. One pass over the data."""
-    bad_rows = F.count_if(is_invalid_row())
-    return bronze.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(is_missing_text(column)).alias(f"bad_{column}") for column in TEXT_COLUMNS),
-        bad_rows.alias("bad_rows"),
-        (bad_rows == 0).alias("passed"),
-    )
+    return bronze.groupBy(*keys).agg(*_gate_counts())
+
+
+def source_report(bronze: DataFrame) -> DataFrame:
+    """The quality report by source, with the characters in its trimmed texts as ``n_chars``."""
+    n_chars = total(F.length(F.trim(or_empty(column))).cast("bigint") for column in TEXT_COLUMNS)
+    return bronze.groupBy("source_id").agg(*_gate_counts(), F.sum(n_chars).alias("n_chars"))
 
 
 def silver_rows(bronze: DataFrame, report: DataFrame) -> DataFrame:
@@ -90,19 +90,26 @@ def gold_rows(silver: DataFrame) -> DataFrame:
     return silver.select(*TEXT_COLUMNS)
 
 
-def source_accounts(lines: DataFrame, report: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per source: its Bronze rows, those that came from ``lines``, and what it gives to Gold."""
+def source_accounts(lines: DataFrame, report: DataFrame) -> DataFrame:
+    """Per source of a ``source_report``: its Bronze rows, those from ``lines``, and what it gives to Gold."""
     added = non_blank(lines).groupBy("source_id").agg(F.count("*").alias("added_rows"))
-    given = silver.groupBy("source_id").agg(
-        F.count("*").alias("gold_rows"), F.sum(text_length()).alias("gold_chars")
-    )
-    accounts = report.join(added, "source_id", "left").join(given, "source_id", "left")
-    return accounts.select(
+    accounts = report.join(added, "source_id", "left").select(
         "source_id",
         F.col("n_rows").alias("bronze_rows"),
         "added_rows",
         F.col("bad_rows").alias("invalid_rows"),
         "passed",
-        "gold_rows",
-        "gold_chars",
-    ).fillna(0)
+        F.when(F.col("passed"), F.col("n_rows")).alias("gold_rows"),
+        F.when(F.col("passed"), F.col("n_chars")).alias("gold_chars"),
+    )
+    return accounts.fillna(0)
+
+
+def _gate_counts() -> list[Column]:
+    bad_rows = F.count_if(is_invalid_row())
+    return [
+        F.count("*").alias("n_rows"),
+        *(F.count_if(is_missing_text(column)).alias(f"bad_{column}") for column in TEXT_COLUMNS),
+        bad_rows.alias("bad_rows"),
+        (bad_rows == 0).alias("passed"),
+    ]

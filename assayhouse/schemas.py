@@ -103,6 +103,18 @@ TABLE_KEYS = {
     "training_inputs": ("run_id",),
 }
 
+# Tables that are stored a day at a time, by this column.
+DAY_COLUMNS = {"bronze_qa": "ingestion_ts"}
+
+# Tables in which streams look up a few keys at a time, and whose files are therefore sorted by those.
+SORT_ORDERS = {
+    "approval_gates": ("run_id",),
+    "gate_decisions": ("run_id",),
+    "releases": ("run_id",),
+    "reply_scores": ("run_id", "sample_id"),
+    "run_scores": ("run_id",),
+}
+
 # Tables that people read directly are stored as JSON Lines. All others are Parquet.
 JSON_TABLES = ("inference_tables", "security_reports")
 

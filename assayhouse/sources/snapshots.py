@@ -79,6 +79,21 @@ class GoldTable:
         self.manifests.append(literal_rows(spark, [manifest], INPUT_SCHEMAS["snapshot_manifests"]))
         return manifest
 
+    def publish_once(self, rows: DataFrame, now: datetime, commit_id: str, with_exports: bool = False) -> Row:
+        """Publish the snapshot of a moment, unless the current one is that already, from the same commit.
+
+        A restarted job thus finds its own snapshot, while other rows for the same moment get a numbered id.
+        """
+        snapshot_id, current = snapshot_id_at(now), None
+        if self.manifests.exists():
+            own = self.manifests.read().where(self._is(F.col("snapshot_id")))
+            n_namesakes = F.count_if(F.col("snapshot_id").startswith(snapshot_id))
+            current, n_taken = own.agg(F.max_by(F.struct("*"), "manifest_id"), n_namesakes).first()
+        if current and current.catalog_commit_id == commit_id and current.snapshot_id.startswith(snapshot_id):
+            return current
+        suffix = f"-{n_taken + 1}" if current and n_taken else ""
+        return self.publish(rows, now, snapshot_id + suffix, commit_id, with_exports)
+
     def manifest(self, snapshot_id: str) -> Row | None:
         """The manifest of a snapshot, superseded or not."""
         if not self.manifests.exists():
@@ -92,9 +107,9 @@ class GoldTable:
             raise LookupError(f"{self.name} has no {snapshot_id}")
         return self._scan(manifest.gold_path)
 
-    def _is(self, snapshot_id: str) -> Column:
+    def _is(self, snapshot_id: Column | str) -> Column:
         identity = F.array("catalog_name", "table_name", "ref_name", "snapshot_id")
-        return identity == F.lit([self.catalog, self.name, self.branch, snapshot_id])
+        return identity == F.array(*map(F.lit, (self.catalog, self.name, self.branch, snapshot_id)))
 
     def _scan(self, gold_path: str) -> DataFrame:
         return self.manifests.spark.read.schema(GOLD_SCHEMA).parquet(gold_path)

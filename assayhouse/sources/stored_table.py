@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from assayhouse.sources import files
 # Frequent small writes, as from a stream, are merged once this many in a row stay under this size together.
 MERGED_SEGMENTS, MAX_MERGED_BYTES = 16, 1024**3
 # A segment's name starts with its place in the table, so later changes sort after earlier ones.
-_SEGMENT_NAME = r"/segments/([0-9]{8}-[0-9a-f]{32})(?:/[^/]+)?$"
+_SEGMENT_NAME = r"/segments/([0-9]{8}-[0-9a-f]{32}(?:/day=[^/]+)?)(?:/[^/]+)?$"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,9 @@ class StoredTable:
 
     The table starts from ``seed``, another table or a Parquet path, which is read in place and never changed.
     Writes may add columns; older rows read as null there. Every write returns its rows as stored.
+
+    With ``days_of``, a write makes one segment for each day in that time column, so that old days can leave
+    the table whole. Files are sorted by ``sorted_by``, so that a filter on these columns skips most of them.
     """
 
     def __init__(
@@ -52,6 +56,8 @@ class StoredTable:
         key: Sequence[str] = (),
         seed: "str | StoredTable | None" = None,
         file_format: str = "parquet",
+        days_of: str | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = configure(spark)
         self.path = files.qualified(spark, path)
@@ -59,16 +65,19 @@ class StoredTable:
         self._declared_schema = schema
         self._seed = seed
         self._format = file_format
+        self._days_of, self._sorted_by = days_of, list(sorted_by)
         self._last_read: int | None = None
+        self._last_seen = 0
 
-    def segments(self) -> list[str]:
-        """The paths that hold the current rows, oldest first."""
-        return self._version().segments
+    def segments(self, since: date = date.min) -> list[str]:
+        """The paths that hold the current rows, oldest first, except those of days before ``since``."""
+        return [path for path in self._version().segments if not "" < _day(path) < since.isoformat()]
 
     def unused_segments(self) -> list[str]:
         """Folders of replaced or stopped writes, which can be reclaimed once no job is using the table."""
-        stored = files.matches(self.spark, files.join(self.path, "segments", "*"))
-        return sorted(set(stored) - set(self.segments()))
+        used = {folder for path in self.segments() for folder in (path, path.partition("/day=")[0])}
+        writes, days = (files.matches(self.spark, f"{self.path}/segments/*{below}") for below in ("", "/day=*"))
+        return sorted({*writes, *(path for path in days if path.partition("/day=")[0] in used)} - used)
 
     def exists(self) -> bool:
         """Whether the table has been seeded or written to."""
@@ -94,7 +103,9 @@ class StoredTable:
 
     def read_segments(self, segments: Sequence[str]) -> DataFrame:
         """The rows stored in some of the segments."""
-        return self._rows(self._version(), segments)
+        version = self._version()
+        self._last_read = self._last_read or version.number
+        return self._rows(version, segments)
 
     def adopt_seed(self) -> None:
         """Record the seed as the first version, so that the table can be opened without naming it."""
@@ -140,7 +151,7 @@ class StoredTable:
     def _merge_small_segments(self) -> _Version:
         version = self._version()
         kept, last = version.segments[:-MERGED_SEGMENTS], version.segments[-MERGED_SEGMENTS:]
-        if len(last) < MERGED_SEGMENTS or self._size(last) > MAX_MERGED_BYTES:
+        if len(last) < MERGED_SEGMENTS or len(set(map(_day, last))) > 1 or self._size(last) > MAX_MERGED_BYTES:
             return version
         self._write(version, kept, self._rows(version, last).hint("rebalance"))
         return self._version()
@@ -149,7 +160,12 @@ class StoredTable:
         return sum(files.size_in_bytes(self.spark, path) for path in segments)
 
     def _version(self) -> _Version:
-        number = files.count_matches(self.spark, files.join(self.path, "versions", "*.json"))
+        # Versions are numbered without gaps, so growing steps find the last one without listing them all.
+        number, step = self._last_seen, 1
+        while step:
+            is_there = files.exists(self.spark, self._version_file(number + step))
+            number, step = (number + step, 2 * step) if is_there else (number, step // 2)
+        self._last_seen = number
         if number:
             return _Version(**files.read_json(self.spark, self._version_file(number)))
         if isinstance(self._seed, StoredTable):
@@ -187,15 +203,23 @@ class StoredTable:
     ) -> DataFrame:
         number = version.number + 1
         schema = _widened(self._schema(version), rows.schema)
-        segment = files.join(self.path, "segments", f"{len(kept):08d}-{uuid.uuid4().hex}")
-        rows.write.format(self._format).option("ignoreNullFields", False).save(segment)
-        written = self.spark.read.schema(schema).format(self._format).load(segment)
-        segments = kept if kept and written.isEmpty() else [*kept, segment]
+        folder = files.join(self.path, "segments", f"{len(kept):08d}-{uuid.uuid4().hex}")
+        added = self._save(rows, folder)
+        written = self.spark.read.schema(schema).format(self._format).load(added)
+        segments = kept if kept and written.isEmpty() else [*kept, *added]
         if segments != version.segments:
             update = _Version(number, segments, schema.jsonValue(), version.stream_batches | (batches or {}))
             self._commit(update)
         return written
 
+    def _save(self, rows: DataFrame, folder: str) -> list[str]:
+        days = {"day": F.to_date(self._days_of)} if self._days_of else {}
+        laid_out = rows.withColumns(days)
+        if self._sorted_by:
+            laid_out = laid_out.sortWithinPartitions(*days, *self._sorted_by)
+        laid_out.write.format(self._format).option("ignoreNullFields", False).save(folder, partitionBy=list(days))
+        return (days and sorted(files.matches(self.spark, files.join(folder, "day=*")))) or [folder]
+
     def _commit(self, version: _Version) -> None:
         if self._last_read not in (None, version.number - 1):
             raise FileExistsError(f"another job wrote to {self.path} in the meantime; start this one again")
@@ -203,6 +227,11 @@ class StoredTable:
         self._last_read = None
 
 
+def _day(segment: str) -> str:
+    """The ISO date of a segment's rows; empty if it is not laid out by day."""
+    return "".join(re.findall(r"/day=([0-9-]+)$", segment))
+
+
 def _segment_of_row() -> Column:
     """The name of the segment that a row was read from; empty for a plain Parquet seed."""
     return F.regexp_extract("_metadata.file_path", _SEGMENT_NAME, 1).alias("_segment")

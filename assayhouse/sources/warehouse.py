@@ -48,6 +48,8 @@ def open_table(
         key=schemas.TABLE_KEYS.get(name, ()),
         seed=seed,
         file_format="json" if name in schemas.JSON_TABLES else "parquet",
+        days_of=schemas.DAY_COLUMNS.get(name),
+        sorted_by=schemas.SORT_ORDERS.get(name, ()),
     )
 
 

@@ -48,6 +48,14 @@ def test_ingest_keeps_everything_that_a_source_sent(spark, layers):
     ]
 
 
+def test_numbers_keep_the_digits_they_were_written_with(spark):
+    numbers = ["12345678.5", "0.12345678901234567890123", "1e400", "-0.0", "1.50", "1" + "0" * 50]
+    texts = [f'{{"question": {text}, "answer": [ "\\" 7", {{"k 1": {text}}}, true ]}}' for text in numbers]
+    assert values(landing.bronze_rows(landed(spark, *texts)), "question", "answer") == sorted(
+        (text, f'["\\" 7",{{"k 1":{text}}},true]') for text in numbers
+    )
+
+
 @pytest.mark.parametrize("skip_known_batches", [False, True])
 def test_a_stopped_ingest_is_completed_and_never_repeated(spark, layers, skip_known_batches):
     def ingest(**lineage):
@@ -62,7 +70,7 @@ def test_a_stopped_ingest_is_completed_and_never_repeated(spark, layers, skip_kn
 
 def test_the_gate_blocks_a_whole_source_and_reports_why(spark, layers):
     report = jobs.transform_silver(layers.bronze.read(), layers.silver, layers.catalog_table("silver"))
-    assert values(report) == [("bad", 2, 1, 1, 0, 1, False), ("good", 2, 0, 0, 0, 0, True)]
+    assert values(report) == [("bad", 2, 1, 1, 0, 1, False, 4), ("good", 2, 0, 0, 0, 0, True, 6)]
     first = dicts(layers.silver.read())
     assert [row["question"] for row in first] == ["a", "\t"]
     jobs.transform_silver(layers.silver.read(), layers.silver)
@@ -149,6 +157,35 @@ def test_retention_removes_only_expired_batches(spark, tmp_path):
     assert untouched in bronze.segments()
 
 
+def test_expired_days_leave_without_any_rewrite_and_new_loads_skip_old_days(spark, tmp_path):
+    days = [{"batch_id": str(age), "ingestion_ts": NOW - timedelta(days=age)} for age in (28, 29, 30, 31)]
+    bronze = jobs.Layers.of(warehouse_of(spark, tmp_path, bronze_qa=days)).bronze
+    jobs.expire_bronze(bronze, NOW)
+    oldest, *younger = bronze.segments()
+    written = set(tmp_path.rglob("part-*"))
+    jobs.expire_bronze(bronze, NOW + timedelta(days=1))
+    assert bronze.segments() == younger
+    assert values(bronze.read(), "batch_id") == ["28", "29"]
+    assert set(tmp_path.rglob("part-*")) == written
+    assert oldest in bronze.unused_segments()
+
+    # The files are deliberately corrupted for the test, so that reading any of them would fail the load.
+    for path in written:
+        path.write_bytes(b"unreadable")
+    assert [jobs.ingest_bronze(landed(spark, record()), bronze).count() for _ in range(2)] == [1, 0]
+
+
+def test_gold_equals_silver_when_refresh_and_compaction_share_a_time(spark, tmp_path):
+    expired = {"question": "old", "batch_id": "old", "ingestion_ts": NOW - timedelta(days=40)}
+    layers = jobs.Layers.of(warehouse_of(spark, tmp_path, bronze_qa=[expired]))
+    jobs.refresh_layers(landed(spark, record("new")), layers, NOW)
+    for _ in range(2):
+        assert values(jobs.compact_layers(layers, NOW), "question") == ["new"]
+    assert values(spark.table(layers.catalog_table("gold")), "question") == ["new"]
+    assert values(layers.gold.read(snapshot_id_at(NOW)), "question") == ["new", "old"]
+    assert values(layers.gold.manifests.read(), "snapshot_id") == [snapshot_id_at(NOW), f"{snapshot_id_at(NOW)}-2"]
+
+
 def test_compaction_changes_the_files_and_not_the_rows(spark, tmp_path):
     expired_bad = {"question": None, "batch_id": "old", "ingestion_ts": NOW - timedelta(days=40)}
     bronze_rows = [expired_bad, *({"question": str(number)} for number in range(40))]
