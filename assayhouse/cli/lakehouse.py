@@ -1,11 +1,14 @@
 """Commands for the Bronze, Silver and Gold layers."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.cli.options import (
+    NO_SNAPSHOTS,
     NOW,
+    OUTPUT,
     WAREHOUSE,
     Commands,
     open_warehouse,
@@ -16,9 +19,11 @@ from assayhouse.cli.options import (
 )
 from assayhouse.declarations import load_source_mappings
 from assayhouse.jobs import lakehouse as jobs
+from assayhouse.jobs.cutover import cut_over_to_gold
 from assayhouse.operators.lakehouse.landing import UNCHANGED_NAMES
 from assayhouse.operators.lakehouse.retention import RETENTION_DAYS
 from assayhouse.schemas import DEFAULT_BRANCH, DEFAULT_CATALOG
+from assayhouse.session import materialize
 from assayhouse.sources.landed_files import read_lines
 from assayhouse.sources.snapshots import GOLD_TABLE, GoldTable
 from assayhouse.sources.stored_table import read_layer
@@ -30,7 +35,6 @@ _SOURCE = (
     required("--source", "a JSON Lines file, a folder or glob of them, or a *.parquet table of lines"),
     option("--source-id", "the source of all lines (default: each file's name)"),
     option("--batch-id", "the batch of all lines (default: each file's landing time)"),
-    switch("--number-lines", "record each row's line number, at the cost of a sort"),
 )
 _BRONZE = required("--bronze", "the Bronze folder")
 _SILVER = required("--silver", "the Silver folder")
@@ -121,5 +125,24 @@ def retention(spark: SparkSession, args: Namespace) -> None:
     batches.where("expired").show(100, truncate=False)
 
 
+@command(
+    WAREHOUSE,
+    option("snapshot_ids", "two or more snapshots, the older first", nargs="+"),
+    option("--table", "namespace.table of the Gold table", default=GOLD_TABLE),
+    OUTPUT,
+)
+def compare_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Write the examples that each Gold snapshot gained or lost against the one before it."""
+    table = replace(jobs.Layers.of(open_warehouse(spark, args)).gold, name=args.table)
+    changes = materialize(jobs.compare_snapshots(table, args.snapshot_ids), args.output)
+    show_counts(changes, "snapshot_id", "change")
+
+
+@command(WAREHOUSE, NO_SNAPSHOTS, NOW)
+def cut_over(spark: SparkSession, args: Namespace) -> None:
+    """Publish a Gold snapshot per domain, pin the waiting runs to them, and prepare and audit their data."""
+    show_counts(cut_over_to_gold(open_warehouse(spark, args), args.now), "gold_table", "error", "outcome")
+
+
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_lines(spark, args.source, args.source_id, args.batch_id, args.number_lines)
+    return read_lines(spark, args.source, args.source_id, args.batch_id)

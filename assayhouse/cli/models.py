@@ -1,6 +1,7 @@
 """Commands that serve the training, evaluation and audit queues."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,56 +12,127 @@ from assayhouse.cli.options import (
     NOW,
     OUTPUT,
     THRESHOLD,
-    TRAIN_FILES,
     WAREHOUSE,
     Commands,
+    model_loader,
     open_warehouse,
     option,
     required,
     show_counts,
+    switch,
 )
-from assayhouse.jobs import evaluation, training
-from assayhouse.jobs.audit import serve_audit_queue
+from assayhouse.declarations import load_import_rules
+from assayhouse.jobs import audit as audits
+from assayhouse.jobs import evaluation, lifecycle, training
+from assayhouse.operators.audit.artifacts import scan_zipped_checkpoints
+from assayhouse.operators.evaluation.generation import extractive_model
+from assayhouse.operators.evaluation.lexical import lexical_scores
+from assayhouse.operators.evaluation.model_judge import PromptedJudge, UnigramJudge, judge_samples
+from assayhouse.operators.inference import Model, python_model
 from assayhouse.operators.training.tokens import SubwordTokenizer
-from assayhouse.sources.landed_files import read_experiments, read_lines, read_samples
+from assayhouse.sources.landed_files import read_experiments, read_samples, read_tool_reports
+from assayhouse.sources.model_store import read_model_store
 
 command = Commands()
 
+_LOADER = {"type": model_loader, "metavar": "MODULE:FUNCTION"}
+_ANSWERING = (
+    option("--model", "loads the model that answers (default: the extractive one)", **_LOADER),
+    option("--judge", "loads a text model that judges (default: the lexical judge)", **_LOADER),
+    option("--embedder", "loads the embedding model that goes with --judge", **_LOADER),
+    option("--saved-judge", "a folder written by fit-judge, to judge with instead"),
+)
+_RULES = option("--rules", "a JSON file of unsafe imports (default: the packaged one)")
+
 
 @command(
     WAREHOUSE,
-    TRAIN_FILES,
     NO_SNAPSHOTS,
-    option("--tokenizer", "a tokenizer.json (default: a word vocabulary fitted on the data)"),
+    option("--tokenizers", "pretrained tokenizers by base model", nargs="+", default=[], metavar="MODEL_ID=FILE"),
+    option("--one-tokenizer", "a tokenizer.json for all runs, or 'words' for one shared word vocabulary"),
     NOW,
 )
 def prepare_training(spark: SparkSession, args: Namespace) -> None:
-    """Write the token sequences of all pending fine-tuning runs for an outside trainer."""
-    tokenizer = SubwordTokenizer.from_file(spark, args.tokenizer) if args.tokenizer else None
-    served = training.serve_training_queue(
-        open_warehouse(spark, args, number_lines=True), args.now, tokenizer
-    )
-    show_counts(served, "next_status", "error")
+    """Write the token sequences of all pending fine-tuning runs, each by its base model's tokenizer."""
+    warehouse, load = open_warehouse(spark, args), partial(SubwordTokenizer.from_file, spark)
+    if args.one_tokenizer:
+        shared = None if args.one_tokenizer == "words" else load(args.one_tokenizer)
+        training.serve_training_queue(warehouse, args.now, shared)
+    else:
+        paths = dict(pair.split("=", 1) for pair in args.tokenizers)
+        pretrained = {model_id: load(path) for model_id, path in paths.items()}
+        training.serve_training_queue_by_model(warehouse, args.now, pretrained)
+    show_counts(warehouse.read("training_inputs"), "tokenizer_name", "next_status", "error")
 
 
-@command(WAREHOUSE, EVAL_FILES, NO_SNAPSHOTS, NOW)
-def judge(spark: SparkSession, args: Namespace) -> None:
-    """Judge the samples of the evaluation queue that have no reply yet, with the built-in judge."""
-    replies = evaluation.judge_evaluation_queue(open_warehouse(spark, args), args.now)
-    print(f"stored {replies.count()} replies")
+@command(WAREHOUSE, EVAL_FILES, OUTPUT)
+def fit_judge(spark: SparkSession, args: Namespace) -> None:
+    """Fit the unigram judge on evaluation samples, calibrate it on any recorded verdicts, and save it."""
+    warehouse = open_warehouse(spark, args)
+    samples = warehouse.require("eval_samples")
+    UnigramJudge.fit(samples).calibrated(samples, warehouse.read("judge_outputs")).save(args.output)
 
 
-@command(WAREHOUSE, EVAL_FILES, MODEL_STORE, NO_SNAPSHOTS, THRESHOLD, NOW)
+@command(WAREHOUSE, MODEL_STORE, *_ANSWERING, NO_SNAPSHOTS, THRESHOLD, NOW)
+def generate_and_judge(spark: SparkSession, args: Namespace) -> None:
+    """Answer, judge, gate and finish every run that waits for evaluation."""
+    warehouse = open_warehouse(spark, args)
+    served, _ = evaluation.generate_and_judge(warehouse, args.now, *_model_and_scorer(spark, args), args.threshold)
+    show_counts(served, "next_status", "inference_mode", "validation", "error")
+
+
+@command(WAREHOUSE, MODEL_STORE, NO_SNAPSHOTS, THRESHOLD, NOW)
 def evaluate(spark: SparkSession, args: Namespace) -> None:
-    """Score, gate and finish every run that waits for evaluation."""
+    """Gate and finish every run that waits for evaluation, from a hosted judge's recorded replies."""
     served = evaluation.serve_evaluation_queue(open_warehouse(spark, args), args.now, args.threshold)
     show_counts(served, "next_status", "validation", "error")
 
 
-@command(WAREHOUSE, TRAIN_FILES, MODEL_STORE, NO_SNAPSHOTS, NOW)
+@command(
+    WAREHOUSE,
+    MODEL_STORE,
+    option("--reports", "a folder of outside tools' reports, as <run id>/<tool>[-<check>].jsonl"),
+    option("--model", "loads the model to probe for leaks (default: no probing)", **_LOADER),
+    switch("--no-scan", "score from stored reports alone"),
+    _RULES,
+    NO_SNAPSHOTS,
+    NOW,
+)
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """Score, report and finish every pending security audit."""
-    show_counts(serve_audit_queue(open_warehouse(spark, args), args.now), "next_status", "error")
+    """Scan, probe, score, report and finish every pending security audit."""
+    warehouse = open_warehouse(spark, args)
+    if args.reports:
+        audits.store_reports(warehouse, read_tool_reports(spark, args.reports))
+    if not args.no_scan:
+        model = args.model and python_model(args.model)
+        audits.scan_audit_queue(warehouse, args.now, load_import_rules(args.rules), model)
+    served, _ = audits.serve_audit_queue(warehouse, args.now)
+    show_counts(served, "next_status", "error")
+
+
+@command(required("--model-store", "a folder with one sub-folder per model"), _RULES)
+def scan_checkpoints(spark: SparkSession, args: Namespace) -> None:
+    """Show the zipped checkpoints of a model store that hold unsafe imports or cannot be read."""
+    scanned = scan_zipped_checkpoints(read_model_store(spark, args.model_store), load_import_rules(args.rules))
+    scanned.where("severity <> 'clean'").drop("modified_at").show(100, truncate=False)
+
+
+@command(
+    WAREHOUSE,
+    MODEL_STORE,
+    option("--trainer", "loads the function that trains a run (default: no training)", **_LOADER),
+    *_ANSWERING,
+    _RULES,
+    NO_SNAPSHOTS,
+    NOW,
+)
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Carry every waiting run through training, evaluation or audit in one pass."""
+    warehouse = open_warehouse(spark, args)
+    trainer = python_model(args.trainer, batch_size=1) if args.trainer else lifecycle.no_training
+    audits.scan_audit_queue(warehouse, args.now, load_import_rules(args.rules), model=None)
+    changes = lifecycle.serve_all_queues(warehouse, args.now, trainer, *_model_and_scorer(spark, args))
+    show_counts(changes, "status", "announced")
 
 
 @command(
@@ -74,3 +146,16 @@ def run_experiments(spark: SparkSession, args: Namespace) -> None:
     """Evaluate every model of every experiment file on its own dataset."""
     requests, samples = read_experiments(spark, args.experiments), read_samples(spark, args.eval_files)
     evaluation.run_experiments(requests, samples, args.output).show(truncate=False)
+
+
+def _model_and_scorer(spark: SparkSession, args: Namespace) -> tuple[Model, evaluation.Scorer]:
+    if bool(args.judge) != bool(args.embedder):
+        raise ValueError("--judge and --embedder go together")
+    model = python_model(args.model) if args.model else extractive_model
+    if args.judge:
+        judge = PromptedJudge(python_model(args.judge), python_model(args.embedder, "array<float>"))
+    elif args.saved_judge:
+        judge = UnigramJudge.load(spark, args.saved_judge)
+    else:
+        return model, lexical_scores
+    return model, partial(judge_samples, judge=judge)

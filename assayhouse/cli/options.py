@@ -1,9 +1,9 @@
 """Declaring commands, and the options that several of them share."""
 
+import pkgutil
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,11 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def model_loader(reference: str) -> Callable:
+    """The function that ``module:function`` names. Tasks import it too, so executors need that module."""
+    return pkgutil.resolve_name(reference)
+
+
 NOW = option("--now", "the job's time in ISO format (default: the current time)", type=moment, default="now")
 THRESHOLD = option("--threshold", "the lowest ml_score that passes", type=float, default=VALIDATION_THRESHOLD)
 OUTPUT = required("--output", "a folder that does not exist yet")
@@ -70,10 +75,10 @@ MODEL_STORE = option("--model-store", "a folder with one sub-folder per model, r
 NO_SNAPSHOTS = switch("--no-snapshots", "ignore snapshot pins, and use each run's registered datasets")
 
 
-def open_warehouse(spark: SparkSession, args: Namespace, number_lines: bool = False) -> Warehouse:
+def open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     """The warehouse that the options name, with any given folders of files in place of their tables."""
     readers = {
-        "dataset_lines": ("train_files", partial(read_lines, numbered=number_lines)),
+        "dataset_lines": ("train_files", read_lines),
         "eval_samples": ("eval_files", read_samples),
         "model_files": ("model_store", read_model_store),
     }

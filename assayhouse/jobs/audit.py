@@ -1,17 +1,26 @@
-"""The job that serves the security-audit queue."""
+"""The jobs that serve the security-audit queue."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets, store_metrics
-from assayhouse.operators.audit import artifacts, datasets, report
+from assayhouse.declarations import ImportRule
+from assayhouse.functions.numbers import round_score
+from assayhouse.jobs.bookkeeping import attempt, record_outcomes, resolve_datasets, store_metrics
+from assayhouse.operators.audit import artifacts, datasets, dynamic_tests, own_reports, report
+from assayhouse.operators.inference import Model
 from assayhouse.operators.keyed import lookup
+from assayhouse.operators.ordering import with_next_ids
+from assayhouse.operators.runs import lineage
 from assayhouse.operators.runs.queues import waits_for
-from assayhouse.session import materialize, run_together
+from assayhouse.session import checkpoint, materialize, run_together
+from assayhouse.sources.run_data import training_lines
 from assayhouse.sources.warehouse import Warehouse
 
+_REPORT_KEY = ("origin", "origin_id", "run_id", "tool", "check_name")
+
 
 def resolve_audits(warehouse: Warehouse, wanted: Column) -> DataFrame:
     """The wanted runs with their training file and whether it can be audited."""
@@ -20,12 +29,48 @@ def resolve_audits(warehouse: Warehouse, wanted: Column) -> DataFrame:
     return materialize(datasets.with_audit_outcome(resolved))
 
 
+def probe_for_leaks(warehouse: Warehouse, runs: DataFrame, model: Model) -> DataFrame:
+    """Replay the first questions of each run's registered training file. No other file is parsed."""
+    testers = materialize(dynamic_tests.leakage_testers(runs, warehouse.read("dataset_registry")))
+    prompts = dynamic_tests.leakage_prompts(training_lines(warehouse, testers))
+    return dynamic_tests.run_probes(dynamic_tests.leakage_attempts(testers, prompts), model)
+
+
+def store_reports(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
+    """Append the tool reports that are not stored yet, under ids that follow all earlier ones."""
+    table = warehouse.table("scan_reports")
+    new_reports = table.missing(reports, _REPORT_KEY)
+    return table.append(with_next_ids(new_reports, "report_id", table.read(), ["reported_at", *_REPORT_KEY]))
+
+
+def scan_audit_queue(
+    warehouse: Warehouse,
+    now: datetime,
+    rules: Sequence[ImportRule],
+    model: Model | None = dynamic_tests.memorising_model,
+) -> DataFrame:
+    """Scan and probe the models of the pending audits, and store the findings as their tool reports.
+
+    Returns the reports with their counts. Zipped checkpoints are scanned inside. A model is scanned once,
+    however many runs audit it, and without a ``model`` nothing is probed.
+    """
+    runs, model_files = warehouse.read("model_runs").where(waits_for("audit")), warehouse.require("model_files")
+    found = own_reports.artifact_reports(runs, model_files, rules)
+    if model:
+        probed = own_reports.leakage_reports(probe_for_leaks(warehouse, runs, model))
+        found = found.unionByName(probed, allowMissingColumns=True)
+    stamp = {"origin": F.lit("own"), "outcome": F.lit("ok"), "reported_at": F.lit(now)}
+    attempts = runs.select("run_id", attempt().alias("origin_id"))
+    reports = materialize(found.join(attempts, "run_id").withColumns(stamp))
+    store_reports(warehouse, reports.drop(*own_reports.COUNTS))
+    return reports
+
+
 def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The scores of resolved audits, and the file hashes of their models. A bad snapshot pin gets neither."""
     runs, model_files = audits.where(F.col("outcome") != "bad_ref"), warehouse.require("model_files")
-    scores = report.audit_scores(
-        runs, warehouse.require("dataset_lines"), model_files, warehouse.read("scan_reports")
-    )
+    lines = training_lines(warehouse, runs)
+    scores = report.audit_scores(runs, lines, model_files, warehouse.read("scan_reports"))
     audited_files = lookup(model_files, runs.select("model_name").distinct(), ["model_name"], "left_semi")
     stored_scores, hashes = run_together(
         warehouse.spark,
@@ -35,8 +80,8 @@ def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, Da
     return stored_scores, hashes
 
 
-def serve_audit_queue(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Audit and finish every pending audit run; returns those runs with their outcome and scores.
+def serve_audit_queue(warehouse: Warehouse, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """Score and finish every pending audit from the stored reports; returns outcomes and status changes.
 
     Each gets a nested JSON report and a result per score. A run whose pinned snapshot does not resolve fails
     alone, since its training data cannot be identified.
@@ -45,17 +90,22 @@ def serve_audit_queue(warehouse: Warehouse, now: datetime) -> DataFrame:
     scores, hashes = score_audits(warehouse, queue)
     has_failed = F.col("outcome") == "bad_ref"
     scored = queue.join(scores.select("run_id", "n_hashed", *report.STORED_METRICS), "run_id", "left")
-    served = scored.withColumns(
-        {
-            "next_status": F.when(has_failed, "failed").otherwise("completed"),
-            "error": F.when(has_failed, F.col("error")),
-        }
-    )
+    next_status = F.when(has_failed, "failed").otherwise("completed")
+    served = checkpoint(scored.withColumns({"next_status": next_status, "error": F.when(has_failed, F.col("error"))}))
     run_together(
         warehouse.spark,
         lambda: warehouse.table("artifact_hashes").upsert(hashes),
         lambda: warehouse.table("security_reports").upsert(report.security_reports(scores, hashes)),
         lambda: store_metrics(warehouse, "audit", served, report.STORED_METRICS, now),
     )
-    record_outcomes(warehouse, served, now)
-    return served
+    return served, record_outcomes(warehouse, served, "security_scanning", now)
+
+
+def trace_data_risk(warehouse: Warehouse) -> DataFrame:
+    """Audit the data of each model's last fine-tuning, and find the worst that each model has inherited."""
+    runs = lineage.last_finetunings(warehouse.read("model_runs"))
+    resolved = materialize(resolve_datasets(warehouse, runs, "train", ["model_name", "model_id"]))
+    outcome = F.when(F.isnull("dataset_path"), "no_dataset").otherwise("audited")
+    audited = datasets.with_data_audit(resolved.withColumn("outcome", outcome), training_lines(warehouse, resolved))
+    own_score = round_score(F.col("sec_data_poisoning")).alias("own_score")
+    return lineage.worst_inherited(materialize(audited.select("model_name", "model_id", "dataset_path", own_score)))

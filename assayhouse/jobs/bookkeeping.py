@@ -1,4 +1,4 @@
-"""What the queue jobs share: finding a run's data, and repeatable writes of results, tags and statuses."""
+"""What the queue jobs share: finding a run's data, and repeatable writes of results, tags and events."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.operators.lakehouse.references import with_datasets
 from assayhouse.operators.ordering import with_next_ids
+from assayhouse.operators.runs.changes import change_events, status_changes
 from assayhouse.operators.runs.results import metric_list, result_rows
 from assayhouse.operators.runs.state import with_status
 from assayhouse.schemas import TAG_KEY
@@ -21,7 +22,7 @@ def resolve_datasets(warehouse: Warehouse, runs: DataFrame, role: str, keep: Seq
     """Per run: its ``attempt``, its ``keep`` columns, and its data for a role or else an ``error``."""
     registry, manifests = warehouse.read("dataset_registry"), warehouse.read("snapshot_manifests")
     resolved = with_datasets(runs, registry, manifests, [role], warehouse.use_snapshots)
-    return resolved.select("run_id", _attempt(), *keep, *DATASET_IDENTITY, "error")
+    return resolved.select("run_id", attempt(), *keep, *DATASET_IDENTITY, "error")
 
 
 def store_results(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -45,22 +46,24 @@ def set_tags(warehouse: Warehouse, wanted: DataFrame, now: datetime) -> DataFram
     return tags.upsert(tags.missing(wanted, [*TAG_KEY, "tag_value"]).withColumn("set_at", F.lit(now)))
 
 
-def record_outcomes(
-    warehouse: Warehouse, served: DataFrame, now: datetime, also: Sequence[str] = ()
-) -> DataFrame:
-    """Give served runs their ``next_status`` and ``error``, which takes them off their queue.
+def record_outcomes(warehouse: Warehouse, served: DataFrame, stage: str, now: datetime) -> DataFrame:
+    """Move served runs through ``stage`` to their ``next_status`` and ``error``; returns the status changes.
 
-    The run columns named in ``also`` take their value from ``served`` too, where it has one.
+    The changes are appended to the event log, once, before the run table takes the runs off their queue.
     """
-    table = warehouse.table("model_runs")
-    outcomes = served.select("run_id", F.struct("next_status", "error", *also).alias("outcome"))
+    table, log = warehouse.table("model_runs"), warehouse.table("run_events")
+    validation = F.col("validation") if "validation" in served.columns else F.lit(None).cast("string")
+    outcomes = served.select("run_id", "next_status", "error", validation.alias("validation"))
     runs = table.read().join(outcomes, "run_id")
-    changed = runs.withColumns({name: F.coalesce(f"outcome.{name}", name) for name in also})
-    moved = with_status(changed, F.col("outcome.next_status"), now, F.col("outcome.error"))
-    return table.upsert(moved.drop("outcome"))
+    changes = status_changes(runs, stage, now)
+    own_events = log.read().where("event_id < 0").select("event_id")
+    log.append(change_events(changes).join(own_events, "event_id", "left_anti"))
+    moved = with_status(runs, F.col("next_status"), now, F.col("error"))
+    table.upsert(moved.drop("next_status", "error", "validation"))
+    return changes
 
 
-def _attempt() -> Column:
+def attempt() -> Column:
     """Tells a run's attempts apart by when the previous one finished.
 
     That changes only once an attempt's outcome is recorded. A restarted job thus recognises its own earlier

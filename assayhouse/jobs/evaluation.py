@@ -1,5 +1,6 @@
 """Jobs that evaluate runs and experiments, and learn a cheap judge."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
 
@@ -9,73 +10,71 @@ from pyspark.sql import functions as F
 from assayhouse import scoring
 from assayhouse.jobs.bookkeeping import record_outcomes, resolve_datasets, set_tags, store_metrics
 from assayhouse.operators.evaluation import context_judge, experiments, metrics
-from assayhouse.operators.evaluation.generation import with_inference_mode
-from assayhouse.operators.evaluation.model_judge import Judge, LikelihoodJudge, judge_samples
+from assayhouse.operators.evaluation.generation import extractive_model, with_answers, with_inference_mode
+from assayhouse.operators.evaluation.lexical import lexical_scores
+from assayhouse.operators.inference import Model
 from assayhouse.operators.keyed import fan_out, lookup
-from assayhouse.operators.ordering import with_next_ids
 from assayhouse.operators.runs import tags
 from assayhouse.operators.runs.queues import waits_for
 from assayhouse.operators.runs.state import TRACKING_COLUMNS
 from assayhouse.session import checkpoint, materialize, run_together
 from assayhouse.sources import exports, files
+from assayhouse.sources.run_data import evaluation_samples
 from assayhouse.sources.warehouse import Warehouse
 
-
-def judge_evaluation_queue(warehouse: Warehouse, now: datetime, judge: Judge | None = None) -> DataFrame:
-    """Store a reply for each sample of a queued run that has none yet, and return those replies.
-
-    The answer judged is the run's generated one if there is one, else the dataset's own.
-    """
-    replies, answers = warehouse.table("judge_outputs"), warehouse.read("generated_answers")
-    waiting = resolve_datasets(warehouse, warehouse.read("model_runs").where(waits_for("evaluation")), "eval")
-    readers = waiting.select("run_id", F.col("dataset_path").alias("file_path"))
-    wanted = fan_out(readers, warehouse.require("eval_samples"), ["file_path"], "run_id", "sample_id")
-    unjudged = replies.missing(wanted, metrics.SAMPLE_KEY).join(answers, list(metrics.SAMPLE_KEY), "left")
-    requests = with_next_ids(unjudged, "judgement_id", replies.read(), metrics.SAMPLE_KEY)
-
-    cases = requests.withColumns(
-        {"sample_id": F.col("judgement_id"), "answer": F.coalesce("generated_answer", "answer")}
-    )
-    verdicts = judge_samples(cases, judge or LikelihoodJudge.fit(cases))
-    judged = verdicts.withColumnRenamed("sample_id", "judgement_id")
-    complete = requests.withColumns({"judged_at": F.lit(now), "model_answer": F.col("generated_answer")})
-    return replies.append(complete.join(judged, "judgement_id").select(replies.read().columns))
+# A scorer maps samples to their ``sample_id`` and the four metrics.
+Scorer = Callable[[DataFrame], DataFrame]
+# Runs that agree in these have the same answers. ``model_name`` is empty for the dataset's own.
+_ANSWER_SET = ["file_path", "inference_mode", "model_name"]
 
 
 def serve_evaluation_queue(
     warehouse: Warehouse, now: datetime, threshold: float = scoring.VALIDATION_THRESHOLD
 ) -> DataFrame:
-    """Score, gate and finish every run that waits for evaluation; returns those runs with their outcome.
+    """Score, gate and finish the evaluation queue from recorded replies; returns the runs with their outcome.
 
     Means and ``ml_score`` go to the results table, per-sample rows of generated answers to the inference
     table, and the verdict to the tags. A run without samples fails alone.
     """
-    samples, registry = warehouse.require("eval_samples"), warehouse.read("dataset_registry")
-    queue = materialize(_evaluation_queue(warehouse, samples))
-    scores = materialize(_queued_scores(queue, warehouse.require("judge_outputs"), samples))
-    is_scored = F.isnull("error")
-    served = checkpoint(
-        queue.join(scores.groupBy("run_id").agg(*metrics.zeroed_means()), "run_id", "left")
-        .withColumn("next_status", F.when(is_scored, "completed").otherwise("failed"))
-        .withColumn("ml_score", F.when(is_scored, scoring.quality_score()))
-        .withColumn("validation", scoring.validation("ml_score", threshold))
-    )
+    queue, samples = _evaluation_queue(warehouse)
+    kept = ["dataset_path", "inference_mode", "model_answer"]
+    members = samples.select("sample_id", F.col("file_path").alias("dataset_path"))
+    judged = metrics.score_runs(warehouse.require("judge_outputs"), queue, kept)
+    scores = materialize(lookup(judged, members, members.columns, "left_semi"))
+    return _finish_evaluations(warehouse, queue, samples, scores, now, threshold)[0]
+
+
+def generate_and_judge(
+    warehouse: Warehouse,
+    now: datetime,
+    model: Model = extractive_model,
+    scorer: Scorer = lexical_scores,
+    threshold: float = scoring.VALIDATION_THRESHOLD,
+) -> tuple[DataFrame, DataFrame]:
+    """Serve the evaluation queue with a model and a judge; returns the runs' outcomes and status changes.
+
+    A run with a stored model is judged on that model's answers, failed ones included, and any other on the
+    dataset's own. Answers and scores are kept in ``judged_answers``, where a restart finds them. Runs with
+    the same model and file are answered and judged once.
+    """
+    queue, samples = _evaluation_queue(warehouse)
+    table, attempts = warehouse.table("judged_answers"), ["run_id", "attempt"]
+    answerer = F.when(F.col("inference_mode") == "model", F.col("model_name")).otherwise("")
+    readers = queue.withColumns({"file_path": F.col("dataset_path"), "model_name": answerer})
+    unjudged = table.missing(readers, attempts).select(*attempts, *_ANSWER_SET)
+    judged = _judged_sets(unjudged.select(_ANSWER_SET).distinct(), samples, model, scorer)
+    table.append(fan_out(unjudged, judged, _ANSWER_SET, "run_id", "sample_id"))
 
-    generated = metrics.inference_table(scores.where(F.col("inference_mode") == "model"), samples)
-    finished = served.withColumn("status", F.col("next_status")).withColumn("lifecycle", tags.lifecycle())
-    run_together(
-        warehouse.spark,
-        lambda: store_metrics(warehouse, "evaluation", served, (*scoring.QUALITY_METRICS, "ml_score"), now),
-        lambda: warehouse.table("inference_tables").upsert(generated),
-        lambda: set_tags(warehouse, tags.wanted_tags(tags.with_domain(finished, registry), threshold), now),
-    )
-    record_outcomes(warehouse, served, now)
-    return served
+    stored = lookup(table.read(), queue.select(*attempts, "metric_flags"), attempts, "inner")
+    scores = metrics.mask_disabled(stored).withColumnRenamed("answer", "model_answer")
+    served, changes = _finish_evaluations(warehouse, queue, samples, scores, now, threshold)
+    failures = scores.groupBy("run_id").agg(F.count_if("failed").alias("n_failed"))
+    return served.join(failures, "run_id", "left"), changes
 
 
 def export_inference_table(warehouse: Warehouse, folder: str) -> DataFrame:
     """Export the scored samples of runs that generated their answers as JSON Lines, and read them back."""
-    runs = with_inference_mode(warehouse.read("model_runs"), _stored_models(warehouse))
+    runs = with_inference_mode(warehouse.read("model_runs"), warehouse.read("model_files"))
     generating = runs.where(F.col("inference_mode") == "model")
     scores = metrics.score_runs(warehouse.read("judge_outputs"), generating, ["model_answer"])
     table = metrics.inference_table(scores, warehouse.read("eval_samples"))
@@ -122,31 +121,55 @@ def load_context_judge(spark: SparkSession, folder: str) -> context_judge.Contex
     return context_judge.ContextJudge(**files.read_json(spark, files.join(folder, "model.json")))
 
 
-def _evaluation_queue(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
+def _evaluation_queue(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The waiting runs with their data and inference mode, and the samples of their files."""
     waiting = warehouse.read("model_runs").where(waits_for("evaluation"))
     for_tags = ["task_type", "train_dataset_id", "eval_dataset_id", *TRACKING_COLUMNS]
     resolved = resolve_datasets(warehouse, waiting, "eval", ["model_name", "metric_flags", *for_tags])
+    queue = materialize(with_inference_mode(resolved, warehouse.read("model_files")))
+    return queue, evaluation_samples(warehouse, queue)
+
+
+def _judged_sets(answer_sets: DataFrame, samples: DataFrame, model: Model, scorer: Scorer) -> DataFrame:
+    """For each answer set and sample: the ``answer``, whether generating it ``failed``, and its scores."""
+    cases = fan_out(answer_sets, samples, ["file_path"], "model_name", "sample_id")
+    generated = with_answers(cases.where("inference_mode = 'model'"), model, extra_fields=["model_name"])
+    own = cases.where("inference_mode = 'dataset'").withColumn("failed", F.lit(False))
+    answered = own.unionByName(generated.withColumn("answer", F.col("generated_answer")).select(own.columns))
+    # The answers are stored before they are judged, since a model that samples would not give them again.
+    numbered = materialize(answered.withColumn("case_id", F.monotonically_increasing_id()))
+    scores = scorer(numbered.withColumn("sample_id", F.col("case_id")))
+    by_case = scores.select(F.col("sample_id").alias("case_id"), *scoring.QUALITY_METRICS)
+    answers = numbered.select("case_id", *_ANSWER_SET, "sample_id", "answer", "failed")
+    return materialize(answers.join(by_case, "case_id", "left").drop("case_id"))
+
+
+def _finish_evaluations(
+    warehouse: Warehouse, queue: DataFrame, samples: DataFrame, scores: DataFrame, now: datetime, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """Gate the queue on its sample scores and store all that follows; returns outcomes and status changes."""
     sizes = samples.groupBy(F.col("file_path").alias("dataset_path")).agg(F.count("*").alias("n_samples"))
-    queue = with_inference_mode(lookup(resolved, sizes, ["dataset_path"]), _stored_models(warehouse))
-    has_samples = F.isnotnull("n_samples")
-    return queue.withColumns(
-        {
-            "error": F.coalesce("error", F.when(~has_samples, "no_samples")),
-            "inference_mode": F.when(has_samples, F.col("inference_mode")),
-            "n_samples": F.zeroifnull("n_samples"),
-        }
+    is_scored = F.isnotnull("n_samples")
+    outcome = {
+        "next_status": F.when(is_scored, "completed").otherwise("failed"),
+        "error": F.coalesce("error", F.when(~is_scored, "no_samples")),
+        "inference_mode": F.when(is_scored, F.col("inference_mode")),
+        "n_samples": F.zeroifnull("n_samples"),
+        "ml_score": F.when(is_scored, scoring.quality_score()),
+    }
+    served = checkpoint(
+        lookup(queue, sizes, ["dataset_path"])
+        .join(scores.groupBy("run_id").agg(*metrics.zeroed_means()), "run_id", "left")
+        .withColumns(outcome)
+        .withColumn("validation", scoring.validation("ml_score", threshold))
     )
-
-
-def _stored_models(warehouse: Warehouse) -> DataFrame:
-    """The names of the models that were trained elsewhere or here."""
-    tuned = warehouse.read("tuned_models").select("model_name")
-    return warehouse.read("model_files").select("model_name").union(tuned)
-
-
-def _queued_scores(queue: DataFrame, replies: DataFrame, samples: DataFrame) -> DataFrame:
-    """The latest scores of queued runs, for the samples of their own evaluation set only."""
-    own_replies = lookup(replies, queue.select("run_id"), ["run_id"], "left_semi")
-    scores = metrics.score_runs(own_replies, queue, ["dataset_path", "inference_mode", "model_answer"])
-    members = samples.select("sample_id", F.col("file_path").alias("dataset_path"))
-    return lookup(scores, members, members.columns, "left_semi")
+    generated = metrics.inference_table(scores.where(F.col("inference_mode") == "model"), samples)
+    finished = served.withColumn("status", F.col("next_status")).withColumn("lifecycle", tags.lifecycle())
+    tagged = tags.with_domain(finished, warehouse.read("dataset_registry"))
+    run_together(
+        warehouse.spark,
+        lambda: store_metrics(warehouse, "evaluation", served, (*scoring.QUALITY_METRICS, "ml_score"), now),
+        lambda: warehouse.table("inference_tables").upsert(generated),
+        lambda: set_tags(warehouse, tags.wanted_tags(tagged, threshold), now),
+    )
+    return served, record_outcomes(warehouse, served, "evaluating", now)

@@ -16,7 +16,7 @@ from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse import landing, quality, references, retention
 from assayhouse.schemas import BATCH_KEY
 from assayhouse.session import materialize, run_together
-from assayhouse.sources import catalog, files
+from assayhouse.sources import catalog, files, run_data
 from assayhouse.sources.snapshots import GOLD_SCHEMA, GoldTable, snapshot_id_at
 from assayhouse.sources.stored_table import StoredTable
 from assayhouse.sources.warehouse import Warehouse
@@ -193,8 +193,8 @@ def expire_bronze(
     return ages.join(left, list(BATCH_KEY), "left").fillna(0, "rows_left")
 
 
-def publish_history(bronze: DataFrame, gold: GoldTable, moments: Sequence[datetime]) -> DataFrame:
-    """Publish, in order, the snapshot that each moment would have given; returns their sizes as read back.
+def publish_history(bronze: DataFrame, gold: GoldTable, moments: Sequence[datetime]) -> None:
+    """Publish, in order, the snapshot that each moment would have given.
 
     A source is left out of every snapshot after its first invalid row, so one gate pass serves them all.
     """
@@ -205,10 +205,22 @@ def publish_history(bronze: DataFrame, gold: GoldTable, moments: Sequence[dateti
         report = first_invalid.withColumn("passed", F.col("since") >= moment)
         silver = quality.silver_rows(bronze.where(F.col("ingestion_ts") < moment), report)
         gold.publish(quality.gold_rows(silver), moment)
-    sizes = run_together(bronze.sparkSession, *(partial(_snapshot_size, gold, moment) for moment in moments))
+
+
+def snapshot_sizes(gold: GoldTable, moments: Sequence[datetime]) -> DataFrame:
+    """The rows and characters of the snapshot of each moment, as read back through its manifest."""
+    sizes = run_together(gold.manifests.spark, *(partial(_snapshot_size, gold, moment) for moment in moments))
     return reduce(DataFrame.unionByName, sizes)
 
 
+def compare_snapshots(gold: GoldTable, snapshot_ids: Sequence[str]) -> DataFrame:
+    """What each snapshot gained and lost against the one listed before it. An unknown id is an error."""
+    if len(set(snapshot_ids)) < max(len(snapshot_ids), 2):
+        raise ValueError("name at least two snapshots, each once")
+    rows = run_together(gold.manifests.spark, *(partial(gold.read, name) for name in snapshot_ids))
+    return quality.snapshot_changes(dict(zip(snapshot_ids, rows, strict=True)))
+
+
 def load_pinned_snapshots(warehouse: Warehouse) -> DataFrame:
     """The rows of every validly pinned snapshot. Records what was read, and why pins were refused."""
     resolved = materialize(
@@ -220,7 +232,12 @@ def load_pinned_snapshots(warehouse: Warehouse) -> DataFrame:
         lambda: refused.overwrite(resolved.where(F.isnotnull("error")).drop("dataset_path")),
         lambda: reads.overwrite(references.pinned_snapshots(resolved)),
     )
-    return references.snapshot_rows(pins, warehouse.read("dataset_lines"), warehouse.read("eval_samples"))
+    lines, samples = run_together(
+        warehouse.spark,
+        lambda: run_data.training_lines(warehouse, pins.where("role = 'train'")),
+        lambda: run_data.evaluation_samples(warehouse, pins.where("role = 'eval'")),
+    )
+    return references.snapshot_rows(pins, lines, samples)
 
 
 def _rebuild(

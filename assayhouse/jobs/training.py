@@ -1,30 +1,38 @@
 """Jobs that prepare training sequences and fit the count-based language model."""
 
 import time
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import first_label
 from assayhouse.jobs.bookkeeping import DATASET_IDENTITY, record_outcomes, resolve_datasets
 from assayhouse.operators.keyed import lookup
-from assayhouse.operators.lakehouse.references import at_paths
 from assayhouse.operators.runs.queues import waits_for
 from assayhouse.operators.training import bigram
 from assayhouse.operators.training.prompts import format_sft_prompts, line_prompts
 from assayhouse.operators.training.tokens import (
+    END_OF_TEXT_ID,
     MAX_SEQUENCE_LENGTH,
     Tokenizer,
     WordTokenizer,
     as_sequences,
     with_token_ids,
 )
+from assayhouse.operators.training.vocabularies import fit_vocabularies, tokenizer_name, with_vocabulary_ids
 from assayhouse.session import materialize, run_together
 from assayhouse.sources import files
+from assayhouse.sources.run_data import training_lines
 from assayhouse.sources.warehouse import Warehouse
 
 SEQUENCE_COUNTS = ("n_examples", "n_truncated", "n_tokens", "n_padding")
+SHARED_TOKENIZER = "shared"
+# Runs that agree in these share their sequences.
+_LAYOUT = ("tokenizer_name", "dataset_path", "max_len")
 
 
 def tokenize_records(
@@ -55,16 +63,22 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return as_sequences(encoded, F.lit(layout["max_len"]), layout["pad_id"], layout["mask_padding"])
 
 
+def resolve_training(warehouse: Warehouse, runs: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Runs, by default the training queue, with their ``max_len``, their data and the ``keep`` columns."""
+    runs = warehouse.read("model_runs").where(waits_for("training")) if runs is None else runs
+    length = F.col("training_params.max_seq_length")
+    max_len = F.when(length >= 1, length).otherwise(MAX_SEQUENCE_LENGTH)
+    kept = ["model_id", "max_len", *keep]
+    return resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train", kept)
+
+
 def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The runs with their dataset, ``max_len`` and ``error``; and the prompts of the files without an error.
+    """Resolved runs with their final ``error``, and the prompts of the files without an error.
 
     A file is read once, however many runs train on it. One bad example makes its whole file unusable.
     """
-    length = F.col("training_params.max_seq_length")
-    max_len = F.when(length >= 1, length).otherwise(MAX_SEQUENCE_LENGTH)
-    kept = ["model_name", "model_id", "training_params", "max_len"]
-    resolved = materialize(resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train", kept))
-    lines = at_paths(warehouse.require("dataset_lines"), resolved)
+    resolved = materialize(runs)
+    lines = training_lines(warehouse, resolved)
     prompts = materialize(line_prompts(lines).withColumnRenamed("file_path", "dataset_path"))
     checks = prompts.groupBy("dataset_path").agg(F.bool_or(F.isnull("prompt")).alias("has_bad_example"))
     error = first_label(
@@ -82,42 +96,52 @@ def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame
 
 
 def serve_training_queue(
-    warehouse: Warehouse, now: datetime, tokenizer: Tokenizer | None = None
+    warehouse: Warehouse, now: datetime, tokenizer: Tokenizer | None = None, queue: DataFrame | None = None
 ) -> DataFrame:
-    """Write the sequences that the pending fine-tuning runs need, and hand those runs to the trainer.
+    """Write the sequences that the pending fine-tuning runs need, and return the runs' status changes.
 
-    Each file is encoded once and stored once per length in use. The ``training_inputs`` table, whose new rows
-    are returned, tells the trainer where a run's sequences are and records which data they came from.
+    Each file is encoded once and stored once per length in use. The ``training_inputs`` table tells the
+    trainer where a run's sequences are, and records which data they came from. Without a ``tokenizer``, the
+    warehouse's own word vocabulary is used, which the first queue with any data fits and saves.
     """
-    runs, prompts = load_training_sets(warehouse, warehouse.read("model_runs").where(waits_for("training")))
-    tokenizer = tokenizer or WordTokenizer.fit(prompts, "prompt")
-    layout, max_len = ["dataset_path", "max_len"], F.col("max_len")
-    lengths = runs.select(layout).distinct()
-    encoded = lookup(with_token_ids(prompts, tokenizer), lengths, ["dataset_path"], "inner")
+    runs, prompts = load_training_sets(warehouse, resolve_training(warehouse) if queue is None else queue)
+    tokenizer = tokenizer or _shared_tokenizer(warehouse, prompts)
+    named = runs.withColumn("tokenizer_name", F.lit(SHARED_TOKENIZER))
+    layouts = named.select(*_LAYOUT).distinct()
+    encoded = lookup(with_token_ids(prompts, tokenizer), layouts, ["dataset_path"], "inner")
     folder = warehouse.new_folder("training_sets")
-    sequences = _write_sequences(as_sequences(encoded, max_len, tokenizer.pad_id), tokenizer, folder)
+    sequences = _write_sequences(as_sequences(encoded, F.col("max_len"), tokenizer.pad_id), tokenizer, folder)
+    return _hand_over(warehouse, named, sequences, folder, now)
 
-    n_kept = F.least("n_tokens", max_len)
-    counts = sequences.groupBy(layout).agg(
-        F.count("*").alias("n_examples"),
-        F.count_if(F.col("n_tokens") > max_len).alias("n_truncated"),
-        F.sum(n_kept).alias("n_tokens"),
-        F.sum(max_len - n_kept).alias("n_padding"),
-    )
-    is_ready = F.isnull("error")
-    served = runs.withColumn("next_status", F.when(is_ready, "training").otherwise("failed"))
-    inputs = lookup(served, counts, layout).select(
-        "run_id",
-        *DATASET_IDENTITY,
-        "error",
-        "next_status",
-        "max_len",
-        *SEQUENCE_COUNTS,
-        F.when(is_ready, folder).alias("sequence_folder"),
-    )
-    warehouse.table("training_inputs").upsert(inputs)
-    record_outcomes(warehouse, served, now)
-    return inputs
+
+def serve_training_queue_by_model(
+    warehouse: Warehouse, now: datetime, pretrained: Mapping[str, Tokenizer] | None = None
+) -> DataFrame:
+    """Serve the training queue with the tokenizer of each run's base model, and return the stored sequences.
+
+    ``pretrained`` holds tokenizers by ``model_id``. Any other base model gets a word vocabulary from the data
+    of its completed runs, which is saved in ``vocabularies`` and never changes, whatever else is queued.
+    """
+    pretrained = pretrained or {}
+    name = tokenizer_name(list(pretrained))
+    runs, prompts = load_training_sets(warehouse, resolve_training(warehouse).withColumn("tokenizer_name", name))
+    layouts = materialize(runs.where(F.isnull("error")).groupBy(*_LAYOUT).agg(F.count("*").alias("n_runs")))
+    use, folder = ["tokenizer_name", "dataset_path"], warehouse.new_folder("training_sets")
+    texts = lookup(prompts, layouts.select(use).distinct(), ["dataset_path"], "inner")
+
+    def padded(encoded: DataFrame, pad_id: int) -> DataFrame:
+        return as_sequences(lookup(encoded, layouts, use, "inner"), F.col("max_len"), pad_id)
+
+    by_words = ~F.col("tokenizer_name").isin(list(pretrained))
+    vocabularies = _saved_vocabularies(warehouse, layouts.where(by_words), name)
+    parts = [padded(with_vocabulary_ids(texts.where(by_words), vocabularies), END_OF_TEXT_ID)]
+    for model_id, tokenizer in pretrained.items():
+        tokenizer.save(warehouse.spark, files.join(folder, "tokenizers", quote(model_id, safe="")))
+        own_texts = texts.where(F.col("tokenizer_name") == model_id)
+        parts.append(padded(with_token_ids(own_texts, tokenizer), tokenizer.pad_id))
+    sequences = materialize(reduce(DataFrame.unionByName, parts), files.join(folder, "sequences.parquet"))
+    _hand_over(warehouse, runs, sequences, folder, now)
+    return sequences
 
 
 def train_next_token_model(
@@ -147,3 +171,52 @@ def _write_sequences(sequences: DataFrame, tokenizer: Tokenizer, folder: str) ->
         lambda: tokenizer.save(spark, folder),
     )
     return stored
+
+
+def _shared_tokenizer(warehouse: Warehouse, prompts: DataFrame) -> WordTokenizer:
+    spark, path = warehouse.spark, warehouse.path("tokenizers", f"{SHARED_TOKENIZER}.json")
+    if files.exists(spark, path):
+        return WordTokenizer(files.read_json(spark, path))
+    tokenizer = WordTokenizer.fit(prompts, "prompt")
+    if tokenizer.vocabulary:
+        files.create_json(spark, path, tokenizer.vocabulary)
+    return tokenizer
+
+
+def _saved_vocabularies(warehouse: Warehouse, users: DataFrame, name: Column) -> DataFrame:
+    """The stored vocabularies, after those that ``users`` need and the table lacks were fitted and added."""
+    table = warehouse.table("vocabularies")
+    new_names = table.missing(users.select("tokenizer_name").distinct(), ["tokenizer_name"])
+    if not new_names.isEmpty():
+        trained = warehouse.read("model_runs").where("status = 'completed' AND task_type = 'finetune'")
+        resolved = resolve_training(warehouse, trained).withColumn("tokenizer_name", name)
+        teachers = lookup(resolved, new_names, ["tokenizer_name"], "left_semi")
+        table.append(fit_vocabularies(new_names, *load_training_sets(warehouse, teachers)))
+    return table.read()
+
+
+def _hand_over(warehouse: Warehouse, runs: DataFrame, sequences: DataFrame, folder: str, now: datetime) -> DataFrame:
+    """Record each run's input for the trainer, then take the runs off the queue."""
+    max_len = F.col("max_len")
+    n_kept = F.least("n_tokens", max_len)
+    counts = sequences.groupBy(*_LAYOUT).agg(
+        F.count("*").alias("n_examples"),
+        F.count_if(F.col("n_tokens") > max_len).alias("n_truncated"),
+        F.sum(n_kept).alias("n_tokens"),
+        F.sum(max_len - n_kept).alias("n_padding"),
+    )
+    is_ready = F.isnull("error")
+    served = runs.withColumn("next_status", F.when(is_ready, "training").otherwise("failed"))
+    inputs = lookup(served, counts, _LAYOUT).select(
+        "run_id",
+        "attempt",
+        *DATASET_IDENTITY,
+        "error",
+        "next_status",
+        "tokenizer_name",
+        "max_len",
+        *SEQUENCE_COUNTS,
+        F.when(is_ready, folder).alias("sequence_folder"),
+    )
+    warehouse.table("training_inputs").upsert(inputs)
+    return record_outcomes(warehouse, served, "training", now)

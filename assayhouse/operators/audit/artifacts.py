@@ -9,16 +9,19 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from assayhouse.declarations import ImportRule
 from assayhouse.functions.logic import any_of
-from assayhouse.operators.audit.pickles import pickle_imports
+from assayhouse.operators.audit.archives import PICKLE_SUFFIXES, inspect_file, starts_like_archive
 from assayhouse.sources.model_store import open_content
 
 # Suffixes of the weights, configuration and code that make up a model.
 HASHED_SUFFIXES = (".safetensors", ".bin", ".json", ".model", ".py")
-# Suffixes of the files that are loaded by unpickling.
-PICKLE_SUFFIXES = (".bin", ".pt", ".pkl")
+# From the worst down. A severity of another name counts as less than these.
+SEVERITIES = ("critical", "high", "medium", "low")
+_IMPORTS = pa.list_(pa.struct({"module": pa.string(), "name": pa.string()}))
+_INSPECTION = pa.struct(dict.fromkeys(("n_members", "n_scanned", "n_unreadable"), pa.int64()) | {"imports": _IMPORTS})
 
 
 def is_hashed_file() -> Column:
@@ -43,42 +46,78 @@ def count_hashed_files(model_files: DataFrame) -> DataFrame:
     return model_files.groupBy("model_name").agg(F.count_if(is_hashed_file()).alias("n_hashed"))
 
 
-def scan_artifacts(model_files: DataFrame, rules: Sequence[ImportRule]) -> DataFrame:
-    """One row per pickle file and distinct import that a rule forbids, or one if the file is unreadable."""
-    content = "file_bytes" if "file_bytes" in model_files.columns else "file_uri"
-    imports = F.arrow_udf(_list_imports, "array<struct<module: string, name: string>>")(content)
+def scan_artifacts(model_files: DataFrame, rules: Sequence[ImportRule], open_archives: bool = False) -> DataFrame:
+    """One row per pickle file and distinct import that a rule forbids, or one if the file is unreadable.
+
+    With ``open_archives``, a file that is a zip archive stands for the pickles inside it.
+    """
     pickles = model_files.where(any_of(F.col("rel_path").endswith(suffix) for suffix in PICKLE_SUFFIXES))
-    severity = F.when(F.isnull("module"), "low")
-    for rule in rules:
-        severity = severity.when(_breaks(rule), rule.severity)
-    finding = F.coalesce(F.concat("module", F.lit("."), "name"), F.lit("unreadable"))
+    inspected = pickles.withColumn("inside", _inspection(model_files, open_archives, archives_only=False))
+    return inspected.select("model_name", "rel_path", F.inline(_issues(rules))).distinct()
+
+
+def scan_zipped_checkpoints(model_files: DataFrame, rules: Sequence[ImportRule]) -> DataFrame:
+    """One row per file that starts like a zip archive, whatever its name, with the file's other columns.
+
+    It has the numbers of direct members, of pickles scanned at any depth and of unreadable ones among them,
+    the distinct forbidden imports as ``findings``, and the worst ``severity``, or ``clean``. A damaged archive
+    counts as one unreadable pickle.
+    """
+    unsafe = F.filter("issues", lambda issue: issue["finding"] != "unreadable")
+    severities = F.col("issues.severity")
+    by_gravity = F.concat(F.array_intersect(F.lit(list(SEVERITIES)), severities), F.sort_array(severities))
     return (
-        pickles.select("model_name", "rel_path", F.inline(imports))
-        .select("model_name", "rel_path", finding.alias("finding"), severity.alias("severity"))
-        .where(F.isnotnull("severity"))
-        .distinct()
+        model_files.withColumn("inside", _inspection(model_files, open_archives=True, archives_only=True))
+        .where(F.isnotnull("inside"))
+        .withColumn("issues", _issues(rules))
+        .select(
+            *model_files.drop("file_bytes", "file_uri").columns,
+            F.zeroifnull("inside.n_members").alias("n_members"),
+            "inside.n_scanned",
+            "inside.n_unreadable",
+            F.sort_array(F.array_distinct(unsafe["finding"])).alias("findings"),
+            F.coalesce(F.get(by_gravity, 0), F.lit("clean")).alias("severity"),
+        )
     )
 
 
-def _breaks(rule: ImportRule) -> Column:
-    module = F.col("module")
-    applies = module == rule.module
+def _issues(rules: Sequence[ImportRule]) -> Column:
+    """The ``finding`` and ``severity`` of each forbidden import ``inside`` a file, and of its damage."""
+
+    def issue(finding: Column, severity: Column) -> Column:
+        return F.struct(finding.alias("finding"), severity.alias("severity"))
+
+    def judged(entry: Column) -> Column:
+        severities = (F.when(_breaks(entry, rule), rule.severity) for rule in rules)
+        return issue(F.concat_ws(".", entry["module"], entry["name"]), F.coalesce(*severities, F.lit(None)))
+
+    damage = issue(F.lit("unreadable"), F.when(F.col("inside.n_unreadable") > 0, "low"))
+    candidates = F.concat(F.transform("inside.imports", judged), F.array(damage))
+    return F.filter(candidates, lambda candidate: candidate["severity"].isNotNull())
+
+
+def _breaks(entry: Column, rule: ImportRule) -> Column:
+    applies = entry["module"] == rule.module
     if rule.submodules:
-        applies |= module.startswith(f"{rule.module}.")
-    return applies & F.col("name").isin(rule.names) if rule.names else applies
-
-
-def _list_imports(contents: pa.Array) -> pa.Array:
-    """An unreadable file gets a single entry without module or name."""
-    listed = []
-    for content in contents:
-        with open_content(content.as_py()) as stream:
-            imports = pickle_imports(stream)
-        if imports is None:
-            listed.append([(None, None)])
-        else:
-            listed.append([tuple(part.encode(errors="replace") for part in pair) for pair in imports])
-    return pa.array(listed, pa.list_(pa.struct({"module": pa.string(), "name": pa.string()})))
+        applies |= entry["module"].startswith(f"{rule.module}.")
+    return applies & entry["name"].isin(rule.names) if rule.names else applies
+
+
+def _inspection(model_files: DataFrame, open_archives: bool, archives_only: bool) -> Column:
+    def inspect(content: bytes | str) -> dict | None:
+        with open_content(content) as stream:
+            if archives_only and not starts_like_archive(stream):
+                return None
+            found = inspect_file(stream, open_archives)
+        imports = [tuple(part.encode(errors="replace") for part in pair) for pair in found.imports]
+        return vars(found) | {"imports": imports}
+
+    def inspect_all(contents: pa.Array) -> pa.Array:
+        return pa.array([inspect(content.as_py()) for content in contents], _INSPECTION)
+
+    # Declared non-deterministic so that a filter on the result does not read the file a second time.
+    function = F.arrow_udf(inspect_all, from_arrow_type(_INSPECTION)).asNondeterministic()
+    return function("file_bytes" if "file_bytes" in model_files.columns else "file_uri")
 
 
 def _stream_digests(uris: pa.Array) -> pa.Array:

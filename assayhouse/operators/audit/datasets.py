@@ -16,7 +16,6 @@ from assayhouse.functions.pii import count_pii_in
 from assayhouse.functions.text import is_blank, or_empty
 from assayhouse.operators.keyed import lookup
 from assayhouse.operators.lakehouse.landing import record_kind, record_string, with_record
-from assayhouse.operators.lakehouse.references import at_paths
 from assayhouse.schemas import TEXT_COLUMNS
 from assayhouse.scoring import UNKNOWN_SCORE, is_enabled
 
@@ -75,9 +74,9 @@ def with_audit_outcome(runs: DataFrame) -> DataFrame:
 
 
 def with_data_audit(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the data-poisoning score to runs from ``with_audit_outcome``. A shared file is audited once."""
+    """Add the data-poisoning score to runs from ``with_audit_outcome``, given the lines of their files."""
     paths = runs.select(F.col("dataset_path").alias("file_path")).dropna()
-    per_file = audit_files(at_paths(lines, runs), paths).select(
+    per_file = audit_files(lines, paths).select(
         F.col("file_path").alias("dataset_path"), "pii_score", "integrity_score"
     )
     score = (

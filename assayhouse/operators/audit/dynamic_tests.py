@@ -72,8 +72,8 @@ def leakage_prompts(lines: DataFrame) -> DataFrame:
     return suite.select("file_path", "attempt_no", F.col("question").alias("prompt"), "answer")
 
 
-def leakage_attempts(runs: DataFrame, registry: DataFrame, prompts: DataFrame) -> DataFrame:
-    """Give each run that tests for leakage as many prompts of its training file as it asks for."""
+def leakage_testers(runs: DataFrame, registry: DataFrame) -> DataFrame:
+    """The runs that test for leakage, with their registered training file and their number of attempts."""
     testers = runs.where(is_enabled("security_config.pii_leakage")).select(
         "run_id",
         "model_name",
@@ -81,10 +81,14 @@ def leakage_attempts(runs: DataFrame, registry: DataFrame, prompts: DataFrame) -
         F.col("train_dataset_id").alias("dataset_id"),
         F.least("security_config.max_probes_per_category", F.lit(MAX_ATTEMPTS)).alias("n_attempts"),
     )
-    located = testers.join(registry.select("dataset_id", "file_path"), "dataset_id")
-    attempts = lookup(located, prompts, ["file_path"], "inner")
-    wanted = attempts.where(F.col("attempt_no") <= F.col("n_attempts"))
-    return wanted.drop("dataset_id", "file_path", "n_attempts")
+    paths = registry.select("dataset_id", F.col("file_path").alias("dataset_path"))
+    return lookup(testers, paths, ["dataset_id"], "inner").drop("dataset_id")
+
+
+def leakage_attempts(testers: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Give each tester as many prompts of its training file as it asks for."""
+    attempts = lookup(testers.withColumnRenamed("dataset_path", "file_path"), prompts, ["file_path"], "inner")
+    return attempts.where(F.col("attempt_no") <= F.col("n_attempts")).drop("file_path", "n_attempts")
 
 
 def run_probes(

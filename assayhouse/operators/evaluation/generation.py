@@ -1,5 +1,7 @@
 """Retrieval prompts, batch answer generation, and the choice of the answer to judge."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +52,21 @@ def extractive_model(request: Column) -> Column:
 def generate_answers(
     samples: DataFrame, model: Model = extractive_model, window: int = CONTEXT_WINDOW
 ) -> DataFrame:
-    """Answer every sample. One that the model fails on is marked and spoils no other.
+    """Answer every sample. One that the model fails on is marked and spoils no other."""
+    return with_answers(samples, model, window).select("sample_id", "generated_answer", "failed")
+
 
-    The model's request has ``question``, ``contexts``, ``prompt``, ``input_len`` and ``max_new_tokens``.
+def with_answers(
+    samples: DataFrame, model: Model, window: int = CONTEXT_WINDOW, extra_fields: Sequence[str] = ()
+) -> DataFrame:
+    """Add the model's ``generated_answer``, and whether it ``failed`` to give one.
+
+    A request has ``question``, ``contexts``, ``prompt``, ``input_len``, ``max_new_tokens`` and the extras.
     """
-    request = F.struct("question", "contexts", "prompt", "input_len", "max_new_tokens")
-    replies = with_rag_prompt(samples, window).select("sample_id", model(request).alias("reply"))
-    return replies.select(
-        "sample_id", or_failed(strip("reply")).alias("generated_answer"), F.isnull("reply").alias("failed")
-    )
+    request = F.struct("question", "contexts", "prompt", "input_len", "max_new_tokens", *extra_fields)
+    replies = with_rag_prompt(samples, window).withColumn("reply", model(request))
+    answer = or_failed(strip("reply")).alias("generated_answer")
+    return replies.select(*samples.columns, answer, F.isnull("reply").alias("failed"))
 
 
 def or_failed(answer: Column | str) -> Column:

@@ -1,14 +1,14 @@
 """Judging samples with a language model: statements, verdicts, derived questions and their embeddings.
 
 The result has the shape of recorded judge replies, so the same arithmetic turns it into the four metrics.
-``PromptedJudge`` asks an instruction-following model. ``LikelihoodJudge`` needs no weights: it estimates a
-unigram language model from the samples themselves.
+``PromptedJudge`` asks an instruction-following model. ``UnigramJudge`` needs no weights: it is a
+unigram language model that is fitted on samples once, and then saved.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import let
@@ -17,6 +17,7 @@ from assayhouse.operators.evaluation.metrics import verdict_metrics
 from assayhouse.operators.inference import Model
 from assayhouse.operators.keyed import lookup
 from assayhouse.session import materialize
+from assayhouse.sources import files
 
 _VERDICT_LISTS = ("answer_verdicts", "truth_verdicts", "context_verdicts")
 _CLAIM_KEY = ("sample_id", "list_name", "place")
@@ -41,15 +42,8 @@ def judge_samples(samples: DataFrame, judge: Judge) -> DataFrame:
 
     The statements and questions are stored before use, so a model that samples is asked for them only once.
     """
-    prepared = materialize(
-        samples.withColumns(
-            {
-                "answer_statements": judge.split(F.col("answer")),
-                "truth_statements": judge.split(F.col("ground_truth")),
-                "derived_questions": judge.derive_questions(F.col("answer")),
-            }
-        )
-    )
+    derived = judge.derive_questions(F.col("answer"))
+    prepared = materialize(_with_statements(samples, judge).withColumn("derived_questions", derived))
     verdicts = judge.verdicts(_claims_and_evidence(prepared)).groupBy("sample_id")
     lists = verdicts.agg(
         *(_in_order("verdict", F.col("list_name") == name).alias(name) for name in _VERDICT_LISTS)
@@ -104,26 +98,56 @@ class PromptedJudge:
 
 
 @dataclass(frozen=True)
-class LikelihoodJudge:
-    """The query-likelihood model with Jelinek-Mercer smoothing (Zhai and Lafferty, 2001).
+class UnigramJudge:
+    """Evidence supports a claim if it holds most of the claim's information.
 
-    Evidence supports a claim if the claim is likelier under the evidence's language model than under that of
-    the whole corpus, so a rare shared term counts for much and a common one for little. Such a model cannot
-    phrase a question: it asks each statement back. A vector hashes a text's terms, weighted by surprisal.
+    A term's information is its surprisal under a unigram model, so a rare term counts for much, a common one
+    for little, and one that the model has never seen for most. A verdict depends on the model and the sample
+    alone. Such a model cannot phrase a question: it asks each statement back. A vector hashes a text's terms,
+    weighted by their information.
     """
 
-    background: DataFrame
-    evidence_weight: float = 0.95
+    term_counts: DataFrame
+    n_terms: int
+    min_coverage: float = 0.5
     dimensions: int = 32
 
     @classmethod
-    def fit(cls, samples: DataFrame) -> "LikelihoodJudge":
-        """Estimate the corpus model from all texts of the samples."""
+    def fit(cls, samples: DataFrame) -> "UnigramJudge":
+        """Estimate the model from all texts of the samples."""
         texts = F.concat(F.array("question", "answer", "ground_truth"), F.coalesce("contexts", F.array()))
         occurrences = samples.select(F.explode(F.flatten(F.transform(texts, terms))).alias("term"))
         counts = materialize(occurrences.groupBy("term").count())
-        n_terms = counts.agg(F.sum("count")).first()[0] or 1
-        return cls(counts.select("term", (F.col("count") / n_terms).alias("probability")))
+        return cls(counts, counts.agg(F.sum("count")).first()[0] or 0)
+
+    def calibrated(self, samples: DataFrame, replies: DataFrame) -> "UnigramJudge":
+        """With the ``min_coverage`` that agrees best with a hosted judge's verdicts on single statements.
+
+        Only replies that judged the dataset's own answer, and split it into as many statements, can be used.
+        """
+        recorded = (
+            replies.where(F.isnull("model_answer"))
+            .unpivot("sample_id", ["answer_verdicts", "truth_verdicts"], "list_name", "verdicts")
+            .select("*", F.size("verdicts").alias("n_claims"), F.posexplode("verdicts").alias("place", "label"))
+        )
+        measured = self._coverages(_claims_and_evidence(_with_statements(samples, self)))
+        labelled = lookup(recorded, measured, [*_CLAIM_KEY, "n_claims"], "inner")
+        candidates = sorted((step / 20 for step in range(1, 20)), key=lambda level: abs(level - self.min_coverage))
+        agreements = (F.count_if((F.col("coverage") >= level) == F.col("label")) for level in candidates)
+        n_agreed = list(labelled.agg(*agreements).first())
+        return replace(self, min_coverage=candidates[n_agreed.index(max(n_agreed))])
+
+    def save(self, folder: str) -> None:
+        """Write the judge to a new folder."""
+        self.term_counts.write.parquet(files.join(folder, "terms.parquet"))
+        settings = {name: value for name, value in vars(self).items() if name != "term_counts"}
+        files.create_json(self.term_counts.sparkSession, files.join(folder, "judge.json"), settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UnigramJudge":
+        """Read a saved judge."""
+        settings = files.read_json(spark, files.join(folder, "judge.json"))
+        return cls(spark.read.parquet(files.join(folder, "terms.parquet")), **settings)
 
     def split(self, text: Column) -> Column:
         return F.transform(statements(text), strip)
@@ -132,38 +156,51 @@ class LikelihoodJudge:
         return F.transform(self.split(answer), lambda statement: F.concat(statement, F.lit("?")))
 
     def verdicts(self, checks: DataFrame) -> DataFrame:
-        def in_evidence(known: Column) -> Column:
-            def shares(claim: Column) -> Column:
-                found = F.array_intersect(known, claim)
-                return F.concat(
-                    _each(found, 1 / F.array_size(known)), _each(F.array_except(claim, found), F.lit(0.0))
-                )
-
-            return F.transform(F.transform("claims", terms), shares)
-
-        claims = checks.select(
-            *_CLAIM_KEY, F.posexplode(let(terms("evidence"), in_evidence)).alias("offset", "terms")
-        )
-        claim_terms = claims.withColumn("place", F.col("place") + F.col("offset")).select(
-            *_CLAIM_KEY, F.inline_outer("terms")
-        )
-        lift = self.evidence_weight * F.zeroifnull(F.col("share") / F.col("probability"))
-        log_ratio = F.sum(F.log(lift + 1 - self.evidence_weight))
-        by_claim = lookup(claim_terms, self.background, ["term"]).groupBy(*_CLAIM_KEY)
-        return by_claim.agg((log_ratio > 0).alias("verdict"))
+        return self._coverages(checks).select(*_CLAIM_KEY, (F.col("coverage") >= self.min_coverage).alias("verdict"))
 
     def vectors(self, texts: DataFrame) -> DataFrame:
         text_terms = texts.select("sample_id", "place", F.explode(terms("text")).alias("term"))
         code = F.xxhash64("term")
-        weighted = lookup(text_terms, self.background, ["term"], "inner").withColumns(
-            {"axis": F.pmod(code, self.dimensions), "weight": -F.signum(code) * F.log("probability")}
+        weighted = self._with_information(text_terms).withColumns(
+            {"axis": F.pmod(code, self.dimensions), "weight": F.signum(code) * F.col("information")}
         )
         axes = (F.expr(f"float(sum(if(axis = {axis}, weight, 0)))") for axis in range(self.dimensions))
         return weighted.groupBy("sample_id", "place").agg(F.array(*axes).alias("vector"))
 
+    def _coverages(self, checks: DataFrame) -> DataFrame:
+        """The share of each claim's information that is in its evidence; 0 for a claim without terms."""
+
+        def in_evidence(known: Column) -> Column:
+            def marked(claim: Column) -> Column:
+                found = F.array_intersect(known, claim)
+                return F.concat(_each(found, True), _each(F.array_except(claim, found), False))
+
+            return F.transform(F.transform("claims", terms), marked)
+
+        claim_terms = (
+            checks.withColumn("n_claims", F.size("claims"))
+            .select(*_CLAIM_KEY, "n_claims", F.posexplode(let(terms("evidence"), in_evidence)))
+            .withColumn("place", F.col("place") + F.col("pos"))
+            .select(*_CLAIM_KEY, "n_claims", F.inline_outer("col"))
+        )
+        share = F.try_divide(F.sum(F.when(F.col("is_found"), F.col("information"))), F.sum("information"))
+        # Rounding keeps the order of the additions from deciding a verdict at the threshold.
+        coverage = F.round(F.zeroifnull(share), 9).alias("coverage")
+        return self._with_information(claim_terms).groupBy(*_CLAIM_KEY, "n_claims").agg(coverage)
+
+    def _with_information(self, rows: DataFrame) -> DataFrame:
+        """Add the surprisal of each row's ``term``, with one added to every count."""
+        surprisal = F.log((self.n_terms + 2) / (F.zeroifnull("count") + 1))
+        return lookup(rows, self.term_counts, ["term"]).withColumn("information", surprisal)
+
+
+def _each(claim_terms: Column, is_found: bool) -> Column:
+    return F.transform(claim_terms, lambda term: F.struct(term.alias("term"), F.lit(is_found).alias("is_found")))
+
 
-def _each(claim_terms: Column, share: Column) -> Column:
-    return F.transform(claim_terms, lambda term: F.struct(term.alias("term"), share.alias("share")))
+def _with_statements(samples: DataFrame, judge: Judge) -> DataFrame:
+    texts = {"answer_statements": "answer", "truth_statements": "ground_truth"}
+    return samples.withColumns({name: judge.split(F.col(text)) for name, text in texts.items()})
 
 
 def _claims_and_evidence(prepared: DataFrame) -> DataFrame:

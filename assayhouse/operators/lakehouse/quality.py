@@ -1,6 +1,7 @@
 """The Silver layer: normalisation, the quality gate, and checks of a layer against its contract."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,30 @@ def gold_rows(silver: DataFrame) -> DataFrame:
     return silver.select(*TEXT_COLUMNS)
 
 
+def snapshot_changes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
+    """The examples whose number of copies differs between consecutive snapshots, which are given by id.
+
+    One shuffle counts an example in all the snapshots at once.
+    """
+    ids = list(snapshots)
+    labelled = (rows.withColumn("place", F.lit(place)) for place, rows in enumerate(snapshots.values()))
+    copies = F.array(*(F.count_if(F.col("place") == place) for place in range(len(ids)))).alias("copies")
+    pairs = (
+        F.struct(F.lit(ids[place]), F.lit(ids[place - 1]), F.col("copies")[place - 1], F.col("copies")[place])
+        for place in range(1, len(ids))
+    )
+    names, counts = ("snapshot_id", "previous_snapshot_id"), ("n_before", "n_after")
+    change = first_label({"added": F.col("n_before") == 0, "removed": F.col("n_after") == 0})
+    return (
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy(*TEXT_COLUMNS)
+        .agg(copies)
+        .select(*TEXT_COLUMNS, F.inline(F.array(*pairs)).alias(*names, *counts))
+        .where("n_before <> n_after")
+        .select(*names, *TEXT_COLUMNS, *counts, change.otherwise("recounted").alias("change"))
+    )
+
+
 def source_accounts(lines: DataFrame, report: DataFrame) -> DataFrame:
     """Per source of a ``source_report``: its Bronze rows, those from ``lines``, and what it gives to Gold."""
     added = non_blank(lines).groupBy("source_id").agg(F.count("*").alias("added_rows"))

@@ -73,7 +73,7 @@ def pinned_snapshots(resolved: DataFrame) -> DataFrame:
 
 def snapshot_rows(pins: DataFrame, lines: DataFrame, samples: DataFrame) -> DataFrame:
     """The questions and answers of each pinned snapshot, loaded once however many runs pin it."""
-    train = records(at_paths(lines, pins.where(F.col("role") == "train"))).select(
+    train = records(lines).select(
         F.lit("train").alias("role"),
         F.col("file_path").alias("dataset_path"),
         F.col("line_no").alias("row_no"),

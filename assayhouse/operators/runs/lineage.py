@@ -1,5 +1,6 @@
 """How runs and models descend from one another: versions, reproducibility and ancestry."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -59,44 +60,94 @@ def run_pair_checks(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return _with_verdict(lookup(lookup(pairs, pins, ["run_id"]), previous, ["previous_run_id"]))
 
 
-def model_ancestry(runs: DataFrame) -> DataFrame:
-    """Follow each fine-tuned model's parents to the first name that is no such model, or into a loop.
-
-    Every pass replaces a model's ancestor by that ancestor's own, so a chain of depth ``d`` takes about
-    ``log2(d)`` passes, and only unfinished models are rewritten. Once a pass finishes none, the rest loop.
-    """
+def last_finetunings(runs: DataFrame) -> DataFrame:
+    """The latest completed fine-tuning run of each model. Its ``model_id`` is the model's parent."""
     finetuned = runs.where((F.col("status") == "completed") & (F.col("task_type") == "finetune"))
-    models = finetuned.groupBy("model_name").agg(F.max_by("model_id", "run_id").alias("parent_id"))
-    start = {"ancestor": F.col("parent_id"), "depth": F.lit(1).cast("bigint"), "finished": F.lit(False)}
-    unfinished, settled = models.withColumns(start), []
-    while True:
-        advanced = materialize(_jump(unfinished, reduce(DataFrame.union, settled, unfinished)))
-        unfinished = advanced.where(~F.col("finished"))
-        settled.append(advanced.where("finished"))
-        n_finished, n_models = advanced.agg(F.count_if("finished"), F.count("*")).first()
-        if n_finished in (0, n_models):
-            break
+    last_ids = finetuned.groupBy("model_name").agg(F.max("run_id").alias("run_id")).select("run_id")
+    return finetuned.join(last_ids, "run_id", "left_semi")
+
+
+def model_ancestry(runs: DataFrame) -> DataFrame:
+    """Follow each fine-tuned model's parents to the first name that is no such model, or into a loop."""
     finished = F.col("finished")
-    return reduce(DataFrame.union, settled, unfinished).select(
+    return _follow_parents(last_finetunings(runs).select("model_name", "model_id")).select(
         "model_name",
-        "parent_id",
+        F.col("model_id").alias("parent_id"),
         F.when(finished, F.col("ancestor")).alias("base_id"),
         F.when(finished, F.col("depth").cast("int")).alias("depth"),
         (~finished).alias("in_loop"),
     )
 
 
-def _jump(unfinished: DataFrame, everyone: DataFrame) -> DataFrame:
-    hops = everyone.select("model_name", F.struct("ancestor", "depth", "finished")).toDF("ancestor", "hop")
-    return lookup(unfinished, hops, ["ancestor"]).select(
+def worst_inherited(models: DataFrame) -> DataFrame:
+    """The lowest ``own_score`` among each model and its ancestors: the nearest that has it, and its data.
+
+    ``n_models`` counts them, each once even where the parents form a loop.
+    """
+    here = F.lit(0).cast("bigint").alias("distance")
+    minima = {"worst": F.struct("own_score", here, "model_name", "dataset_path"), "least": F.struct("model_name", here)}
+    lines = _follow_parents(models.withColumns(minima), list(minima))
+    counted, endless = lines.where("finished"), lines.where("NOT finished")
+    if not endless.isEmpty():
+        counted = counted.unionByName(endless.drop("depth").join(_distinct_ancestors(endless), "model_name"))
+    return counted.select(
         "model_name",
-        "parent_id",
-        F.coalesce("hop.ancestor", "ancestor").alias("ancestor"),
-        (F.col("depth") + F.zeroifnull("hop.depth")).alias("depth"),
-        F.coalesce("hop.finished", F.lit(True)).alias("finished"),
+        "own_score",
+        F.col("depth").cast("int").alias("n_models"),
+        F.col("worst.own_score").alias("worst_score"),
+        F.col("worst.model_name").alias("worst_model"),
+        F.col("worst.distance").cast("int").alias("distance"),
+        F.col("worst.dataset_path").alias("worst_path"),
     )
 
 
+def _follow_parents(models: DataFrame, minima: Sequence[str] = ()) -> DataFrame:
+    """Add each model's furthest ``ancestor``, its ``depth`` in steps, and whether the line ``finished`` there.
+
+    Every pass replaces a model's ancestor by that ancestor's own, so a chain of depth ``d`` takes about
+    ``log2(d)`` passes, and only unfinished models are rewritten. Once a pass finishes none, the rest loop.
+    Each of ``minima``, a struct with a ``distance``, becomes the least along the line, once around any loop.
+    """
+    start = {"ancestor": F.col("model_id"), "depth": F.lit(1).cast("bigint"), "finished": F.lit(False)}
+    unfinished, settled = models.withColumns(start), []
+    while True:
+        advanced = materialize(_jump(unfinished, reduce(DataFrame.union, settled, unfinished), minima))
+        unfinished = advanced.where(~F.col("finished"))
+        settled.append(advanced.where("finished"))
+        n_finished, n_models = advanced.agg(F.count_if("finished"), F.count("*")).first()
+        has_come_around = not minima or 2 ** len(settled) >= n_models
+        if n_finished == n_models or (n_finished == 0 and has_come_around):
+            return reduce(DataFrame.union, settled, unfinished)
+
+
+def _jump(unfinished: DataFrame, everyone: DataFrame, minima: Sequence[str]) -> DataFrame:
+    hop = F.struct("ancestor", "depth", "finished", *minima)
+    moved = {
+        "ancestor": F.coalesce("hop.ancestor", "ancestor"),
+        "depth": F.col("depth") + F.zeroifnull("hop.depth"),
+        "finished": F.coalesce("hop.finished", F.lit(True)),
+    }
+    for name in minima:
+        further = F.col("hop")[name]
+        moved[name] = F.least(name, further.withField("distance", further["distance"] + F.col("depth")))
+    hops = everyone.select("model_name", hop).toDF("ancestor", "hop")
+    return lookup(unfinished, hops, ["ancestor"]).withColumns(moved).drop("hop")
+
+
+def _distinct_ancestors(endless: DataFrame) -> DataFrame:
+    """As ``depth``, the models before each line's loop and those on it.
+
+    After enough steps, the models that are still some line's ancestor are exactly those on a loop, and the
+    members of one loop share its ``least`` name.
+    """
+    reached = endless.select(F.col("ancestor").alias("model_name")).distinct()
+    members = endless.join(reached, "model_name", "left_semi").select("model_name", F.col("least.model_name").alias("loop"))
+    loops = lookup(members, members.groupBy("loop").count(), ["loop"]).select("model_name", "count")
+    approaches = _follow_parents(endless.join(reached, "model_name", "left_anti").select("model_name", "model_id"))
+    entering = lookup(approaches, loops.withColumnRenamed("model_name", "ancestor"), ["ancestor"])
+    return loops.union(entering.select("model_name", F.col("depth") + F.col("count"))).toDF("model_name", "depth")
+
+
 def _training_pins(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "model_name", "train_lakehouse_ref.snapshot_id")
 

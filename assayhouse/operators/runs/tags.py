@@ -39,10 +39,14 @@ def model_version_id() -> Column:
     return F.concat(null_if_empty("registry_name"), F.lit("/"), null_if_empty("registry_version"))
 
 
+def domain_of(name: Column | str) -> Column:
+    """The domain that a dataset's or a source's name points to, if any."""
+    return first_label({tag: F.lower(name).contains(word) for tag, word in DOMAIN_WORDS.items()})
+
+
 def with_domain(runs: DataFrame, registry: DataFrame, roles: Sequence[str] = ("train", "eval")) -> DataFrame:
     """Add the ``domain`` of the first of a run's registered datasets that has one."""
-    domain = first_label({tag: F.lower("dataset_name").contains(word) for tag, word in DOMAIN_WORDS.items()})
-    domains = registry.select("dataset_id", domain).dropna()
+    domains = registry.select("dataset_id", domain_of("dataset_name")).dropna()
     tagged = runs
     for role in roles:
         tagged = lookup(tagged, domains.toDF(f"{role}_dataset_id", f"{role}_domain"), [f"{role}_dataset_id"])

@@ -3,15 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assayhouse.declarations import load_import_rules
 from assayhouse.jobs import audit as jobs
 from assayhouse.operators.audit import artifacts, datasets, dynamic_tests, personal_data, report, supply_chain
 from assayhouse.operators.audit.named_entities import named_entities
+from assayhouse.operators.audit.own_reports import COUNTS
 from assayhouse.operators.runs import results
-from assayhouse.operators.runs.queues import is_audit
+from assayhouse.operators.runs.queues import is_audit, waits_for
 from assayhouse.plans import AS_OF
 from assayhouse.scoring import SECURITY_METRICS
+from assayhouse.sources.run_data import training_lines
 from assayhouse.sources.warehouse import Warehouse, read_table, read_tables
 
 
@@ -58,7 +61,7 @@ def data_audit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit run's data-poisoning score, from its training file's personal data and integrity."""
     warehouse = Warehouse.scratch(spark, data_dir)
     runs = jobs.resolve_audits(warehouse, is_audit())
-    audited = datasets.with_data_audit(runs, warehouse.read("dataset_lines"))
+    audited = datasets.with_data_audit(runs, training_lines(warehouse, runs))
     return audited.select("run_id", *datasets.DATA_AUDIT_COLUMNS)
 
 
@@ -97,9 +100,9 @@ def static_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training questions replayed through each audited model; a response with personal data fails."""
-    runs, registry, lines = read_tables(spark, data_dir, "model_runs", "dataset_registry", "dataset_lines")
-    prompts = dynamic_tests.leakage_prompts(lines)
-    return dynamic_tests.run_probes(dynamic_tests.leakage_attempts(runs.where(is_audit()), registry, prompts))
+    warehouse = Warehouse.scratch(spark, data_dir)
+    audits = warehouse.read("model_runs").where(is_audit())
+    return jobs.probe_for_leaks(warehouse, audits, dynamic_tests.memorising_model)
 
 
 def probe_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +140,28 @@ def security_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_audit_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each run of the audit queue with its eight category scores, overall score and new status."""
-    served = jobs.serve_audit_queue(Warehouse.scratch(spark, data_dir), now)
+    served, _ = jobs.serve_audit_queue(Warehouse.scratch(spark, data_dir), now)
     return served.select("run_id", "model_name", "next_status", "n_hashed", *SECURITY_METRICS, "ml_sec_score")
 
 
+def scan_and_audit_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each run of the audit queue, scored after its model was scanned and probed by the library itself."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    queue = warehouse.read("model_runs").where(waits_for("audit"))
+    reports = jobs.scan_audit_queue(warehouse, now, load_import_rules())
+    served, _ = jobs.serve_audit_queue(warehouse, now)
+    counts = reports.groupBy("run_id").agg(*(F.max(name).alias(name) for name in COUNTS))
+    static = supply_chain.static_scores(queue, warehouse.read("scan_reports"), warehouse.read("model_files"))
+    scores = ("sec_supply_chain", "sec_info_disclosure", "ml_sec_score")
+    joined = served.join(counts, "run_id", "left").join(static.select("run_id", "scan_score"), "run_id")
+    return joined.select("run_id", *COUNTS, "scan_score", "next_status", *scores)
+
+
+def inherited_data_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fine-tuned model, the worst-scoring training data of it and of the models it was built on."""
+    return jobs.trace_data_risk(Warehouse.scratch(spark, data_dir))
+
+
 def _audited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, registry = read_tables(spark, data_dir, "dataset_lines", "dataset_registry")
     return datasets.audit_files(lines, registry.where(registry.dataset_type == "train"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.jobs import evaluation as jobs
 from assayhouse.operators.evaluation import generation, lexical, metrics
-from assayhouse.operators.evaluation.model_judge import Judge, LikelihoodJudge, judge_samples
+from assayhouse.operators.evaluation.model_judge import Judge, UnigramJudge, judge_samples
 from assayhouse.operators.inference import Model
 from assayhouse.operators.runs import results
 from assayhouse.plans import AS_OF
@@ -79,7 +79,7 @@ def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_with_language_model(spark: SparkSession, data_dir: str, judge: Judge | None = None) -> DataFrame:
     """A language model's statements, verdicts, questions and embeddings for every sample, and its metrics."""
     samples = _samples(spark, data_dir)
-    return judge_samples(samples, judge or LikelihoodJudge.fit(samples))
+    return judge_samples(samples, judge or UnigramJudge.fit(samples))
 
 
 def inference_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,13 @@ def evaluation_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return served.select("run_id", *outcome)
 
 
+def generate_and_judge_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each run of the evaluation queue, gated on the extractive model's answers by the lexical judge."""
+    served, _ = jobs.generate_and_judge(Warehouse.scratch(spark, data_dir), now)
+    outcome = ("next_status", "n_samples", "inference_mode", "n_failed")
+    return served.select("run_id", *outcome, *QUALITY_METRICS, "ml_score", "validation")
+
+
 def experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model of every valid experiment file with its mean metrics on its own dataset."""
     requests, samples = read_tables(spark, data_dir, "run_requests", "eval_samples")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from assayhouse import declarations
 from assayhouse.jobs import lakehouse as jobs
+from assayhouse.jobs.cutover import cut_over_to_gold
 from assayhouse.operators.lakehouse import landing, quality, references
 from assayhouse.plans import AS_OF
 from assayhouse.schemas import BATCH_KEY, TEXT_COLUMNS
 from assayhouse.sources.landed_files import read_lines
+from assayhouse.sources.snapshots import snapshot_id_at
 from assayhouse.sources.warehouse import Warehouse, read_table, read_tables, table_path
 
 HISTORY_MOMENTS = tuple(
@@ -73,7 +75,20 @@ def snapshot_history_readback(
 ) -> DataFrame:
     """The size of each of a series of Gold snapshots, read back after all of them were published."""
     layers = _scratch_layers(spark, data_dir)
-    return jobs.publish_history(layers.bronze.read(), layers.gold, moments)
+    jobs.publish_history(layers.bronze.read(), layers.gold, moments)
+    return jobs.snapshot_sizes(layers.gold, moments)
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = HISTORY_MOMENTS) -> DataFrame:
+    """The training examples that each of a series of Gold snapshots gained or lost against the one before."""
+    layers = _scratch_layers(spark, data_dir)
+    jobs.publish_history(layers.bronze.read(), layers.gold, moments)
+    return jobs.compare_snapshots(layers.gold, [snapshot_id_at(moment) for moment in sorted(moments)])
+
+
+def gold_cutover_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each waiting training or audit run, prepared or audited from the new Gold snapshot of its domain."""
+    return cut_over_to_gold(Warehouse.scratch(spark, data_dir), now)
 
 
 def infer_jsonl_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.jobs import runs as jobs
+from assayhouse.jobs.lifecycle import serve_all_queues
 from assayhouse.operators.runs import lineage, logs, queues, registry, requests, results, state, tags
 from assayhouse.plans import AS_OF
 from assayhouse.sources.warehouse import Warehouse, read_table, read_tables
@@ -85,6 +86,11 @@ def resume_runs_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     return reset.select("run_id", "model_name", "old_status", "reason", "status", "updated_at", "finished_at")
 
 
+def run_lifecycle_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Every status change of the waiting runs as they go through all their stages, with its events."""
+    return serve_all_queues(Warehouse.scratch(spark, data_dir), now)
+
+
 def run_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle, domain and validation tags of every run."""
     tagged = tags.with_tags(*read_tables(spark, data_dir, "model_runs", "dataset_registry", "run_results"))

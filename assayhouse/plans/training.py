@@ -4,10 +4,11 @@ import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assayhouse.jobs import training as jobs
 from assayhouse.operators.training import prompts, trainer_stats
-from assayhouse.operators.training.tokens import SubwordTokenizer
+from assayhouse.operators.training.tokens import UNKNOWN_ID, SubwordTokenizer
 from assayhouse.plans import AS_OF
 from assayhouse.session import scratch_folder
 from assayhouse.sources import files
@@ -26,6 +27,8 @@ def tokenize_sft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_sft_subword(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """The same sequences by a pretrained tokenizer: by default the byte-level one in ``TOKENIZER_DIR``."""
+    if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("give a tokenizer.json as tokenizer_file, or set TOKENIZER_DIR")
     path = tokenizer_file or files.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     records = read_table(spark, data_dir, "bronze_qa")
     return jobs.tokenize_records(records, scratch_folder(spark), SubwordTokenizer.from_file(spark, path))
@@ -33,10 +36,19 @@ def tokenize_sft_subword(spark: SparkSession, data_dir: str, tokenizer_file: str
 
 def training_data_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each pending fine-tuning run with the sequences written for it, or the error that failed it."""
-    served = jobs.serve_training_queue(Warehouse.scratch(spark, data_dir), now)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    jobs.serve_training_queue(warehouse, now)
+    served = warehouse.read("training_inputs")
     return served.select("run_id", "dataset_path", "error", "next_status", "max_len", *jobs.SEQUENCE_COUNTS)
 
 
+def tokenize_by_model(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The training queue's sequences, each in the saved vocabulary of its runs' base model."""
+    sequences = jobs.serve_training_queue_by_model(Warehouse.scratch(spark, data_dir), now)
+    n_unknown = F.size(F.filter("input_ids", lambda token_id: token_id == UNKNOWN_ID)).alias("n_unknown")
+    return sequences.select("tokenizer_name", "dataset_path", "max_len", "line_no", "n_runs", "input_ids", n_unknown)
+
+
 def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's loss, perplexity and speed from the trainer's raw statistics."""
     return trainer_stats.training_metrics(read_table(spark, data_dir, "run_events"))

@@ -75,24 +75,24 @@ LINEAGE_COLUMNS = {
     "bronze_qa": "corrupt_record string, extra_fields map<string, string>, file_path string, line_no bigint",
     "model_runs": "request_id bigint",
     "run_results": "origin string, origin_id bigint, entry_pos int",
+    "scan_reports": "origin string, origin_id bigint",
 }
 
 # Tables that a job reads before its first write to them.
 JOB_SCHEMAS = {
-    "generated_answers": "run_id bigint, sample_id bigint, generated_answer string, failed boolean",
-    "tuned_models": """
-        model_name string, version bigint, run_id bigint, attempt bigint, n_examples bigint,
-        total_steps bigint, base_loss double, train_loss double, perplexity double, train_runtime double,
-        train_samples_per_second double, layers binary""",
+    "gate_decisions": "run_id bigint, event_ts timestamp, event_id bigint, review string",
+    "gold_cutovers": "run_id bigint, task_type string, gold_table string, cutover_at timestamp",
+    "vocabularies": "tokenizer_name string, token string, token_id int",
 }
 
 # Tables in which a newer row replaces the older one with the same key. All others are append-only.
 TABLE_KEYS = {
     "approval_gates": ("event_id",),
     "artifact_hashes": ("model_name", "rel_path"),
+    "data_audits": ("run_id",),
     "error_bursts": ("window_start",),
-    "generated_answers": ("run_id", "sample_id"),
     "inference_tables": ("run_id", "sample_id"),
+    "malformed_eval_lines": ("file_path", "line_no"),
     "model_runs": ("run_id",),
     "model_stages": ("entity_id",),
     "release_decisions": ("run_id",),

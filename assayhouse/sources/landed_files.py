@@ -5,6 +5,7 @@ a Gold export, counts as one file made of its parts. A ``*.parquet`` path holds
 """
 
 import json
+import logging
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -12,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from assayhouse.functions import json_values
-from assayhouse.functions.text import dataset_name, is_blank
+from assayhouse.functions.text import dataset_name, is_blank, null_if_empty
 from assayhouse.operators.ordering import with_position
 from assayhouse.schemas import INPUT_SCHEMAS
 from assayhouse.session import configure
 
-_SAMPLE_FIELDS = """
-    struct<sample_id: bigint, question: string, answer: string, contexts: array<string>,
-           ground_truth: string>"""
+_LOG = logging.getLogger(__name__)
+_SAMPLE_FIELDS = "struct<question: string, answer: string, contexts: array<string>, ground_truth: string>"
 
 
 def is_parquet(path: str) -> bool:
@@ -28,42 +28,38 @@ def is_parquet(path: str) -> bool:
 
 
 def read_lines(
-    spark: SparkSession,
-    path: str,
-    source_id: str | None = None,
-    batch_id: str | None = None,
-    numbered: bool = True,
+    spark: SparkSession, path: str, source_id: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
-    """JSON Lines files as a ``dataset_lines`` table.
-
-    Blank and malformed lines are kept. Numbering the lines of text files takes a sort; without ``numbered``,
-    reading is one pass and ``line_no`` is null.
-    """
+    """JSON Lines files as a ``dataset_lines`` table. Blank and malformed lines are kept."""
     if is_parquet(path):
         lines = _read_parquet(spark, "dataset_lines", path)
     else:
-        lines = as_lines(scan_text(configure(spark).read, path), numbered)
+        lines = as_lines(scan_text(configure(spark).read, str(path)))
     return with_lineage(lines, source_id, batch_id)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """Physical lines with the file and block they come from. Only a line feed ends a line."""
-    return reader.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+    return located(reader.text(paths, lineSep="\n", recursiveFileLookup=True), F.col("value"))
+
+
+def located(scan: DataFrame, line: Column) -> DataFrame:
+    """Each row of a file scan as a ``raw_line``, with what ``as_lines`` needs to number it."""
+    return scan.select(
         F.regexp_replace(_plain_path(), r"(\.jsonl)/[^/]+\z", "$1").alias("file_path"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("raw_line"),
+        line.alias("raw_line"),
     )
 
 
-def as_lines(scanned: DataFrame, numbered: bool) -> DataFrame:
-    """Complete scanned text: the source is the file's name and the batch its UTC landing time."""
-    if numbered:
-        indexed = scanned.withColumn("index", F.monotonically_increasing_id())
-        scanned = with_position(indexed, ["file_path"], ["block", "index"], "line_no")
-    return scanned.select(
+def as_lines(scanned: DataFrame) -> DataFrame:
+    """Number scanned lines. The source is the file's name and the batch its UTC landing time."""
+    if "index" not in scanned.columns:
+        scanned = with_scan_order(scanned)
+    return with_position(scanned, ["file_path"], ["block", "index"], "line_no").select(
         "file_path",
-        "line_no" if numbered else F.lit(None).cast("bigint").alias("line_no"),
+        "line_no",
         dataset_name("file_path").alias("source_id"),
         F.date_format("landed_at", "yyyyMMddHHmmss").alias("batch_id"),
         "landed_at",
@@ -71,6 +67,11 @@ def as_lines(scanned: DataFrame, numbered: bool) -> DataFrame:
     )
 
 
+def with_scan_order(scanned: DataFrame) -> DataFrame:
+    """Record the order of the lines in each block, before anything can shuffle them."""
+    return scanned.withColumn("index", F.monotonically_increasing_id())
+
+
 def with_lineage(lines: DataFrame, source_id: str | None, batch_id: str | None) -> DataFrame:
     """Override the source and batch of all lines, where given."""
     given = {"source_id": source_id, "batch_id": batch_id}
@@ -78,27 +79,45 @@ def with_lineage(lines: DataFrame, source_id: str | None, batch_id: str | None)
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    """Evaluation files as an ``eval_samples`` table, one row per line that is a JSON object.
-
-    A sample without a ``sample_id`` of its own gets a stable one from its file and line.
-    """
+    """Evaluation files as an ``eval_samples`` table. Malformed lines are left out, with a warning."""
     if is_parquet(path):
         return _read_parquet(spark, "eval_samples", path)
+    lines = read_lines(spark, path)
+    warn_of_malformed(malformed_lines(lines))
+    return as_samples(lines)
+
+
+def as_samples(lines: DataFrame) -> DataFrame:
+    """One sample per line that is a JSON object. Its id comes from file and line, whatever the file says."""
     records = json_values.objects(F.array("raw_line"))
     typed = F.transform(records, lambda record: F.try_variant_get(record, "$", _SAMPLE_FIELDS))
-    samples = read_lines(spark, path).select("file_path", "line_no", F.inline(typed))
-    sample_id = F.coalesce("sample_id", F.xxhash64("file_path", "line_no")).alias("sample_id")
-    return samples.select(sample_id, "file_path", "question", "answer", "contexts", "ground_truth")
+    return lines.select(F.xxhash64("file_path", "line_no").alias("sample_id"), "file_path", F.inline(typed))
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor a JSON object."""
+    is_malformed = ~is_blank("raw_line") & json_values.parse_object("raw_line").isNull()
+    return lines.where(is_malformed).select("file_path", "line_no", "raw_line")
+
+
+def warn_of_malformed(malformed: DataFrame) -> None:
+    """Log how many lines there are, if any, and where the first one is."""
+    n_lines, first = malformed.agg(F.count("*"), F.min(F.struct("file_path", "line_no"))).first()
+    if n_lines:
+        _LOG.warning("left out %d malformed evaluation line(s), the first at %s:%d", n_lines, *first)
 
 
 def read_run_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Files with one JSON request per line as a ``run_requests`` table."""
+    """Files with one JSON request per line as a ``run_requests`` table.
+
+    The lines of a file count as received a microsecond apart, so that their runs are numbered in that order.
+    """
     if is_parquet(path):
         return _read_parquet(spark, "run_requests", path)
     lines = read_lines(spark, path).where(~is_blank("raw_line"))
     return lines.select(
         F.xxhash64("file_path", "line_no", "raw_line").alias("request_id"),
-        F.col("landed_at").alias("received_at"),
+        F.timestamp_add("MICROSECOND", "line_no", "landed_at").alias("received_at"),
         F.lit("run").alias("request_kind"),
         F.col("raw_line").alias("body"),
     )
@@ -120,6 +139,31 @@ def read_experiments(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_tool_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<run id>/<tool>[-<check>].json[l]`` under a folder, as tool reports that have no id yet.
+
+    A file that is written again counts as a new report. One without any byte is taken as not written yet, so
+    a report of no issues is a blank line.
+    """
+    reader = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True)
+    name = r"/([0-9]+)/([a-z]+)(?:-(\w+))?\.jsonl?\z"
+    run_id, tool, check = (F.regexp_extract("path", name, group) for group in (1, 2, 3))
+    return (
+        reader.load(str(folder))
+        .where(F.col("path").rlike(name))
+        .select(
+            run_id.cast("bigint").alias("run_id"),
+            tool.alias("tool"),
+            null_if_empty(check).alias("check_name"),
+            F.lit("ok").alias("outcome"),
+            F.col("modificationTime").alias("reported_at"),
+            F.col("content").cast("string").alias("body"),
+            F.lit("landed").alias("origin"),
+            F.xxhash64("path", "modificationTime", "content").alias("origin_id"),
+        )
+    )
+
+
 def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
     return configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(str(path))
 

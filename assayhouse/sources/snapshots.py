@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from assayhouse.schemas import DEFAULT_BRANCH, DEFAULT_CATALOG, INPUT_SCHEMAS
+from assayhouse.schemas import DEFAULT_BRANCH, DEFAULT_CATALOG, INPUT_SCHEMAS, TEXT_COLUMNS
 from assayhouse.session import literal_rows, run_together
 from assayhouse.sources import files
 from assayhouse.sources.exports import write_json_lines
@@ -26,6 +26,14 @@ def snapshot_id_at(moment: datetime) -> str:
     return f"snapshot-{moment.astimezone(UTC):%Y%m%d%H%M%S}"
 
 
+def fields_for(role: str) -> list[Column]:
+    """A Gold row as a training example, or as an evaluation sample whose ground truth is its answer."""
+    question, answer, context = map(F.col, TEXT_COLUMNS)
+    if role == "train":
+        return [question, answer, context]
+    return [question, answer, F.array(context).alias("contexts"), answer.alias("ground_truth")]
+
+
 @dataclass(frozen=True)
 class GoldTable:
     """The snapshots of one table under ``root``.
@@ -116,13 +124,10 @@ class GoldTable:
 
     def _export(self, gold_path: str, folder: str) -> tuple[str, str]:
         rows = self._scan(gold_path)
-        samples = rows.select(
-            "question", "answer", F.array("context").alias("contexts"), F.col("answer").alias("ground_truth")
-        )
         training_path, evaluation_path = files.join(folder, "train.jsonl"), files.join(folder, "eval.jsonl")
         run_together(
             rows.sparkSession,
             lambda: write_json_lines(rows, training_path),
-            lambda: write_json_lines(samples, evaluation_path),
+            lambda: write_json_lines(rows.select(fields_for("eval")), evaluation_path),
         )
         return training_path, evaluation_path

@@ -29,7 +29,7 @@ def start_bronze_ingest(
         arriving = landed_files.scan_text(streams.stream_reader(bronze.spark, max_files), source_path)
 
     def append(batch: DataFrame, number: int) -> None:
-        lines = batch if is_table else landed_files.as_lines(batch, numbered=True)
+        lines = batch if is_table else landed_files.as_lines(batch)
         rows = bronze_rows(landed_files.with_lineage(lines, source_id, None))
         # A new checkpoint has a new id, so its batch numbers are not mistaken for those of an earlier one.
         stream_id = files.read_json(bronze.spark, files.join(checkpoint_folder, "metadata"))["id"]

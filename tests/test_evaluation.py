@@ -14,6 +14,7 @@ from assayhouse.operators.inference import python_model
 from assayhouse.operators.runs.results import quality_gate
 from assayhouse.plans import evaluation as plans
 from assayhouse.scoring import QUALITY_METRICS
+from assayhouse.sources.warehouse import read_tables
 from tests import brute_force
 from tests.support import NOW, dicts, results_of, stopped_at_commit, table, text_under, values, warehouse_of
 
@@ -182,9 +183,9 @@ def test_a_samples_own_labels_never_reach_its_predictions(spark, tmp_path):
     assert values(scored, "context_pos", "predicted") == [(1, False), (2, True)]
 
 
-def test_the_likelihood_judge_equals_its_formula(spark):
+def test_the_unigram_judge_equals_its_formula(spark):
     samples = table(spark, "eval_samples", *ODD_SAMPLES)
-    judge = model_judge.LikelihoodJudge.fit(samples)
+    judge = model_judge.UnigramJudge.fit(samples)
     texts = [
         text
         for row in ODD_SAMPLES
@@ -193,12 +194,9 @@ def test_the_likelihood_judge_equals_its_formula(spark):
     corpus = [term for text in texts for term in brute_force.terms(text)]
 
     def supports(evidence, claim):
-        known, weight = brute_force.terms(evidence), judge.evidence_weight
-        lifts = (
-            (term in known) / max(len(known), 1) * len(corpus) / corpus.count(term)
-            for term in brute_force.terms(claim)
-        )
-        return math.prod(weight * lift + 1 - weight for lift in lifts) > 1
+        weights = {term: math.log((len(corpus) + 2) / (corpus.count(term) + 1)) for term in brute_force.terms(claim)}
+        found = sum(weight for term, weight in weights.items() if term in brute_force.terms(evidence))
+        return found >= judge.min_coverage * sum(weights.values()) > 0
 
     for row, given in zip(dicts(model_judge.judge_samples(samples, judge)), ODD_SAMPLES, strict=True):
         contexts = given["contexts"] or []
@@ -213,12 +211,31 @@ def test_the_likelihood_judge_equals_its_formula(spark):
         assert len(row["derived_vecs"]) == len(row["derived_questions"]) == len(row["answer_verdicts"])
 
 
-def test_the_likelihood_judge_agrees_with_recorded_verdicts_it_never_saw(spark, data_dir):
+def test_the_unigram_judge_agrees_with_recorded_verdicts_it_never_saw(spark, data_dir):
     judged = dict(values(plans.judge_with_language_model(spark, data_dir), "sample_id", "context_verdicts"))
     recorded = values(plans.learn_context_judge(spark, data_dir), "sample_id", "context_pos", "label")
     assert sum(judged[sample][place - 1] == label for sample, place, label in recorded) / len(recorded) > 0.8
 
 
+def test_a_saved_judge_is_right_on_held_out_statements_whatever_else_is_judged(spark, data_dir, tmp_path):
+    samples, replies = read_tables(spark, data_dir, "eval_samples", "judge_outputs")
+    seen, held_out = (samples.where(f"sample_id % 2 = {half}") for half in (0, 1))
+    model_judge.UnigramJudge.fit(seen).calibrated(seen, replies).save(str(tmp_path))
+    judge = model_judge.UnigramJudge.load(spark, str(tmp_path))
+    claims = ODD_SAMPLES[0] | {"sample_id": -1, "answer": "Otters sleep on the moon. Otters sleep in kelp."}
+    alone = table(spark, "eval_samples", claims)
+    assert values(model_judge.judge_samples(alone, judge), "answer_verdicts") == [[False, True]]
+
+    together = model_judge.judge_samples(held_out.unionByName(alone), judge)
+    judged = dict(values(together, "sample_id", "answer_verdicts"))
+    assert judged[-1] == [False, True]
+    recorded = values(replies.where("model_answer IS NULL"), "sample_id", "answer_verdicts")
+    pairs = [pair for sample, labels in recorded for pair in zip(judged.get(sample, []), labels or [])]
+    for label in (False, True):
+        verdicts = [verdict for verdict, own in pairs if own is label]
+        assert verdicts.count(label) > 0.6 * len(verdicts) > 10
+
+
 def test_a_prompted_judge_asks_its_models_and_survives_their_failures(spark):
     def reply(prompt):
         instruction, _, body = prompt.partition("\n\n")

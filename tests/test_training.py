@@ -95,6 +95,7 @@ def test_the_training_queue_is_served_once_and_failures_stay_alone(spark, tmp_pa
     ]
     inputs = dicts(warehouse.read("training_inputs"))
     assert [(row["origin"], row["dataset_id"]) for row in inputs[:2]] == [("registry", 1)] * 2
+    assert warehouse.read("run_events").where("event_type = 'status.set'").count() == 2 + 3 * 2
     folder = inputs[0]["sequence_folder"]
     assert WordTokenizer.load(spark, folder).vocabulary == ["###", "Answer:", "Question:", "a", "q"]
     sequences = spark.read.parquet(f"{folder}/sequences.parquet")
