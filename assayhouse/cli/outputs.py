@@ -79,6 +79,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
     required("--source", "the folder in which Parquet files, or JSON Lines files for Bronze, arrive"),
     WAREHOUSE,
     option("--every", "keep running with this interval, such as '1 minute' (default: stop once caught up)"),
+    option("--max-lateness", "for routing and error-bursts: forget events after this long, such as '14 days'"),
     _SUBSCRIPTIONS,
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -90,6 +91,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         table, start = _STREAMS[args.name]
         if args.name == "routing":
             start = partial(start, subscriptions=load_subscriptions(args.subscriptions))
+        if args.name in ("routing", "error-bursts"):
+            start = partial(start, max_lateness=args.max_lateness)
         running = start(read_stream(spark, table, args.source), warehouse, every=args.every)
     running.awaitTermination()
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import first_label, translate
 from assayhouse.functions.numbers import seconds_between
-from assayhouse.operators.keyed import latest
+from assayhouse.operators.keyed import latest, lookup
 from assayhouse.operators.ordering import OrderedRows
 from assayhouse.operators.runs.results import metric_columns
 from assayhouse.operators.runs.state import is_event
@@ -79,3 +79,21 @@ def approval_waits(at_gate: DataFrame) -> DataFrame:
         F.col("decision.event_ts").alias("decided_at"),
         seconds_between("event_ts", "decision.event_ts").alias("wait_seconds"),
     )
+
+
+def changed_gates(new_events: DataFrame, decisions: DataFrame, gates: DataFrame) -> DataFrame:
+    """The gates that new events open or can change, matched against all ``decisions``, new ones included.
+
+    A stored gate is matched again only if a new decision could come before the one it has. No decision from
+    before a run's first new event can answer any of them, so the rest of the history is left alone.
+    """
+    decided_at = F.when(F.isnotnull("review"), F.col("event_ts"))
+    spans = new_events.groupBy("run_id").agg(
+        F.min("event_ts").alias("since"), F.min(decided_at).alias("first"), F.max(decided_at).alias("last")
+    )
+    reopened = lookup(gates, spans, ["run_id"], "inner").where(
+        "passed_at <= last AND (decided_at IS NULL OR decided_at >= first)"
+    )
+    passes = reopened.select("run_id", F.col("passed_at").alias("event_ts"), "event_id")
+    recent = lookup(decisions, spans, ["run_id"], "inner").where("event_ts >= since").select(new_events.columns)
+    return approval_waits(new_events.union(recent).unionByName(passes, allowMissingColumns=True))

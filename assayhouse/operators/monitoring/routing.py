@@ -1,10 +1,8 @@
 """Delivery of run events to their subscribers. Everything here works on a batch or a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +17,8 @@ def distinct_events(events: DataFrame, max_lateness: str | None = None) -> DataF
     """
     if not events.isStreaming:
         return events.dropDuplicates(["event_id"])
-    # Streams deduplicate only after the shuffle, so a flood of copies is thinned out inside each task first.
-    thinned = events.mapInArrow(_drop_nearby_copies, events.schema)
-    if max_lateness:
-        thinned = thinned.withWatermark("event_ts", max_lateness)
-    return thinned.dropDuplicates(["event_id", "event_ts"])
+    bounded = events.withWatermark("event_ts", max_lateness) if max_lateness else events
+    return bounded.dropDuplicates(["event_id", "event_ts"])
 
 
 def route_events(
@@ -51,8 +46,3 @@ def replay_events(
 def _matches(rule: Subscription) -> Column:
     has_type = F.col("event_type") == rule.event_type
     return has_type if rule.task_type is None else has_type & (F.col("task_type") == rule.task_type)
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])

@@ -57,7 +57,7 @@ def evaluation_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mean metrics and weighted score, as kept from the stream of the judge's replies."""
     replies, warehouse = _open(spark, data_dir, "judge_outputs")
     scores.start_run_scores(replies, warehouse).awaitTermination()
-    return warehouse.read("run_scores")
+    return warehouse.read("run_scores").select(*scores.SCORE_COLUMNS)
 
 
 def _open(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Warehouse]:

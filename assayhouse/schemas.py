@@ -80,6 +80,9 @@ LINEAGE_COLUMNS = {
 
 # Tables that a job reads before its first write to them.
 JOB_SCHEMAS = {
+    "approval_gates": """
+        event_id bigint, run_id bigint, passed_at timestamp, review string, decided_at timestamp,
+        wait_seconds double""",
     "gate_decisions": "run_id bigint, event_ts timestamp, event_id bigint, review string",
     "gold_cutovers": "run_id bigint, task_type string, gold_table string, cutover_at timestamp",
     "vocabularies": "tokenizer_name string, token string, token_id int",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from assayhouse.operators.lakehouse.landing import bronze_rows
-from assayhouse.sources import files, landed_files, streams
+from assayhouse.sources import landed_files, streams
 from assayhouse.sources.warehouse import Warehouse
-from assayhouse.streaming.runtime import writer
+from assayhouse.streaming.runtime import BatchId, for_each_batch
 
 
 def start_bronze_ingest(
@@ -28,11 +28,8 @@ def start_bronze_ingest(
     else:
         arriving = landed_files.scan_text(streams.stream_reader(bronze.spark, max_files), source_path)
 
-    def append(batch: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, batch_id: BatchId) -> None:
         lines = batch if is_table else landed_files.as_lines(batch)
-        rows = bronze_rows(landed_files.with_lineage(lines, source_id, None))
-        # A new checkpoint has a new id, so its batch numbers are not mistaken for those of an earlier one.
-        stream_id = files.read_json(bronze.spark, files.join(checkpoint_folder, "metadata"))["id"]
-        bronze.append(rows, stream_batch=(stream_id, number))
+        bronze.append(bronze_rows(landed_files.with_lineage(lines, source_id, None)), batch_id)
 
-    return writer(arriving, checkpoint_folder, every).foreachBatch(append).start()
+    return for_each_batch(arriving, checkpoint_folder, every, append)

@@ -9,7 +9,7 @@ from assayhouse.declarations import Subscription
 from assayhouse.operators.monitoring import alerts, releases, routing
 from assayhouse.operators.runs.state import run_state
 from assayhouse.sources.warehouse import Warehouse
-from assayhouse.streaming.runtime import extend_history, for_each_change, writer
+from assayhouse.streaming.runtime import for_each_change, near, writer
 
 _DELIVERIES = "event_id bigint, subscription string, run_id bigint, event_type string, event_ts timestamp"
 
@@ -48,8 +48,11 @@ def start_release_opening(
     table = warehouse.table("releases")
 
     def open_new(batch: DataFrame) -> None:
-        runs = warehouse.read("model_runs").select("run_id", "model_name", "task_type")
-        table.append(table.missing(releases.opened_releases(batch), ["run_id"]).join(runs, "run_id", "left"))
+        nearby, opened = near(batch), releases.opened_releases(batch)
+        if table.exists():
+            opened = opened.join(table.read().where(nearby), "run_id", "left_anti")
+        runs = warehouse.read("model_runs").where(nearby).select("run_id", "model_name", "task_type")
+        table.append(opened.join(runs, "run_id", "left"))
 
     return for_each_change(
         releases.creation_events(events), warehouse.path("checkpoints", "releases"), every, open_new
@@ -58,10 +61,13 @@ def start_release_opening(
 
 def start_approval_waits(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``approval_gates`` current. A decision that arrives late corrects the gates that it answers."""
-    history, gates = warehouse.table("gate_events"), warehouse.table("approval_gates")
+    decisions, gates = warehouse.table("gate_decisions"), warehouse.table("approval_gates")
 
     def rematch(batch: DataFrame) -> None:
-        gates.upsert(releases.approval_waits(extend_history(history, batch)))
+        nearby = near(batch)
+        decisions.append(batch.where("review IS NOT NULL"))
+        stored_gates = gates.read().where(nearby)
+        gates.upsert(releases.changed_gates(batch, decisions.read().where(nearby), stored_gates))
 
     checkpoint_folder = warehouse.path("checkpoints", "approval_gates")
     return for_each_change(releases.gate_events(events), checkpoint_folder, every, rematch)

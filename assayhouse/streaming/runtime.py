@@ -1,13 +1,16 @@
-"""What the streaming jobs share: triggers, checkpoints, and per-run history kept in a stored table."""
+"""What the streaming jobs share: triggers, checkpoints, and cheap lookups in stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from assayhouse.operators.keyed import lookup
-from assayhouse.sources.stored_table import StoredTable
+from assayhouse.sources import files
+
+# A stream's id and the number of one of its micro-batches.
+BatchId = tuple[str, int]
+_RANGE_BITS, _MAX_RANGES = 12, 64
 
 
 def writer(stream: DataFrame, checkpoint_folder: str, every: str | None) -> DataStreamWriter:
@@ -24,14 +27,26 @@ def for_each_change(
     return changes.foreachBatch(lambda batch, _: handle(batch)).start()
 
 
-def extend_history(history: StoredTable, batch: DataFrame) -> DataFrame:
-    """Append a micro-batch to ``history``, and return all stored rows of the runs that it touches.
+def for_each_batch(
+    stream: DataFrame, checkpoint_folder: str, every: str | None, handle: Callable[[DataFrame, BatchId], object]
+) -> StreamingQuery:
+    """Hand each micro-batch to ``handle`` with an id by which a stored table can recognise its replay."""
+
+    def identified(batch: DataFrame, number: int) -> None:
+        # A new checkpoint has a new id, so its batch numbers are not mistaken for those of an earlier one.
+        stream_id = files.read_json(batch.sparkSession, files.join(checkpoint_folder, "metadata"))["id"]
+        handle(batch, (stream_id, number))
+
+    return writer(stream, checkpoint_folder, every).foreachBatch(identified).start()
+
+
+def near(batch: DataFrame, ids: Sequence[str] = ("run_id",)) -> Column:
+    """A filter that keeps at least the rows with a micro-batch's ``ids``, and that Parquet scans can skip by.
 
-    Keeping such state in a table, not under one state-store key per run, lets a run of any size spread over
-    the cluster. A replayed batch is appended again, so callers must ignore repeats.
+    It is a few narrow ranges, so a late row adds its own neighbourhood and not all that lies in between. A
+    batch that is scattered over more ranges than that would touch most files anyway, and gets no filter.
     """
-    touched = history.append(batch).select("run_id")
-    # Run ids grow with time, so this range lets the scan skip older segments by their Parquet statistics.
-    lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
-    in_range = history.read().where(F.col("run_id").between(lowest, highest))
-    return lookup(in_range, touched.distinct(), ["run_id"], "left_semi")
+    bounds = (F.format_string(f"{name} BETWEEN %d AND %d", F.min(name), F.max(name)) for name in ids)
+    blocks = batch.dropna(subset=ids).groupBy(*(F.shiftright(name, _RANGE_BITS) for name in ids))
+    ranges = [row.range for row in blocks.agg(F.concat_ws(" AND ", *bounds).alias("range")).take(_MAX_RANGES + 1)]
+    return F.lit(True) if len(ranges) > _MAX_RANGES else F.expr(" OR ".join(["false", *ranges]))

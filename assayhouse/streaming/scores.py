@@ -1,28 +1,60 @@
 """Run scores that follow the judge's replies as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assayhouse.functions.numbers import finite_or_zero
 from assayhouse.operators.evaluation import metrics
-from assayhouse.scoring import quality_score
+from assayhouse.operators.keyed import latest
+from assayhouse.scoring import QUALITY_METRICS, quality_score
+from assayhouse.session import checkpoint
 from assayhouse.sources.warehouse import Warehouse
-from assayhouse.streaming.runtime import extend_history, for_each_change
+from assayhouse.streaming.runtime import BatchId, for_each_batch, near
+
+SCORE_COLUMNS = ("run_id", "n_samples", *QUALITY_METRICS, "ml_score")
+# Decimal sums are exact, so taking a score out again leaves no trace of it.
+_EXACT = "decimal(36, 18)"
 
 
 def start_run_scores(replies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each run's mean metrics and ``ml_score`` current in ``run_scores``.
 
-    A retry must take its earlier reply out of the mean, which a running sum cannot do. So each reply is kept
-    as four numbers, and the runs that a micro-batch touches are averaged anew.
+    The table also holds each run's sums and counts. A micro-batch adds its replies to them and subtracts the
+    ones that these replace, which it looks up in ``reply_scores``, so it never reads a run's whole history.
     """
     history, run_scores = warehouse.table("reply_scores"), warehouse.table("run_scores")
 
-    def rescore(batch: DataFrame) -> None:
-        latest = metrics.latest_scores(extend_history(history, batch))
-        means = latest.groupBy("run_id").agg(F.count("*").alias("n_samples"), *metrics.zeroed_means())
-        enabled = metrics.apply_run_flags(means, warehouse.read("model_runs"))
-        run_scores.upsert(enabled.withColumn("ml_score", quality_score()))
+    def rescore(batch: DataFrame, batch_id: BatchId) -> None:
+        arrived = checkpoint(latest(batch, metrics.SAMPLE_KEY, ["judgement_id"]))
+        known = history.read().where(near(arrived, metrics.SAMPLE_KEY)) if history.exists() else arrived.limit(0)
+        earlier = known.groupBy(*metrics.SAMPLE_KEY).agg(F.max_by(F.struct("*"), "judgement_id").alias("old"))
+        newer = arrived.join(earlier, list(metrics.SAMPLE_KEY), "left").where(
+            F.isnull("old") | (F.col("judgement_id") > F.col("old.judgement_id"))
+        )
+        changes, near_runs = newer.select("run_id", *_differences()), near(arrived)
+        if run_scores.exists():
+            stored = run_scores.read().where(near_runs).select(changes.columns)
+            changes = changes.union(stored.join(newer.select("run_id").distinct(), "run_id", "left_semi"))
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in changes.drop("run_id").dtypes)
+        means = {name: F.try_divide(F.col(f"sum_{name}").cast("double"), f"n_{name}") for name in QUALITY_METRICS}
+        totals = changes.groupBy("run_id").agg(*sums).withColumns(means)
+        enabled = metrics.apply_run_flags(totals, warehouse.read("model_runs").where(near_runs))
+        # In this order, a replay finds the totals either applied already or still due against the same history.
+        run_scores.append(enabled.withColumn("ml_score", quality_score()), batch_id)
+        history.append(newer.drop("old"), batch_id)
 
     checkpoint_folder = warehouse.path("checkpoints", "run_scores")
-    return for_each_change(metrics.score_replies(replies), checkpoint_folder, every, rescore)
+    return for_each_batch(metrics.score_replies(replies), checkpoint_folder, every, rescore)
+
+
+def _differences() -> list[Column]:
+    """What a reply changes in its run's totals, given the ``old`` reply that it replaces, if any."""
+    differences = [F.isnull("old").cast("bigint").alias("n_samples")]
+    for name in QUALITY_METRICS:
+        new, old = (finite_or_zero(column).cast(_EXACT) for column in (name, f"old.{name}"))
+        differences += [
+            (F.zeroifnull(new) - F.zeroifnull(old)).cast(_EXACT).alias(f"sum_{name}"),
+            (new.isNotNull().cast("bigint") - old.isNotNull().cast("bigint")).alias(f"n_{name}"),
+        ]
+    return differences

@@ -6,13 +6,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from assayhouse.declarations import Subscription, load_subscriptions
 from assayhouse.operators.monitoring import routing
 from assayhouse.plans import sql
+from assayhouse.session import literal_rows
 from assayhouse.sources.streams import read_stream
 from assayhouse.sources.warehouse import Warehouse
 from assayhouse.streaming import bronze, run_events, scores
+from assayhouse.streaming.runtime import near
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -78,7 +81,20 @@ def test_stored_state_equals_the_batch_result(
         return start(read_stream(spark, source, str(inbox)), warehouse)
 
     deliver_with_stops(shuffled_parts(data_dir, source), inbox, warehouse, restart, stored_table)
-    assert_matches_sql(warehouse.read(stored_table), name, data_dir)
+    columns = run_sql(data_dir, sql.statement(name)).column_names
+    assert_matches_sql(warehouse.read(stored_table).select(columns), name, data_dir)
+
+
+def test_a_small_late_batch_scans_little_of_a_large_history(spark, warehouse):
+    # A third of the replies belong to one run.
+    run_id = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("run_id")
+    history = warehouse.table("reply_scores")
+    history.append(spark.range(2_000_000, numPartitions=1).select(run_id, F.col("id").alias("sample_id")))
+    late = literal_rows(spark, [(1, 1), (7, 900_000), (1_999_999, 1_999_999)], "run_id long, sample_id long")
+    looked_up = history.read().where(near(late, late.columns))
+    assert looked_up.collect() == late.collect()
+    scan = looked_up._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2_000_000 / 20
 
 
 def test_each_subscription_gets_each_event_once(spark, data_dir, warehouse, inbox):
