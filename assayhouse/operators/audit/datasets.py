@@ -6,6 +6,7 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,8 +24,6 @@ from assayhouse.scoring import UNKNOWN_SCORE, is_enabled
 PII_WEIGHT, INTEGRITY_WEIGHT = 0.6, 0.4
 DATA_AUDIT_COLUMNS = ("outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning")
 FINGERPRINT_DIGITS = 16
-# A block holds at most 2^8 consecutive lines.
-_BLOCK_BITS = 8
 _REQUIRED_FIELDS = ("question", "answer")
 _FINGERPRINTS = pa.schema(
     {"file_path": pa.string(), "n_lines": pa.int64(), "n_bytes": pa.int64(), "fingerprint": pa.string()}
@@ -90,16 +89,12 @@ def with_data_audit(runs: DataFrame, lines: DataFrame) -> DataFrame:
 def fingerprint_files(lines: DataFrame) -> DataFrame:
     """The start of the SHA-256 of each file's bytes, as ``sha256sum`` would give it.
 
-    Lines are ordered and joined into blocks in parallel. SHA-256 itself cannot be split, so a file's blocks
-    then stream through one task in order, which needs constant memory whatever the size of the file.
+    One shuffle sorts the lines by file. SHA-256 cannot be split, so a file's lines then stream through one
+    task in order, which needs constant memory whatever the size of the file.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
-    blocks = lines.groupBy("file_path", F.shiftright("line_no", _BLOCK_BITS).alias("block")).agg(
-        F.count("*").alias("n_lines"),
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("content"),
-    )
-    ordered = blocks.repartition("file_path").sortWithinPartitions("file_path", "block")
-    return ordered.drop("block").mapInArrow(_hash_sorted_blocks, from_arrow_schema(_FINGERPRINTS))
+    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    contents = ordered.select("file_path", F.concat("raw_line", F.lit("\n")).cast("binary").alias("content"))
+    return contents.mapInArrow(_hash_sorted_lines, from_arrow_schema(_FINGERPRINTS))
 
 
 def _tally_lines(lines: DataFrame) -> DataFrame:
@@ -122,18 +117,25 @@ def _tally_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _hash_sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = chain.from_iterable(batch.to_pylist() for batch in batches)
-    rows = (_hash_file(path, own) for path, own in groupby(blocks, itemgetter("file_path")))
+def _hash_sorted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = chain.from_iterable(map(_runs_of_lines, batches))
+    rows = (_hash_file(path, own) for path, own in groupby(runs, itemgetter(0)))
     while finished := list(islice(rows, 10_000)):
         yield pa.RecordBatch.from_pylist(finished, _FINGERPRINTS)
 
 
-def _hash_file(path: str, blocks: Iterator[dict]) -> dict:
+def _runs_of_lines(batch: pa.RecordBatch) -> Iterator[tuple[str, int, bytes]]:
+    """The path, line count and joined bytes of each file in a batch."""
+    paths = pc.run_end_encode(batch["file_path"])
+    lines = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
+    return zip(*(column.to_pylist() for column in (paths.values, lines.value_lengths(), pc.binary_join(lines, b""))))
+
+
+def _hash_file(path: str, runs: Iterator[tuple[str, int, bytes]]) -> dict:
     digest, n_lines, n_bytes = hashlib.sha256(), 0, 0
-    for block in blocks:
-        digest.update(block["content"])
-        n_lines += block["n_lines"]
-        n_bytes += len(block["content"])
+    for _, count, content in runs:
+        digest.update(content)
+        n_lines += count
+        n_bytes += len(content)
     fingerprint = digest.hexdigest()[:FINGERPRINT_DIGITS]
     return {"file_path": path, "n_lines": n_lines, "n_bytes": n_bytes, "fingerprint": fingerprint}

@@ -9,29 +9,43 @@ from assayhouse.operators.keyed import lookup
 from assayhouse.operators.ordering import OrderedRows
 from assayhouse.operators.runs.state import is_event
 from assayhouse.schemas import EVENT_ORDER
+from assayhouse.session import materialize
 
 TAIL_LENGTHS = (2000, 3000)
+_LOG_ORDER = ("run_id", *EVENT_ORDER)
 
 
 def ordered_logs(events: DataFrame) -> DataFrame:
-    """Each message once, as ``text`` with its line feed, and the ``char_offset`` at which it starts."""
+    """Each message once, as ``text`` with its line feed, in order of run, time and id.
+
+    The texts move once: the copies of an event meet in its range, so dropping them needs no second shuffle.
+    """
     messages = events.where(is_event("log.appended") & F.isnotnull("message")).select(
-        "run_id", *EVENT_ORDER, F.concat("message", F.lit("\n")).alias("text")
+        *_LOG_ORDER, F.concat("message", F.lit("\n")).alias("text")
     )
-    ordered = OrderedRows.of(messages.distinct(), ["run_id"], EVENT_ORDER)
-    logs = ordered.with_sum_before("char_offset", F.length("text")).rows()
-    return logs.sortWithinPartitions("run_id", "char_offset")
+    return messages.repartitionByRange(*_LOG_ORDER).distinct().sortWithinPartitions(*_LOG_ORDER)
 
 
 def log_tails(logs: DataFrame, lengths: Sequence[int] = TAIL_LENGTHS) -> DataFrame:
-    """Per run: the size of its whole log, and its last characters for each of ``lengths``."""
-    longest = max(lengths)
-    char_end = F.col("char_offset") + F.length("text")
-    sizes = logs.groupBy("run_id").agg(F.count("*").alias("n_messages"), F.max(char_end).alias("n_chars"))
-    # Every message has at least its line feed, so at most ``longest`` of them are gathered per run.
-    last_messages = lookup(logs, sizes, ["run_id"], "inner").where(char_end > F.col("n_chars") - longest)
-    pieces = F.collect_list(F.struct("char_offset", F.right("text", F.lit(longest)).alias("text")))
-    tails = last_messages.groupBy(*sizes.columns).agg(
-        F.array_join(F.sort_array(pieces)["text"], "").alias("tail")
+    """Per run: the size of its whole log, and its last characters for each of ``lengths``.
+
+    Where a tail begins is found from ids and lengths alone, so only the messages inside it are gathered.
+    """
+    longest, place = max(lengths), F.struct(*EVENT_ORDER)
+    sizes = logs.select(*_LOG_ORDER, F.length("text").alias("size"))
+    backwards = OrderedRows.of(sizes, ["run_id"], [F.desc(name) for name in EVENT_ORDER])
+    summaries = (
+        backwards.with_sum_before("chars_after", "size")
+        .rows()
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.sum("size").alias("n_chars"),
+            F.min(F.when(F.col("chars_after") < longest, place)).alias("tail_start"),
+        )
     )
-    return tails.select(*sizes.columns, *(F.right("tail", F.lit(n)).alias(f"tail_{n}") for n in lengths))
+    # Every message has at least its line feed, so at most ``longest`` of them are gathered per run.
+    last_messages = lookup(logs, materialize(summaries), ["run_id"], "inner").where(place >= F.col("tail_start"))
+    pieces = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, F.right("text", F.lit(longest)).alias("text"))))
+    tails = (F.right(F.array_join(pieces["text"], ""), F.lit(n)).alias(f"tail_{n}") for n in lengths)
+    return last_messages.groupBy("run_id", "n_messages", "n_chars").agg(*tails)

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from assayhouse.operators.evaluation.metrics import score_runs
+from assayhouse.operators.runs.logs import ordered_logs
 from assayhouse.plans.index import all_queries
-from assayhouse.sources.warehouse import read_table
+from assayhouse.sources.warehouse import read_table, read_tables
 from tests.support import executed_plan, session_settings
 
 MAP_ONLY = [
@@ -52,3 +54,18 @@ def test_costly_work_is_done_once_and_only_when_asked_for(plan_of):
     assert integrity.count("parseJson") == 1
     assert "regexp_extract_all" not in integrity
     assert plan_of("blend_dynamic_scores").count("scan_reports.parquet") == 1
+
+
+def test_logs_and_fingerprints_shuffle_their_texts_once(spark, data_dir, plan_of):
+    assert executed_plan(ordered_logs(read_table(spark, data_dir, "run_events"))).count("Exchange") == 1
+    assert plan_of("dataset_fingerprint").count("Exchange") == 1
+
+
+def test_probes_parse_only_the_files_of_audited_runs(plan_of):
+    _, below_parsing = plan_of("run_probes").split("parseJson", 1)
+    assert below_parsing.index("LeftSemi") < below_parsing.index("dataset_lines.parquet")
+
+
+def test_replies_become_scores_before_any_shuffle(spark, data_dir, plan_of):
+    plan = executed_plan(score_runs(*read_tables(spark, data_dir, "judge_outputs", "model_runs")))
+    assert "Exchange" not in plan[plan.index("question_vec") : plan.index("judge_outputs.parquet")]

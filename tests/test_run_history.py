@@ -69,7 +69,8 @@ def test_a_long_log_is_stored_whole_and_in_order(spark, tmp_path, as_on_a_cluste
     ]
     stored = jobs.store_logs(warehouse_of(spark, tmp_path, run_events=events[::-1] + events[:9]))
     whole = "".join(f"{text}\n" for text in messages)
-    assert "".join(text for _, text in values(stored, "char_offset", "text")) == whole
+    in_files = values(stored, "_metadata.file_name", "_metadata.row_index", "text")
+    assert "".join(text for *_, text in in_files) == whole
     assert values(logs.log_tails(stored)) == [(1, len(messages), len(whole), whole[-2000:], whole[-3000:])]
 
 
