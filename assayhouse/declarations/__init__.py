@@ -70,6 +70,11 @@ def load_import_rules(path: str | None = None) -> list[ImportRule]:
     return [ImportRule(**rule) for rule in _load(path, "unsafe_imports.json")]
 
 
+def load_gazetteer(path: str | None = None) -> list[tuple[str, str]]:
+    """Well-known names with their type. Persons are given names, and ``ordinary`` words name nothing."""
+    return [(name, kind) for kind, names in _load(path, "gazetteer.json").items() for name in names]
+
+
 def _load(path: str | None, packaged: str):
     source = Path(path) if path else resources.files(__package__) / packaged
     return json.loads(source.read_text(encoding="utf-8"))

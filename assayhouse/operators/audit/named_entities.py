@@ -1,8 +1,8 @@
 """Names of people, places and organisations, which have no fixed shape for a pattern to find.
 
-The corpus serves as its own gazetteer. A capitalised phrase is a name if a cue word stands next to it, if the
-same phrase has a cue anywhere else in the corpus, or if the corpus never writes its words in lower case
-(Mikheev, 1999). The last kind of evidence does not tell what is named.
+A capitalised phrase is a name if a cue word stands next to it, here or anywhere else in the corpus, if a
+gazetteer lists it, or if the corpus capitalises its words inside sentences more often than not (Mikheev,
+1999). The last kind of evidence does not tell what is named.
 """
 
 import re
@@ -11,10 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse.declarations import load_gazetteer
+from assayhouse.functions.arrays import array_mean
 from assayhouse.functions.logic import first_label, translate
 from assayhouse.operators.audit.personal_data import text_fields
 from assayhouse.operators.keyed import latest, lookup
-from assayhouse.session import materialize
+from assayhouse.session import literal_rows, materialize
 
 # French and English words that stand before or after a name, by what they show it to be.
 CUES_BEFORE = {
@@ -26,8 +28,8 @@ CUES_AFTER = {
     "place": "Street Road Avenue Square City County",
     "organisation": "SA SAS SARL Inc Ltd LLC Corp GmbH Bank Hospital University",
 }
-# A longer run of capitalised words counts as several phrases.
-MAX_PHRASE_WORDS = 6
+# The type under which a gazetteer lists capitalised words that name nothing, such as weekdays.
+ORDINARY = "ordinary"
 # A word only opens sentences if it does so alone this often, and in over this share of its occurrences.
 MIN_OPENINGS, OPENING_SHARE = 10, 0.75
 
@@ -42,78 +44,98 @@ def _one_of(cues: Iterable[str]) -> str:
 
 _LETTER, _GAP = r"[\p{L}\p{M}-]", r"[ \xa0]"
 _BEFORE, _AFTER = _one_of(_kinds(CUES_BEFORE)), _one_of(_kinds(CUES_AFTER))
-_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}})(?!{_BEFORE}|{_AFTER}){_LETTER}++"
-_WORDS = rf"{_WORD}(?:{_GAP}{_WORD}){{0,{MAX_PHRASE_WORDS - 1}}}"
+_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{L}})(?!{_BEFORE}|{_AFTER}){_LETTER}++(?!\p{{N}})"
+_WORDS = rf"{_WORD}(?:{_GAP}{_WORD})*+"
 _PHRASE = rf"(?:({_BEFORE}){_GAP})?({_WORDS})(?:{_GAP}({_AFTER}))?"
 # Any sentence starts with a capital, so a phrase needs a cue, a second word, or a word before it.
 _STANDS_OUT = rf"(?<=[\p{{L}}\p{{M}}\p{{N}},]{_GAP})|(?={_BEFORE}|{_LETTER}++{_GAP}(?:{_WORD}|{_AFTER}))"
 # Looking at the first letter before anything else rules out nearly all positions cheaply.
 _INITIALS = r"\p{Lu}" + "".join(sorted({cue[0] for cue in _kinds(CUES_BEFORE) if cue.islower()}))
 _MENTION = rf"(?=[{_INITIALS}])(?<!{_LETTER})(?:{_STANDS_OUT}){_PHRASE}"
+_SHOUTING = rf"\A(?=\P{{Ll}}*+\z).*{_GAP}.*{_GAP}"
 
 
-def named_entities(records: DataFrame) -> DataFrame:
+def named_entities(records: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
     """One row per name in each whole text, with its ``entity_type`` and the ``evidence`` for it.
 
-    ``mention_no`` is its place among the capitalised phrases of that text.
+    ``mention_no`` is its place among the capitalised phrases of that text. ``gazetteer`` is a table of any
+    size with ``name`` and ``entity_type``, by default a small packaged one. A person listed there also marks
+    every phrase that starts with that name.
     """
+    if gazetteer is None:
+        gazetteer = literal_rows(records.sparkSession, load_gazetteer(), "name string, entity_type string")
     fields = text_fields(records)
     mentions = materialize(_mentions(fields))
-    named = lookup(mentions, materialize(_names_in_phrases(mentions, fields)), ["phrase"])
-    cued = named.where(F.isnotnull("cued_type"))
-    votes = cued.groupBy("name", F.col("cued_type").alias("known_type")).count()
-    gazetteer = latest(votes, ["name"], ["count", "known_type"]).drop("count")
+    named = lookup(mentions, materialize(_with_listing(_names_in_phrases(mentions, fields), gazetteer)), ["phrase"])
+    votes = named.where(F.isnotnull("cued_type")).groupBy("name", F.col("cued_type").alias("known_type")).count()
+    listed_type = F.nullif("listed_type", F.lit(ORDINARY))
     evidence = first_label(
         {
             "cue": F.isnotnull("cued_type"),
-            "cue_elsewhere": F.isnotnull("known_type"),
-            "capitals": F.col("is_proper"),
+            "gazetteer": listed_type.isNotNull(),
+            "cue_elsewhere": F.isnotnull("known_type") & F.isnull("listed_type"),
+            "capitals": F.col("is_proper") & F.isnull("listed_type"),
         }
     )
     return (
-        lookup(named, gazetteer, ["name"])
+        lookup(named, latest(votes, ["name"], ["count", "known_type"]).drop("count"), ["name"])
         .where(evidence.isNotNull())
         .select(
             "record_id",
             "field_name",
             "mention_no",
-            F.coalesce("cued_type", "known_type", F.lit("name")).alias("entity_type"),
+            F.coalesce("cued_type", listed_type, "known_type", F.lit("name")).alias("entity_type"),
             F.col("name").alias("matched_text"),
             evidence.alias("evidence"),
         )
     )
 
 
+def _with_listing(names: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Add the type under which the gazetteer lists each name or, as a person, its first word."""
+    listed = gazetteer.groupBy("name").agg(F.max("entity_type").alias("listed_type"))
+    given_names = listed.where("listed_type = 'person'").toDF("first_word", "type_of_first_word")
+    with_first = lookup(names, listed, ["name"]).withColumn("first_word", F.get(F.split("name", _GAP), 0))
+    typed = lookup(with_first, given_names, ["first_word"])
+    return typed.select(*names.columns, F.coalesce("listed_type", "type_of_first_word").alias("listed_type"))
+
+
 def _mentions(fields: DataFrame) -> DataFrame:
     """Capitalised phrases, with the type that a neighbouring cue gives them."""
     matches = F.posexplode(F.regexp_extract_all("text", F.lit(_MENTION), 0)).alias("index", "match")
     before, phrase, after = (F.regexp_extract("match", _PHRASE, group) for group in (1, 2, 3))
     cued_type = F.coalesce(translate(before, _kinds(CUES_BEFORE)), translate(after, _kinds(CUES_AFTER)))
-    return fields.select("record_id", "field_name", matches).select(
-        "record_id",
-        "field_name",
-        (F.col("index") + 1).alias("mention_no"),
-        phrase.alias("phrase"),
-        cued_type.alias("cued_type"),
+    # Capitals tell nothing in a text without any lower case, or in a run of words that are all capitals.
+    return (
+        fields.where(F.col("text").rlike(r"\p{Ll}"))
+        .select("record_id", "field_name", matches)
+        .where(~F.col("match").rlike(_SHOUTING))
+        .select(
+            "record_id",
+            "field_name",
+            (F.col("index") + 1).alias("mention_no"),
+            phrase.alias("phrase"),
+            cued_type.alias("cued_type"),
+        )
     )
 
 
 def _names_in_phrases(mentions: DataFrame, fields: DataFrame) -> DataFrame:
-    """Per distinct phrase: its ``name`` without sentence openers, and whether no word of that is common."""
+    """Per distinct phrase: its ``name`` without sentence openers, and whether that is mostly capitalised."""
     phrases = mentions.groupBy("phrase").count()
     words = phrases.select("phrase", "count", F.posexplode(F.split("phrase", _GAP)).alias("place", "word"))
-    kept = F.when(~F.col("is_opener").eqNullSafe(True), F.struct("place", "word", "is_common"))
+    kept = F.when(~F.col("is_opener").eqNullSafe(True), F.struct("place", "word", "capital_share"))
     gathered = lookup(words, _word_habits(words, fields), ["word"]).groupBy("phrase")
     has_words = F.array_size("kept") > 0
     return gathered.agg(F.sort_array(F.collect_list(kept)).alias("kept")).select(
         "phrase",
         F.when(has_words, F.array_join("kept.word", " ")).otherwise(F.col("phrase")).alias("name"),
-        (has_words & ~F.array_contains("kept.is_common", True)).alias("is_proper"),
+        (has_words & (array_mean(F.col("kept.capital_share")) > 0.5)).alias("is_proper"),
     )
 
 
 def _word_habits(phrase_words: DataFrame, fields: DataFrame) -> DataFrame:
-    """Whether each word of a phrase mostly opens sentences, and whether it also occurs in lower case."""
+    """Whether each word of a phrase mostly opens sentences, and how much of its other use is capitalised."""
     # Splitting at spaces is cheap, so the pattern runs only on the distinct pieces.
     pieces = fields.select(F.explode(F.split("text", " ")).alias("piece")).groupBy("piece").count()
     spelling = F.explode(F.regexp_extract_all("piece", F.lit(rf"(?<![@./]|{_LETTER}){_LETTER}++"), 0))
@@ -122,11 +144,13 @@ def _word_habits(phrase_words: DataFrame, fields: DataFrame) -> DataFrame:
         pieces.withColumn("spelling", spelling)
         .groupBy(F.lower("spelling").alias("folded"))
         .agg(
-            F.bool_or(is_lower).alias("is_common"), F.sum(F.when(~is_lower, F.col("count"))).alias("n_upper")
+            F.sum(F.when(is_lower, F.col("count")).otherwise(0)).alias("n_lower"),
+            F.sum(F.when(~is_lower, F.col("count"))).alias("n_upper"),
         )
     )
     inside = phrase_words.groupBy("word").agg(F.sum("count").alias("n_inside"))
     n_openings = F.col("n_upper") - F.col("n_inside")
     is_opener = (n_openings >= MIN_OPENINGS) & (n_openings > OPENING_SHARE * F.col("n_upper"))
     habits = inside.withColumn("folded", F.lower("word")).join(uses, "folded")
-    return habits.select("word", is_opener.alias("is_opener"), "is_common")
+    capital_share = F.col("n_inside") / (F.col("n_inside") + F.col("n_lower"))
+    return habits.select("word", is_opener.alias("is_opener"), capital_share.alias("capital_share"))

@@ -200,6 +200,24 @@ def test_names_are_found_by_cues_and_by_the_corpus(spark):
     ]
 
 
+def test_names_are_found_although_their_words_occur_in_lower_case(spark):
+    title = "Royal North Sea Otter Kelp Bed Survey Trust"
+    texts = [
+        "On a vu Pierre Martin poser une pierre à Paris, puis DUPONT à Lyon.",
+        "Last week, on Monday, we saw Mark Brown mark a brown box for IBM in Vrandel.",
+        f"Ask Quill Stone, not a stone, about the {title}.",
+    ]
+    records = table(spark, "bronze_qa", *({"context": text} for text in texts))
+    assert dict(values(named_entities(records), "matched_text", "entity_type")) == {
+        **dict.fromkeys(["Pierre Martin", "Mark Brown"], "person"),
+        **dict.fromkeys(["Paris", "Lyon"], "place"),
+        **dict.fromkeys(["DUPONT", "IBM", "Vrandel", "Quill Stone", title], "name"),
+    }
+    own = literal_rows(spark, [("Vrandel", "place"), ("IBM", "organisation")], "name string, entity_type string")
+    listed = named_entities(records, own).where("evidence = 'gazetteer'")
+    assert values(listed, "matched_text", "entity_type") == values(own)
+
+
 def test_dependency_reports_in_all_their_shapes(spark):
     entries = [
         {"name": "a", "version": 1, "vulns": [{"id": "X"}, {"id": "Y"}]}, {"vulns": []}, {"vulns": "x"}, 5
