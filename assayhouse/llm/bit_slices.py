@@ -37,7 +37,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def near_pairs(
     fingerprints: np.ndarray, stops: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions ``i < j < stops[i]`` of fingerprints that differ in at most ``radius`` bits, in portions."""
+    """The positions ``i < j < stops[i]`` of fingerprints at most ``radius`` bits apart, in portions."""
     planes, positions = bit_planes(fingerprints), np.arange(len(fingerprints))
     first_blocks = (positions + 1) // BITS
     n_blocks = np.where(stops > positions + 1, (stops - 1) // BITS - first_blocks + 1, 0)
@@ -58,7 +58,9 @@ def _lanes_within(
     # The counters start so that difference number radius + 1 carries out of their highest bit.
     width = max(radius.bit_length(), 1)
     start = (1 << width) - 1 - radius
-    counters = np.array([np.full(len(probes), _LANES_BELOW[BITS * (start >> bit & 1)]) for bit in range(width)])
+    counters = np.array(
+        [np.full(len(probes), _LANES_BELOW[BITS * (start >> bit & 1)]) for bit in range(width)]
+    )
     survivors = np.arange(len(probes))
     for plane in range(0, BITS, 2):
         first, second = (
@@ -73,6 +75,8 @@ def _lanes_within(
         lanes = lanes & ~carry
         if (plane + 2) % _PLANES_BETWEEN_CHECKS == 0:
             hopeful = np.flatnonzero(lanes)
-            survivors, probes, blocks, lanes = (values[hopeful] for values in (survivors, probes, blocks, lanes))
+            survivors, probes, blocks, lanes = (
+                values[hopeful] for values in (survivors, probes, blocks, lanes)
+            )
             counters = counters[:, hopeful]
     return survivors, lanes

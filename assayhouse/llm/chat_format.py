@@ -61,7 +61,9 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         markup = self.opening + self.separator + self.closing
         if not self.separator or not markup.isascii() or ESCAPE in markup or min(map(len, self.controls)) < 2:
-            raise ValueError("a template needs ASCII without backslashes, and control strings of two characters")
+            raise ValueError(
+                "a template needs ASCII without backslashes, and control strings of two characters"
+            )
         if any(self.closing.startswith(self.closing[cut:]) for cut in range(1, len(self.closing))):
             raise ValueError("a closing that ends as it starts could begin inside a text")
 
@@ -107,7 +109,7 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     ordered = _in_parts(rows, turns_per_part).repartition(*_PART).sortWithinPartitions(*_PART, *_TURN_ORDER)
-    return ordered.select(*_PART, "n_parts", "role", "text").mapInArrow(partial(_format, template), _FORMATTED)
+    return ordered.drop("has_no_turn", "turn").mapInArrow(partial(_format, template), _FORMATTED)
 
 
 def conversation_checksums(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -136,7 +138,7 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Segments:
-    """One segment for each turn: its bytes at ``offsets`` in ``data``, and those that get an escape in front."""
+    """One segment for each turn: its bytes at ``offsets`` in ``data``, and those to be escaped."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -209,7 +211,9 @@ def _assemble(template: ChatTemplate, turns: pa.RecordBatch, bounds: np.ndarray)
     trained = np.flatnonzero(pc.equal(turns["role"], template.trained_role).to_numpy(zero_copy_only=False))
     owners = np.searchsorted(bounds, trained, side="right") - 1
     origins, first = char_offsets[bounds[owners] * width], trained * width + text_place
-    spans = pa.StructArray.from_arrays([char_offsets[first + side] - origins for side in (0, 1)], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [char_offsets[first + side] - origins for side in (0, 1)], ["start", "end"]
+    )
     return pa.record_batch(
         {name: turns[name].take(bounds[:-1]) for name in (*_PART, "n_parts")}
         | {"n_turns": np.diff(bounds), "text": texts.cast(pa.string())}

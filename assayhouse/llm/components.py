@@ -30,7 +30,9 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its parent to that parent's least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, grandparents, ["parent"]).select("node", F.coalesce("least", "parent").alias("parent"))
+    return lookup(edges, grandparents, ["parent"]).select(
+        "node", F.coalesce("least", "parent").alias("parent")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

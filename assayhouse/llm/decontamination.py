@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.llm import batches
-from assayhouse.llm.documents import KEY, document_key, keeping_columns, keyed_texts, with_fields, with_results
+from assayhouse.llm.documents import KEY, keeping_columns, keyed_texts, with_fields, with_results
 from assayhouse.llm.words import NOT_ALPHANUMERIC, Words, covered, spelling
 from assayhouse.llm.wu_manber import PatternSet
 from assayhouse.session import configure, materialize
@@ -30,7 +30,7 @@ def mark_contamination(
     """Mark where documents have ``window_words`` consecutive words of an item of ``benchmark``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters, digits and non-ASCII characters,
-    with A-Z in lower case. A shorter item is one window; a null or wordless text has none and matches nothing.
+    with A-Z in lower case. A shorter item is one window; a null or wordless text matches nothing.
     A broadcast holds at most ``shard_bytes`` of items, or one longer item, which does not change the result.
 
     Every row is returned with ``n_words``, ``hit_words`` (the positions from 0 of the words inside any
@@ -44,11 +44,13 @@ def mark_contamination(
         batches.PerWorker(spark, _Windows, item_ids, texts, window_words)
         for item_ids, texts in _shards(benchmark, shard_bytes)
     )
-    marked = with_fields(docs, _matches(last), lambda found: {name: found[name] for name in ("n_words", *_LISTS)})
+    marked = with_fields(
+        docs, _matches(last), lambda found: {name: found[name] for name in ("n_words", *_LISTS)}
+    )
     if earlier:
         hits = reduce(DataFrame.unionByName, (_stored_hits(docs, shard) for shard in earlier))
         merged = hits.groupBy(*KEY).agg(*(F.flatten(F.collect_set(name)).alias(name) for name in _LISTS))
-        marked = with_results(marked, document_key(), merged, _united_lists)
+        marked = with_results(marked, merged, _united_lists)
     ordered = {name: F.sort_array(name) for name in _LISTS}
     return marked.withColumns(ordered | {"contaminated": F.size("hit_words") > 0})
 
@@ -57,9 +59,11 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """The rows without any window of the benchmark, unchanged."""
-    return keeping_columns(
-        docs, lambda rows: mark_contamination(rows, benchmark, window_words, shard_bytes).where("NOT contaminated")
-    )
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return mark_contamination(rows, benchmark, window_words, shard_bytes).where("NOT contaminated")
+
+    return keeping_columns(docs, clean)
 
 
 class _Windows:
@@ -73,7 +77,9 @@ class _Windows:
         names = pa.array(item_ids, pa.string()).dictionary_encode()
         items = np.repeat(names.indices.fill_null(-1).to_numpy(), counts)
         self.item_ids = names.dictionary
-        self.used_patterns, self.users = _distinct_pairs(distinct.indices.to_numpy()[items >= 0], items[items >= 0])
+        self.used_patterns, self.users = _distinct_pairs(
+            distinct.indices.to_numpy()[items >= 0], items[items >= 0]
+        )
 
     def match(self, texts: list[bytes]) -> pa.StructArray:
         """Each text's word count, hit words and quoted items."""

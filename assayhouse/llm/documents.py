@@ -1,68 +1,64 @@
-"""Telling documents apart, and joining per-document results back to them."""
+"""Telling documents apart, and adding results to them under names that no column of theirs can have."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Two columns, never null, that order documents by id and separate different texts under one id.
 KEY = ("order_id", "text_hash")
+KEY_FIELDS = "order_id long, text_hash long"
 _LAST_ID = 2**63 - 1
 
-
-def document_key() -> dict[str, Column]:
-    """Two columns, never null, that order documents by id and separate different texts under one id."""
-    order_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return dict(zip(KEY, (order_id, F.xxhash64("text")), strict=True))
+Outputs = Callable[[Column], dict[str, Column]]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the key of every document, without any other column."""
-    return docs.select("doc_id", "text").withColumns(document_key())
+    return docs.select("doc_id", "text").withColumns(dict(zip(KEY, _key_values(), strict=True)))
+
 
+def with_results(docs: DataFrame, results: DataFrame, outputs: Outputs) -> DataFrame:
+    """Add the columns that ``outputs`` derives from each document's row in ``results``, which may be null."""
+    (keyed, key), result = _with_hidden_key(docs), _unused_name()
+    joined = keyed.join(results.select(*KEY, F.struct("*")).toDF(*key, result), key, "left")
+    return joined.withColumns(outputs(F.col(result))).drop(result, *key)
 
-def with_results(
-    rows: DataFrame,
-    key: Mapping[str, Column],
-    results: DataFrame,
-    outputs: Callable[[Column], dict[str, Column]],
-) -> DataFrame:
-    """Add the columns that ``outputs`` derives from each row's result, a struct that is null if it has none.
 
-    ``results`` has at most one row per key. The join uses no name that ``rows`` could have too.
-    """
-    result, names = _unused_name(), {name: _unused_name() for name in key}
-    keyed = rows.withColumns({names[name]: value for name, value in key.items()})
-    packed = results.select(*(F.col(name).alias(names[name]) for name in key), F.struct("*").alias(result))
-    joined = keyed.join(packed, list(names.values()), "left")
-    return joined.withColumns(outputs(F.col(result))).drop(result, *names.values())
+def with_fields(docs: DataFrame, struct: Column, outputs: Outputs) -> DataFrame:
+    """Add the columns that ``outputs`` derives from a costly ``struct``, which is computed once."""
+    name = _unused_name()
+    return docs.withColumn(name, struct).withColumns(outputs(F.col(name))).drop(name)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly one document for each of ``keys``. Among rows with one key, the other columns decide."""
-    place, names = _unused_name(), {name: _unused_name() for name in KEY}
-    among_equals = Window.partitionBy(*names.values()).orderBy(F.to_json(_all_but_text(docs)))
+    (keyed, key), place = _with_hidden_key(docs), _unused_name()
+    among_equals = Window.partitionBy(key).orderBy(F.to_json(_all_but_text(docs)))
     return (
-        docs.withColumns({names[name]: value for name, value in document_key().items()})
-        .join(keys.select(*KEY).withColumnsRenamed(names), list(names.values()), "left_semi")
+        keyed.join(keys.select(*KEY).toDF(*key), key, "left_semi")
         .withColumn(place, F.row_number().over(among_equals))
         .where(F.col(place) == 1)
-        .drop(place, *names.values())
+        .drop(place, *key)
     )
 
 
-def with_fields(rows: DataFrame, struct: Column, outputs: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Add the columns that ``outputs`` derives from a costly ``struct``, which is computed once."""
-    name = _unused_name()
-    return rows.withColumn(name, struct).withColumns(outputs(F.col(name))).drop(name)
-
-
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that ``operator`` leaves, with all other columns as they were and none added."""
     packed = docs.select("doc_id", "text", _all_but_text(docs).alias("others"))
     return operator(packed).select("others.*", "text").select(*map(_named, docs.columns))
 
 
+def _key_values() -> tuple[Column, Column]:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.xxhash64("text")
+
+
+def _with_hidden_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    columns = {_unused_name(): value for value in _key_values()}
+    return docs.withColumns(columns), list(columns)
+
+
 def _all_but_text(docs: DataFrame) -> Column:
     return F.struct(*map(_named, docs.drop("text").columns))
 

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.llm import batches
-from assayhouse.llm.documents import KEY, document_key, keyed_texts, with_results
+from assayhouse.llm.documents import KEY, KEY_FIELDS, keyed_texts, with_results
 from assayhouse.llm.words import ADDRESS, DIGIT, LOWER, NON_ASCII, UPPER, Words, combine
 from assayhouse.operators.keyed import lookup
 from assayhouse.session import configure, materialize
 
 WILDCARD = b"<*>"
-_LINES = "order_id long, text_hash long, line_no long, leaf long, wording long, fields array<int>"
+_LINES = f"{KEY_FIELDS}, line_no long, leaf long, wording long, fields array<int>"
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,9 @@ class TemplateTree:
         for line, is_masked, is_constant in zip(lines, masks, constants.to_pylist()):
             bounds = np.arange(len(is_constant) + 1) * len(is_masked) // len(is_constant)
             is_kept = np.repeat(is_constant, np.diff(bounds)) & ~is_masked
-            templates.append(b" ".join(word if kept else WILDCARD for word, kept in zip(line.split(), is_kept)))
+            templates.append(
+                b" ".join(word if kept else WILDCARD for word, kept in zip(line.split(), is_kept))
+            )
         return pa.array(templates, pa.binary()).view(pa.string())
 
 
@@ -108,7 +110,7 @@ def drop_recurring_lines(
             "dropped_lines": F.coalesce(found["line_numbers"], F.array()),
         }
 
-    return with_results(docs, document_key(), by_document, outputs)
+    return with_results(docs, by_document, outputs)
 
 
 def recurring_templates(
@@ -148,10 +150,8 @@ def _vote(lines: DataFrame, min_votes: int, similarity: float) -> DataFrame:
 
     A wording that would have to keep a field with under ``min_votes`` votes cannot recur and is left out.
     """
-    wordings = lines.groupBy("leaf", "wording", "fields").count()
-    ballots = wordings.select(
-        "leaf", "wording", "count", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("place", "field")
-    )
+    wordings = lines.groupBy("leaf", "wording", "fields").count().withColumn("n_fields", F.size("fields"))
+    ballots = wordings.select("*", F.posexplode("fields").alias("place", "field")).drop("fields")
     slot = ["leaf", "place", "field"]
     tally = ballots.groupBy(slot).agg(F.sum("count").alias("votes")).where(F.col("votes") >= min_votes)
     ranked = F.sort_array(F.collect_list(F.struct("votes", "place", "field")), asc=False)

@@ -1,7 +1,7 @@
 """Cut texts into the pieces that a byte-level tokenizer encodes separately.
 
 The pieces are the matches of ``SPLIT_PATTERN``: contractions; runs of letters, of numbers or of other signs,
-each with at most one space in front; and white space. Whether a match starts somewhere depends only on the few
+each with at most one space in front; and white space. Whether a match starts somewhere depends only on the
 characters around that place, so all texts of a batch are cut at once, many times faster than by searching.
 """
 
@@ -17,12 +17,24 @@ from assayhouse.llm.batches import offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # The code points with the Unicode property White_Space.
-_WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE = (
+    *range(0x09, 0x0E),
+    0x20,
+    0x85,
+    0xA0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
+)
 _UNKNOWN, _LETTER, _NUMBER, _BLANK, _SIGN = range(5)
 
 
 class Splitter:
-    """Finds the borders of pieces. It looks up the class of each character the first time that it meets it."""
+    """Finds the borders of pieces. It looks up the class of each character when it first meets it."""
 
     def __init__(self) -> None:
         self._known = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)

@@ -53,7 +53,9 @@ class HashedNgrams:
             for reach in range(self.max_words):
                 grams = combine(grams[:-1], tokens[reach:]) if reach else grams
                 columns = np.maximum((grams >> np.uint64(64 - self.n_bits)).view(np.int64), _BIAS_COLUMN + 1)
-                cells.append((owners[reach:] << self.n_bits | columns)[owners[reach:] == owners[: len(grams)]])
+                cells.append(
+                    (owners[reach:] << self.n_bits | columns)[owners[reach:] == owners[: len(grams)]]
+                )
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << self.n_bits)
         values = np.sqrt(counts / np.repeat(np.add.reduceat(counts, offsets[:-1]), np.diff(offsets)))
@@ -93,7 +95,7 @@ class QualityModel:
     weights: np.ndarray
 
     def scores(self, texts: list[bytes]) -> pa.DoubleArray:
-        """The probability of label 1 for each text, from the sparse dot product of its row and the weights."""
+        """The probability of label 1 for each text: the sparse dot product of its row and the weights."""
         offsets, columns, values = self.features.rows(texts)
         return pa.array(_sigmoid(np.add.reduceat(self.weights[columns] * values, offsets[:-1])))
 
@@ -146,7 +148,9 @@ def train_quality_model(
             .sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
         )
         for _ in range(epochs):
-            ends = examples.mapInArrow(partial(_run_epoch, features, learner, state), "state binary").collect()
+            # One state of fixed size comes back from each shard, and ``max_examples`` bounds the shards.
+            epoch = partial(_run_epoch, features, learner, state)
+            ends = examples.mapInArrow(epoch, "state binary").collect()
             state = sum(np.frombuffer(end.state).reshape(state.shape) for end in ends) / len(ends)
     return QualityModel(features, learner.weights(*state))
 

@@ -57,7 +57,7 @@ def token_digests() -> list[Column]:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, those in a 50-word passage of an earlier document, and a digest of the rest."""
+    """Per document: its words, those in 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, data_dir))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
@@ -77,7 +77,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, read back from archives written for it: its payload's size and digest, and how it is stored."""
+    """Per page, read back from new archives: its payload's size and digest, and how it is stored."""
     folder = scratch_folder(spark)
     write_warc(read_table(spark, data_dir, "pages"), folder)
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
@@ -112,8 +112,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 others with the highest quantised inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise("embedding").alias("weights"))
+    """For each vector whose id is divisible by 20, the 20 best others by quantised inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantise("embedding").alias("weights")
+    )
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
@@ -132,7 +134,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text decoded from them."""
-    encoded = encode_texts(_texts(spark, data_dir), default_vocabulary(spark, tokenizer_dir), decode_again=True)
+    encoded = encode_texts(
+        _texts(spark, data_dir), default_vocabulary(spark, tokenizer_dir), decode_again=True
+    )
     return encoded.select("doc_id", *token_digests())
 
 

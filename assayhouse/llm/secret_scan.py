@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assayhouse.llm.documents import with_results
+from assayhouse.operators.keyed import lookup
 from assayhouse.session import materialize
 from assayhouse.sources.stored_table import StoredTable
 
@@ -45,7 +45,12 @@ class Rule:
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -80,7 +85,9 @@ class SecretLedger:
         blobs = versions.select(
             _blob_id().alias("blob_id"), F.xxhash64(*path_columns).alias("place"), _content().alias("text")
         )
-        seen = self.table.read().groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+        seen = self.table.read().groupBy("blob_id").agg(
+            F.flatten(F.collect_list("rule_versions")).alias("seen")
+        )
         unseen = F.array_except(self._rule_versions(), F.coalesce("seen", F.array()))
         # The work list holds no text. While it is small, Spark finds its texts without shuffling the history.
         pending = materialize(
@@ -103,27 +110,31 @@ class SecretLedger:
 
         def ranked(finding: Column) -> Column:
             rule_no = F.array_position(rule_versions, finding["rule_version"]).cast("int")
-            return F.struct(finding["start"].alias("start"), rule_no.alias("rule_no"), finding["end"].alias("end"))
+            return F.struct(
+                finding["start"].alias("start"), rule_no.alias("rule_no"), finding["end"].alias("end")
+            )
 
         def named(span: Column) -> Column:
             kind = F.element_at(kinds, span["rule_no"])
             return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-        spans = F.filter(F.transform(F.flatten(F.collect_list("findings")), ranked), lambda span: span.rule_no > 0)
+        spans = F.filter(
+            F.transform(F.flatten(F.collect_list("findings")), ranked), lambda span: span.rule_no > 0
+        )
         is_scanned = F.size(F.array_except(rule_versions, F.flatten(F.collect_list("rule_versions")))) == 0
         secrets = F.when(is_scanned, F.transform(F.sort_array(spans), named))
         by_blob = self.table.read().groupBy("blob_id").agg(secrets.alias("secrets"))
-        addressed, key = versions.withColumn("blob_id", _blob_id()), {"blob_id": F.col("blob_id")}
-        return with_results(addressed, key, by_blob, lambda found: {"secrets": found["secrets"]})
+        return lookup(versions.drop("secrets").withColumn("blob_id", _blob_id()), by_blob, ["blob_id"])
 
     def _rule_versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])
 
     def _apply_rules(self, blobs: DataFrame) -> DataFrame:
-        """One ledger row per blob. Texts are reduced to the lengths of matches and gaps before any shuffle."""
+        """One ledger row per blob. Texts become the lengths of matches and gaps before any shuffle."""
         found = {
             f"found_{rule.version}": F.when(
-                F.array_contains("rule_versions", rule.version), F.regexp_extract_all("text", F.lit(rule.pattern), 0)
+                F.array_contains("rule_versions", rule.version),
+                F.regexp_extract_all("text", F.lit(rule.pattern), 0),
             )
             for rule in self.rules
         }

@@ -29,6 +29,8 @@ SHINGLE_WORDS, MAX_DISTANCE = 3, 2
 _HASH_SEED = 42
 _LOWER_CASE = spelling(fold_case=True)
 _BUCKET = ["mask", "masked"]
+# Each bit as a value of a Spark long, in which the highest one is negative.
+_SIGNED_BITS = (1 << np.arange(BITS)).tolist()
 
 
 def near_duplicate_groups(
@@ -38,7 +40,7 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, with A-Z in lower case. A fingerprint has the bits that are set
     in the XXH64 of over half of a text's shingles. A text shorter than a shingle is one, and texts without
-    words, null included, all have fingerprint zero. Fingerprints link if at most ``max_distance`` bits differ.
+    words, null included, have fingerprint zero. Fingerprints link if at most ``max_distance`` bits differ.
     ``component_id`` is the smallest id that links lead to, and null only if all those ids are.
     """
     members = _members(docs, shingle_words, max_distance)
@@ -54,7 +56,9 @@ def drop_near_duplicates(
     return one_row_each(docs, members.groupBy("root").agg(F.min(F.struct(*KEY)).alias("key")).select("key.*"))
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = 4096) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = 4096
+) -> DataFrame:
     """The links ``a``, ``b`` between distinct values of ``fingerprint``. A link may be listed more than once.
 
     No task compares more than ``bucket_size`` fingerprints with each other, which does not change the result.
@@ -103,7 +107,7 @@ def _fingerprints(shingle_words: int, texts: list[bytes]) -> pa.Int64Array:
 
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
     """Masks such that near fingerprints which agree under ``mask`` also agree under one of them."""
-    free_bits = [1 << bit for bit in range(BITS - 1) if not mask >> bit & 1] + [-(1 << BITS - 1)] * (mask >= 0)
+    free_bits = [bit for bit in _SIGNED_BITS if not mask & bit]
     n_parts = max_distance + 2
     parts = [sum(free_bits[first::n_parts]) for first in range(n_parts)]
     return [mask | one | other for one, other in combinations(parts, 2)]

@@ -27,16 +27,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayhouse.llm import batches
-from assayhouse.llm.documents import KEY, document_key, keyed_texts, with_results
+from assayhouse.llm.documents import KEY, KEY_FIELDS, keyed_texts, with_results
 from assayhouse.llm.suffix_tree import window_repeats
 from assayhouse.llm.words import Words, combine, covered
 from assayhouse.operators.keyed import lookup
 from assayhouse.session import configure, materialize
 
-_KEY_FIELDS = "order_id long, text_hash long"
-_STEMS = f"{_KEY_FIELDS}, stem long, n_suffixes long"
-_LEAVES = f"{_KEY_FIELDS}, prefix long, slice long, passage binary, n_before long, positions array<long>"
-_REPEATS = f"{_KEY_FIELDS}, positions array<long>, start long, end long, unsettled_window binary"
+_STEMS = f"{KEY_FIELDS}, stem long, n_suffixes long"
+_LEAVES = f"{KEY_FIELDS}, prefix long, slice long, passage binary, n_before long, positions array<long>"
+_REPEATS = f"{KEY_FIELDS}, positions array<long>, start long, end long, unsettled_window binary"
 _CUT_TEXT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _GROUP = ("prefix", "slice")
 _UNSLICED = -1
@@ -54,26 +53,30 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_size: i
     """
     if min_words < 1 or group_size < 1:
         raise ValueError("min_words and group_size must be positive")
-    configure(docs.sparkSession)
-    election, texts = _Election(min_words), keyed_texts(docs)
-    stems = materialize(texts.mapInArrow(partial(_count_stems, election), _STEMS))
-    leaves = texts.join(_wanted_stems(stems, election, group_size), list(KEY)).mapInArrow(
-        partial(_fetch_leaves, election), _LEAVES
-    )
-    grouped = leaves.repartition(*_GROUP).sortWithinPartitions(*_GROUP)
-    spans = _spans_by_document(grouped.mapInArrow(partial(_search_subtrees, min_words), _REPEATS))
+    leaves = grouped_suffixes(keyed_texts(docs), min_words, group_size)
+    spans = _spans_by_document(leaves.mapInArrow(partial(_search_subtrees, min_words), _REPEATS))
 
     def outputs(found: Column) -> dict[str, Column]:
         cut = batches.text_function(_cut_spans, _CUT_TEXT)("text", found["spans"])
         counts = {name: cut[name] for name in ("n_words", "n_removed", "removed_spans")}
         return {"text": F.when(F.isnotnull("text"), cut["text"]), **counts}
 
-    return with_results(docs, document_key(), spans, outputs)
+    return with_results(docs, spans, outputs)
+
+
+def grouped_suffixes(texts: DataFrame, min_words: int, group_size: int) -> DataFrame:
+    """The leaves of all subtrees with their words, brought together by ``prefix`` and ``slice``."""
+    configure(texts.sparkSession)
+    election = _Election(min_words)
+    stems = materialize(texts.mapInArrow(partial(_count_stems, election), _STEMS))
+    wanted = texts.join(_wanted_stems(stems, election, group_size), list(KEY))
+    leaves = wanted.mapInArrow(partial(_fetch_leaves, election), _LEAVES)
+    return leaves.repartition(*_GROUP).sortWithinPartitions(*_GROUP)
 
 
 @dataclass(frozen=True)
 class _Suffixes:
-    """Elected suffixes as word positions in a batch; ``first`` to ``stop`` spans the windows that chose each."""
+    """Elected suffixes as word positions in a batch. Their windows reach from ``first`` to ``stop``."""
 
     text: np.ndarray
     stem: np.ndarray

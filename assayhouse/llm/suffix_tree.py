@@ -19,7 +19,7 @@ class Subtree:
 
     @classmethod
     def of(cls, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> "Subtree":
-        """The tree of the strings of positive ``symbols`` from ``starts``; a ``step`` of -1 reads leftwards."""
+        """The tree of strings of positive ``symbols`` from ``starts``; ``step`` -1 reads leftwards."""
         depths = np.arange(lengths.max() + 1)
         paths = symbols.take(starts[:, None] + step * depths, mode="clip") * (depths < lengths[:, None])
         leaves = np.argsort(paths.view(f"V{paths.strides[0]}").ravel())

@@ -50,7 +50,7 @@ def top_k(
     queries, candidates = _sparse_rows(queries), _sparse_rows(candidates)
     n_blocks, n_shards = queries.count() // block_size + 1, candidates.count() // shard_size + 1
 
-    def spread(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
         everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
         placed = rows.withColumn(own, F.pmod("row_hash", F.lit(n_own)).cast("int"))
         return placed.withColumn(other, everywhere).groupBy("block", "shard")
@@ -60,8 +60,8 @@ def top_k(
 
     # Repeated rows collapse before they are dealt, so that no shard is swollen by the copies of one.
     counted = candidates.groupBy(candidates.columns).agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
-    blocks = spread(queries.distinct(), "block", n_blocks, "shard", n_shards)
-    shards = spread(counted, "shard", n_shards, "block", n_blocks)
+    blocks = dealt(queries.distinct(), "block", n_blocks, "shard", n_shards)
+    shards = dealt(counted, "shard", n_shards, "block", n_blocks)
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     return (
         blocks.cogroup(shards)
@@ -78,7 +78,7 @@ def _sparse_rows(vectors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Postings:
-    """Sparse rows inverted: ``terms[t]`` is in the ``rows`` at ``bounds[t]:bounds[t + 1]``, with ``weights``."""
+    """Sparse rows inverted: ``terms[t]`` has the ``rows`` and ``weights`` at ``bounds[t]:bounds[t + 1]``."""
 
     n_rows: int
     terms: np.ndarray
@@ -119,9 +119,13 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.Recor
 def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
     """The scores of all queries, one row each, in the narrowest integers in which no sum can overflow."""
     bound = queries.longest_row * index.longest_row
-    dtype = next((kind for kind in (np.int16, np.int32, np.int64) if bound < 0.99 * np.iinfo(kind).max), object)
+    dtype = next(
+        (kind for kind in (np.int16, np.int32, np.int64) if bound < 0.99 * np.iinfo(kind).max), object
+    )
     scores = np.zeros((index.n_rows, queries.n_rows), dtype)
-    _, in_queries, in_index = np.intersect1d(queries.terms, index.terms, assume_unique=True, return_indices=True)
+    _, in_queries, in_index = np.intersect1d(
+        queries.terms, index.terms, assume_unique=True, return_indices=True
+    )
     for query_term, index_term in zip(in_queries, in_index):
         askers, query_weights = queries.of_term(query_term, dtype)
         rows, weights = index.of_term(index_term, dtype)

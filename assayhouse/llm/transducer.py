@@ -65,7 +65,7 @@ class MergeTransducer:
         self._states: list[State] = [_START]
         self._numbers: dict[State, int] = {_START: 0}
         self._merged: dict[bytes, Tokens] = {}
-        # A hash table with linear probing finds an arc by its label, ``256 * state + byte``; 0 is a free slot.
+        # Linear probing finds an arc by its label, ``256 * state + byte``. A free slot holds 0.
         self._slots = np.zeros(1 << self._slot_bits, np.int32)
         self._labels, self._targets = array("I", [2**32 - 1]), array("I", [0])
         # Arc ``a`` emits output ``2 * a``, or output ``2 * a + 1`` if its byte ends the piece.
@@ -87,7 +87,9 @@ class MergeTransducer:
             running = np.flatnonzero(goes_on[positions])
             positions, states = positions[running] + 1, np.asarray(self._targets).take(taken[running])
         for start, state in zip(positions.tolist(), states.tolist()):
-            for position, byte in enumerate(data[start : start + goes_on[start:].argmin() + 1].tolist(), start):
+            for position, byte in enumerate(
+                data[start : start + goes_on[start:].argmin() + 1].tolist(), start
+            ):
                 arcs[position] = arc = self._arc(state << 8 | byte)
                 state = self._targets[arc]
         return arcs
@@ -117,7 +119,9 @@ class MergeTransducer:
             self._output_starts.append(len(self._output_tokens))
             self._output_sizes.append(len(output))
             self._output_tokens.extend(output)
-        self._targets.append(self._number((read[sum(map(self._sizes.get, agreed)) :], is_whole and not agreed)))
+        self._targets.append(
+            self._number((read[sum(map(self._sizes.get, agreed)) :], is_whole and not agreed))
+        )
         self._labels.append(label)
         return len(self._labels) - 1
 

@@ -28,7 +28,7 @@ class Utf8Machine:
 
     def feed(self, data: bytes) -> str:
         """The characters that ``data`` completes."""
-        # Every byte but a continuation restarts the machine, so nothing between two such bytes needs its state.
+        # Every byte but a continuation restarts the machine, so only the two ends of ``data`` need it.
         first = len(data) - len(data.lstrip(_CONTINUATION))
         last = len(data.rstrip(_CONTINUATION)) - 1
         if last <= first:

@@ -1,7 +1,6 @@
 """A sink and a source for ``.warc.gz`` archives, on any file system that Spark can reach."""
 
 import gzip
-import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -11,7 +10,6 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,6 +18,7 @@ from assayhouse.llm.warc_records import BLANK_LINE, DamagedRecord, encode_record
 from assayhouse.operators.keyed import lookup
 from assayhouse.session import configure, materialize
 from assayhouse.sources import files
+from assayhouse.sources.model_store import open_content
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" + BLANK_LINE
@@ -55,19 +54,21 @@ def write_warc(
     """
     spark = configure(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumns(
-        {"digest": F.sha2("payload", 256), "size": F.length("payload")}
+    captures = pages.select(
+        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
     originals = materialize(
-        captures.where(F.col("size") >= min_revisit_bytes)
+        captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(first.alias("original"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
         .select("digest", "original")
     )
     is_revisit = ~F.equal_null("page_id", "original.page_id")
-    records = lookup(captures, originals, ["digest"]).withColumn("original", F.when(is_revisit, F.col("original")))
+    records = lookup(captures, originals, ["digest"]).withColumn(
+        "original", F.when(is_revisit, F.col("original"))
+    )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     blocks = records.mapInArrow(partial(_member_blocks, date), "block binary")
 
@@ -135,7 +136,7 @@ def _block_row(block: bytearray) -> pa.RecordBatch:
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, original: dict | None
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None
 ) -> bytes:
     headers = {
         "WARC-Type": "revisit" if original else "response",
@@ -153,7 +154,7 @@ def _page_record(
             "WARC-Refers-To-Target-URI": _target(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-    return encode_record(headers, _HTTP_HEAD % size + (b"" if original else payload))
+    return encode_record(headers, _HTTP_HEAD % len(payload) + (b"" if original else payload))
 
 
 def _record_id(digest: str, page_id: int | None, url: str | None) -> str:
@@ -183,10 +184,7 @@ def _record_batches(strict: bool, archives: Iterable[pa.RecordBatch]) -> Iterato
 def _opened(archives: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
     for batch in archives:
         for row, path in enumerate(batch["path"].to_pylist()):
-            if "content" in batch.schema.names:
-                source = pa.BufferReader(batch["content"][row].as_buffer())
-            else:
-                system, location = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-                source = system.open_input_file(location)
-            with io.BufferedReader(source, _MEGABYTE) as archive:
+            uri = re.sub("^s3a:", "s3:", path.removeprefix("file:"))
+            content = batch["content"][row].as_py() if "content" in batch.schema.names else uri
+            with open_content(content) as archive:
                 yield path, archive

@@ -35,7 +35,9 @@ class Record:
 
 def encode_record(headers: Mapping[str, object], block: bytes, level: int = 6) -> bytes:
     """One record as a gzip member. Null headers are left out, and length and block digest are added."""
-    framing = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    framing = {
+        "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)
+    }
     lines = [f"{name}: {value}" for name, value in {**headers, **framing}.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return gzip.compress(head + BLANK_LINE + block + BLANK_LINE, level, mtime=0)
@@ -101,7 +103,8 @@ def _read_record(member: io.BufferedReader, offset: int) -> Record:
         payload = block.partition(BLANK_LINE)[2]
     digested = {"warc-block-digest": block}
     # The payload digest of a revisit, or of a record stored in part, describes bytes that are not here.
-    if headers.get("warc-type") != "revisit" and not {"warc-truncated", "warc-segment-number"} & headers.keys():
+    is_partial = "warc-truncated" in headers or "warc-segment-number" in headers
+    if headers.get("warc-type") != "revisit" and not is_partial:
         digested["warc-payload-digest"] = payload
     for name, content in digested.items():
         if name in headers and not _has_digest(content, headers[name]):

@@ -13,7 +13,7 @@ from assayhouse.llm.words import LEADING_BYTES, eight_byte_view
 
 _STRETCH_BYTES = 512
 _TESTS_AT_ONCE = 256 * 1024
-# No shift exceeds a table's shortest pattern, so patterns are parted at these lengths into tables of their own.
+# No shift exceeds a table's shortest pattern, so patterns are parted into tables at these lengths.
 _LENGTH_CLASSES = (8, 20)
 _MAX_WINDOW = 64
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -28,7 +28,9 @@ class PatternSet:
         self._bytes = eight_byte_view(np.frombuffer(b"".join(patterns), np.uint8))
         classes = np.searchsorted(_LENGTH_CLASSES, self.sizes, side="right")
         members = [np.flatnonzero(classes == number) for number in np.unique(classes)]
-        self._tables = [_Tables(self._bytes, self._starts, numbers, self.sizes[numbers]) for numbers in members]
+        self._tables = [
+            _Tables(self._bytes, self._starts, numbers, self.sizes[numbers]) for numbers in members
+        ]
 
     def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and pattern number of every occurrence in ``text``, overlapping ones included."""
@@ -58,7 +60,7 @@ class _Tables:
         self.block = min(8, self.window // 2 + 1)
         self.last = self.window - self.block
         self.n_bits = min(24, (8 * len(numbers) * (self.last + 1)).bit_length() + 2)
-        # How far the window may move when it ends in a block: until that block lines up with one of a pattern.
+        # How far the window may move when it ends in a block: until that block lines up in a pattern.
         self.shifts = np.full(1 << self.n_bits, self.last + 1, np.uint8)
         for place in range(self.last + 1):
             self.shifts[self._hashes(patterns, starts[numbers] + place)] = self.last - place
@@ -73,7 +75,8 @@ class _Tables:
         firsts = np.searchsorted(self.bucket_hashes, hashes)
         counts = np.searchsorted(self.bucket_hashes, hashes, side="right") - firsts
         for part in even_slices(counts, _TESTS_AT_ONCE):
-            yield np.repeat(starts[part], counts[part]), self.bucket_patterns[ranges(firsts[part], counts[part])]
+            in_buckets = ranges(firsts[part], counts[part])
+            yield np.repeat(starts[part], counts[part]), self.bucket_patterns[in_buckets]
 
     def _unshiftable(self, text: np.ndarray) -> np.ndarray:
         n_starts = len(text) - self.window + 1

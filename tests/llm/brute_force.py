@@ -16,7 +16,12 @@ LAST_ID = math.inf
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Each kind of secret with its pattern, the group that must be long enough, and that length.
 SECRET_KINDS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )
@@ -59,9 +64,12 @@ def dropped_lines(docs: list[tuple], min_documents: int, depth: int = 2, max_fie
         for number, line in enumerate((text or "").split("\n")):
             tokens = words(line)
             masked = [None if re.search("[0-9@/]", token) else token for token in tokens]
-            tokens = masked if re.search(r"[A-Za-z\x80-\U0010ffff]", "".join(filter(None, masked))) else tokens
+            if re.search(r"[A-Za-z\x80-\U0010ffff]", "".join(filter(None, masked))):
+                tokens = masked
             n = min(len(tokens), max_fields)
-            fields = [(at, tuple(tokens[at * len(tokens) // n : (at + 1) * len(tokens) // n])) for at in range(n)]
+            fields = [
+                (at, tuple(tokens[at * len(tokens) // n : (at + 1) * len(tokens) // n])) for at in range(n)
+            ]
             if tokens:
                 lines.append((row, order(doc_id), number, (len(tokens), *tokens[:depth]), fields))
     votes = Counter((leaf, field) for *_, leaf, fields in lines for field in fields)
@@ -69,7 +77,8 @@ def dropped_lines(docs: list[tuple], min_documents: int, depth: int = 2, max_fie
     for row, doc_id, number, leaf, fields in lines:
         ranked = sorted((votes[leaf, field] for field in fields), reverse=True)
         least = ranked[-(-7 * len(fields) // 10) - 1]
-        uses[leaf, tuple(field for field in fields if votes[leaf, field] >= least)].append((doc_id, row, number))
+        template = tuple(field for field in fields if votes[leaf, field] >= least)
+        uses[leaf, template].append((doc_id, row, number))
     dropped = [[] for _ in docs]
     for members in uses.values():
         ids = {doc_id for doc_id, *_ in members}
@@ -84,7 +93,9 @@ def fingerprint(text: str | None, size: int = 3) -> int:
     own = words(lower(text))
     shingles = [" ".join(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))]
     hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
+    return sum(
+        1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes)
+    )
 
 
 def least_reachable(nodes: list, links: list[tuple]) -> dict:

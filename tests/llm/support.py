@@ -15,7 +15,9 @@ CLASHING_NAMES = ("order_id", "text_hash", "count", "root", "found", "leaf", "pl
 def prose(seed: object, n_words: int) -> str:
     """Words of random letters, the same for the same seed."""
     generator = random.Random(str(seed))
-    return " ".join("".join(generator.choices("abcdefghijklmnoé", k=generator.randint(2, 11))) for _ in range(n_words))
+    return " ".join(
+        "".join(generator.choices("abcdefghijklmnoé", k=generator.randint(2, 11))) for _ in range(n_words)
+    )
 
 
 def documents(spark: SparkSession, rows: list[tuple], n_partitions: int = 2) -> DataFrame:

@@ -17,7 +17,12 @@ def texts(data_dir: str) -> list[tuple]:
 def test_substring_dedup(spark, data_dir):
     docs = texts(data_dir)
     expected = [
-        (doc_id, len(brute_force.words(text)), len(brute_force.words(text)) - len(kept), sha256(" ".join(kept)))
+        (
+            doc_id,
+            len(brute_force.words(text)),
+            len(brute_force.words(text)) - len(kept),
+            sha256(" ".join(kept)),
+        )
         for (doc_id, text), kept in zip(docs, brute_force.kept_words(docs, 50))
     ]
     assert any(0 < n_removed < n_words for _, n_words, n_removed, _ in expected)
@@ -41,7 +46,9 @@ def test_quality_classifier_is_right_on_held_out_labels(spark, data_dir):
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows.values())
     labels = stored_rows(data_dir, "labels", "doc_id", "quality")
     for label in (0, 1):
-        verdicts = [rows[doc_id]["predicted"] for doc_id, own in labels if own == label and rows[doc_id]["held_out"]]
+        verdicts = [
+            rows[doc_id]["predicted"] for doc_id, own in labels if own == label and rows[doc_id]["held_out"]
+        ]
         assert verdicts.count(label) >= 0.9 * len(verdicts) > 0
 
 
@@ -52,7 +59,9 @@ def test_warc_round_trip(spark, data_dir):
 
 
 def test_simhash_near_dedup(spark, data_dir):
-    expected = [(doc_id, f"{own:016x}", least) for doc_id, own, least in brute_force.near_groups(texts(data_dir))]
+    expected = [
+        (doc_id, f"{own:016x}", least) for doc_id, own, least in brute_force.near_groups(texts(data_dir))
+    ]
     assert_same_rows(values(queries.simhash_near_dedup(spark, data_dir)), expected)
 
 
