@@ -30,7 +30,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from the texts, and bring ``n_chars`` up to date. Every document stays."""
     cleaned = keeping_columns(docs, drop_recurring_lines)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    n_chars = F.length("text").cast("long")
+    return cleaned.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,9 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text into ``token_ids``, and record whether they decode to the same text."""
-    encoded = encode_texts(docs.select("doc_id", "text"), queries.default_vocabulary(spark), decode_again=True)
+    encoded = encode_texts(
+        docs.select("doc_id", "text"), queries.default_vocabulary(spark), decode_again=True
+    )
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", *queries.token_digests(), is_lossless.alias("is_lossless"), "token_ids")
 
