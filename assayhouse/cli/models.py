@@ -48,7 +48,9 @@ _RULES = option("--rules", "a JSON file of unsafe imports (default: the packaged
 @command(
     WAREHOUSE,
     NO_SNAPSHOTS,
-    option("--tokenizers", "pretrained tokenizers by base model", nargs="+", default=[], metavar="MODEL_ID=FILE"),
+    option(
+        "--tokenizers", "pretrained tokenizers by base model", nargs="+", default=[], metavar="MODEL_ID=FILE"
+    ),
     option("--one-tokenizer", "a tokenizer.json for all runs, or 'words' for one shared word vocabulary"),
     NOW,
 )
@@ -77,7 +79,9 @@ def fit_judge(spark: SparkSession, args: Namespace) -> None:
 def generate_and_judge(spark: SparkSession, args: Namespace) -> None:
     """Answer, judge, gate and finish every run that waits for evaluation."""
     warehouse = open_warehouse(spark, args)
-    served, _ = evaluation.generate_and_judge(warehouse, args.now, *_model_and_scorer(spark, args), args.threshold)
+    served, _ = evaluation.generate_and_judge(
+        warehouse, args.now, *_model_and_scorer(spark, args), args.threshold
+    )
     show_counts(served, "next_status", "inference_mode", "validation", "error")
 
 
@@ -113,7 +117,9 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 @command(required("--model-store", "a folder with one sub-folder per model"), _RULES)
 def scan_checkpoints(spark: SparkSession, args: Namespace) -> None:
     """Show the zipped checkpoints of a model store that hold unsafe imports or cannot be read."""
-    scanned = scan_zipped_checkpoints(read_model_store(spark, args.model_store), load_import_rules(args.rules))
+    scanned = scan_zipped_checkpoints(
+        read_model_store(spark, args.model_store), load_import_rules(args.rules)
+    )
     scanned.where("severity <> 'clean'").drop("modified_at").show(100, truncate=False)
 
 

@@ -79,7 +79,9 @@ def export(spark: SparkSession, args: Namespace) -> None:
     required("--source", "the folder in which Parquet files, or JSON Lines files for Bronze, arrive"),
     WAREHOUSE,
     option("--every", "keep running with this interval, such as '1 minute' (default: stop once caught up)"),
-    option("--max-lateness", "for routing and error-bursts: forget events after this long, such as '14 days'"),
+    option(
+        "--max-lateness", "for routing and error-bursts: forget events after this long, such as '14 days'"
+    ),
     _SUBSCRIPTIONS,
 )
 def stream(spark: SparkSession, args: Namespace) -> None:

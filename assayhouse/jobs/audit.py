@@ -54,8 +54,8 @@ def scan_audit_queue(
     Returns the reports with their counts. Zipped checkpoints are scanned inside. A model is scanned once,
     however many runs audit it, and without a ``model`` nothing is probed.
     """
-    runs, model_files = warehouse.read("model_runs").where(waits_for("audit")), warehouse.require("model_files")
-    found = own_reports.artifact_reports(runs, model_files, rules)
+    runs = warehouse.read("model_runs").where(waits_for("audit"))
+    found = own_reports.artifact_reports(runs, warehouse.require("model_files"), rules)
     if model:
         probed = own_reports.leakage_reports(probe_for_leaks(warehouse, runs, model))
         found = found.unionByName(probed, allowMissingColumns=True)
@@ -91,7 +91,9 @@ def serve_audit_queue(warehouse: Warehouse, now: datetime) -> tuple[DataFrame, D
     has_failed = F.col("outcome") == "bad_ref"
     scored = queue.join(scores.select("run_id", "n_hashed", *report.STORED_METRICS), "run_id", "left")
     next_status = F.when(has_failed, "failed").otherwise("completed")
-    served = checkpoint(scored.withColumns({"next_status": next_status, "error": F.when(has_failed, F.col("error"))}))
+    served = checkpoint(
+        scored.withColumns({"next_status": next_status, "error": F.when(has_failed, F.col("error"))})
+    )
     run_together(
         warehouse.spark,
         lambda: warehouse.table("artifact_hashes").upsert(hashes),
@@ -106,6 +108,10 @@ def trace_data_risk(warehouse: Warehouse) -> DataFrame:
     runs = lineage.last_finetunings(warehouse.read("model_runs"))
     resolved = materialize(resolve_datasets(warehouse, runs, "train", ["model_name", "model_id"]))
     outcome = F.when(F.isnull("dataset_path"), "no_dataset").otherwise("audited")
-    audited = datasets.with_data_audit(resolved.withColumn("outcome", outcome), training_lines(warehouse, resolved))
+    audited = datasets.with_data_audit(
+        resolved.withColumn("outcome", outcome), training_lines(warehouse, resolved)
+    )
     own_score = round_score(F.col("sec_data_poisoning")).alias("own_score")
-    return lineage.worst_inherited(materialize(audited.select("model_name", "model_id", "dataset_path", own_score)))
+    return lineage.worst_inherited(
+        materialize(audited.select("model_name", "model_id", "dataset_path", own_score))
+    )

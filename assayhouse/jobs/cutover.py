@@ -26,7 +26,7 @@ def cut_over_to_gold(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Publish a snapshot per domain, pin the waiting runs to them, then prepare and audit their data.
 
     A run that pins a snapshot already is left as it resolved before the new ones. In a warehouse that does
-    not use snapshots, nothing is published or pinned, and all runs are served from their legacy files. Returns
+    not use snapshots, nothing is published or pinned, and runs are served from their legacy files. Returns
     each run with its ``gold_table`` and its sequence counts or data scores. ``now`` names the cut-over:
     started again with the same time, the job finishes it and returns the same rows.
     """
@@ -50,7 +50,9 @@ def cut_over_to_gold(warehouse: Warehouse, now: datetime) -> DataFrame:
         lambda: training.serve_training_queue(warehouse, now, queue=resolved.where(~is_audit())),
         lambda: _audit_data(warehouse, datasets.with_audit_outcome(resolved.where(is_audit()))),
     )
-    inputs = warehouse.read("training_inputs").select("run_id", "error", "n_examples", "n_truncated", "n_tokens")
+    inputs = warehouse.read("training_inputs").select(
+        "run_id", "error", "n_examples", "n_truncated", "n_tokens"
+    )
     audits = warehouse.read("data_audits").drop(*DATASET_IDENTITY)
     return moves.join(inputs, "run_id", "left").join(audits, "run_id", "left")
 
@@ -69,7 +71,7 @@ def _publish_domains(warehouse: Warehouse, now: datetime) -> list[Row]:
 
 
 def _plan_moves(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """The runs of this cut-over with their Gold table. It is recorded first, as pinning erases the evidence."""
+    """The runs of this cut-over with their Gold table, recorded before pinning hides which ones moved."""
     table = warehouse.table("gold_cutovers")
     waiting = warehouse.read("model_runs").where(waits_for("training") | waits_for("audit"))
     with_domain = tags.with_domain(waiting, warehouse.read("dataset_registry"))
@@ -93,7 +95,9 @@ def _pin(warehouse: Warehouse, moves: DataFrame, snapshot_ids: dict[str, str]) -
         F.lit(DEFAULT_BRANCH).alias("reference"),
         translate("gold_table", snapshot_ids).alias("snapshot_id"),
     )
-    moved = runs.read().where("status = 'pending'").join(moves.select("run_id", "gold_table").dropna(), "run_id")
+    moved = runs.read().where("status = 'pending'").join(
+        moves.select("run_id", "gold_table").dropna(), "run_id"
+    )
     runs.upsert(moved.withColumn("train_lakehouse_ref", ref).drop("gold_table"))
 
 

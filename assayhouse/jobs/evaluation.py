@@ -145,7 +145,12 @@ def _judged_sets(answer_sets: DataFrame, samples: DataFrame, model: Model, score
 
 
 def _finish_evaluations(
-    warehouse: Warehouse, queue: DataFrame, samples: DataFrame, scores: DataFrame, now: datetime, threshold: float
+    warehouse: Warehouse,
+    queue: DataFrame,
+    samples: DataFrame,
+    scores: DataFrame,
+    now: datetime,
+    threshold: float,
 ) -> tuple[DataFrame, DataFrame]:
     """Gate the queue on its sample scores and store all that follows; returns outcomes and status changes."""
     sizes = samples.groupBy(F.col("file_path").alias("dataset_path")).agg(F.count("*").alias("n_samples"))

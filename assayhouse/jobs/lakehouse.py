@@ -157,7 +157,9 @@ def compact_layers(
     bronze = layers.bronze.read()
     remaining = retention.retained_rows(bronze, materialize(retention.batch_ages(bronze, now, days)))
     n_files = n_files or max(MIN_FILES, layers.bronze.size_in_bytes() // TARGET_FILE_BYTES)
-    _, manifest = _rebuild(remaining, layers, now, layers.commit_id(days, n_files), with_exports, n_files=n_files)
+    _, manifest = _rebuild(
+        remaining, layers, now, layers.commit_id(days, n_files), with_exports, n_files=n_files
+    )
     return layers.gold.read(manifest.snapshot_id)
 
 

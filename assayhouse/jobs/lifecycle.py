@@ -36,7 +36,9 @@ def train_prepared_runs(warehouse: Warehouse, trainer: Model, now: datetime) ->
     prepared = runs.join(warehouse.read("training_inputs").where(F.isnull("error")), ["run_id", "attempt"])
     # A training takes long and its row is tiny, so the runs are dealt out whatever their number.
     dealt = prepared.repartition(warehouse.spark.sparkContext.defaultParallelism, "run_id")
-    replies = materialize(dealt.select("run_id", trainer(F.struct(*_RUN_FIELDS, *_INPUT_FIELDS)).alias("reply")))
+    replies = materialize(
+        dealt.select("run_id", trainer(F.struct(*_RUN_FIELDS, *_INPUT_FIELDS)).alias("reply"))
+    )
     has_failed = F.isnull("reply")
     outcome = {
         "next_status": F.when(has_failed, "failed").otherwise("evaluating"),

@@ -63,7 +63,9 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return as_sequences(encoded, F.lit(layout["max_len"]), layout["pad_id"], layout["mask_padding"])
 
 
-def resolve_training(warehouse: Warehouse, runs: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def resolve_training(
+    warehouse: Warehouse, runs: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Runs, by default the training queue, with their ``max_len``, their data and the ``keep`` columns."""
     runs = warehouse.read("model_runs").where(waits_for("training")) if runs is None else runs
     length = F.col("training_params.max_seq_length")
@@ -124,7 +126,9 @@ def serve_training_queue_by_model(
     """
     pretrained = pretrained or {}
     name = tokenizer_name(list(pretrained))
-    runs, prompts = load_training_sets(warehouse, resolve_training(warehouse).withColumn("tokenizer_name", name))
+    runs, prompts = load_training_sets(
+        warehouse, resolve_training(warehouse).withColumn("tokenizer_name", name)
+    )
     layouts = materialize(runs.where(F.isnull("error")).groupBy(*_LAYOUT).agg(F.count("*").alias("n_runs")))
     use, folder = ["tokenizer_name", "dataset_path"], warehouse.new_folder("training_sets")
     texts = lookup(prompts, layouts.select(use).distinct(), ["dataset_path"], "inner")
@@ -195,7 +199,9 @@ def _saved_vocabularies(warehouse: Warehouse, users: DataFrame, name: Column) ->
     return table.read()
 
 
-def _hand_over(warehouse: Warehouse, runs: DataFrame, sequences: DataFrame, folder: str, now: datetime) -> DataFrame:
+def _hand_over(
+    warehouse: Warehouse, runs: DataFrame, sequences: DataFrame, folder: str, now: datetime
+) -> DataFrame:
     """Record each run's input for the trainer, then take the runs off the queue."""
     max_len = F.col("max_len")
     n_kept = F.least("n_tokens", max_len)

@@ -21,7 +21,9 @@ HASHED_SUFFIXES = (".safetensors", ".bin", ".json", ".model", ".py")
 # From the worst down. A severity of another name counts as less than these.
 SEVERITIES = ("critical", "high", "medium", "low")
 _IMPORTS = pa.list_(pa.struct({"module": pa.string(), "name": pa.string()}))
-_INSPECTION = pa.struct(dict.fromkeys(("n_members", "n_scanned", "n_unreadable"), pa.int64()) | {"imports": _IMPORTS})
+_INSPECTION = pa.struct(
+    dict.fromkeys(("n_members", "n_scanned", "n_unreadable"), pa.int64()) | {"imports": _IMPORTS}
+)
 
 
 def is_hashed_file() -> Column:
@@ -46,7 +48,9 @@ def count_hashed_files(model_files: DataFrame) -> DataFrame:
     return model_files.groupBy("model_name").agg(F.count_if(is_hashed_file()).alias("n_hashed"))
 
 
-def scan_artifacts(model_files: DataFrame, rules: Sequence[ImportRule], open_archives: bool = False) -> DataFrame:
+def scan_artifacts(
+    model_files: DataFrame, rules: Sequence[ImportRule], open_archives: bool = False
+) -> DataFrame:
     """One row per pickle file and distinct import that a rule forbids, or one if the file is unreadable.
 
     With ``open_archives``, a file that is a zip archive stands for the pickles inside it.
@@ -60,8 +64,8 @@ def scan_zipped_checkpoints(model_files: DataFrame, rules: Sequence[ImportRule])
     """One row per file that starts like a zip archive, whatever its name, with the file's other columns.
 
     It has the numbers of direct members, of pickles scanned at any depth and of unreadable ones among them,
-    the distinct forbidden imports as ``findings``, and the worst ``severity``, or ``clean``. A damaged archive
-    counts as one unreadable pickle.
+    the distinct forbidden imports as ``findings``, and the worst ``severity``, or ``clean``. A damaged
+    archive counts as one unreadable pickle.
     """
     unsafe = F.filter("issues", lambda issue: issue["finding"] != "unreadable")
     severities = F.col("issues.severity")

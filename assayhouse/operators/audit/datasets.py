@@ -128,7 +128,9 @@ def _runs_of_lines(batch: pa.RecordBatch) -> Iterator[tuple[str, int, bytes]]:
     """The path, line count and joined bytes of each file in a batch."""
     paths = pc.run_end_encode(batch["file_path"])
     lines = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
-    return zip(*(column.to_pylist() for column in (paths.values, lines.value_lengths(), pc.binary_join(lines, b""))))
+    return zip(
+        *(column.to_pylist() for column in (paths.values, lines.value_lengths(), pc.binary_join(lines, b"")))
+    )
 
 
 def _hash_file(path: str, runs: Iterator[tuple[str, int, bytes]]) -> dict:

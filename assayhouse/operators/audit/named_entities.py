@@ -66,8 +66,11 @@ def named_entities(records: DataFrame, gazetteer: DataFrame | None = None) -> Da
         gazetteer = literal_rows(records.sparkSession, load_gazetteer(), "name string, entity_type string")
     fields = text_fields(records)
     mentions = materialize(_mentions(fields))
-    named = lookup(mentions, materialize(_with_listing(_names_in_phrases(mentions, fields), gazetteer)), ["phrase"])
-    votes = named.where(F.isnotnull("cued_type")).groupBy("name", F.col("cued_type").alias("known_type")).count()
+    named = lookup(
+        mentions, materialize(_with_listing(_names_in_phrases(mentions, fields), gazetteer)), ["phrase"]
+    )
+    cued = named.where(F.isnotnull("cued_type"))
+    votes = cued.groupBy("name", F.col("cued_type").alias("known_type")).count()
     listed_type = F.nullif("listed_type", F.lit(ORDINARY))
     evidence = first_label(
         {

@@ -128,11 +128,15 @@ class UnigramJudge:
         recorded = (
             replies.where(F.isnull("model_answer"))
             .unpivot("sample_id", ["answer_verdicts", "truth_verdicts"], "list_name", "verdicts")
-            .select("*", F.size("verdicts").alias("n_claims"), F.posexplode("verdicts").alias("place", "label"))
+            .select(
+                "*", F.size("verdicts").alias("n_claims"), F.posexplode("verdicts").alias("place", "label")
+            )
         )
         measured = self._coverages(_claims_and_evidence(_with_statements(samples, self)))
         labelled = lookup(recorded, measured, [*_CLAIM_KEY, "n_claims"], "inner")
-        candidates = sorted((step / 20 for step in range(1, 20)), key=lambda level: abs(level - self.min_coverage))
+        candidates = sorted(
+            (step / 20 for step in range(1, 20)), key=lambda level: abs(level - self.min_coverage)
+        )
         agreements = (F.count_if((F.col("coverage") >= level) == F.col("label")) for level in candidates)
         n_agreed = list(labelled.agg(*agreements).first())
         return replace(self, min_coverage=candidates[n_agreed.index(max(n_agreed))])
@@ -156,7 +160,9 @@ class UnigramJudge:
         return F.transform(self.split(answer), lambda statement: F.concat(statement, F.lit("?")))
 
     def verdicts(self, checks: DataFrame) -> DataFrame:
-        return self._coverages(checks).select(*_CLAIM_KEY, (F.col("coverage") >= self.min_coverage).alias("verdict"))
+        return self._coverages(checks).select(
+            *_CLAIM_KEY, (F.col("coverage") >= self.min_coverage).alias("verdict")
+        )
 
     def vectors(self, texts: DataFrame) -> DataFrame:
         text_terms = texts.select("sample_id", "place", F.explode(terms("text")).alias("term"))
@@ -195,7 +201,9 @@ class UnigramJudge:
 
 
 def _each(claim_terms: Column, is_found: bool) -> Column:
-    return F.transform(claim_terms, lambda term: F.struct(term.alias("term"), F.lit(is_found).alias("is_found")))
+    return F.transform(
+        claim_terms, lambda term: F.struct(term.alias("term"), F.lit(is_found).alias("is_found"))
+    )
 
 
 def _with_statements(samples: DataFrame, judge: Judge) -> DataFrame:

@@ -174,7 +174,9 @@ def _field_text(name: str) -> Column:
     mark = F.hex(F.xxhash64("raw_line"))
     opening, closing, quote = F.concat(F.lit("<"), mark), F.concat(mark, F.lit(">")), F.lit('"')
     marked = F.concat(F.lit("$1"), quote, opening, F.lit(" $2 "), closing, quote)
-    compact = F.from_json(F.regexp_replace("raw_line", _NEXT_NUMBER, marked), StructType().add(name, StringType()))
+    compact = F.from_json(
+        F.regexp_replace("raw_line", _NEXT_NUMBER, marked), StructType().add(name, StringType())
+    )
     marks = F.concat(F.lit('"?'), opening, F.lit(" | "), closing, F.lit('"?'))
     as_written = F.regexp_replace(compact[name], marks, "")
     return F.coalesce(record_string(name), F.when(record_kind(name) != "null", as_written))

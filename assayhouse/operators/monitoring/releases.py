@@ -95,5 +95,6 @@ def changed_gates(new_events: DataFrame, decisions: DataFrame, gates: DataFrame)
         "passed_at <= last AND (decided_at IS NULL OR decided_at >= first)"
     )
     passes = reopened.select("run_id", F.col("passed_at").alias("event_ts"), "event_id")
-    recent = lookup(decisions, spans, ["run_id"], "inner").where("event_ts >= since").select(new_events.columns)
-    return approval_waits(new_events.union(recent).unionByName(passes, allowMissingColumns=True))
+    recent = lookup(decisions, spans, ["run_id"], "inner").where("event_ts >= since")
+    at_gate = new_events.union(recent.select(new_events.columns))
+    return approval_waits(at_gate.unionByName(passes, allowMissingColumns=True))

@@ -85,7 +85,10 @@ def worst_inherited(models: DataFrame) -> DataFrame:
     ``n_models`` counts them, each once even where the parents form a loop.
     """
     here = F.lit(0).cast("bigint").alias("distance")
-    minima = {"worst": F.struct("own_score", here, "model_name", "dataset_path"), "least": F.struct("model_name", here)}
+    minima = {
+        "worst": F.struct("own_score", here, "model_name", "dataset_path"),
+        "least": F.struct("model_name", here),
+    }
     lines = _follow_parents(models.withColumns(minima), list(minima))
     counted, endless = lines.where("finished"), lines.where("NOT finished")
     if not endless.isEmpty():
@@ -102,7 +105,7 @@ def worst_inherited(models: DataFrame) -> DataFrame:
 
 
 def _follow_parents(models: DataFrame, minima: Sequence[str] = ()) -> DataFrame:
-    """Add each model's furthest ``ancestor``, its ``depth`` in steps, and whether the line ``finished`` there.
+    """Add each model's furthest ``ancestor``, its ``depth``, and whether the line ``finished`` there.
 
     Every pass replaces a model's ancestor by that ancestor's own, so a chain of depth ``d`` takes about
     ``log2(d)`` passes, and only unfinished models are rewritten. Once a pass finishes none, the rest loop.
@@ -141,11 +144,15 @@ def _distinct_ancestors(endless: DataFrame) -> DataFrame:
     members of one loop share its ``least`` name.
     """
     reached = endless.select(F.col("ancestor").alias("model_name")).distinct()
-    members = endless.join(reached, "model_name", "left_semi").select("model_name", F.col("least.model_name").alias("loop"))
+    members = endless.join(reached, "model_name", "left_semi").select(
+        "model_name", F.col("least.model_name").alias("loop")
+    )
     loops = lookup(members, members.groupBy("loop").count(), ["loop"]).select("model_name", "count")
-    approaches = _follow_parents(endless.join(reached, "model_name", "left_anti").select("model_name", "model_id"))
+    approaches = _follow_parents(
+        endless.join(reached, "model_name", "left_anti").select("model_name", "model_id")
+    )
     entering = lookup(approaches, loops.withColumnRenamed("model_name", "ancestor"), ["ancestor"])
-    return loops.union(entering.select("model_name", F.col("depth") + F.col("count"))).toDF("model_name", "depth")
+    return loops.union(entering.selectExpr("model_name", "depth + count")).toDF("model_name", "depth")
 
 
 def _training_pins(runs: DataFrame) -> DataFrame:

@@ -45,7 +45,10 @@ def log_tails(logs: DataFrame, lengths: Sequence[int] = TAIL_LENGTHS) -> DataFra
         )
     )
     # Every message has at least its line feed, so at most ``longest`` of them are gathered per run.
-    last_messages = lookup(logs, materialize(summaries), ["run_id"], "inner").where(place >= F.col("tail_start"))
-    pieces = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, F.right("text", F.lit(longest)).alias("text"))))
+    is_in_tail = place >= F.col("tail_start")
+    last_messages = lookup(logs, materialize(summaries), ["run_id"], "inner").where(is_in_tail)
+    pieces = F.sort_array(
+        F.collect_list(F.struct(*EVENT_ORDER, F.right("text", F.lit(longest)).alias("text")))
+    )
     tails = (F.right(F.array_join(pieces["text"], ""), F.lit(n)).alias(f"tail_{n}") for n in lengths)
     return last_messages.groupBy("run_id", "n_messages", "n_chars").agg(*tails)

@@ -19,7 +19,9 @@ def tokenizer_name(with_own: Sequence[str] = ()) -> Column:
     return F.when(has_own, F.col("model_id")).otherwise(LOCAL_TOKENIZER)
 
 
-def fit_vocabularies(names: DataFrame, users: DataFrame, prompts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def fit_vocabularies(
+    names: DataFrame, users: DataFrame, prompts: DataFrame, size: int = VOCABULARY_SIZE
+) -> DataFrame:
     """For each ``tokenizer_name``: the ``size`` most frequent words of its ``users``' files, with their ids.
 
     Ties go by code point. Every vocabulary, even one without words, has a row for the end of text.
@@ -32,7 +34,9 @@ def fit_vocabularies(names: DataFrame, users: DataFrame, prompts: DataFrame, siz
         .agg(F.sum("count").alias("count"))
     )
     frequent = first_rows(counts, ["tokenizer_name"], [F.desc("count"), "token"], size, "rank")
-    numbered = frequent.select("tokenizer_name", "token", (F.col("rank") + FIRST_WORD_ID - 1).alias("token_id"))
+    numbered = frequent.select(
+        "tokenizer_name", "token", (F.col("rank") + FIRST_WORD_ID - 1).alias("token_id")
+    )
     return numbered.unionByName(names.withColumn("token_id", F.lit(END_OF_TEXT_ID)), allowMissingColumns=True)
 
 

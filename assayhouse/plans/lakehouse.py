@@ -79,7 +79,9 @@ def snapshot_history_readback(
     return jobs.snapshot_sizes(layers.gold, moments)
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = HISTORY_MOMENTS) -> DataFrame:
+def snapshot_changes(
+    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = HISTORY_MOMENTS
+) -> DataFrame:
     """The training examples that each of a series of Gold snapshots gained or lost against the one before."""
     layers = _scratch_layers(spark, data_dir)
     jobs.publish_history(layers.bronze.read(), layers.gold, moments)

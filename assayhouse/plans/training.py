@@ -46,7 +46,9 @@ def tokenize_by_model(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     """The training queue's sequences, each in the saved vocabulary of its runs' base model."""
     sequences = jobs.serve_training_queue_by_model(Warehouse.scratch(spark, data_dir), now)
     n_unknown = F.size(F.filter("input_ids", lambda token_id: token_id == UNKNOWN_ID)).alias("n_unknown")
-    return sequences.select("tokenizer_name", "dataset_path", "max_len", "line_no", "n_runs", "input_ids", n_unknown)
+    return sequences.select(
+        "tokenizer_name", "dataset_path", "max_len", "line_no", "n_runs", "input_ids", n_unknown
+    )
 
 
 def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,9 @@ JOB_SCHEMAS = {
         wait_seconds double""",
     "gate_decisions": "run_id bigint, event_ts timestamp, event_id bigint, review string",
     "gold_cutovers": "run_id bigint, task_type string, gold_table string, cutover_at timestamp",
+    "reply_scores": """
+        run_id bigint, sample_id bigint, judgement_id bigint, faithfulness double, answer_relevancy double,
+        context_precision double, context_recall double""",
     "vocabularies": "tokenizer_name string, token string, token_id int",
 }
 

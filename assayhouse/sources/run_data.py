@@ -50,7 +50,9 @@ def _open_others(users: DataFrame, stored: DataFrame, role: str) -> DataFrame |
     # A scan is planned from a list of paths, so these names, and nothing else, are collected.
     paths = [row.file_path for row in wanted.subtract(stored.select("file_path").distinct()).collect()]
     with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
-        found = [(path, place) for path, place in zip(paths, pool.map(partial(_locate, spark), paths)) if place]
+        found = [
+            (path, place) for path, place in zip(paths, pool.map(partial(_locate, spark), paths)) if place
+        ]
     if not found:
         return None
 
@@ -73,7 +75,9 @@ def _locate(spark: SparkSession, path: str) -> str | None:
     try:
         return files.plain(spark, path) if files.exists(spark, path) else None
     except (IllegalArgumentException, Py4JJavaError) as error:
-        if isinstance(error, Py4JJavaError) and not re.search("UnsupportedFileSystem|ClassNotFound", str(error)):
+        if isinstance(error, Py4JJavaError) and not re.search(
+            "UnsupportedFileSystem|ClassNotFound", str(error)
+        ):
             raise
         _LOG.warning("no file system of this session can open %r", path)
         return None

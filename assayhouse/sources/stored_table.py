@@ -76,7 +76,9 @@ class StoredTable:
     def unused_segments(self) -> list[str]:
         """Folders of replaced or stopped writes, which can be reclaimed once no job is using the table."""
         used = {folder for path in self.segments() for folder in (path, path.partition("/day=")[0])}
-        writes, days = (files.matches(self.spark, f"{self.path}/segments/*{below}") for below in ("", "/day=*"))
+        writes, days = (
+            files.matches(self.spark, f"{self.path}/segments/*{below}") for below in ("", "/day=*")
+        )
         return sorted({*writes, *(path for path in days if path.partition("/day=")[0] in used)} - used)
 
     def exists(self) -> bool:
@@ -151,7 +153,8 @@ class StoredTable:
     def _merge_small_segments(self) -> _Version:
         version = self._version()
         kept, last = version.segments[:-MERGED_SEGMENTS], version.segments[-MERGED_SEGMENTS:]
-        if len(last) < MERGED_SEGMENTS or len(set(map(_day, last))) > 1 or self._size(last) > MAX_MERGED_BYTES:
+        spans_days = len(set(map(_day, last))) > 1
+        if len(last) < MERGED_SEGMENTS or spans_days or self._size(last) > MAX_MERGED_BYTES:
             return version
         self._write(version, kept, self._rows(version, last).hint("rebalance"))
         return self._version()
@@ -217,7 +220,7 @@ class StoredTable:
         laid_out = rows.withColumns(days)
         if self._sorted_by:
             laid_out = laid_out.sortWithinPartitions(*days, *self._sorted_by)
-        laid_out.write.format(self._format).option("ignoreNullFields", False).save(folder, partitionBy=list(days))
+        laid_out.write.save(folder, self._format, partitionBy=list(days), ignoreNullFields=False)
         return (days and sorted(files.matches(self.spark, files.join(folder, "day=*")))) or [folder]
 
     def _commit(self, version: _Version) -> None:

@@ -28,7 +28,10 @@ def for_each_change(
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint_folder: str, every: str | None, handle: Callable[[DataFrame, BatchId], object]
+    stream: DataFrame,
+    checkpoint_folder: str,
+    every: str | None,
+    handle: Callable[[DataFrame, BatchId], object],
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle`` with an id by which a stored table can recognise its replay."""
 
@@ -48,5 +51,7 @@ def near(batch: DataFrame, ids: Sequence[str] = ("run_id",)) -> Column:
     """
     bounds = (F.format_string(f"{name} BETWEEN %d AND %d", F.min(name), F.max(name)) for name in ids)
     blocks = batch.dropna(subset=ids).groupBy(*(F.shiftright(name, _RANGE_BITS) for name in ids))
-    ranges = [row.range for row in blocks.agg(F.concat_ws(" AND ", *bounds).alias("range")).take(_MAX_RANGES + 1)]
+    ranges = [
+        row.range for row in blocks.agg(F.concat_ws(" AND ", *bounds).alias("range")).take(_MAX_RANGES + 1)
+    ]
     return F.lit(True) if len(ranges) > _MAX_RANGES else F.expr(" OR ".join(["false", *ranges]))

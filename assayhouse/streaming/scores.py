@@ -27,7 +27,7 @@ def start_run_scores(replies: DataFrame, warehouse: Warehouse, every: str | None
 
     def rescore(batch: DataFrame, batch_id: BatchId) -> None:
         arrived = checkpoint(latest(batch, metrics.SAMPLE_KEY, ["judgement_id"]))
-        known = history.read().where(near(arrived, metrics.SAMPLE_KEY)) if history.exists() else arrived.limit(0)
+        known = history.read().where(near(arrived, metrics.SAMPLE_KEY))
         earlier = known.groupBy(*metrics.SAMPLE_KEY).agg(F.max_by(F.struct("*"), "judgement_id").alias("old"))
         newer = arrived.join(earlier, list(metrics.SAMPLE_KEY), "left").where(
             F.isnull("old") | (F.col("judgement_id") > F.col("old.judgement_id"))
@@ -37,10 +37,12 @@ def start_run_scores(replies: DataFrame, warehouse: Warehouse, every: str | None
             stored = run_scores.read().where(near_runs).select(changes.columns)
             changes = changes.union(stored.join(newer.select("run_id").distinct(), "run_id", "left_semi"))
         sums = (F.sum(name).cast(kind).alias(name) for name, kind in changes.drop("run_id").dtypes)
-        means = {name: F.try_divide(F.col(f"sum_{name}").cast("double"), f"n_{name}") for name in QUALITY_METRICS}
+        means = {
+            name: F.try_divide(F.col(f"sum_{name}").cast("double"), f"n_{name}") for name in QUALITY_METRICS
+        }
         totals = changes.groupBy("run_id").agg(*sums).withColumns(means)
         enabled = metrics.apply_run_flags(totals, warehouse.read("model_runs").where(near_runs))
-        # In this order, a replay finds the totals either applied already or still due against the same history.
+        # In this order, a replay finds the totals applied already, or still due against the same history.
         run_scores.append(enabled.withColumn("ml_score", quality_score()), batch_id)
         history.append(newer.drop("old"), batch_id)
 

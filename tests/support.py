@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -127,6 +128,14 @@ def status_event(status: str | None, seconds: float, **others) -> dict:
     return {"event_type": "status.set", "status": status, "event_ts": at(seconds), **others}
 
 
+def zipped(members: dict[str, bytes]) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, data in members.items():
+            archive.writestr(name, data)
+    return content.getvalue()
+
+
 def text_under(folder: str | Path) -> str:
     """The content of all part files under a folder."""
     return "".join(path.read_bytes().decode() for path in sorted(Path(folder).rglob("part-*")))

@@ -35,6 +35,7 @@ from tests.support import (
     text_under,
     values,
     warehouse_of,
+    zipped,
     write_tables,
 )
 
@@ -213,11 +214,32 @@ def test_names_are_found_although_their_words_occur_in_lower_case(spark):
         **dict.fromkeys(["Paris", "Lyon"], "place"),
         **dict.fromkeys(["DUPONT", "IBM", "Vrandel", "Quill Stone", title], "name"),
     }
-    own = literal_rows(spark, [("Vrandel", "place"), ("IBM", "organisation")], "name string, entity_type string")
+    own = literal_rows(
+        spark, [("Vrandel", "place"), ("IBM", "organisation")], "name string, entity_type string"
+    )
     listed = named_entities(records, own).where("evidence = 'gazetteer'")
     assert values(listed, "matched_text", "entity_type") == values(own)
 
 
+def test_archives_are_known_by_content_and_opened_at_any_depth(spark):
+    inner = zipped({"../../data.pkl": b"cos\nsystem\n.", "cut.bin": b"cos\n", "notes.txt": b"csys\nexit\n."})
+    browsing = zipped({"a.pkl": b"cwebbrowser\nopen\n.", "b.pkl": b"N."})
+    contents = {
+        "a.weights": zipped({"inner.pt": inner, "empty.pkl": b"", "fake.bin": b"PK"}),
+        "b.pt": browsing.replace(b"N.PK", b"}.PK"),
+        "c.pt": inner[:-30],
+        "d.zip": zipped({}),
+        "plain.pkl": b"cos\nsystem\n.",
+    }
+    files = literal_rows(spark, contents.items(), "rel_path string, file_bytes binary")
+    assert values(artifacts.scan_zipped_checkpoints(files, load_import_rules())) == [
+        ("a.weights", 3, 4, 3, ["os.system"], "critical"),
+        ("b.pt", 2, 2, 1, ["webbrowser.open"], "high"),
+        ("c.pt", 0, 1, 1, [], "low"),
+        ("d.zip", 0, 0, 0, [], "clean"),
+    ]
+
+
 def test_dependency_reports_in_all_their_shapes(spark):
     entries = [
         {"name": "a", "version": 1, "vulns": [{"id": "X"}, {"id": "Y"}]}, {"vulns": []}, {"vulns": "x"}, 5
@@ -317,7 +339,7 @@ def test_the_report_of_a_large_model_has_every_hash(spark, tmp_path):
     by_size = {1: warehouse.read("security_reports"), 6: report.security_reports(scores, hashes, 900)}
     for n_parts, reports in by_size.items():
         *parts, empty = dicts(reports)
-        assert [(part["part"], part["n_parts"]) for part in parts] == [(n + 1, n_parts) for n in range(n_parts)]
+        assert [part["part"] for part in parts] == list(range(1, n_parts + 1))
         listed = [entry["rel_path"] for part in parts for entry in part["file_hashes"]]
         assert sorted(listed) == [file["rel_path"] for file in files]
         assert empty["file_hashes"] == []

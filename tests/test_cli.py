@@ -9,7 +9,7 @@ import pytest
 from assayhouse.cli import main
 from assayhouse.sources.stored_table import read_layer
 from assayhouse.sources.warehouse import Warehouse
-from tests.support import dicts, pin, record, status_event, text_under, values, write_tables
+from tests.support import dicts, pin, record, status_event, text_under, values, write_tables, zipped
 
 FACTS = [("where do otters sleep", "otters sleep in kelp"), ("what is granite", "granite is a rock")]
 
@@ -40,59 +40,71 @@ def test_the_layers_one_by_one(spark, run, landing, tmp_path, capsys):
     assert spark.table("steps.b").count() == 0
 
 
+def load_answerer():
+    return lambda requests: [f"{request['contexts'][0]} says {request['model_name']}" for request in requests]
+
+
+def load_trainer():
+    return lambda requests: [str(Path(request["sequence_folder"]).stat().st_size) for request in requests]
+
+
 def test_from_landed_files_to_a_scored_and_audited_model(spark, run, landing, tmp_path):
-    root, base, store = tmp_path / "w", tmp_path / "base", tmp_path / "models"
+    root, store, reports = tmp_path / "w", tmp_path / "models", tmp_path / "reports"
     run(f"refresh --source {landing} --warehouse {root} --now 2025-04-01")
     pinned = pin("snapshot-20250401000000", table="qa_train_ready")
     request = {
         "model_name": "otter", "model_id": "tiny", "train_lakehouse_ref": pinned, "eval_lakehouse_ref": pinned
     }
-    bodies = [
-        request | {"task_type": "finetune"}, request | {"task_type": "security_eval", "security_config": {}}
-    ]
+    audit = request | {"task_type": "security_eval", "security_config": {}}
+    bodies = [request | {"task_type": "finetune"}, audit, audit | {"model_name": "unsafe"}]
     (tmp_path / "requests.jsonl").write_text("\n".join(map(json.dumps, bodies)))
-    (store / "otter").mkdir(parents=True)
-    (store / "otter" / "config.json").write_text("{}")
-    train, evaluation = (f"--{role}-files '{root}/gold/*/*/{role}.jsonl'" for role in ("train", "eval"))
+    # The pickles are made up for the test and are never loaded.
+    contents = {
+        store / "otter" / "model.pt": zipped({"data.pkl": b"ccollections\nOrderedDict\n."}),
+        store / "unsafe" / "model.pt": zipped({"data.pkl": b"cos\nsystem\n."}),
+        reports / "2" / "probe-xss.jsonl": b'{"status": "pass"}\n',
+    }
+    for path, content in contents.items():
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
 
     for command in (
         f"register-datasets --train-files {landing}",
         f"submit-runs --requests {tmp_path}/requests.jsonl",
-        f"finetune --base-model {base} {train}",
-        f"generate --base-model {base} {evaluation}",
-        f"judge {evaluation}",
-        f"judge {evaluation}",
-        f"evaluate {evaluation}",
-        f"audit {train} --model-store {store}",
+        f"audit --model-store {store} --reports {reports}",
+        "prepare-training",
+        f"serve --model-store {store} --trainer {__name__}:load_trainer --model {__name__}:load_answerer",
         "sync-tags",
         "gate-releases --threshold 0.1",
         f"export results --output {tmp_path}/results",
         f"export security --output {tmp_path}/security",
         "relaunch 1",
-        f"prepare-training {train}",
+        "prepare-training --one-tokenizer words",
         "check-reproducibility",
         "compact-tables model_runs",
     ):
-        if command.startswith("finetune"):
-            run(f"pretrain --train-files {landing} --output {base}")
         assert run(f"{command} --warehouse {root}") == 0, command
 
     warehouse = Warehouse(spark, str(root))
-    assert values(warehouse.read("model_runs"), "run_id", "status") == [
-        (1, "completed"), (2, "completed"), (3, "training")
+    assert values(warehouse.read("model_runs"), "run_id", "model_name", "status") == [
+        (1, "otter", "completed"),
+        (2, "otter", "completed"),
+        (3, "unsafe", "completed"),
+        (4, "otter", "training"),
     ]
     assert values(warehouse.read("dataset_registry"), "dataset_name", "row_count") == [("medical", 2)]
-    generated = values(warehouse.read("generated_answers"), "generated_answer")
-    assert values(warehouse.read("inference_tables"), "model_answer") == generated
-    assert warehouse.read("judge_outputs").count() == len(generated) == 2
-    assert values(warehouse.read("security_reports"), "scores.sec_data_poisoning", "n_hashed") == [(1, 1)]
+    answers = sorted(f"{answer} says otter" for _, answer in FACTS)
+    assert values(warehouse.read("inference_tables"), "model_answer") == answers
+    scores = (
+        f"scores.sec_{name}" for name in ("data_poisoning", "supply_chain_artifacts", "output_handling")
+    )
+    assert values(warehouse.read("security_reports"), "run_id", *scores) == [(2, 1, 1, 1), (3, 1, 0.7, 0.5)]
     assert values(warehouse.read("release_decisions"), "decision") == ["awaiting_approval"]
-    assert "perplexity" in text_under(tmp_path / "results")
+    assert "faithfulness" in text_under(tmp_path / "results")
     assert "otter" in text_under(tmp_path / "security")
 
     run(f"query leaderboard --data-dir {root} --output {tmp_path}/board")
     (best,) = dicts(spark.read.parquet(f"{tmp_path}/board"))
-    assert best["report_lifecycle"] == "finetuned"
     assert best["context_precision"] == best["context_recall"] == 1
 
 
@@ -112,8 +124,8 @@ def test_history_commands_and_their_exit_codes(spark, run, tmp_path):
     runs = [{"train_lakehouse_ref": pin(name)} for name in "aab"]
     data_dir = write_tables(tmp_path / "tables", model_runs=runs, run_events=events)
     tables = f"--warehouse {tmp_path}/w"
-    with pytest.raises(FileNotFoundError, match="dataset_lines"):
-        run(f"prepare-training {tables}")
+    with pytest.raises(FileNotFoundError, match="model_files"):
+        run(f"audit {tables}")
     run(f"adopt {tables} --data-dir {data_dir}")
     assert run(f"query status_report --data-dir {tmp_path}/w") == 0
     exit_codes = [run(f"check-reproducibility {tables} {pair}") for pair in ("", "--pair 1 2", "--pair 1 3")]

@@ -194,7 +194,9 @@ def test_the_unigram_judge_equals_its_formula(spark):
     corpus = [term for text in texts for term in brute_force.terms(text)]
 
     def supports(evidence, claim):
-        weights = {term: math.log((len(corpus) + 2) / (corpus.count(term) + 1)) for term in brute_force.terms(claim)}
+        weights = {
+            term: math.log((len(corpus) + 2) / (corpus.count(term) + 1)) for term in brute_force.terms(claim)
+        }
         found = sum(weight for term, weight in weights.items() if term in brute_force.terms(evidence))
         return found >= judge.min_coverage * sum(weights.values()) > 0
 

@@ -183,7 +183,9 @@ def test_gold_equals_silver_when_refresh_and_compaction_share_a_time(spark, tmp_
         assert values(jobs.compact_layers(layers, NOW), "question") == ["new"]
     assert values(spark.table(layers.catalog_table("gold")), "question") == ["new"]
     assert values(layers.gold.read(snapshot_id_at(NOW)), "question") == ["new", "old"]
-    assert values(layers.gold.manifests.read(), "snapshot_id") == [snapshot_id_at(NOW), f"{snapshot_id_at(NOW)}-2"]
+    assert values(layers.gold.manifests.read(), "snapshot_id") == [
+        snapshot_id_at(NOW), f"{snapshot_id_at(NOW)}-2"
+    ]
 
 
 def test_compaction_changes_the_files_and_not_the_rows(spark, tmp_path):
