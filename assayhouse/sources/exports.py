@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Quotes are doubled as in RFC 4180, and values keep the white space around them.
-CSV_DIALECT = {
+_CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
@@ -14,12 +14,12 @@ CSV_DIALECT = {
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 # With a marker that no text holds (a Unicode non-character), an empty cell reads as null and "" as empty.
-_CSV_READING = CSV_DIALECT | {"multiLine": True, "nullValue": "\uffff"}
+_CSV_READING = _CSV_DIALECT | {"multiLine": True, "nullValue": "\uffff"}
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write UTF-8 CSV with a header in every part."""
-    frame.write.options(**CSV_DIALECT).csv(folder, header=True)
+    frame.write.options(**_CSV_DIALECT).csv(folder, header=True)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small metadata files on any Hadoop file system: local disk, HDFS or an object store."""
 
 import json
+import re
 import uuid
 from contextlib import closing
 
@@ -41,6 +42,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def escaped(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]
@@ -63,11 +69,12 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name. An existing file of that name is an error."""
-    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
-    if system.exists(target) or not system.rename(location, target):
-        raise OSError(f"cannot rename {path} to {new_path}")
+def rename_text_parts(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Give the parts that Spark's text sink has just written the suffix of their real format."""
+    for path in matches(spark, join(escaped(folder), "part-*.txt")):
+        system, part = _locate(spark, path)
+        if not system.rename(part, _locate(spark, path.removesuffix(".txt") + suffix)[1]):
+            raise OSError(f"cannot rename {path}")
 
 
 def read_json(spark: SparkSession, path: str):

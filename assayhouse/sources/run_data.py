@@ -56,7 +56,7 @@ def _open_others(users: DataFrame, stored: DataFrame, role: str) -> DataFrame |
     if not found:
         return None
 
-    patterns = sorted({re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", place) for _, place in found})
+    patterns = sorted({files.escaped(place) for _, place in found})
     scans = []
     if texts := [pattern for pattern in patterns if not landed_files.is_parquet(pattern)]:
         scans.append(landed_files.scan_text(spark.read, texts))

@@ -10,16 +10,22 @@ from pyspark.sql.types import StructType
 
 from assayhouse.operators.keyed import lookup
 from assayhouse.operators.ordering import with_position
-from assayhouse.session import materialize
-from assayhouse.sources.exports import CSV_DIALECT, TIMESTAMP_FORMAT
+from assayhouse.session import literal_rows, materialize
+from assayhouse.sources import files
+from assayhouse.sources.exports import TIMESTAMP_FORMAT
 
 _PART_BYTES, _TYPICAL_LINE_BYTES = 32 * 1024 * 1024, 1024
+# ``monotonically_increasing_id`` counts the rows of each task from a multiple of this.
+_IDS_PER_TASK = 2**33
 _RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
 _FIELD = r'((?:"[^"]*+")++|[^",]*+),'
 
 
 def write_wide_csv(cells: DataFrame, folder: str) -> None:
-    """Write one line per identity, with the names as columns in code point order. A null name is no cell."""
+    """Write one line per identity, with the names as columns in code point order.
+
+    Every part file starts with the header. A null name is no cell.
+    """
     *identity, name, value = cells.columns
     columns = materialize(with_position(cells.select(name).dropna().distinct(), [], [name], "position"))
     titles = columns.select("position", _field(cells, name)).toArrow().sort_by("position")[name].to_pylist()
@@ -34,11 +40,15 @@ def write_wide_csv(cells: DataFrame, folder: str) -> None:
 
     start = F.concat_ws(",", *(_field(cells, column) for column in identity))
     line = F.concat(start, F.array_join(F.transform("filled", with_commas), ""))
-    lines = lookup(cells, columns, [name]).groupBy(identity).agg(filled.alias("filled")).select(line)
-    # The lines are finished, so the writer must not quote them. It repeats the header in every part.
-    writer = lines.toDF(",".join([*identity, *titles])).write.options(**CSV_DIALECT)
+    header = ",".join([*identity, *titles])
     part_lines = _PART_BYTES // (_TYPICAL_LINE_BYTES + len(titles)) + 1
-    writer.option("maxRecordsPerFile", part_lines).csv(folder, header=True, quote="", escape="")
+    starts_part = F.monotonically_increasing_id() % _IDS_PER_TASK % part_lines == 0
+    rows = lookup(cells, columns, [name]).groupBy(identity).agg(filled.alias("filled"))
+    lines = rows.select(F.concat_ws("\n", F.when(starts_part, header), line))
+    if cells.isEmpty():
+        lines = literal_rows(cells.sparkSession, [[header]], "line string")
+    lines.write.option("maxRecordsPerFile", part_lines).text(folder)
+    files.rename_text_parts(cells.sparkSession, folder, ".csv")
 
 
 def read_wide_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

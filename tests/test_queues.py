@@ -77,7 +77,7 @@ def test_an_unsafe_or_leaking_model_scores_below_a_clean_one(spark, tmp_path):
             AUDIT | {"model_name": "unsafe", "train_lakehouse_ref": pin()},
             AUDIT | {"model_name": "unsafe", "security_config": {"artifact_scan": False}},
         ],
-        model_files=[{"model_name": name, "rel_path": "a.pkl", "file_bytes": pickles[name]} for name in pickles],
+        model_files=[{"model_name": key, "rel_path": "a.pkl", "file_bytes": pickles[key]} for key in pickles],
         dataset_registry=REGISTRY,
         dataset_lines=lines_of(record(answer="write to nobody@example.org"), *[record()] * 3),
         scan_reports=[{"report_id": 70, "tool": "artifact", "outcome": "error"}],
