@@ -76,8 +76,7 @@ def write_warc(
     # It ends every row with a separator, which here supplies the zero byte that the block leaves off.
     writer = blocks.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", archive_megabytes)
     writer.text(folder, compression="none", lineSep="\0")
-    for path in files.matches(spark, files.join(folder, "part-*.txt")):
-        files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
+    files.rename_text_parts(spark, folder, ".warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str, strict: bool = True, stream: bool = False) -> DataFrame:
