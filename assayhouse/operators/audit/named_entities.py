@@ -133,7 +133,7 @@ def _names_in_phrases(mentions: DataFrame, fields: DataFrame) -> DataFrame:
     return gathered.agg(F.sort_array(F.collect_list(kept)).alias("kept")).select(
         "phrase",
         F.when(has_words, F.array_join("kept.word", " ")).otherwise(F.col("phrase")).alias("name"),
-        (has_words & (array_mean(F.col("kept.capital_share")) > 0.5)).alias("is_proper"),
+        (array_mean(F.col("kept.capital_share"), 0.0) > 0.5).alias("is_proper"),
     )
 
 

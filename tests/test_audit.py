@@ -206,7 +206,7 @@ def test_names_are_found_although_their_words_occur_in_lower_case(spark):
     texts = [
         "On a vu Pierre Martin poser une pierre à Paris, puis DUPONT à Lyon.",
         "Last week, on Monday, we saw Mark Brown mark a brown box for IBM in Vrandel.",
-        f"Ask Quill Stone, not a stone, about the {title}.",
+        f"We asked Quill Stone, not a stone, about the {title}.",
     ]
     records = table(spark, "bronze_qa", *({"context": text} for text in texts))
     assert dict(values(named_entities(records), "matched_text", "entity_type")) == {

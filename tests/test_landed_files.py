@@ -36,13 +36,14 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
         landed_files.read_lines(spark, str(tmp_path / "absent.jsonl"))
 
 
-def test_samples_get_stable_ids(spark, tmp_path):
+def test_samples_get_stable_ids_of_their_own_and_bad_lines_a_warning(spark, tmp_path, caplog):
     sample = {"question": "q", "answer": "a", "contexts": ["x", None], "ground_truth": "t"}
     lines = [json.dumps(sample), "", json.dumps(sample), "[]", json.dumps(sample | {"sample_id": 5})]
     (tmp_path / "set.jsonl").write_text("\n".join(lines))
     first, second = (dicts(landed_files.read_samples(spark, str(tmp_path))) for _ in range(2))
     assert first == second
-    assert len({row["sample_id"] for row in first} - {5}) == 2
+    assert len({row["sample_id"] for row in first} - {5}) == 3
+    assert f"the first at {tmp_path}/set.jsonl:4" in caplog.text
     assert all(row.items() >= sample.items() for row in first)
 
 

@@ -91,7 +91,7 @@ def test_a_small_late_batch_scans_little_of_a_large_history(spark, warehouse):
     history = warehouse.table("reply_scores")
     history.append(spark.range(2_000_000, numPartitions=1).select(run_id, F.col("id").alias("sample_id")))
     late = literal_rows(spark, [(1, 1), (7, 900_000), (1_999_999, 1_999_999)], "run_id long, sample_id long")
-    looked_up = history.read().where(near(late, late.columns))
+    looked_up = history.read().where(near(late, late.columns)).select(late.columns)
     assert looked_up.collect() == late.collect()
     scan = looked_up._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 2_000_000 / 20
