@@ -8,7 +8,7 @@ dealt again by the same rule on its remaining bits. That loses no link and alway
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
@@ -23,7 +23,7 @@ from assayhouse.llm.components import component_roots
 from assayhouse.llm.documents import KEY, keyed_texts, one_row_each
 from assayhouse.llm.words import Words, spelling
 from assayhouse.operators.keyed import lookup
-from assayhouse.session import configure, literal_rows, materialize
+from assayhouse.session import configure, materialize
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
 _HASH_SEED = 42
@@ -65,16 +65,18 @@ def near_links(
     """
     if not 0 <= max_distance <= BITS - 2:
         raise ValueError(f"max_distance must be between 0 and {BITS - 2}")
-    spark = configure(fingerprints.sparkSession)
+    configure(fingerprints.sparkSession)
     # A larger bucket than this has enough bits left to be dealt again.
     capacity = max(bucket_size, 2 ** min(max_distance + 1, BITS - 2))
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")).distinct()
     masks, finished = [0], []
     while masks:
-        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-        dealt = pending.join(F.broadcast(literal_rows(spark, steps, "mask long, finer long")), "mask").select(
-            "fingerprint", F.col("finer").alias("mask"), F.expr("fingerprint & finer").alias("masked")
-        )
+        entries = (F.lit(part) for mask in masks for part in (mask, _finer_masks(mask, max_distance)))
+        finer = F.create_map(*entries).cast("map<long, array<long>>")[F.col("mask")]
+        dealt = pending.withColumn("mask", F.explode(finer)).selectExpr("*", "fingerprint & mask AS masked")
+        if finished:
+            # Different buckets can lead to the same finer one, which must not count a fingerprint twice.
+            dealt = dealt.distinct()
         sizes = dealt.groupBy(_BUCKET).count().where("count > 1")
         members = materialize(lookup(dealt, sizes, _BUCKET, "inner"))
         finished.append(members.where(F.col("count") <= capacity))
@@ -113,10 +115,22 @@ def _finer_masks(mask: int, max_distance: int) -> list[int]:
     return [mask | one | other for one, other in combinations(parts, 2)]
 
 
+def _is_first_meeting(max_distance: int, mask: int, difference: int) -> bool:
+    """Whether ``mask`` is reached by always taking the first mask under which two fingerprints agree."""
+    reached = 0
+    while reached != mask and reached & mask == reached:
+        reached = next(finer for finer in _finer_masks(reached, max_distance) if not finer & difference)
+    return reached == mask
+
+
 def _compare_buckets(max_distance: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near fingerprints share many buckets, but only the first of these reports their link."""
+    is_first_meeting = cache(partial(_is_first_meeting, max_distance))
     for batch in batches.whole_groups(rows, _BUCKET):
-        fingerprints = batch["fingerprint"].to_numpy()
+        fingerprints, masks = batch["fingerprint"].to_numpy(), batch["mask"].to_numpy()
         bounds = np.append(batches.group_starts(batch, _BUCKET), batch.num_rows)
         stops = np.repeat(bounds[1:], np.diff(bounds))
         for left, right in near_pairs(fingerprints.view(np.uint64), stops, max_distance):
-            yield pa.record_batch({"a": fingerprints[left], "b": fingerprints[right]})
+            a, b = fingerprints[left], fingerprints[right]
+            is_new = np.fromiter(map(is_first_meeting, masks[left].tolist(), (a ^ b).tolist()), bool)
+            yield pa.record_batch({"a": a[is_new], "b": b[is_new]})

@@ -55,7 +55,7 @@ def test_components_span_long_chains_and_hubs(spark):
 
 
 def test_near_copies_and_odd_rows_equal_brute_force(spark, as_on_a_cluster):
-    article = prose("article", 3000)
+    article = prose("article", 1200)
     docs = [(number, f"{prose(number, number % 9)} {article}") for number in range(20, 60)]
     docs += [
         (1, "Two  WORDS"),
