@@ -94,13 +94,12 @@ def serve_audit_queue(warehouse: Warehouse, now: datetime) -> tuple[DataFrame, D
     served = checkpoint(
         scored.withColumns({"next_status": next_status, "error": F.when(has_failed, F.col("error"))})
     )
-    run_together(
-        warehouse.spark,
+    writes = (
         lambda: warehouse.table("artifact_hashes").upsert(hashes),
         lambda: warehouse.table("security_reports").upsert(report.security_reports(scores, hashes)),
         lambda: store_metrics(warehouse, "audit", served, report.STORED_METRICS, now),
     )
-    return served, record_outcomes(warehouse, served, "security_scanning", now)
+    return served, record_outcomes(warehouse, served, "security_scanning", now, *writes)
 
 
 def trace_data_risk(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queue jobs share: finding a run's data, and repeatable writes of results, tags and events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from assayhouse.operators.runs.changes import change_events, status_changes
 from assayhouse.operators.runs.results import metric_list, result_rows
 from assayhouse.operators.runs.state import with_status
 from assayhouse.schemas import TAG_KEY
+from assayhouse.session import run_together
 from assayhouse.sources.warehouse import Warehouse
 
 DATASET_IDENTITY = ("origin", "dataset_id", "table_name", "snapshot_id", "dataset_path")
@@ -46,10 +47,13 @@ def set_tags(warehouse: Warehouse, wanted: DataFrame, now: datetime) -> DataFram
     return tags.upsert(tags.missing(wanted, [*TAG_KEY, "tag_value"]).withColumn("set_at", F.lit(now)))
 
 
-def record_outcomes(warehouse: Warehouse, served: DataFrame, stage: str, now: datetime) -> DataFrame:
+def record_outcomes(
+    warehouse: Warehouse, served: DataFrame, stage: str, now: datetime, *writes: Callable[[], object]
+) -> DataFrame:
     """Move served runs through ``stage`` to their ``next_status`` and ``error``; returns the status changes.
 
-    The changes are appended to the event log, once, before the run table takes the runs off their queue.
+    The changes are appended to the event log, once, alongside the job's other ``writes``, which must be safe
+    to repeat. Only then does the run table take the runs off their queue.
     """
     table, log = warehouse.table("model_runs"), warehouse.table("run_events")
     validation = F.col("validation") if "validation" in served.columns else F.lit(None).cast("string")
@@ -57,7 +61,8 @@ def record_outcomes(warehouse: Warehouse, served: DataFrame, stage: str, now: da
     runs = table.read().join(outcomes, "run_id")
     changes = status_changes(runs, stage, now)
     own_events = log.read().where("event_id < 0").select("event_id")
-    log.append(change_events(changes).join(own_events, "event_id", "left_anti"))
+    new_events = change_events(changes).join(own_events, "event_id", "left_anti")
+    run_together(warehouse.spark, *writes, lambda: log.append(new_events))
     moved = with_status(runs, F.col("next_status"), now, F.col("error"))
     table.upsert(moved.drop("next_status", "error", "validation"))
     return changes

@@ -171,10 +171,9 @@ def _finish_evaluations(
     generated = metrics.inference_table(scores.where(F.col("inference_mode") == "model"), samples)
     finished = served.withColumn("status", F.col("next_status")).withColumn("lifecycle", tags.lifecycle())
     tagged = tags.with_domain(finished, warehouse.read("dataset_registry"))
-    run_together(
-        warehouse.spark,
+    writes = (
         lambda: store_metrics(warehouse, "evaluation", served, (*scoring.QUALITY_METRICS, "ml_score"), now),
         lambda: warehouse.table("inference_tables").upsert(generated),
         lambda: set_tags(warehouse, tags.wanted_tags(tagged, threshold), now),
     )
-    return served, record_outcomes(warehouse, served, "evaluating", now)
+    return served, record_outcomes(warehouse, served, "evaluating", now, *writes)

@@ -72,15 +72,13 @@ def ingest_bronze(
     """
     offered = lines.withColumn("ingestion_ts", F.col("landed_at"))
     key = BATCH_KEY if skip_known_batches else _DELIVERY_KEY
-    offered_keys, segments = offered.select(*key).distinct(), bronze.segments()
-    if len(segments) > 1 and not skip_known_batches:
-        # A delivery is stored under the day on which it landed, so earlier days need not be read.
-        offered_keys = materialize(offered_keys)
-        segments = bronze.segments(offered_keys.agg(F.min(F.to_date("ingestion_ts"))).first()[0] or date.max)
+    first_day, last_day = lines.agg(F.to_date(F.min("landed_at")), F.to_date(F.max("landed_at"))).first()
+    # No delivery is stored under a day before it landed, so earlier days need not be read.
+    stored = bronze.read_segments(bronze.segments(date.min if skip_known_batches else first_day or date.max))
     # The overlap is found from the keys alone and is usually empty, so the lines themselves need no shuffle.
-    known = materialize(offered_keys.intersect(bronze.read_segments(segments).select(*key).distinct()))
+    known = materialize(offered.select(*key).distinct().intersect(stored.select(*key).distinct()))
     new_lines = lookup(offered, known, key, "left_anti")
-    added = bronze.append(landing.bronze_rows(new_lines, mappings))
+    added = bronze.append(landing.bronze_rows(new_lines, mappings), day=last_day)
     if catalog_table:
         catalog.publish_segments(bronze, catalog_table)
     return added
@@ -174,8 +172,8 @@ def expire_bronze(
 
     Bronze is stored by day, and a day whose batches have all expired leaves the table without being read or
     rewritten. Only a segment that mixes expired and younger batches has the younger ones carried over, by
-    day: the one at the cut-off or, once, a seed. The folders that left are logged for the storage owner to
-    reclaim, since jobs that started earlier may still be reading them.
+    day: the one at the cut-off or, once, a seed or a backfill. The folders that left are logged for the
+    storage owner to reclaim, since jobs that started earlier may still be reading them.
     """
     before = bronze.read()
     ages = materialize(retention.batch_ages(before, now, days))

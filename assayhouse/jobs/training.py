@@ -224,5 +224,5 @@ def _hand_over(
         *SEQUENCE_COUNTS,
         F.when(is_ready, folder).alias("sequence_folder"),
     )
-    warehouse.table("training_inputs").upsert(inputs)
-    return record_outcomes(warehouse, served, "training", now)
+    table = warehouse.table("training_inputs")
+    return record_outcomes(warehouse, served, "training", now, lambda: table.upsert(inputs))

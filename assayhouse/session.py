@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Join by hashing, not sorting, once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A table has a folder per write or day, and listing these few is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Python workers get rows in batches of this size, however long the texts in them are.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Keep the state of streams off the heap, and checkpoint only its changes.
@@ -45,6 +47,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No job adds classes to its session, so executors need not ask for them whenever they compile a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job runs many small plans that share pieces of generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -115,15 +115,17 @@ class StoredTable:
         if version.number == 0 and version.segments:
             self._commit(replace(version, number=1, schema=self._schema(version).jsonValue()))
 
-    def append(self, rows: DataFrame, stream_batch: tuple[str, int] | None = None) -> DataFrame:
-        """Add rows. A ``(stream, batch number)`` that was already appended is not appended again."""
-        version = self._merge_small_segments()
-        if stream_batch is None:
-            return self._write(version, version.segments, rows)
-        stream, number = stream_batch
-        if number <= version.stream_batches.get(stream, -1):
+    def append(
+        self, rows: DataFrame, stream_batch: tuple[str, int] | None = None, day: date | None = None
+    ) -> DataFrame:
+        """Add rows. A ``(stream, batch number)`` that was already appended is not appended again.
+
+        With ``day``, which no row may be later than, they are filed together under that day.
+        """
+        version, batches = self._merge_small_segments(), dict([stream_batch] if stream_batch else [])
+        if any(number <= version.stream_batches.get(stream, -1) for stream, number in batches.items()):
             return self._scan(version, [])
-        return self._write(version, version.segments, rows, {stream: number})
+        return self._write(version, version.segments, rows, batches, day)
 
     def missing(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose values in ``columns`` no stored row has."""
@@ -202,12 +204,17 @@ class StoredTable:
         return self.spark.read.schema(schema).format(self._format).load(list(segments))
 
     def _write(
-        self, version: _Version, kept: list[str], rows: DataFrame, batches: dict[str, int] | None = None
+        self,
+        version: _Version,
+        kept: list[str],
+        rows: DataFrame,
+        batches: dict[str, int] | None = None,
+        day: date | None = None,
     ) -> DataFrame:
         number = version.number + 1
         schema = _widened(self._schema(version), rows.schema)
         folder = files.join(self.path, "segments", f"{len(kept):08d}-{uuid.uuid4().hex}")
-        added = self._save(rows, folder)
+        added = self._save(rows, folder, day)
         written = self.spark.read.schema(schema).format(self._format).load(added)
         segments = kept if kept and written.isEmpty() else [*kept, *added]
         if segments != version.segments:
@@ -215,8 +222,8 @@ class StoredTable:
             self._commit(update)
         return written
 
-    def _save(self, rows: DataFrame, folder: str) -> list[str]:
-        days = {"day": F.to_date(self._days_of)} if self._days_of else {}
+    def _save(self, rows: DataFrame, folder: str, day: date | None) -> list[str]:
+        days = {"day": F.coalesce(F.lit(day), F.to_date(self._days_of))} if self._days_of else {}
         laid_out = rows.withColumns(days)
         if self._sorted_by:
             laid_out = laid_out.sortWithinPartitions(*days, *self._sorted_by)
