@@ -25,6 +25,7 @@ from assayhouse.sources import files
 THRESHOLD = 0.3
 _BIAS_COLUMN = 0
 _LONG_WORD_BYTES = 12
+_STATE_BLOCKS, _BLOCK_SIZE = "shard long, block long, values array<double>", 1024
 
 
 @dataclass(frozen=True)
@@ -148,10 +149,8 @@ def train_quality_model(
             .sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
         )
         for _ in range(epochs):
-            # One state of fixed size comes back from each shard, and ``max_examples`` bounds the shards.
-            epoch = partial(_run_epoch, features, learner, state)
-            ends = examples.mapInArrow(epoch, "state binary").collect()
-            state = sum(np.frombuffer(end.state).reshape(state.shape) for end in ends) / len(ends)
+            ends = examples.mapInArrow(partial(_run_epoch, features, learner, state), _STATE_BLOCKS)
+            state = _mean_state(ends).reshape(state.shape)
     return QualityModel(features, learner.weights(*state))
 
 
@@ -174,12 +173,22 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = TH
 def _run_epoch(
     features: HashedNgrams, learner: Ftrl, start: np.ndarray, rows: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The state that each shard of a partition reaches from ``start``."""
-    for _, shard in groupby(_examples(features, rows), itemgetter(0)):
+    """The state that each shard of a partition reaches from ``start``, in blocks."""
+    for shard, examples in groupby(_examples(features, rows), itemgetter(0)):
         state = start.copy()
-        for _, columns, values, label in shard:
+        for _, columns, values, label in examples:
             learner.update(state, columns, values, label)
-        yield pa.record_batch({"state": [state.tobytes()]})
+        blocks = list(state.reshape(-1, min(_BLOCK_SIZE, state.size)))
+        yield pa.record_batch({"shard": [shard] * len(blocks), "block": range(len(blocks)), "values": blocks})
+
+
+def _mean_state(ends: DataFrame) -> np.ndarray:
+    """Average the shards block by block and in a fixed order, so that only one state is ever collected."""
+    by_shard = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
+    zeros = F.array_repeat(F.lit(0.0), F.max(F.size("values")))
+    total = F.aggregate(by_shard, zeros, lambda sums, values: F.zip_with(sums, values, lambda a, b: a + b))
+    blocks = ends.groupBy("block").agg(total.alias("total"), F.count("*").alias("n_shards")).toArrow()
+    return np.concatenate(blocks.sort_by("block")["total"].to_numpy()) / blocks["n_shards"][0].as_py()
 
 
 def _examples(features: HashedNgrams, rows: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
