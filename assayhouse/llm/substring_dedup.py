@@ -38,10 +38,10 @@ _LEAVES = f"{KEY_FIELDS}, prefix long, slice long, passage binary, n_before long
 _REPEATS = f"{KEY_FIELDS}, positions array<long>, start long, end long, unsettled_window binary"
 _CUT_TEXT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _GROUP = ("prefix", "slice")
-_UNSLICED = -1
+_UNSLICED, _HEATS = -1, 4096
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_size: int = 4096) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_size: int = 512) -> DataFrame:
     """Remove every word inside a run of ``min_words`` words that a document with a smaller id also has.
 
     Words are separated by ASCII white space and compared as written. All runs are judged on the input, so the
@@ -221,17 +221,18 @@ def _span_rows(
 
 
 def _spans_by_document(repeats: DataFrame) -> DataFrame:
-    """Settle windows between slices, and list each document's spans."""
-    is_settled = F.isnull("unsettled_window")
-    same_window = Window.partitionBy("unsettled_window", F.when(is_settled, F.xxhash64(*KEY)))
+    """Settle windows between slices, and list each document's spans.
+
+    A window may come from millions of slices, so its uses meet in heats, and only the winners in a final.
+    """
+    window, place = F.col("unsettled_window"), F.xxhash64(*KEY)
+    for n_heats in (_HEATS, 1):
+        heat = Window.partitionBy(window, F.when(window.isNull(), place).otherwise(F.pmod(place, n_heats)))
+        is_earliest = F.col("order_id") == F.min("order_id").over(heat)
+        repeats = repeats.withColumn("unsettled_window", F.when(is_earliest, window))
     span = F.struct(*((F.col("position") + F.col(side)).alias(side) for side in ("start", "end")))
-    return (
-        repeats.withColumn("earliest", F.min("order_id").over(same_window))
-        .where(is_settled | (F.col("order_id") > F.col("earliest")))
-        .withColumn("position", F.explode("positions"))
-        .groupBy(*KEY)
-        .agg(F.collect_set(span).alias("spans"))
-    )
+    placed = repeats.where(window.isNull()).withColumn("position", F.explode("positions"))
+    return placed.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def _cut_spans(texts: list[bytes], spans: pa.ListArray) -> pa.StructArray:
