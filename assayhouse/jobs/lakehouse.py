@@ -170,7 +170,7 @@ def expire_bronze(
 ) -> DataFrame:
     """Remove the expired batches from Bronze, and list every batch with its age and remaining rows.
 
-    Bronze is stored by day, and a day whose batches have all expired leaves the table without being read or
+    Bronze is stored by day, and a day whose batches have all expired leaves the table without anything being
     rewritten. Only a segment that mixes expired and younger batches has the younger ones carried over, by
     day: the one at the cut-off or, once, a seed or a backfill. The folders that left are logged for the
     storage owner to reclaim, since jobs that started earlier may still be reading them.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayhouse.functions.logic import first_label, translate
 from assayhouse.functions.numbers import TIE_NUDGE
 from assayhouse.functions.text import or_empty, title_case
-from assayhouse.operators.ordering import first_rows, OrderedRows, with_position
+from assayhouse.operators.ordering import OrderedRows, first_rows, with_position
 from assayhouse.operators.runs.queues import is_stale, newest_first
 from assayhouse.scoring import SECURITY_CATEGORIES
 

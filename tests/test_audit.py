@@ -202,7 +202,7 @@ def test_names_are_found_by_cues_and_by_the_corpus(spark):
 
 
 def test_names_are_found_although_their_words_occur_in_lower_case(spark):
-    title = "Royal North Sea Otter Kelp Bed Survey Trust"
+    title = "Royal North Sea Otter Kelp Bed Rescue Trust"
     texts = [
         "On a vu Pierre Martin poser une pierre à Paris, puis DUPONT à Lyon.",
         "Last week, on Monday, we saw Mark Brown mark a brown box for IBM in Vrandel.",
