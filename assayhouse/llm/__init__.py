@@ -1,6 +1,6 @@
 """Operators that turn a web crawl into training data for a language model.
 
-They work on tables of documents with an integer ``doc_id`` and a ``text``, and share these rules:
+Most work on tables of documents with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - A null text counts as empty, and an empty table gives an empty result.
 - Ids need not be unique, and a null id counts as larger than any other.

@@ -12,24 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from assayhouse.functions.text import WHITE_SPACE
 from assayhouse.llm.batches import offsets_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-# The code points with the Unicode property White_Space.
-_WHITE_SPACE = (
-    *range(0x09, 0x0E),
-    0x20,
-    0x85,
-    0xA0,
-    0x1680,
-    *range(0x2000, 0x200B),
-    0x2028,
-    0x2029,
-    0x202F,
-    0x205F,
-    0x3000,
-)
+_WHITE_SPACE = list(map(ord, WHITE_SPACE))
 _UNKNOWN, _LETTER, _NUMBER, _BLANK, _SIGN = range(5)
 
 
