@@ -108,8 +108,15 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = _in_parts(rows, turns_per_part).repartition(*_PART).sortWithinPartitions(*_PART, *_TURN_ORDER)
-    return ordered.drop("has_no_turn", "turn").mapInArrow(partial(_format, template), _FORMATTED)
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    long = materialize(rows.groupBy("conv_id").agg(n_parts).where("n_parts > 1"))
+    if long.isEmpty():
+        return _format_whole(rows, template)
+    numbered = with_position(lookup(rows, long, ["conv_id"], "inner"), ["conv_id"], _TURN_ORDER, "position")
+    divided = numbered.withColumn("part", F.expr(f"(position - 1) div {turns_per_part}")).drop("position")
+    whole = _format_whole(lookup(rows, long, ["conv_id"], "left_anti"), template)
+    # Each branch restates what it knows of ``n_parts``, so that a filter for one kind skips the other.
+    return whole.unionByName(_format_parts(divided, template).where("n_parts > 1"))
 
 
 def conversation_checksums(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -125,15 +132,14 @@ def conversation_checksums(formatted: DataFrame, template: ChatTemplate = ChatTe
     return whole.mapInArrow(digest, schema).unionByName(divided.mapInArrow(digest, schema))
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
-    long = materialize(rows.groupBy("conv_id").agg(n_parts).where("n_parts > 1"))
-    undivided = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
-    if long.isEmpty():
-        return rows.withColumns(undivided)
-    numbered = with_position(lookup(rows, long, ["conv_id"], "inner"), ["conv_id"], _TURN_ORDER, "position")
-    divided = numbered.withColumn("part", F.expr(f"(position - 1) div {turns_per_part}")).drop("position")
-    return lookup(rows, long, ["conv_id"], "left_anti").withColumns(undivided).unionByName(divided)
+def _format_whole(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    one_part = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    return _format_parts(rows.withColumns(one_part), template).withColumns(one_part)
+
+
+def _format_parts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    ordered = rows.repartition(*_PART).sortWithinPartitions(*_PART, *_TURN_ORDER)
+    return ordered.drop("has_no_turn", "turn").mapInArrow(partial(_format, template), _FORMATTED)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from assayhouse.llm.chat_format import CHAT_ML, ChatTemplate, conversation_check
 from assayhouse.session import literal_rows
 from tests.llm import brute_force
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, dicts, values
+from tests.support import assert_same_rows, dicts, executed_plan, values
 
 
 def conversations(spark, rows: list[tuple]):
@@ -58,6 +58,13 @@ def test_a_conversation_with_a_third_of_all_turns_is_formatted_in_parts(spark, a
     assert values(conversation_checksums(divided)) == values(conversation_checksums(whole))
 
 
+@pytest.mark.parametrize(("turns_per_part", "n_kinds"), [(1024, 1), (1, 2)])
+def test_reading_back_formats_whole_and_divided_conversations_once_each(spark, turns_per_part, n_kinds):
+    turns = conversations(spark, [(1, 0, "user", "a"), (2, 0, "user", "b"), (2, 1, "assistant", "c")])
+    digests = conversation_checksums(format_conversations(turns, turns_per_part=turns_per_part))
+    assert executed_plan(digests).count("MapInArrow") == 2 * n_kinds
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     rows = [
         (1, None, "user", "last"),
