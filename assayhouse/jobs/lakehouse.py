@@ -72,11 +72,12 @@ def ingest_bronze(
     """
     offered = lines.withColumn("ingestion_ts", F.col("landed_at"))
     key = BATCH_KEY if skip_known_batches else _DELIVERY_KEY
-    first_day, last_day = lines.agg(F.to_date(F.min("landed_at")), F.to_date(F.max("landed_at"))).first()
+    deliveries, day = materialize(offered.select(*_DELIVERY_KEY).distinct()), F.to_date("ingestion_ts")
+    first_day, last_day = deliveries.agg(F.min(day), F.max(day)).first()
     # No delivery is stored under a day before it landed, so earlier days need not be read.
     stored = bronze.read_segments(bronze.segments(date.min if skip_known_batches else first_day or date.max))
     # The overlap is found from the keys alone and is usually empty, so the lines themselves need no shuffle.
-    known = materialize(offered.select(*key).distinct().intersect(stored.select(*key).distinct()))
+    known = materialize(deliveries.select(*key).distinct().intersect(stored.select(*key).distinct()))
     new_lines = lookup(offered, known, key, "left_anti")
     added = bronze.append(landing.bronze_rows(new_lines, mappings), day=last_day)
     if catalog_table:

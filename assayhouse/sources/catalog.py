@@ -24,8 +24,10 @@ def publish_segments(stored: StoredTable, name: str) -> None:
     """Publish an append-only table with one partition per segment, and drop those it no longer has."""
     lone_files = [path for path in stored.segments()[:1] if files.is_file(stored.spark, path)]
     if lone_files:
-        # A partition must be a folder, which a seed need not be.
-        stored.replace_segments(lone_files, stored.read_segments(lone_files))
+        # A partition must be a folder, so a seed that is one file is copied into one, in its own layout.
+        stored.adopt_seed()
+        plain = StoredTable(stored.spark, stored.path)
+        plain.replace_segments(lone_files, plain.read_segments(lone_files))
     layout = f"PARTITIONED BY (segment string) LOCATION {_text(files.join(stored.path, 'segments'))}"
     table = _declare(stored.spark, name, stored.read().schema, stored.path, layout)
     _set_partitions(stored.spark, table, stored.segments())
