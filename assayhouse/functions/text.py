@@ -8,7 +8,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_TERM = r"[\p{L}\p{N}]+"
+_TERM, _BETWEEN_TERMS = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]+"
 
 
 def strip(text: Column | str) -> Column:
@@ -43,6 +43,14 @@ def terms(text: Column | str) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(runs), " ")), "")
 
 
+def replace_term(text: Column | str, term: Column, replacement: str) -> Column:
+    """Replace every occurrence of one of a text's ``terms``, in any case, and leave the rest as written."""
+    pieces = F.regexp_extract_all(text, F.lit(f"{_TERM}|{_BETWEEN_TERMS}"), 0)
+    return F.array_join(
+        F.transform(pieces, lambda piece: F.when(F.lower(piece) == term, replacement).otherwise(piece)), ""
+    )
+
+
 def statements(text: Column | str) -> Column:
     """The pieces between ``.``, ``!``, ``?`` and line feeds that hold a term; null text has none."""
     return F.filter(F.split(or_empty(text), r"[.!?\n]"), lambda piece: piece.rlike(_TERM))

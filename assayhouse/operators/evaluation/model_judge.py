@@ -12,23 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import let
-from assayhouse.functions.text import is_blank, or_empty, statements, strip, terms
+from assayhouse.functions.text import is_blank, or_empty, replace_term, statements, strip, terms
 from assayhouse.operators.evaluation.metrics import verdict_metrics
 from assayhouse.operators.inference import Model
 from assayhouse.operators.keyed import lookup
-from assayhouse.session import materialize
+from assayhouse.session import materialize, run_together
 from assayhouse.sources import files
 
 _VERDICT_LISTS = ("answer_verdicts", "truth_verdicts", "context_verdicts")
 _CLAIM_KEY = ("sample_id", "list_name", "place")
+_GAP = "___"
 
 
 class Judge(Protocol):
     def split(self, text: Column) -> Column:
         """The statements that a text makes."""
 
-    def derive_questions(self, answer: Column) -> Column:
-        """Questions to which this would be the answer."""
+    def with_questions(self, samples: DataFrame) -> DataFrame:
+        """Add ``derived_questions``, to which each sample's ``answer`` would be the answer."""
 
     def verdicts(self, checks: DataFrame) -> DataFrame:
         """A ``verdict`` on each of a row's ``claims`` against its ``evidence``, numbered from ``place``."""
@@ -42,20 +43,24 @@ def judge_samples(samples: DataFrame, judge: Judge) -> DataFrame:
 
     The statements and questions are stored before use, so a model that samples is asked for them only once.
     """
-    derived = judge.derive_questions(F.col("answer"))
-    prepared = materialize(_with_statements(samples, judge).withColumn("derived_questions", derived))
+    prepared, asked = run_together(
+        samples.sparkSession,
+        lambda: materialize(_with_statements(samples, judge)),
+        lambda: materialize(judge.with_questions(samples.select("sample_id", "question", "answer"))),
+    )
     verdicts = judge.verdicts(_claims_and_evidence(prepared)).groupBy("sample_id")
     lists = verdicts.agg(
         *(_in_order("verdict", F.col("list_name") == name).alias(name) for name in _VERDICT_LISTS)
     )
     questions = F.concat(F.array("question"), F.coalesce("derived_questions", F.array()))
-    vectors = judge.vectors(prepared.select("sample_id", F.posexplode(questions).alias("place", "text")))
+    vectors = judge.vectors(asked.select("sample_id", F.posexplode(questions).alias("place", "text")))
     embedded = vectors.groupBy("sample_id").agg(
         F.get(_in_order("vector", F.col("place") == 0), 0).alias("question_vec"),
         _in_order("vector", F.col("place") > 0).alias("derived_vecs"),
     )
     return (
-        prepared.select("sample_id", "answer_statements", "truth_statements", "derived_questions")
+        prepared.select("sample_id", "answer_statements", "truth_statements")
+        .join(asked.select("sample_id", "derived_questions"), "sample_id", "left")
         .join(lists, "sample_id", "left")
         .join(embedded, "sample_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in (*_VERDICT_LISTS, "derived_vecs")})
@@ -77,10 +82,9 @@ class PromptedJudge:
     def split(self, text: Column) -> Column:
         return self._lines("Rewrite the text as self-contained statements, one per line.\n\nText: ", text)
 
-    def derive_questions(self, answer: Column) -> Column:
-        return self._lines(
-            f"Write {self.n_questions} questions that the text answers, one per line.\n\nText: ", answer
-        )
+    def with_questions(self, samples: DataFrame) -> DataFrame:
+        instruction = f"Write {self.n_questions} questions that the text answers, one per line.\n\nText: "
+        return samples.withColumn("derived_questions", self._lines(instruction, F.col("answer")))
 
     def verdicts(self, checks: DataFrame) -> DataFrame:
         claims = checks.select(*_CLAIM_KEY, "evidence", F.posexplode("claims").alias("offset", "claim"))
@@ -103,8 +107,8 @@ class UnigramJudge:
 
     A term's information is its surprisal under a unigram model, so a rare term counts for much, a common one
     for little, and one that the model has never seen for most. A verdict depends on the model and the sample
-    alone. Such a model cannot phrase a question: it asks each statement back. A vector hashes a text's terms,
-    weighted by their information.
+    alone. Its questions are cloze questions: each statement with a gap for its most informative term, the
+    last among equals. A vector hashes a text's terms, weighted by their information.
     """
 
     term_counts: DataFrame
@@ -156,8 +160,23 @@ class UnigramJudge:
     def split(self, text: Column) -> Column:
         return F.transform(statements(text), strip)
 
-    def derive_questions(self, answer: Column) -> Column:
-        return F.transform(self.split(answer), lambda statement: F.concat(statement, F.lit("?")))
+    def with_questions(self, samples: DataFrame) -> DataFrame:
+        claims = self.split(F.col("answer"))
+        numbered = samples.select("sample_id", F.posexplode(claims).alias("place", "claim"))
+        candidates = numbered.select("sample_id", "place", F.posexplode(terms("claim")).alias("rank", "term"))
+        gaps = (
+            self._with_information(candidates)
+            .groupBy("sample_id", "place")
+            .agg(F.max_by("term", F.struct("information", "rank")).alias("gap"))
+            .groupBy("sample_id")
+            .agg(_in_order("gap", F.lit(True)).alias("gaps"))
+        )
+
+        def cloze(claim: Column, gap: Column) -> Column:
+            return F.concat(replace_term(claim, gap, _GAP), F.lit("?"))
+
+        questions = F.zip_with(claims, F.coalesce("gaps", F.array()), cloze)
+        return samples.join(gaps, "sample_id", "left").withColumn("derived_questions", questions).drop("gaps")
 
     def verdicts(self, checks: DataFrame) -> DataFrame:
         return self._coverages(checks).select(

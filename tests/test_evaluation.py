@@ -213,6 +213,18 @@ def test_the_unigram_judge_equals_its_formula(spark):
         assert len(row["derived_vecs"]) == len(row["derived_questions"]) == len(row["answer_verdicts"])
 
 
+def test_the_unigram_judge_asks_for_the_most_informative_term_of_each_statement(spark):
+    known = table(spark, "eval_samples", {"question": "Otters sleep in kelpbeds"})
+    judge = model_judge.UnigramJudge.fit(known)
+    answers = ["Otters sleep in KELP, kelp, kelpbeds. Moons hum!", "...", None]
+    samples = table(spark, "eval_samples", *({"answer": answer} for answer in answers))
+    assert values(judge.with_questions(samples), "sample_id", "derived_questions") == [
+        (1, ["Otters sleep in ___, ___, kelpbeds?", "Moons ___?"]),
+        (2, []),
+        (3, []),
+    ]
+
+
 def test_the_unigram_judge_agrees_with_recorded_verdicts_it_never_saw(spark, data_dir):
     judged = dict(values(plans.judge_with_language_model(spark, data_dir), "sample_id", "context_verdicts"))
     recorded = values(plans.learn_context_judge(spark, data_dir), "sample_id", "context_pos", "label")
