@@ -1,6 +1,7 @@
 """Formatting conversations and reading them back. All turns here are made up for the tests."""
 
 import random
+import re
 from itertools import groupby
 from operator import itemgetter
 
@@ -62,7 +63,7 @@ def test_a_conversation_with_a_third_of_all_turns_is_formatted_in_parts(spark, a
 def test_reading_back_formats_whole_and_divided_conversations_once_each(spark, turns_per_part, n_kinds):
     turns = conversations(spark, [(1, 0, "user", "a"), (2, 0, "user", "b"), (2, 1, "assistant", "c")])
     digests = conversation_checksums(format_conversations(turns, turns_per_part=turns_per_part))
-    assert executed_plan(digests).count("MapInArrow") == 2 * n_kinds
+    assert len(re.findall("MapInArrow.* role#", executed_plan(digests))) == n_kinds
 
 
 def test_odd_rows_and_a_very_long_text(spark):
