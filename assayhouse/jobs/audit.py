@@ -69,15 +69,17 @@ def scan_audit_queue(
 def score_audits(warehouse: Warehouse, audits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The scores of resolved audits, and the file hashes of their models. A bad snapshot pin gets neither."""
     runs, model_files = audits.where(F.col("outcome") != "bad_ref"), warehouse.require("model_files")
-    lines = training_lines(warehouse, runs)
-    scores = report.audit_scores(runs, lines, model_files, warehouse.read("scan_reports"))
-    audited_files = lookup(model_files, runs.select("model_name").distinct(), ["model_name"], "left_semi")
-    stored_scores, hashes = run_together(
-        warehouse.spark,
-        lambda: materialize(scores),
-        lambda: materialize(artifacts.hash_artifacts(audited_files)),
-    )
-    return stored_scores, hashes
+
+    def score() -> DataFrame:
+        lines = training_lines(warehouse, runs)
+        return materialize(report.audit_scores(runs, lines, model_files, warehouse.read("scan_reports")))
+
+    def hash_files() -> DataFrame:
+        audited = lookup(model_files, runs.select("model_name").distinct(), ["model_name"], "left_semi")
+        return materialize(artifacts.hash_artifacts(audited))
+
+    scores, hashes = run_together(warehouse.spark, score, hash_files)
+    return scores, hashes
 
 
 def serve_audit_queue(warehouse: Warehouse, now: datetime) -> tuple[DataFrame, DataFrame]:

@@ -59,10 +59,13 @@ def record_outcomes(
     validation = F.col("validation") if "validation" in served.columns else F.lit(None).cast("string")
     outcomes = served.select("run_id", "next_status", "error", validation.alias("validation"))
     runs = table.read().join(outcomes, "run_id")
-    changes = status_changes(runs, stage, now)
-    own_events = log.read().where("event_id < 0").select("event_id")
-    new_events = change_events(changes).join(own_events, "event_id", "left_anti")
-    run_together(warehouse.spark, *writes, lambda: log.append(new_events))
+
+    def log_changes() -> DataFrame:
+        changes, own_events = status_changes(runs, stage, now), log.read().where("event_id < 0")
+        log.append(change_events(changes).join(own_events.select("event_id"), "event_id", "left_anti"))
+        return changes
+
+    *_, changes = run_together(warehouse.spark, *writes, log_changes)
     moved = with_status(runs, F.col("next_status"), now, F.col("error"))
     table.upsert(moved.drop("next_status", "error", "validation"))
     return changes
