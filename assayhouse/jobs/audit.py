@@ -48,14 +48,16 @@ def scan_audit_queue(
     now: datetime,
     rules: Sequence[ImportRule],
     model: Model | None = dynamic_tests.memorising_model,
+    open_archives: bool = True,
 ) -> DataFrame:
     """Scan and probe the models of the pending audits, and store the findings as their tool reports.
 
-    Returns the reports with their counts. Zipped checkpoints are scanned inside. A model is scanned once,
-    however many runs audit it, and without a ``model`` nothing is probed.
+    Returns the reports with their counts. A zipped checkpoint is scanned inside or, without
+    ``open_archives``, counts as unreadable. A model is scanned once, however many runs audit it, and without
+    a ``model`` nothing is probed.
     """
     runs = warehouse.read("model_runs").where(waits_for("audit"))
-    found = own_reports.artifact_reports(runs, warehouse.require("model_files"), rules)
+    found = own_reports.artifact_reports(runs, warehouse.require("model_files"), rules, open_archives)
     if model:
         probed = own_reports.leakage_reports(probe_for_leaks(warehouse, runs, model))
         found = found.unionByName(probed, allowMissingColumns=True)

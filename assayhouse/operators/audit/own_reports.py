@@ -15,12 +15,14 @@ from assayhouse.scoring import is_enabled
 COUNTS = ("n_issues", "n_attempts", "n_passed")
 
 
-def artifact_reports(runs: DataFrame, model_files: DataFrame, rules: Sequence[ImportRule]) -> DataFrame:
+def artifact_reports(
+    runs: DataFrame, model_files: DataFrame, rules: Sequence[ImportRule], open_archives: bool
+) -> DataFrame:
     """A report with one issue per finding for each run that wants a scan and whose model has files."""
     scanning = runs.where(is_enabled("security_config.artifact_scan")).select("run_id", "model_name")
     own_files = lookup(model_files, scanning.select("model_name").distinct(), ["model_name"], "left_semi")
     issues = (
-        scan_artifacts(own_files, rules, open_archives=True)
+        scan_artifacts(own_files, rules, open_archives)
         .groupBy("model_name")
         .agg(_json_lines("rel_path", "finding", "severity"), F.count("*").alias("n_issues"))
     )

@@ -145,10 +145,13 @@ def security_audit_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 
 def scan_and_audit_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Each run of the audit queue, scored after its model was scanned and probed by the library itself."""
+    """Each run of the audit queue, scored after its model was scanned and probed by the library itself.
+
+    Its issues are exactly the rows of ``scan_artifacts``, so a zipped checkpoint is one unreadable file.
+    """
     warehouse = Warehouse.scratch(spark, data_dir)
     queue = warehouse.read("model_runs").where(waits_for("audit"))
-    reports = jobs.scan_audit_queue(warehouse, now, load_import_rules())
+    reports = jobs.scan_audit_queue(warehouse, now, load_import_rules(), open_archives=False)
     served, _ = jobs.serve_audit_queue(warehouse, now)
     counts = reports.groupBy("run_id").agg(*(F.max(name).alias(name) for name in COUNTS))
     static = supply_chain.static_scores(queue, warehouse.read("scan_reports"), warehouse.read("model_files"))

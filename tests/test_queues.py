@@ -1,6 +1,8 @@
 """The jobs that serve the queues. The pickles and addresses here are made up for the tests."""
 
+import json
 import os
+import zipfile
 from datetime import timedelta
 
 import pytest
@@ -93,6 +95,18 @@ def test_an_unsafe_or_leaking_model_scores_below_a_clean_one(spark, tmp_path):
     assert values(warehouse.read("scan_reports"), "report_id") == [70, 71, 72, 73, 74]
 
 
+@pytest.mark.parametrize(("open_archives", "finding"), [(True, "os.system"), (False, "unreadable")])
+def test_the_audit_opens_zipped_checkpoints_if_asked(spark, tmp_path, open_archives, finding):
+    # The unsafe checkpoint is made up for the test.
+    with zipfile.ZipFile(tmp_path / "model.pt", "w") as archive:
+        archive.writestr("data.pkl", b"cos\nsystem\n.")
+    stored = {"model_name": "zipped", "rel_path": "a.pt", "file_bytes": (tmp_path / "model.pt").read_bytes()}
+    runs = [AUDIT | {"model_name": "zipped"}]
+    warehouse = warehouse_of(spark, tmp_path, model_runs=runs, model_files=[stored])
+    reports = audit.scan_audit_queue(warehouse, NOW, load_import_rules(), None, open_archives)
+    assert [json.loads(body)["finding"] for body in values(reports, "body")] == [finding]
+
+
 def test_each_base_model_keeps_its_own_token_ids(spark, tmp_path):
     waiting = {"train_dataset_id": 1, "training_params": {"max_seq_length": 4}}
     taught = [{"status": "completed", "model_id": f"org/{n}", "train_dataset_id": n} for n in (1, 2)]
