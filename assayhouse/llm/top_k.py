@@ -72,8 +72,10 @@ def top_k(
 
 
 def _sparse_rows(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.map_entries("weights").alias("entries")).dropna()
-    return rows.withColumn("row_hash", F.xxhash64("vec_id", "entries"))
+    """Rows are copied to many tasks, and two flat arrays take far fewer bytes than a list of pairs."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "weights").dropna()
+    hashed = rows.withColumn("row_hash", F.xxhash64("vec_id", F.map_entries("weights")))
+    return hashed.withColumns({"terms": F.map_keys("weights"), "weights": F.map_values("weights")})
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,12 @@ class _Postings:
 
     @classmethod
     def of(cls, vectors: pa.Table) -> "_Postings":
-        lists = vectors["entries"].combine_chunks()
-        entries = lists.flatten()
-        order = np.argsort(entries.field("key").to_numpy(), kind="stable")
-        terms, starts = np.unique(entries.field("key").to_numpy()[order], return_index=True)
+        lists = vectors["terms"].combine_chunks()
+        all_terms = lists.flatten().to_numpy()
+        order = np.argsort(all_terms, kind="stable")
+        terms, starts = np.unique(all_terms[order], return_index=True)
         rows = lists.value_parent_indices().to_numpy()[order]
-        weights = entries.field("value").fill_null(0).to_numpy()[order]
+        weights = vectors["weights"].combine_chunks().flatten().fill_null(0).to_numpy()[order]
         longest_row = math.sqrt(np.bincount(rows, weights.astype(float) ** 2).max(initial=1))
         return cls(len(lists), terms, np.append(starts, len(order)), rows, weights, longest_row)
 
