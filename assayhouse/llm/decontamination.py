@@ -18,7 +18,7 @@ from assayhouse.llm.words import NOT_ALPHANUMERIC, Words, covered, spelling
 from assayhouse.llm.wu_manber import PatternSet
 from assayhouse.session import configure, materialize
 
-WINDOW_WORDS, SHARD_BYTES = 10, 4 * 1024 * 1024
+WINDOW_WORDS, SHARD_BYTES = 10, 8 * 1024 * 1024
 _PLAIN_WORDS = spelling(NOT_ALPHANUMERIC, fold_case=True)
 _MATCHES = "n_words long, hit_words array<long>, item_ids array<string>"
 _LISTS = ("hit_words", "item_ids")
@@ -70,16 +70,17 @@ class _Windows:
     """The distinct windows of some items, and the items that each belongs to."""
 
     def __init__(self, item_ids: list[str | None], texts: list[bytes], window_words: int):
-        counts, windows = Words.of(texts, _PLAIN_WORDS).shingles(window_words)
-        distinct = pa.array(windows, pa.large_binary()).dictionary_encode()
+        words = Words.of(texts, _PLAIN_WORDS)
+        counts, first, after = words.runs(window_words)
+        windows = words.run_numbers(first, after)
+        _, distinct = np.unique(windows, return_index=True)
         # The spaces around a window make it match whole words only.
-        self.patterns = PatternSet([b" %b " % window for window in batches.text_bytes(distinct.dictionary)])
+        starts = words.bounds[first[distinct]] - 1
+        self.patterns = PatternSet(words.data, starts, words.bounds[after[distinct]] - starts)
         names = pa.array(item_ids, pa.string()).dictionary_encode()
         items = np.repeat(names.indices.fill_null(-1).to_numpy(), counts)
         self.item_ids = names.dictionary
-        self.used_patterns, self.users = _distinct_pairs(
-            distinct.indices.to_numpy()[items >= 0], items[items >= 0]
-        )
+        self.used_patterns, self.users = _distinct_pairs(windows[items >= 0], items[items >= 0])
 
     def match(self, texts: list[bytes]) -> pa.StructArray:
         """Each text's word count, hit words and quoted items."""

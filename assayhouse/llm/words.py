@@ -107,8 +107,8 @@ class Words:
         spelled = pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
         return spelled.dictionary_encode().indices.to_numpy() + 1
 
-    def shingles(self, size: int) -> tuple[np.ndarray, list[bytes]]:
-        """How many runs of ``size`` words each text has, and all runs with their words joined by spaces.
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many runs of ``size`` words each text has, and each run's first word and the one after it.
 
         A text with fewer words, but not none, is one run.
         """
@@ -116,8 +116,20 @@ class Words:
         widths = np.minimum(counts, size)
         n_runs = np.where(counts > 0, counts - widths + 1, 0)
         first = ranges(self.firsts[:-1], n_runs)
-        starts, stops = self.bounds[first], self.bounds[first + np.repeat(widths, n_runs)] - 1
-        data = self.data.tobytes()
+        return n_runs, first, first + np.repeat(widths, n_runs)
+
+    def run_numbers(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A number from 0 for each run of words, without gaps and equal exactly for equal runs."""
+        words, numbers = self.numbers(), np.zeros(len(first), np.int64)
+        for place in range((after - first).max(initial=0)):
+            word = words.take(first + place, mode="clip") * (first + place < after)
+            _, numbers = np.unique(numbers << 32 | word, return_inverse=True)
+        return numbers
+
+    def shingles(self, size: int) -> tuple[np.ndarray, list[bytes]]:
+        """How many ``runs`` each text has, and all of them with their words joined by spaces."""
+        n_runs, first, after = self.runs(size)
+        starts, stops, data = self.bounds[first], self.bounds[after] - 1, self.data.tobytes()
         return n_runs, [data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
 
 

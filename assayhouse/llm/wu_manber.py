@@ -4,33 +4,32 @@ The method is that of Wu and Manber, "A Fast Algorithm for Multi-Pattern Searchi
 code, the text is cut into short stretches with one cursor each, and all cursors step together.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 
-from assayhouse.llm.batches import even_slices, offsets_of, ranges
+from assayhouse.llm.batches import even_slices, ranges
 from assayhouse.llm.words import LEADING_BYTES, eight_byte_view
 
 _STRETCH_BYTES = 512
 _TESTS_AT_ONCE = 256 * 1024
 # No shift exceeds a table's shortest pattern, so patterns are parted into tables at these lengths.
 _LENGTH_CLASSES = (8, 20)
-_MAX_WINDOW = 64
+_MAX_WINDOW, _PREFIX_BITS = 64, 32
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PatternSet:
-    """Non-empty byte strings, prepared for searching."""
+    """Non-empty byte strings, prepared for searching.
 
-    def __init__(self, patterns: Sequence[bytes]):
-        self.sizes = np.array([len(pattern) for pattern in patterns], np.int64)
-        self._starts = offsets_of(self.sizes)[:-1]
-        self._bytes = eight_byte_view(np.frombuffer(b"".join(patterns), np.uint8))
+    Each is ``sizes`` bytes of ``data`` from one of ``starts``. They may overlap there and are never copied.
+    """
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        self._bytes, self._starts, self.sizes = eight_byte_view(data), starts, sizes
         classes = np.searchsorted(_LENGTH_CLASSES, self.sizes, side="right")
         members = [np.flatnonzero(classes == number) for number in np.unique(classes)]
-        self._tables = [
-            _Tables(self._bytes, self._starts, numbers, self.sizes[numbers]) for numbers in members
-        ]
+        self._tables = [_Tables(self._bytes, starts[numbers], numbers, sizes[numbers]) for numbers in members]
 
     def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and pattern number of every occurrence in ``text``, overlapping ones included."""
@@ -53,7 +52,11 @@ class PatternSet:
 
 
 class _Tables:
-    """The shift table and the suffix buckets over the first ``window`` bytes of some patterns."""
+    """The shift table and the suffix buckets over the first ``window`` bytes of some patterns.
+
+    A common suffix fills its bucket with thousands of patterns. So a bucket is sorted by a hash of their
+    prefixes, and only those that also begin as the text does are tested.
+    """
 
     def __init__(self, patterns: np.ndarray, starts: np.ndarray, numbers: np.ndarray, sizes: np.ndarray):
         self.window = min(int(sizes.min()), _MAX_WINDOW)
@@ -63,17 +66,15 @@ class _Tables:
         # How far the window may move when it ends in a block: until that block lines up in a pattern.
         self.shifts = np.full(1 << self.n_bits, self.last + 1, np.uint8)
         for place in range(self.last + 1):
-            self.shifts[self._hashes(patterns, starts[numbers] + place)] = self.last - place
-        suffix_hashes = self._hashes(patterns, starts[numbers] + self.last)
-        order = np.argsort(suffix_hashes)
-        self.bucket_hashes, self.bucket_patterns = suffix_hashes[order], numbers[order]
+            self.shifts[self._hashes(patterns, starts + place, self.n_bits)] = self.last - place
+        self.bucket_keys, self.bucket_patterns = self._by_bucket(patterns, starts, numbers.astype(np.int32))
 
     def candidates(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Portions of the starts and pattern numbers that are worth comparing."""
-        starts = self._unshiftable(text)
-        hashes = self._hashes(text, starts + self.last)
-        firsts = np.searchsorted(self.bucket_hashes, hashes)
-        counts = np.searchsorted(self.bucket_hashes, hashes, side="right") - firsts
+        halts = self._unshiftable(text)
+        keys, starts = self._by_bucket(text, halts, halts)
+        firsts = np.searchsorted(self.bucket_keys, keys)
+        counts = np.searchsorted(self.bucket_keys, keys, side="right") - firsts
         for part in even_slices(counts, _TESTS_AT_ONCE):
             in_buckets = ranges(firsts[part], counts[part])
             yield np.repeat(starts[part], counts[part]), self.bucket_patterns[in_buckets]
@@ -83,13 +84,20 @@ class _Tables:
         cursors = np.arange(0, n_starts, _STRETCH_BYTES)
         limits, halts = np.minimum(cursors + _STRETCH_BYTES, n_starts), [cursors[:0]]
         while len(cursors):
-            shifts = self.shifts[self._hashes(text, cursors + self.last)]
+            shifts = self.shifts[self._hashes(text, cursors + self.last, self.n_bits)]
             halts.append(cursors[shifts == 0])
             cursors = cursors + np.maximum(shifts, 1)
             is_running = cursors < limits
             cursors, limits = cursors[is_running], limits[is_running]
         return np.concatenate(halts)
 
-    def _hashes(self, view: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    def _by_bucket(self, view: np.ndarray, starts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The suffix and prefix hashes of some windows as sorted keys, and their ``values`` in that order."""
+        buckets = self._hashes(view, starts + self.last, self.n_bits)
+        keys = buckets << _PREFIX_BITS | self._hashes(view, starts, _PREFIX_BITS)
+        order = np.argsort(keys)
+        return keys[order], values[order]
+
+    def _hashes(self, view: np.ndarray, positions: np.ndarray, n_bits: int) -> np.ndarray:
         blocks = view[positions] & LEADING_BYTES[self.block]
-        return (blocks * _HASH_FACTOR >> np.uint64(64 - self.n_bits)).view(np.int64)
+        return (blocks * _HASH_FACTOR >> np.uint64(64 - n_bits)).view(np.int64)

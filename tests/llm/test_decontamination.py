@@ -1,12 +1,14 @@
 """Finding benchmark passages in documents."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from assayhouse.llm.batches import offsets_of
 from assayhouse.llm.decontamination import drop_contaminated, mark_contamination
 from assayhouse.llm.wu_manber import PatternSet
 from assayhouse.session import literal_rows
@@ -21,13 +23,18 @@ def benchmark(spark, rows: list[tuple]):
     return literal_rows(spark, rows, "item_id long, text string").coalesce(2)
 
 
+def occurrences(patterns: list[bytes], text: bytes) -> list[tuple[int, int]]:
+    offsets = offsets_of([len(pattern) for pattern in patterns])
+    prepared = PatternSet(np.frombuffer(b"".join(patterns), np.uint8), offsets[:-1], np.diff(offsets))
+    return sorted(zip(*prepared.search(np.frombuffer(text, np.uint8))))
+
+
 @given(st.integers(), st.lists(st.integers(1, 90), max_size=8), st.integers(0, 1500))
 def test_the_search_finds_every_occurrence(seed, pattern_sizes, text_size):
     chance = random.Random(seed)
     text = bytes(chance.choices(b"\0ab", [1, 12, 2], k=text_size))
     patterns = [(text[chance.randint(0, text_size) :] + bytes(size))[:size] for size in pattern_sizes]
-    found = sorted(zip(*PatternSet(patterns).search(np.frombuffer(text, np.uint8))))
-    assert found == [
+    assert occurrences(patterns, text) == [
         (at, n)
         for at in range(text_size)
         for n, pattern in enumerate(patterns)
@@ -35,6 +42,14 @@ def test_the_search_finds_every_occurrence(seed, pattern_sizes, text_size):
     ]
 
 
+def test_a_common_suffix_does_not_have_its_whole_bucket_compared():
+    patterns = [b"%08d is one of the " % number for number in range(5_000)]
+    with mock.patch.object(PatternSet, "_confirm", autospec=True, side_effect=PatternSet._confirm) as confirm:
+        found = occurrences(patterns, b"".join(patterns[:100]))
+    assert found == [(number * len(patterns[0]), number) for number in range(100)]
+    assert sum(len(call.args[-1]) for call in confirm.call_args_list) < 200
+
+
 def test_ten_words_hit_whatever_their_case_and_punctuation(spark):
     docs = [
         (1, "So: WHICH river -- flows\nthrough both Élancourt and Ulm and how?"),

@@ -24,6 +24,14 @@ def test_words_are_the_pieces_between_ascii_white_space(texts):
         assert len(set(zip(flat, codes))) == len(set(flat)) == len(set(codes))
 
 
+@given(TEXTS, st.integers(1, 4))
+def test_runs_get_equal_numbers_exactly_if_their_words_are_equal(texts, size):
+    words = Words.of([*texts, *texts[:2]])
+    numbers, spelled = words.run_numbers(*words.runs(size)[1:]).tolist(), words.shingles(size)[1]
+    assert set(numbers) == set(range(len(set(spelled))))
+    assert len(set(zip(spelled, numbers, strict=True))) == len(set(spelled))
+
+
 def test_a_hash_covers_a_long_word_whole_and_ignores_its_neighbours():
     long_words = [
         b"a" * 5000, b"a" * 4999 + b"b", b"a" * 8 + b"b" * 8 + b"c" * 8, b"a" * 8 + b"c" * 8 + b"b" * 8
