@@ -5,6 +5,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 costs part of one stage at most. Odd rows are treated as the operators describe.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+With ``--work-dir``, a run that was stopped altogether goes on after the last stage that it finished.
 """
 
 import argparse
@@ -19,7 +21,9 @@ from assayhouse.llm.documents import keeping_columns
 from assayhouse.llm.line_dedup import drop_recurring_lines
 from assayhouse.llm.quality import drop_low_quality
 from assayhouse.llm.simhash import drop_near_duplicates
-from assayhouse.session import build_session, materialize
+from assayhouse.session import build_session, scratch_folder
+from assayhouse.sources import files
+from assayhouse.sources.stored_table import StoredTable
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,17 +66,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is committed as a table in ``work_dir``, by default a scratch folder, and a stage whose table
+    is there is skipped. Take a new folder once the data has changed; that of another data folder is refused.
+    """
+    docs, work_dir = queries.read_table(spark, sf_dir, "documents"), work_dir or scratch_folder(spark)
+    _claim(spark, work_dir, files.qualified(spark, sf_dir))
+    for name, stage in STAGES:
+        result = StoredTable(spark, files.join(work_dir, name))
+        docs = result.read() if result.exists() else result.overwrite(stage(spark, docs, sf_dir))
     return docs
 
 
+def _claim(spark: SparkSession, work_dir: str, data_dir: str) -> None:
+    marker = files.join(work_dir, "data_folder.json")
+    if not files.exists(spark, marker):
+        files.create_json(spark, marker, data_dir)
+    elif (owner := files.read_json(spark, marker)) != data_dir:
+        raise ValueError(f"{work_dir} holds the stages of {owner}, not of {data_dir}")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
     parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the tokens")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's result for a restart")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    tokens = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.work_dir)
+    tokens.write.parquet(arguments.output)
