@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage. The junk and the benchmark item are made up for the tests."""
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,6 +51,32 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder):
     ]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    started = []
+
+    def stage(name: str, condition: str) -> tuple:
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    with_clashing_columns(documents(spark, CLEAN[:3])).write.parquet(f"{folder}/documents.parquet")
+    first, work_dir = stage("first", "doc_id > 0"), f"{folder}/work"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "1 / (doc_id - 2) < 0")])
+    with pytest.raises(ArithmeticException):
+        corpus_pipeline.run(spark, folder, work_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 2")])
+    rows = dicts(corpus_pipeline.run(spark, folder, work_dir))
+    assert [row["doc_id"] for row in rows] == [1] and keeps_clashing_columns(rows)
+    assert started == ["first", "second", "second"]
+
+    documents(spark, []).write.parquet(f"{folder}/other/documents.parquet")
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, f"{folder}/other", work_dir)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
