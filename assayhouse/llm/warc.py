@@ -101,18 +101,21 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True, stream: bool
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``columns`` of the response it refers to, and that page's id as ``refers_to``.
 
-    They are null if the response is not among ``records``, which are read twice and so are best stored first.
+    They are null if the response is not among ``records``. These are read several times, so store them first.
+    All other records pass as they are, without a shuffle.
     """
-    responses = records.where(F.col("record_type") == "response").groupBy(F.col("record_id").alias("_target"))
-    originals = responses.agg(F.min(F.struct("page_id", *columns)).alias("_original"))
-    is_revisit = F.col("record_type") == "revisit"
-    target = F.when(is_revisit, F.col("refers_to_record")).otherwise(F.col("record_id"))
-    restored = {name: F.when(is_revisit, F.col("_original")[name]).otherwise(F.col(name)) for name in columns}
-    return (
-        lookup(records.withColumn("_target", target), originals, ["_target"])
-        .withColumns(restored | {"refers_to": F.when(is_revisit, F.col("_original.page_id"))})
-        .drop("_target", "_original")
+    is_revisit, key = F.equal_null("record_type", F.lit("revisit")), "refers_to_record"
+    revisits, responses = records.where(is_revisit), records.where(F.col("record_type") == "response")
+    originals = (
+        responses.select(F.col("record_id").alias(key), F.struct("page_id", *columns).alias("_original"))
+        .join(revisits.select(key).distinct(), key, "left_semi")
+        .groupBy(key)
+        .agg(F.min("_original").alias("_original"))
     )
+    restored = lookup(revisits, originals, [key]).withColumns(
+        {name: F.col("_original")[name] for name in columns} | {"refers_to": F.col("_original.page_id")}
+    )
+    return restored.drop("_original").unionByName(records.where(~is_revisit), allowMissingColumns=True)
 
 
 def _member_blocks(date: str, pages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -105,6 +105,22 @@ def test_archives_are_plain_gzip_and_read_back_exactly(spark, tmp_path, stream):
     ]
 
 
+def test_revisits_without_their_response_and_other_records_stay(spark, as_on_a_cluster):
+    schema = "page_id long, record_id string, record_type string, refers_to_record string, payload binary"
+    rows = [*[(1, "a", "response", None, b"one")] * 2, (2, None, "response", None, b"two")]
+    rows += [(3, "c", "revisit", "a", b""), (4, "d", "revisit", "gone", b""), (5, "e", "revisit", None, b"")]
+    rows += [(6, "f", "metadata", "a", b"about"), (7, None, None, None, None)]
+    assert values(resolve_revisits(literal_rows(spark, rows, schema)), "page_id", "payload", "refers_to") == [
+        *[(1, b"one", None)] * 2,
+        (2, b"two", None),
+        (3, b"one", 1),
+        (4, None, None),
+        (5, None, None),
+        (6, b"about", None),
+        (7, None, None),
+    ]
+
+
 def test_a_strict_read_fails_on_damage_and_a_lenient_one_lists_it(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(MEMBERS[0] + MEMBERS[1][:500])
     with pytest.raises(PythonException, match=f"cut.warc.gz at byte {len(MEMBERS[0])}"):
