@@ -11,7 +11,8 @@ from tests.support import AS_ON_A_CLUSTER, session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    folder = tmp_path_factory.mktemp("session")
+    # Test folders that import this fixture share one Spark context, so they must agree on its folder.
+    folder = tmp_path_factory.getbasetemp() / "session"
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
