@@ -24,7 +24,8 @@ from assayhouse.operators.keyed import lookup
 from assayhouse.session import configure, materialize
 
 WILDCARD = b"<*>"
-_LINES = f"{KEY_FIELDS}, line_no long, leaf long, wording long, fields array<int>"
+_LINES = f"{KEY_FIELDS}, line_no long, leaf long, wording long"
+_WORDINGS = "leaf long, wording long, count long, fields array<long>"
 
 
 @dataclass(frozen=True)
@@ -33,33 +34,28 @@ class TemplateTree:
 
     Lines end at line feeds, and ASCII white space separates their tokens. A token with a digit, ``@`` or
     ``/`` is masked, unless that leaves the line without a word, as in a row of figures. ``depth`` leading
-    tokens choose the leaf. A field is one token or, in a line of over ``max_fields`` tokens, an equal share
-    of them. A template keeps at least the share ``similarity`` of a line's fields.
+    tokens choose the leaf. Every token is a field, however long the line. A template keeps at least the
+    share ``similarity`` of a line's fields.
     """
 
     depth: int = 2
     similarity: float = 0.7
-    max_fields: int = 16
 
     def __post_init__(self) -> None:
-        if self.depth < 0 or self.max_fields < 1 or not 0 < self.similarity <= 1:
+        if self.depth < 0 or not 0 < self.similarity <= 1:
             raise ValueError(f"invalid settings: {self}")
 
     def parse(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce every line that is not blank to hashes of its leaf, its masked wording and its fields."""
+        """Reduce every line that is not blank to hashes of its leaf and its masked wording."""
         for batch, texts in batches.text_chunks(rows):
             n_lines = np.array([text.count(b"\n") + 1 for text in texts])
             tokens = Words.of(b"\n".join(texts).split(b"\n"))
             counts = tokens.counts()
             lines, places = np.flatnonzero(counts), batches.ranges(0, counts)
             sums = np.zeros(len(tokens) + 1, np.uint64)
-            np.cumsum(combine(places + 1, tokens.hashes() * ~_is_masked(tokens)), out=sums[1:])
+            np.cumsum(combine(places + 1, _fields(tokens)), out=sums[1:])
 
             firsts, sizes = tokens.firsts[lines], counts[lines]
-            n_fields = np.minimum(sizes, self.max_fields)
-            line = batches.owners_of(n_fields)
-            field_starts = firsts[line] + batches.ranges(0, n_fields) * sizes[line] // n_fields[line]
-            fields = np.diff(sums[np.append(field_starts, len(tokens))]).astype(np.int32)
             columns = {
                 "line_no": batches.ranges(0, n_lines)[lines],
                 "leaf": combine(sizes, sums[firsts + np.minimum(sizes, self.depth)] - sums[firsts]),
@@ -68,16 +64,14 @@ class TemplateTree:
             yield pa.record_batch(
                 {name: batch[name].take(batches.owners_of(n_lines)[lines]) for name in KEY}
                 | {name: values.view(np.int64) for name, values in columns.items()}
-                | {"fields": batches.lists_of(line, fields, len(lines))}
             )
 
     def spell(self, lines: list[bytes], constants: pa.ListArray) -> pa.StringArray:
-        """Write out templates, given a line of each and which of its fields are constant."""
+        """Write out templates, given a line of each and the places of its constant fields."""
         tokens, templates = Words.of(lines), []
         masks = np.split(_is_masked(tokens), tokens.firsts[1:-1])
-        for line, is_masked, is_constant in zip(lines, masks, constants.to_pylist()):
-            bounds = np.arange(len(is_constant) + 1) * len(is_masked) // len(is_constant)
-            is_kept = np.repeat(is_constant, np.diff(bounds)) & ~is_masked
+        for line, is_masked, places in zip(lines, masks, constants.to_pylist()):
+            is_kept = np.isin(np.arange(len(is_masked)), places) & ~is_masked
             templates.append(
                 b" ".join(word if kept else WILDCARD for word, kept in zip(line.split(), is_kept))
             )
@@ -95,7 +89,7 @@ def drop_recurring_lines(
     Every row is returned, with ``text`` cleaned (null stays null; it may become empty), ``n_lines`` before
     cleaning (0 for a null or empty text), and ``dropped_lines``, their numbers from 0.
     """
-    lines, recurring = _recurring(docs, min_documents, tree)
+    lines, recurring, _ = _recurring(docs, min_documents, tree)
     dropped = lookup(lines, recurring, ["leaf", "template_id"], "inner")
     if keep_first:
         dropped = dropped.where(F.col("order_id") > F.col("first_id"))
@@ -117,62 +111,89 @@ def recurring_templates(
     docs: DataFrame, min_documents: int = 5, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
     """What ``drop_recurring_lines`` would drop, for review: ``template``, ``n_documents`` and ``n_lines``."""
-    lines, recurring = _recurring(docs, min_documents, tree)
-    first_line = F.min(F.struct(*KEY, "line_no", "is_constant")).alias("example")
+    lines, recurring, voted = _recurring(docs, min_documents, tree)
+    first_line = F.min(F.struct(*KEY, "line_no", "wording")).alias("example")
     examples = lines.groupBy("leaf", "template_id").agg(first_line).join(recurring, ["leaf", "template_id"])
-    located = examples.select("*", "example.*").join(keyed_texts(docs), list(KEY))
+    located = (
+        examples.select("*", "example.*")
+        .join(voted.select("leaf", "wording", "kept"), ["leaf", "wording"])
+        .join(keyed_texts(docs), list(KEY))
+    )
     line = F.split_part("text", F.lit("\n"), (F.col("line_no") + 1).cast("int"))
-    template = batches.text_function(tree.spell, "string")(line, "is_constant")
+    template = batches.text_function(tree.spell, "string")(line, "kept.place")
     spelled = located.select("template_id", template.alias("template"), "n_documents", "n_lines")
     return spelled.distinct().drop("template_id")
 
 
-def _recurring(docs: DataFrame, min_documents: int, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines that may recur, each with its template, and the templates that do."""
+def _recurring(
+    docs: DataFrame, min_documents: int, tree: TemplateTree
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lines that may recur, each with its template, the templates that do, and the result of the vote."""
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
     configure(docs.sparkSession)
     parsed = materialize(keyed_texts(docs).mapInArrow(tree.parse, _LINES))
     busy_leaves = parsed.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     candidates = materialize(lookup(parsed, busy_leaves, ["leaf"], "left_semi"))
-    templates = _vote(candidates, min_documents, tree.similarity)
-    lines = materialize(lookup(candidates.drop("fields"), templates, ["leaf", "wording"], "inner"))
+    voted = materialize(_vote(_wordings(docs, candidates), min_documents, tree.similarity))
+    templates = voted.select("leaf", "wording", "template_id")
+    lines = materialize(lookup(candidates, templates, ["leaf", "wording"], "inner"))
     uses = lines.groupBy("leaf", "template_id").agg(
         F.count_distinct("order_id").alias("n_documents"),
         F.count("*").alias("n_lines"),
         F.min("order_id").alias("first_id"),
     )
-    return lines, uses.where(F.col("n_documents") >= min_documents)
+    return lines, uses.where(F.col("n_documents") >= min_documents), voted
+
+
+def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each distinct wording of ``lines`` with its count and all its fields, read from its first line."""
+    first_line = F.min(F.struct(*KEY, "line_no")).alias("example")
+    counted = lines.groupBy("leaf", "wording").agg(F.count("*").alias("count"), first_line)
+    wanted = F.collect_list(F.struct("line_no", *counted.drop("example").columns)).alias("wanted")
+    by_document = materialize(counted.select("*", "example.*").groupBy(*KEY).agg(wanted))
+    texts = keyed_texts(docs).join(by_document, list(KEY)).select("text", "wanted")
+    # A repeated row gives its wordings again.
+    return materialize(texts.mapInArrow(_read_fields, _WORDINGS).distinct())
+
 
+def _read_fields(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, texts in batches.text_chunks(rows):
+        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        owners = batches.owners_of(batch["wanted"].value_lengths().to_numpy())
+        lines = [text.split(b"\n") for text in texts]
+        tokens = Words.of([lines[row][number] for row, number in zip(owners, wanted["line_no"].to_pylist())])
+        fields = batches.lists_of(tokens.owners(), _fields(tokens).view(np.int64), len(wanted))
+        yield wanted.drop_columns("line_no").append_column("fields", fields)
 
-def _vote(lines: DataFrame, min_votes: int, similarity: float) -> DataFrame:
+
+def _vote(wordings: DataFrame, min_votes: int, similarity: float) -> DataFrame:
     """The template of each wording: its best-supported fields, ties included, and wildcards for the rest.
 
     A wording that would have to keep a field with under ``min_votes`` votes cannot recur and is left out.
     """
-    wordings = lines.groupBy("leaf", "wording", "fields").count().withColumn("n_fields", F.size("fields"))
-    ballots = wordings.select("*", F.posexplode("fields").alias("place", "field")).drop("fields")
+    sized = wordings.withColumn("n_fields", F.size("fields"))
+    ballots = sized.select("*", F.posexplode("fields").alias("place", "field")).drop("fields")
     slot = ["leaf", "place", "field"]
     tally = ballots.groupBy(slot).agg(F.sum("count").alias("votes")).where(F.col("votes") >= min_votes)
     ranked = F.sort_array(F.collect_list(F.struct("votes", "place", "field")), asc=False)
     n_kept = F.ceil(F.round(F.col("n_fields") * similarity, 9)).cast("int")
     least_votes = F.try_element_at("ranked", n_kept)["votes"]
-    places = F.sequence(F.lit(0), F.col("n_fields") - 1)
     return (
         lookup(ballots, tally, slot, "inner")
         .groupBy("leaf", "wording", "n_fields")
         .agg(ranked.alias("ranked"))
         .where(F.size("ranked") >= n_kept)
         .withColumn("kept", F.filter("ranked", lambda field: field["votes"] >= least_votes))
-        .select(
-            "leaf",
-            "wording",
-            F.xxhash64("kept.place", "kept.field").alias("template_id"),
-            F.transform(places, lambda place: F.array_contains("kept.place", place)).alias("is_constant"),
-        )
+        .select("leaf", "wording", F.xxhash64("kept.place", "kept.field").alias("template_id"), "kept")
     )
 
 
+def _fields(tokens: Words) -> np.ndarray:
+    """A hash of each token; 0 for a masked one."""
+    return tokens.hashes() * ~_is_masked(tokens)
+
+
 def _is_masked(tokens: Words) -> np.ndarray:
     kinds, lines = tokens.kinds(), tokens.owners()
     is_value = kinds & (DIGIT | ADDRESS) > 0

@@ -57,7 +57,7 @@ def kept_words(docs: list[tuple], size: int) -> list[list[str]]:
     return kept
 
 
-def dropped_lines(docs: list[tuple], min_documents: int, depth: int = 2, max_fields: int = 16) -> list[list]:
+def dropped_lines(docs: list[tuple], min_documents: int, depth: int = 2) -> list[list]:
     """For each document, the numbers of its lines whose template an earlier one and enough others have."""
     lines = []
     for row, (doc_id, text) in enumerate(docs):
@@ -66,10 +66,7 @@ def dropped_lines(docs: list[tuple], min_documents: int, depth: int = 2, max_fie
             masked = [None if re.search("[0-9@/]", token) else token for token in tokens]
             if re.search(r"[A-Za-z\x80-\U0010ffff]", "".join(filter(None, masked))):
                 tokens = masked
-            n = min(len(tokens), max_fields)
-            fields = [
-                (at, tuple(tokens[at * len(tokens) // n : (at + 1) * len(tokens) // n])) for at in range(n)
-            ]
+            fields = list(enumerate(tokens))
             if tokens:
                 lines.append((row, order(doc_id), number, (len(tokens), *tokens[:depth]), fields))
     votes = Counter((leaf, field) for *_, leaf, fields in lines for field in fields)

@@ -1,6 +1,7 @@
 """Dropping lines by their templates. All names and addresses here are made up for the tests."""
 
 import random
+from collections.abc import Iterable
 
 import pytest
 
@@ -23,6 +24,13 @@ def page(number: int) -> str:
     )
 
 
+def reworded(line: str, places: Iterable[int], word: str) -> str:
+    tokens = line.split()
+    for place in places:
+        tokens[place] = word
+    return " ".join(tokens)
+
+
 PAGES = [(number, page(number)) for number in range(6)]
 
 
@@ -41,6 +49,17 @@ def test_recurring_templates_go_while_content_and_figures_stay(spark, keep_first
     assert others[0]["text"] == f"\n{prose(('body', 1), 30)}\n| 1 | 7 |"
 
 
+@pytest.mark.parametrize("n_tokens", [80, 20_000])
+def test_a_long_template_with_scattered_variable_words_is_found(spark, n_tokens):
+    notice, places = prose("notice", n_tokens), range(7, n_tokens, 16)
+    texts = [f"{prose(number, 9)}\n{reworded(notice, places, prose(number, 1))}" for number in range(6)]
+    docs = documents(spark, list(enumerate(texts)))
+    assert values(drop_recurring_lines(docs), "doc_id", "dropped_lines") == [
+        (number, [1] if number else []) for number in range(6)
+    ]
+    assert values(recurring_templates(docs)) == [(reworded(notice, places, "<*>"), 6, 6)]
+
+
 def test_one_crowded_leaf_equals_brute_force(spark, as_on_a_cluster):
     chance = random.Random(3)
 
