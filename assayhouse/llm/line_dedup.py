@@ -6,7 +6,8 @@ tokens. Lines of one leaf that are alike enough share a template, in which the f
 
 Drain merges a leaf's lines one by one, so its templates depend on their order and a leaf cannot be divided.
 Here the lines of a leaf vote: each keeps the fields that most of the others have in the same place. Votes
-are plain counts, so a leaf may be of any size and partitioning never changes a template.
+are plain counts, so a leaf may be of any size and partitioning never changes a template. A line whose
+own template does not recur then joins the most similar one of its leaf that does, if any is similar enough.
 """
 
 from collections.abc import Iterable, Iterator
@@ -35,7 +36,8 @@ class TemplateTree:
     Lines end at line feeds, and ASCII white space separates their tokens. A token with a digit, ``@`` or
     ``/`` is masked, unless that leaves the line without a word, as in a row of figures. ``depth`` leading
     tokens choose the leaf. Every token is a field, however long the line. A template keeps at least the
-    share ``similarity`` of a line's fields.
+    share ``similarity`` of a line's fields, and also takes in lines that agree with it in such a share. As
+    in Drain, the wildcard of a varying field is no agreement.
     """
 
     depth: int = 2
@@ -51,9 +53,9 @@ class TemplateTree:
             n_lines = np.array([text.count(b"\n") + 1 for text in texts])
             tokens = Words.of(b"\n".join(texts).split(b"\n"))
             counts = tokens.counts()
-            lines, places = np.flatnonzero(counts), batches.ranges(0, counts)
+            lines = np.flatnonzero(counts)
             sums = np.zeros(len(tokens) + 1, np.uint64)
-            np.cumsum(combine(places + 1, _fields(tokens)), out=sums[1:])
+            np.cumsum(_fields(tokens), out=sums[1:])
 
             firsts, sizes = tokens.firsts[lines], counts[lines]
             columns = {
@@ -89,8 +91,8 @@ def drop_recurring_lines(
     Every row is returned, with ``text`` cleaned (null stays null; it may become empty), ``n_lines`` before
     cleaning (0 for a null or empty text), and ``dropped_lines``, their numbers from 0.
     """
-    lines, recurring, _ = _recurring(docs, min_documents, tree)
-    dropped = lookup(lines, recurring, ["leaf", "template_id"], "inner")
+    lines, _ = _recurring(docs, min_documents, tree)
+    dropped = lookup(lines, _uses(lines), ["leaf", "template_id"], "inner")
     if keep_first:
         dropped = dropped.where(F.col("order_id") > F.col("first_id"))
     by_document = dropped.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("line_numbers"))
@@ -111,24 +113,17 @@ def recurring_templates(
     docs: DataFrame, min_documents: int = 5, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
     """What ``drop_recurring_lines`` would drop, for review: ``template``, ``n_documents`` and ``n_lines``."""
-    lines, recurring, voted = _recurring(docs, min_documents, tree)
-    first_line = F.min(F.struct(*KEY, "line_no", "wording")).alias("example")
-    examples = lines.groupBy("leaf", "template_id").agg(first_line).join(recurring, ["leaf", "template_id"])
-    located = (
-        examples.select("*", "example.*")
-        .join(voted.select("leaf", "wording", "kept"), ["leaf", "wording"])
-        .join(keyed_texts(docs), list(KEY))
-    )
+    lines, templates = _recurring(docs, min_documents, tree)
+    examples = templates.join(_uses(lines).drop("example"), ["leaf", "template_id"])
+    located = examples.select("*", "example.*").join(keyed_texts(docs), list(KEY))
     line = F.split_part("text", F.lit("\n"), (F.col("line_no") + 1).cast("int"))
     template = batches.text_function(tree.spell, "string")(line, "kept.place")
     spelled = located.select("template_id", template.alias("template"), "n_documents", "n_lines")
     return spelled.distinct().drop("template_id")
 
 
-def _recurring(
-    docs: DataFrame, min_documents: int, tree: TemplateTree
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The lines that may recur, each with its template, the templates that do, and the result of the vote."""
+def _recurring(docs: DataFrame, min_documents: int, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The lines that recur, each with its template, and these templates with their fields and an example."""
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
     configure(docs.sparkSession)
@@ -136,14 +131,27 @@ def _recurring(
     busy_leaves = parsed.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     candidates = materialize(lookup(parsed, busy_leaves, ["leaf"], "left_semi"))
     voted = materialize(_vote(_wordings(docs, candidates), min_documents, tree.similarity))
-    templates = voted.select("leaf", "wording", "template_id")
-    lines = materialize(lookup(candidates, templates, ["leaf", "wording"], "inner"))
-    uses = lines.groupBy("leaf", "template_id").agg(
+    own = voted.select("leaf", "wording", "template_id")
+    templates = materialize(
+        _uses(lookup(candidates, own, ["leaf", "wording"], "inner"))
+        .where(F.col("n_documents") >= min_documents)
+        .select("leaf", "example", "example.wording")
+        .join(voted, ["leaf", "wording"])
+        .drop("wording", "ranked")
+    )
+    members = lookup(own, templates.select("leaf", "template_id"), ["leaf", "template_id"], "left_semi")
+    strays = lookup(voted, templates.select("leaf", "template_id"), ["leaf", "template_id"], "left_anti")
+    assigned = members.unionByName(_match(strays, templates))
+    return materialize(lookup(candidates, assigned, ["leaf", "wording"], "inner")), templates
+
+
+def _uses(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("leaf", "template_id").agg(
         F.count_distinct("order_id").alias("n_documents"),
         F.count("*").alias("n_lines"),
         F.min("order_id").alias("first_id"),
+        F.min(F.struct(*KEY, "line_no", "wording")).alias("example"),
     )
-    return lines, uses.where(F.col("n_documents") >= min_documents), voted
 
 
 def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -185,13 +193,38 @@ def _vote(wordings: DataFrame, min_votes: int, similarity: float) -> DataFrame:
         .agg(ranked.alias("ranked"))
         .where(F.size("ranked") >= n_kept)
         .withColumn("kept", F.filter("ranked", lambda field: field["votes"] >= least_votes))
-        .select("leaf", "wording", F.xxhash64("kept.place", "kept.field").alias("template_id"), "kept")
+        .withColumns({"template_id": F.xxhash64("kept.place", "kept.field"), "n_needed": n_kept})
+        .drop("n_fields")
+    )
+
+
+def _match(strays: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each wording, the template with which it shares the most fields, if that is at least ``n_needed``.
+
+    Among equals, the template with the earliest example wins. Both sides rank their fields alike, so the last
+    of ``n_needed`` shared fields has at least that rank on both. Pairing on these rarest fields therefore
+    misses no match, and spares comparing every wording of a leaf with every template.
+    """
+
+    def rarest(side: DataFrame, name: str, fields: str) -> DataFrame:
+        return side.select("leaf", name, F.inline(F.slice(fields, "n_needed", F.size(fields)))).drop("votes")
+
+    probes, index = rarest(strays, "wording", "ranked"), rarest(templates, "template_id", "kept")
+    pairs = lookup(probes, index, ["leaf", "place", "field"], "inner").drop("place", "field").distinct()
+    offered = strays.select("leaf", "wording", F.col("ranked.field").alias("fields"))
+    asked = templates.withColumn("constants", F.col("kept.field")).drop("kept")
+    compared = lookup(lookup(pairs, offered, ["leaf", "wording"]), asked, ["leaf", "template_id"])
+    return (
+        compared.withColumn("n_shared", F.size(F.array_intersect("fields", "constants")))
+        .where(F.col("n_shared") >= F.col("n_needed"))
+        .groupBy("leaf", "wording")
+        .agg(F.min_by("template_id", F.struct(-F.col("n_shared"), "example")).alias("template_id"))
     )
 
 
 def _fields(tokens: Words) -> np.ndarray:
-    """A hash of each token; 0 for a masked one."""
-    return tokens.hashes() * ~_is_masked(tokens)
+    """A hash of each token together with its place in the line. All masked tokens are alike."""
+    return combine(batches.ranges(1, tokens.counts()), tokens.hashes() * ~_is_masked(tokens))
 
 
 def _is_masked(tokens: Words) -> np.ndarray:

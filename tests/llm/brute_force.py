@@ -75,13 +75,24 @@ def dropped_lines(docs: list[tuple], min_documents: int, depth: int = 2) -> list
         ranked = sorted((votes[leaf, field] for field in fields), reverse=True)
         least = ranked[-(-7 * len(fields) // 10) - 1]
         template = tuple(field for field in fields if votes[leaf, field] >= least)
-        uses[leaf, template].append((doc_id, row, number))
+        text_hash = int.from_bytes(xxhash.xxh64_digest(docs[row][1].encode(), 42), signed=True)
+        uses[leaf, template].append((doc_id, text_hash, number, row, fields))
+    recurring = defaultdict(list)
+    for (leaf, template), members in sorted(uses.items(), key=lambda use: min(use[1])):
+        if len({doc_id for doc_id, *_ in members}) >= min_documents:
+            recurring[leaf].append(template)
+    assigned = defaultdict(list)
+    for (leaf, own), members in uses.items():
+        for doc_id, _, number, row, fields in members:
+            choices = [own] if own in recurring[leaf] else recurring[leaf]
+            shared = [len(set(template) & set(fields)) for template in choices]
+            if 10 * max(shared, default=0) >= 7 * len(fields):
+                assigned[leaf, choices[shared.index(max(shared))]].append((doc_id, row, number))
     dropped = [[] for _ in docs]
-    for members in uses.values():
-        ids = {doc_id for doc_id, *_ in members}
-        first = min(ids)
+    for members in assigned.values():
+        first = min(doc_id for doc_id, *_ in members)
         for doc_id, row, number in members:
-            if len(ids) >= min_documents and doc_id > first:
+            if doc_id > first:
                 dropped[row].append(number)
     return [sorted(numbers) for numbers in dropped]
 

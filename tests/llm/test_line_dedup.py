@@ -60,6 +60,26 @@ def test_a_long_template_with_scattered_variable_words_is_found(spark, n_tokens)
     assert values(recurring_templates(docs)) == [(reworded(notice, places, "<*>"), 6, 6)]
 
 
+def test_a_rare_variant_joins_a_template_that_is_similar_enough(spark):
+    notice = prose("notice", 20)
+    # The variants share 19, 14 and 13 of the notice's 20 tokens.
+    variants = [reworded(notice, range(start, stop), "x") for start, stop in ((6, 7), (7, 13), (13, 20))]
+    docs = documents(spark, list(enumerate([*[notice] * 5, *variants])))
+    assert values(drop_recurring_lines(docs), "doc_id", "dropped_lines") == [
+        (0, []), *[(number, [0]) for number in range(1, 7)], (7, [])
+    ]
+    assert values(recurring_templates(docs)) == [(notice, 7, 7)]
+
+
+def test_a_rare_variant_joins_the_most_similar_template(spark):
+    first = prose("notice", 20)
+    second = reworded(first, range(10, 20), "other")
+    variants = [reworded(first, range(10, 14), "other"), reworded(first, range(14, 20), "other")]
+    docs = documents(spark, list(enumerate([*variants, *[first, second] * 5])))
+    assert [row["doc_id"] for row in dicts(drop_recurring_lines(docs)) if row["text"]] == [0, 1]
+    assert_same_rows(values(recurring_templates(docs)), [(first, 6, 6), (second, 6, 6)])
+
+
 def test_one_crowded_leaf_equals_brute_force(spark, as_on_a_cluster):
     chance = random.Random(3)
 
