@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayhouse.operators.keyed import lookup
-from assayhouse.session import materialize
-from assayhouse.sources.stored_table import StoredTable
+from assayhouse.session import configure, materialize
+from assayhouse.sources import files, parquet_folders
 
 _LEDGER_SCHEMA = (
     "blob_id string, rule_versions array<string>, "
@@ -64,14 +64,20 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
 class SecretLedger:
-    """The record of past scans, an append-only table at ``path``. A stopped scan leaves it as it was."""
+    """The record of past scans, a Parquet folder for each inside ``path``. A stopped scan does not count."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES):
         if not rules:
             raise ValueError("a scan needs at least one rule")
-        self.table = StoredTable(spark, path, schema=_LEDGER_SCHEMA)
+        self.spark = configure(spark)
+        self.path = files.qualified(spark, path)
         self.rules = list(dict.fromkeys(rules))
 
+    def read(self) -> DataFrame:
+        """The rows of all finished scans. Scans that ran side by side may have recorded the same pair."""
+        folders = parquet_folders.finished(self.spark, self.path)
+        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*folders)
+
     def scan(self, versions: DataFrame, path_columns: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Bring the ledger up to date, then return ``findings`` for all ``versions``."""
         self.update(versions, path_columns)
@@ -85,9 +91,7 @@ class SecretLedger:
         blobs = versions.select(
             _blob_id().alias("blob_id"), F.xxhash64(*path_columns).alias("place"), _content().alias("text")
         )
-        seen = self.table.read().groupBy("blob_id").agg(
-            F.flatten(F.collect_list("rule_versions")).alias("seen")
-        )
+        seen = self.read().groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         unseen = F.array_except(self._rule_versions(), F.coalesce("seen", F.array()))
         # The work list holds no text. While it is small, Spark finds its texts without shuffling the history.
         pending = materialize(
@@ -97,7 +101,10 @@ class SecretLedger:
             .select("blob_id", "place", unseen.alias("rule_versions"))
             .where(F.size("rule_versions") > 0)
         )
-        return self.table.append(self._apply_rules(blobs.join(pending, ["blob_id", "place"])))
+        if pending.isEmpty():
+            return self.read().limit(0)
+        added = self._apply_rules(blobs.join(pending, ["blob_id", "place"]))
+        return parquet_folders.write_new(added, self.path)
 
     def findings(self, versions: DataFrame) -> DataFrame:
         """Every row of ``versions`` with its ``blob_id`` and the ``secrets`` recorded for the current rules.
@@ -108,6 +115,11 @@ class SecretLedger:
         """
         rule_versions, kinds = self._rule_versions(), F.lit([rule.kind for rule in self.rules])
 
+        def recorded(version: Column) -> Column:
+            """What one scan by this rule version found; null if there was none."""
+            scans = F.filter("scans", lambda scan: F.array_contains(scan["rule_versions"], version))
+            return F.filter(F.get(scans, 0)["findings"], lambda finding: finding["rule_version"] == version)
+
         def ranked(finding: Column) -> Column:
             rule_no = F.array_position(rule_versions, finding["rule_version"]).cast("int")
             return F.struct(
@@ -118,12 +130,13 @@ class SecretLedger:
             kind = F.element_at(kinds, span["rule_no"])
             return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-        spans = F.filter(
-            F.transform(F.flatten(F.collect_list("findings")), ranked), lambda span: span.rule_no > 0
+        spans = F.transform(F.flatten(F.transform(rule_versions, recorded)), ranked)
+        by_blob = (
+            self.read()
+            .groupBy("blob_id")
+            .agg(F.collect_list(F.struct("rule_versions", "findings")).alias("scans"))
+            .select("blob_id", F.transform(F.sort_array(spans), named).alias("secrets"))
         )
-        is_scanned = F.size(F.array_except(rule_versions, F.flatten(F.collect_list("rule_versions")))) == 0
-        secrets = F.when(is_scanned, F.transform(F.sort_array(spans), named))
-        by_blob = self.table.read().groupBy("blob_id").agg(secrets.alias("secrets"))
         return lookup(versions.drop("secrets").withColumn("blob_id", _blob_id()), by_blob, ["blob_id"])
 
     def _rule_versions(self) -> Column:

@@ -22,8 +22,7 @@ from assayhouse.llm.line_dedup import drop_recurring_lines
 from assayhouse.llm.quality import drop_low_quality
 from assayhouse.llm.simhash import drop_near_duplicates
 from assayhouse.session import build_session, scratch_folder
-from assayhouse.sources import files
-from assayhouse.sources.stored_table import StoredTable
+from assayhouse.sources import files, parquet_folders
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +68,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
-    Each result is committed as a table in ``work_dir``, by default a scratch folder, and a stage whose table
-    is there is skipped. Take a new folder once the data has changed; that of another data folder is refused.
+    Each result is written as Parquet inside ``work_dir``, by default a scratch folder, and a stage that has
+    finished is skipped. Take a new folder once the data has changed; that of another data folder is refused.
     """
     docs, work_dir = queries.read_table(spark, sf_dir, "documents"), work_dir or scratch_folder(spark)
     _claim(spark, work_dir, files.qualified(spark, sf_dir))
     for name, stage in STAGES:
-        result = StoredTable(spark, files.join(work_dir, name))
-        docs = result.read() if result.exists() else result.overwrite(stage(spark, docs, sf_dir))
+        folder = files.join(work_dir, name)
+        if results := parquet_folders.finished(spark, folder):
+            docs = spark.read.parquet(results[0])
+        else:
+            docs = parquet_folders.write_new(stage(spark, docs, sf_dir), folder)
     return docs
 
 

@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage. The junk and the benchmark item are made up for the tests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
@@ -77,6 +80,20 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monk
         corpus_pipeline.run(spark, f"{folder}/other", work_dir)
 
 
+def test_a_stage_is_plain_parquet_that_counts_once_it_is_marked_complete(spark, folder, monkeypatch):
+    def ids_after(condition: str) -> list[int]:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda _, docs, __: docs.where(condition))])
+        return values(corpus_pipeline.run(spark, folder, str(work_dir)), "doc_id")
+
+    work_dir = Path(folder, "work[1]")
+    documents(spark, CLEAN[:3]).write.parquet(f"{folder}/documents.parquet")
+    assert ids_after("doc_id = 0") == ids_after("doc_id = 1") == [0]
+    (stopped,) = (work_dir / "only").iterdir()
+    (stopped / "_SUCCESS").unlink()
+    assert ids_after("doc_id = 2") == [2]
+    assert pq.read_table(stopped)["doc_id"].to_pylist() == [0]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0

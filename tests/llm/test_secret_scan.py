@@ -1,6 +1,7 @@
 """Incremental secret scans. Every credential here is made up for the tests."""
 
 import random
+import shutil
 
 import pytest
 
@@ -8,7 +9,7 @@ from assayhouse.llm.secret_scan import BASE_RULES, Rule, SecretLedger
 from assayhouse.session import literal_rows
 from tests.llm import brute_force
 from tests.llm.support import documents, keeps_clashing_columns, with_clashing_columns
-from tests.support import assert_same_rows, dicts, stopped_at_commit, values
+from tests.support import assert_same_rows, dicts, values
 
 PLACE = ["path", "revision"]
 HISTORY = [("a.env", 1, "token=made-up"), ("a.env", 2, "token="), ("copy.env", 2, "token=made-up")]
@@ -47,23 +48,36 @@ def test_spans_equal_plain_regular_expressions(spark, ledger, as_on_a_cluster):
     assert_same_rows([(row["doc_id"], spans(row["secrets"])) for row in rows], expected)
 
 
-def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
+def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger, tmp_path):
     def scanned(by: SecretLedger, rows: list[tuple]) -> list[int]:
         return [len(rules) for rules in values(by.update(versions(spark, rows), PLACE), "rule_versions")]
 
-    with stopped_at_commit("ledger"):
-        scanned(ledger, HISTORY)
+    # As if the first scan had been stopped after writing all its data, just before committing it.
+    scanned(ledger, HISTORY)
+    (marker,) = tmp_path.glob("ledger/*/_SUCCESS")
+    marker.unlink()
     longer = [*HISTORY, ("b.env", 3, "pin 1234")]
     assert [scanned(ledger, rows) for rows in (HISTORY, HISTORY, longer)] == [[3, 3], [], [3]]
 
-    revised = SecretLedger(spark, ledger.table.path, [*BASE_RULES[1:], Rule("pin", r"pin \d+")])
+    revised = SecretLedger(spark, ledger.path, [*BASE_RULES[1:], Rule("pin", r"pin \d+")])
     assert values(revised.findings(versions(spark, longer)), "secrets") == [None] * 4
     assert scanned(revised, longer) == [1, 1, 1]
     for reader, expected in (
         (ledger, [[("assign", 0, 13)], [], [], [("assign", 0, 13)]]), (revised, [[], [], [("pin", 0, 8)], []])
     ):
         assert [spans(row["secrets"]) for row in dicts(reader.findings(versions(spark, longer)))] == expected
-    assert "made-up" not in str(dicts(ledger.table.read()))
+    assert "made-up" not in str(dicts(ledger.read()))
+
+
+def test_a_pair_that_two_scans_recorded_is_reported_once(spark, ledger, tmp_path):
+    history = versions(spark, HISTORY)
+    ledger.update(history, PLACE)
+    (folder,) = (tmp_path / "ledger").iterdir()
+    assert spark.read.parquet(str(folder)).count() == 2
+    shutil.copytree(folder, f"{folder}-again")
+    found = [spans(row["secrets"]) for row in dicts(ledger.scan(history, PLACE))]
+    assert found == [[("assign", 0, 13)], [], [("assign", 0, 13)]]
+    assert ledger.read().count() == 4 and len(list(folder.parent.iterdir())) == 2
 
 
 def test_credentials_with_a_format_of_their_own(spark, tmp_path):
