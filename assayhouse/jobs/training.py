@@ -1,9 +1,9 @@
 """Jobs that prepare training sequences and fit the count-based language model."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from assayhouse.operators.training.tokens import (
     Tokenizer,
     WordTokenizer,
     as_sequences,
+    store_sequences,
     with_token_ids,
 )
 from assayhouse.operators.training.vocabularies import fit_vocabularies, tokenizer_name, with_vocabulary_ids
@@ -33,6 +34,7 @@ SEQUENCE_COUNTS = ("n_examples", "n_truncated", "n_tokens", "n_padding")
 SHARED_TOKENIZER = "shared"
 # Runs that agree in these share their sequences.
 _LAYOUT = ("tokenizer_name", "dataset_path", "max_len")
+_EXAMPLE = ("dataset_path", "line_no")
 
 
 def tokenize_records(
@@ -49,7 +51,7 @@ def tokenize_records(
     """
     spark, prompts = records.sparkSession, format_sft_prompts(records).drop("source_id")
     tokenizer = tokenizer or WordTokenizer.fit(prompts, "prompt")
-    _write_sequences(with_token_ids(prompts, tokenizer), tokenizer, folder)
+    _write_sequences(spark, partial(materialize, with_token_ids(prompts, tokenizer)), tokenizer, folder)
     layout = {"max_len": max_len, "pad_id": tokenizer.pad_id, "mask_padding": mask_padding}
     files.create_json(spark, files.join(folder, "layout.json"), layout)
     return read_sequences(spark, folder)
@@ -112,7 +114,8 @@ def serve_training_queue(
     layouts = named.select(*_LAYOUT).distinct()
     encoded = lookup(with_token_ids(prompts, tokenizer), layouts, ["dataset_path"], "inner")
     folder = warehouse.new_folder("training_sets")
-    sequences = _write_sequences(as_sequences(encoded, F.col("max_len"), tokenizer.pad_id), tokenizer, folder)
+    store = partial(store_sequences, encoded.withColumn("pad_id", F.lit(tokenizer.pad_id)), _EXAMPLE)
+    sequences = _write_sequences(warehouse.spark, store, tokenizer, folder)
     return _hand_over(warehouse, named, sequences, folder, now)
 
 
@@ -133,17 +136,19 @@ def serve_training_queue_by_model(
     use, folder = ["tokenizer_name", "dataset_path"], warehouse.new_folder("training_sets")
     texts = lookup(prompts, layouts.select(use).distinct(), ["dataset_path"], "inner")
 
-    def padded(encoded: DataFrame, pad_id: int) -> DataFrame:
-        return as_sequences(lookup(encoded, layouts, use, "inner"), F.col("max_len"), pad_id)
+    def laid_out(encoded: DataFrame, pad_id: int) -> DataFrame:
+        return lookup(encoded, layouts, use, "inner").withColumn("pad_id", F.lit(pad_id))
 
     by_words = ~F.col("tokenizer_name").isin(list(pretrained))
     vocabularies = _saved_vocabularies(warehouse, layouts.where(by_words), name)
-    parts = [padded(with_vocabulary_ids(texts.where(by_words), vocabularies), END_OF_TEXT_ID)]
+    parts = [laid_out(with_vocabulary_ids(texts.where(by_words), vocabularies), END_OF_TEXT_ID)]
     for model_id, tokenizer in pretrained.items():
         tokenizer.save(warehouse.spark, files.join(folder, "tokenizers", quote(model_id, safe="")))
         own_texts = texts.where(F.col("tokenizer_name") == model_id)
-        parts.append(padded(with_token_ids(own_texts, tokenizer), tokenizer.pad_id))
-    sequences = materialize(reduce(DataFrame.unionByName, parts), files.join(folder, "sequences.parquet"))
+        parts.append(laid_out(with_token_ids(own_texts, tokenizer), tokenizer.pad_id))
+    sequences = store_sequences(
+        reduce(DataFrame.unionByName, parts), _EXAMPLE, files.join(folder, "sequences.parquet")
+    )
     _hand_over(warehouse, runs, sequences, folder, now)
     return sequences
 
@@ -167,11 +172,12 @@ def train_next_token_model(
     return stored_losses
 
 
-def _write_sequences(sequences: DataFrame, tokenizer: Tokenizer, folder: str) -> DataFrame:
-    spark = sequences.sparkSession
+def _write_sequences(
+    spark: SparkSession, store: Callable[[str], DataFrame], tokenizer: Tokenizer, folder: str
+) -> DataFrame:
     stored, _ = run_together(
         spark,
-        lambda: materialize(sequences, files.join(folder, "sequences.parquet")),
+        lambda: store(files.join(folder, "sequences.parquet")),
         lambda: tokenizer.save(spark, folder),
     )
     return stored

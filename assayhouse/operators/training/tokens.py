@@ -4,10 +4,12 @@ Encoding is a map over Arrow batches with a vocabulary of bounded size, so texts
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from assayhouse.functions.text import or_empty, words
 from assayhouse.session import literal_rows
 from assayhouse.sources import files
+from assayhouse.sources.arrow_parquet import write_expanded
 
 VOCABULARY_SIZE = 32_000
 MAX_SEQUENCE_LENGTH = 512
@@ -24,6 +27,8 @@ END_OF_TEXT_ID, UNKNOWN_ID, FIRST_WORD_ID = 0, 1, 2
 IGNORED_LABEL = -100
 # Usual names of a padding token, then of the end-of-text token that stands in for a missing one.
 _PADDING_TOKENS = ("<pad>", "[PAD]", "<|endoftext|>", "</s>")
+# A task pads about this many places at a time, whatever the length of its sequences.
+_PLACES_AT_ONCE = 2**21
 
 
 class Tokenizer(Protocol):
@@ -129,6 +134,39 @@ def as_sequences(encoded: DataFrame, max_len: Column, pad_id: int, mask_padding:
     return encoded.withColumns(columns).drop("token_ids")
 
 
+def store_sequences(encoded: DataFrame, identity: Sequence[str], folder: str) -> DataFrame:
+    """Store what ``as_sequences`` makes of each row's ``max_len`` and ``pad_id`` in a new Parquet folder.
+
+    Padding makes a row many times larger, so the rows are first spread evenly by the columns that identify
+    an example, and are padded only inside the task that writes them. Returns the stored rows.
+    """
+    schema = as_sequences(encoded.drop("pad_id"), F.col("max_len"), END_OF_TEXT_ID).schema
+    cut = encoded.withColumns(
+        {"n_tokens": F.array_size("token_ids"), "token_ids": F.slice("token_ids", 1, F.col("max_len"))}
+    )
+    return write_expanded(cut.hint("rebalance", *identity), _padded_slices, schema, folder)
+
+
+def _padded_slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    slice_numbers = np.cumsum(rows["max_len"].to_numpy(), dtype=np.int64) // _PLACES_AT_ONCE
+    _, starts = np.unique(slice_numbers, return_index=True)
+    return (_padded(rows[start:end]) for start, end in pairwise([*starts, len(rows)]))
+
+
+def _padded(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add ids, attention mask and labels to rows whose ``token_ids`` are cut to ``max_len`` already."""
+    max_len, n_kept = rows["max_len"].to_numpy(), rows["token_ids"].value_lengths().to_numpy()
+    stretches = np.column_stack([n_kept, max_len - n_kept]).ravel()
+    is_token = np.repeat(np.tile([True, False], len(rows)), stretches)
+    ids = np.repeat(rows["pad_id"].to_numpy(), max_len)
+    ids[is_token] = rows["token_ids"].flatten().to_numpy()
+    offsets = pa.array(np.append(0, np.cumsum(max_len)), pa.int32())
+    columns = {"input_ids": ids, "attention_mask": is_token.astype(np.int32), "labels": ids}
+    for name, values in columns.items():
+        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return rows
+
+
 def _parse_tokenizer(definition: str):
     import tokenizers
 

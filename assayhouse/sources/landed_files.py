@@ -8,7 +8,7 @@ import json
 import logging
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -57,14 +57,30 @@ def as_lines(scanned: DataFrame) -> DataFrame:
     """Number scanned lines. The source is the file's name and the batch its UTC landing time."""
     if "index" not in scanned.columns:
         scanned = with_scan_order(scanned)
-    return with_position(scanned, ["file_path"], ["block", "index"], "line_no").select(
-        "file_path",
-        "line_no",
-        dataset_name("file_path").alias("source_id"),
-        F.date_format("landed_at", "yyyyMMddHHmmss").alias("batch_id"),
-        "landed_at",
-        "raw_line",
+    return _line_columns(with_position(scanned, ["file_path"], ["block", "index"], "line_no"))
+
+
+def parquet_parts(scan: DataFrame) -> DataFrame:
+    """Each file of a Parquet scan that has rows: its URI as ``part``, its ``file_path`` and ``n_rows``."""
+    parts = scan.groupBy(F.col("_metadata.file_path").alias("part")).agg(F.count("*").alias("n_rows"))
+    return parts.withColumn("file_path", _plain_path("part"))
+
+
+def parquet_lines(scan: DataFrame, parts: DataFrame, line: Column) -> DataFrame:
+    """Each row of a Parquet scan as a line, numbered through those ``parts`` that share a ``file_path``.
+
+    A Parquet row knows its place in its part, so only the parts are sorted and no row is shuffled.
+    """
+    earlier = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("first_line", F.zeroifnull(F.sum("n_rows").over(earlier)) + 1)
+    rows = scan.select(
+        F.col("_metadata.file_path").alias("part"),
+        "_metadata.row_index",
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        line.alias("raw_line"),
     )
+    placed = rows.join(F.broadcast(starts), "part")
+    return _line_columns(placed.withColumn("line_no", F.col("first_line") + F.col("row_index")))
 
 
 def with_scan_order(scanned: DataFrame) -> DataFrame:
@@ -164,6 +180,17 @@ def read_tool_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _line_columns(numbered: DataFrame) -> DataFrame:
+    return numbered.select(
+        "file_path",
+        "line_no",
+        dataset_name("file_path").alias("source_id"),
+        F.date_format("landed_at", "yyyyMMddHHmmss").alias("batch_id"),
+        "landed_at",
+        "raw_line",
+    )
+
+
 def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
     return configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(str(path))
 
@@ -180,7 +207,7 @@ def _yaml_as_json(documents: pd.Series) -> pd.Series:
     return documents.map(convert, na_action="ignore")
 
 
-def _plain_path() -> Column:
+def _plain_path(column: str = "_metadata.file_path") -> Column:
     """The scanned file's path without URI escapes and, for a local file, without its scheme."""
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    uri = F.replace(F.col(column), F.lit("+"), F.lit("%2B"))
     return F.regexp_replace(F.url_decode(uri), "^file:(//)?", "")

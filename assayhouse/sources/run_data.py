@@ -57,17 +57,21 @@ def _open_others(users: DataFrame, stored: DataFrame, role: str) -> DataFrame |
         return None
 
     patterns = sorted({files.escaped(place) for _, place in found})
-    scans = []
+    names, opened = literal_rows(spark, found, "file_path string, place string"), []
     if texts := [pattern for pattern in patterns if not landed_files.is_parquet(pattern)]:
-        scans.append(landed_files.scan_text(spark.read, texts))
+        scanned = landed_files.with_scan_order(landed_files.scan_text(spark.read, texts))
+        opened.append(landed_files.as_lines(_as_named(scanned, names)))
     if snapshots := [pattern for pattern in patterns if landed_files.is_parquet(pattern)]:
         rows = spark.read.schema(GOLD_SCHEMA).parquet(*snapshots)
-        scans.append(landed_files.located(rows, F.to_json(F.struct(fields_for(role)))))
-    scanned = landed_files.with_scan_order(reduce(DataFrame.unionByName, scans))
+        parts = _as_named(landed_files.parquet_parts(rows), names)
+        opened.append(landed_files.parquet_lines(rows, parts, F.to_json(F.struct(fields_for(role)))))
+    return reduce(DataFrame.unionByName, opened)
+
+
+def _as_named(scanned: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace ``file_path`` by each of the ``names`` under which that file or its folder was asked for."""
     file_or_folder = F.explode(F.array("file_path", F.regexp_replace("file_path", r"/[^/]*\z", "")))
-    placed = scanned.withColumn("place", file_or_folder).drop("file_path")
-    as_named = literal_rows(spark, found, "file_path string, place string")
-    return landed_files.as_lines(lookup(placed, as_named, ["place"], "inner"))
+    return lookup(scanned.withColumn("place", file_or_folder).drop("file_path"), names, ["place"], "inner")
 
 
 def _locate(spark: SparkSession, path: str) -> str | None:
