gold_cutover_job: write all domain snapshots from one scan of Silver

Symptom: The cut-over read all of Silver once for each domain.
Evidence: Each of the three snapshot writes read 262,135 rows, as Parquet cannot skip rows by a substring of source_id.
Fix: One unsorted write makes a folder per domain, which is moved into place before its manifest; the open files share one writer's buffer size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1284 -> 1174 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.06 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 4512 -> 3976 s, shuffle 9.21 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 25.88 -> 17.74 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 138 -> 139 MB; with hot keys, at 1 GB of input CPU 1135 -> 1054 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.78 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -17,6 +17,7 @@ from assayhouse.operators.runs.queues import is_audit, waits_for
 from assayhouse.schemas import DEFAULT_BRANCH, DEFAULT_CATALOG
 from assayhouse.session import materialize, run_together
 from assayhouse.sources.run_data import training_lines
+from assayhouse.sources.snapshots import split_by_table
 from assayhouse.sources.warehouse import Warehouse
 
 TABLE_PREFIX, GENERAL_DOMAIN = "gold.qa_", "general"
@@ -62,11 +63,10 @@ def _publish_domains(warehouse: Warehouse, now: datetime) -> list[Row]:
     transform_silver(layers.bronze.read(), layers.silver)
     silver = layers.silver.read().withColumn("gold_table", _table_of(tags.domain_of("source_id")))
     names = [TABLE_PREFIX + domain for domain in (*tags.DOMAIN_WORDS, GENERAL_DOMAIN)]
+    domains = split_by_table(gold_rows(silver, ["gold_table"]), "gold_table", names, layers.gold.root)
     return [
-        replace(layers.gold, name=name).publish_once(
-            gold_rows(silver.where(F.col("gold_table") == name)), now, layers.commit_id()
-        )
-        for name in names
+        replace(layers.gold, name=name).publish_once(rows, now, layers.commit_id())
+        for name, rows in domains.items()
     ]
 
 

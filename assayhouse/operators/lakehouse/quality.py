@@ -86,9 +86,9 @@ def silver_rows(bronze: DataFrame, report: DataFrame) -> DataFrame:
     return lookup(rows, report.where(~F.col("passed")).select("source_id"), ["source_id"], "left_anti")
 
 
-def gold_rows(silver: DataFrame) -> DataFrame:
-    """The training texts without lineage."""
-    return silver.select(*TEXT_COLUMNS)
+def gold_rows(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The training texts without lineage, and the ``keep`` columns."""
+    return silver.select(*TEXT_COLUMNS, *keep)
 
 
 def snapshot_changes(snapshots: Mapping[str, DataFrame]) -> DataFrame:

@@ -77,6 +77,15 @@ def rename_text_parts(spark: SparkSession, folder: str, suffix: str) -> None:
             raise OSError(f"cannot rename {path}")
 
 
+def move_folder(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a folder that was just written its final, unused path on the same file system."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    if not (system.mkdirs(location.getParent()) and system.rename(_locate(spark, folder)[1], location)):
+        raise OSError(f"cannot move {folder} to {path}")
+
+
 def read_json(spark: SparkSession, path: str):
     """The value in a small JSON file."""
     return json.loads(read_bytes(spark, path))

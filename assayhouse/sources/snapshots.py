@@ -1,8 +1,10 @@
 """Immutable Gold snapshots and the manifests through which they are found."""
 
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ from assayhouse.sources.stored_table import StoredTable
 
 GOLD_TABLE = "gold.qa_train_ready"
 GOLD_SCHEMA = "question string, answer string, context string"
+# The rows of a snapshot, or a function that stores them as a Parquet folder at the path it is given.
+SnapshotRows = DataFrame | Callable[[str], None]
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# What Parquet buffers for one open file by default.
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 class SnapshotExistsError(FileExistsError):
@@ -34,6 +41,29 @@ def fields_for(role: str) -> list[Column]:
     return [question, answer, F.array(context).alias("contexts"), answer.alias("ground_truth")]
 
 
+def split_by_table(rows: DataFrame, column: str, names: Sequence[str], root: str) -> dict[str, SnapshotRows]:
+    """What to publish for each of the tables under ``root`` that ``column`` names, from one scan of ``rows``.
+
+    The first publication writes a folder per table, and each takes its own. Until then, nothing is read.
+    """
+    spark = rows.sparkSession
+
+    @cache
+    def written() -> str:
+        folder = files.join(files.new_temporary_folder(spark, root), "rows")
+        _write_partitioned(rows, column, len(names), folder)
+        return folder
+
+    def store(name: str, path: str) -> None:
+        own = files.join(written(), f"{column}={name}")
+        if files.exists(spark, own):
+            files.move_folder(spark, own, path)
+        else:
+            rows.drop(column).limit(0).write.parquet(path)
+
+    return {name: partial(store, name) for name in names}
+
+
 @dataclass(frozen=True)
 class GoldTable:
     """The snapshots of one table under ``root``.
@@ -50,7 +80,7 @@ class GoldTable:
 
     def publish(
         self,
-        rows: DataFrame,
+        rows: SnapshotRows,
         now: datetime,
         snapshot_id: str | None = None,
         commit_id: str | None = None,
@@ -70,7 +100,8 @@ class GoldTable:
             spark, files.join(self.root, self.name, f"{snapshot_id}-{uuid.uuid4().hex[:12]}")
         )
         gold_path = files.join(folder, "rows.parquet")
-        rows.write.parquet(gold_path)
+        store = rows.write.parquet if isinstance(rows, DataFrame) else rows
+        store(gold_path)
         training_path, evaluation_path = self._export(gold_path, folder) if with_exports else (None, None)
         manifest = Row(
             manifest_id=(last_id or 0) + 1,
@@ -87,7 +118,9 @@ class GoldTable:
         self.manifests.append(literal_rows(spark, [manifest], INPUT_SCHEMAS["snapshot_manifests"]))
         return manifest
 
-    def publish_once(self, rows: DataFrame, now: datetime, commit_id: str, with_exports: bool = False) -> Row:
+    def publish_once(
+        self, rows: SnapshotRows, now: datetime, commit_id: str, with_exports: bool = False
+    ) -> Row:
         """Publish the snapshot of a moment, unless the current one is that already, from the same commit.
 
         A restarted job thus finds its own snapshot, while other rows for the same moment get a numbered id.
@@ -131,3 +164,16 @@ class GoldTable:
             lambda: write_json_lines(rows.select(fields_for("eval")), evaluation_path),
         )
         return training_path, evaluation_path
+
+
+def _write_partitioned(rows: DataFrame, column: str, n_values: int, folder: str) -> None:
+    """Write a sub-folder for each of a column's few values, in the memory that a plain write takes."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES_SETTING)
+    # Spark sorts a task's rows unless it may open more files than there are values.
+    settings.set(_OPEN_FILES_SETTING, n_values + 1)
+    try:
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES // n_values)
+        writer.parquet(folder, partitionBy=column)
+    finally:
+        settings.set(_OPEN_FILES_SETTING, before)
