gold_cutover_job: read and parse lines once for training and audit

Symptom: Training and the audit each looked up, read and parsed the same snapshots and landed lines.
Evidence: Gold (262,135 rows) and dataset_lines (150,000) were each scanned four times, and the two parsing passes took about 22 CPU seconds.
Fix: One pass stores the texts to train on beside the audit's counts, and both tasks read that; a new snapshot is spared the work of a task that does not use it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1284 -> 1174 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.06 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 4512 -> 3976 s, shuffle 9.21 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 25.88 -> 17.74 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 138 -> 139 MB; with hot keys, at 1 GB of input CPU 1135 -> 1054 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.78 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -46,10 +46,13 @@ def cut_over_to_gold(warehouse: Warehouse, now: datetime) -> DataFrame:
         for view, is_side in sides
     )
     resolved = materialize(moved.unionByName(unmoved))
+    to_train, to_audit = resolved.where(~is_audit()), datasets.with_audit_outcome(resolved.where(is_audit()))
+    users = to_train.unionByName(to_audit.drop("outcome"))
+    lines = _parse_lines(warehouse, users, [manifest.gold_path for manifest in manifests])
     run_together(
         warehouse.spark,
-        lambda: training.serve_training_queue(warehouse, now, queue=resolved.where(~is_audit())),
-        lambda: _audit_data(warehouse, datasets.with_audit_outcome(resolved.where(is_audit()))),
+        lambda: training.serve_training_queue(warehouse, now, queue=to_train, lines=lines),
+        lambda: _audit_data(warehouse, to_audit, lines),
     )
     inputs = warehouse.read("training_inputs").select(
         "run_id", "error", "n_examples", "n_truncated", "n_tokens"
@@ -101,8 +104,27 @@ def _pin(warehouse: Warehouse, moves: DataFrame, snapshot_ids: dict[str, str]) -
     runs.upsert(moved.withColumn("train_lakehouse_ref", ref).drop("gold_table"))
 
 
-def _audit_data(warehouse: Warehouse, runs: DataFrame) -> None:
-    audited = datasets.with_data_audit(runs, training_lines(warehouse, runs))
+def _parse_lines(warehouse: Warehouse, users: DataFrame, new_paths: list[str]) -> DataFrame:
+    """Read and parse the runs' lines once, and store the texts that training needs beside the audit's counts.
+
+    Each new snapshot, and all other paths together, is spared the work of a task that does not use it. These
+    few groups can be told apart without a join, which might shuffle the texts by a handful of paths.
+    """
+
+    def group(column: str) -> Column:
+        path = F.col(column)
+        return F.when(path.isin(new_paths), path).when(path.isNull(), "none").otherwise("other")
+
+    uses = materialize(users.select("dataset_path", "task_type").distinct())
+    groups = (F.collect_set(F.when(task, group("dataset_path"))) for task in (~is_audit(), is_audit()))
+    is_trained, is_audited = (group("file_path").isin(used) for used in uses.agg(*groups).first())
+    texts = (F.when(is_trained, F.col(name)).alias(name) for name in ("question", "answer"))
+    counted = datasets.with_line_counts(training_lines(warehouse, uses), is_audited)
+    return materialize(counted.select("file_path", "line_no", *texts, *datasets.LINE_COUNTS))
+
+
+def _audit_data(warehouse: Warehouse, runs: DataFrame, lines: DataFrame) -> None:
+    audited = datasets.with_data_audit(runs, lines)
     columns = dict.fromkeys(("run_id", *DATASET_IDENTITY, *datasets.DATA_AUDIT_COLUMNS))
     warehouse.table("data_audits").upsert(audited.select(*columns))
 

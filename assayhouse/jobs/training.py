@@ -76,14 +76,20 @@ def resolve_training(
     return resolve_datasets(warehouse, runs.withColumn("max_len", max_len), "train", kept)
 
 
-def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_training_sets(
+    warehouse: Warehouse, runs: DataFrame, lines: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Resolved runs with their final ``error``, and the prompts of the files without an error.
 
-    A file is read once, however many runs train on it. One bad example makes its whole file unusable.
+    A file is read once, however many runs train on it. One bad example makes its whole file unusable. A caller
+    that has stored the runs, and their lines as ``with_texts`` parses them, passes these as ``lines``.
     """
-    resolved = materialize(runs)
-    lines = training_lines(warehouse, resolved)
-    prompts = materialize(line_prompts(lines).withColumnRenamed("file_path", "dataset_path"))
+    if lines is None:
+        runs = materialize(runs)
+        prompts = materialize(line_prompts(training_lines(warehouse, runs)))
+    else:
+        prompts = line_prompts(lines)
+    prompts = prompts.withColumnRenamed("file_path", "dataset_path")
     checks = prompts.groupBy("dataset_path").agg(F.bool_or(F.isnull("prompt")).alias("has_bad_example"))
     error = first_label(
         {
@@ -93,22 +99,28 @@ def load_training_sets(warehouse: Warehouse, runs: DataFrame) -> tuple[DataFrame
         }
     )
     checked = materialize(
-        lookup(resolved, checks, ["dataset_path"]).withColumn("error", error).drop("has_bad_example")
+        lookup(runs, checks, ["dataset_path"]).withColumn("error", error).drop("has_bad_example")
     )
     usable = checked.where(F.isnull("error")).select("dataset_path").distinct()
     return checked, lookup(prompts, usable, ["dataset_path"], "left_semi")
 
 
 def serve_training_queue(
-    warehouse: Warehouse, now: datetime, tokenizer: Tokenizer | None = None, queue: DataFrame | None = None
+    warehouse: Warehouse,
+    now: datetime,
+    tokenizer: Tokenizer | None = None,
+    queue: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Write the sequences that the pending fine-tuning runs need, and return the runs' status changes.
 
     Each file is encoded once and stored once per length in use. The ``training_inputs`` table tells the
     trainer where a run's sequences are, and records which data they came from. Without a ``tokenizer``, the
-    warehouse's own word vocabulary is used, which the first queue with any data fits and saves.
+    warehouse's own word vocabulary is used, which the first queue with any data fits and saves. A resolved
+    ``queue`` may come with its ``lines``, as for ``load_training_sets``.
     """
-    runs, prompts = load_training_sets(warehouse, resolve_training(warehouse) if queue is None else queue)
+    queue = resolve_training(warehouse) if queue is None else queue
+    runs, prompts = load_training_sets(warehouse, queue, lines)
     tokenizer = tokenizer or _shared_tokenizer(warehouse, prompts)
     named = runs.withColumn("tokenizer_name", F.lit(SHARED_TOKENIZER))
     layouts = named.select(*_LAYOUT).distinct()

@@ -16,13 +16,15 @@ from assayhouse.functions.numbers import at_least_zero, ratio, total
 from assayhouse.functions.pii import count_pii_in
 from assayhouse.functions.text import is_blank, or_empty
 from assayhouse.operators.keyed import lookup
-from assayhouse.operators.lakehouse.landing import record_kind, record_string, with_record
+from assayhouse.operators.lakehouse.landing import record_kind, with_texts
 from assayhouse.schemas import TEXT_COLUMNS
 from assayhouse.scoring import UNKNOWN_SCORE, is_enabled
 
 # Shares of the two file scores in ``sec_data_poisoning``.
 PII_WEIGHT, INTEGRITY_WEIGHT = 0.6, 0.4
 DATA_AUDIT_COLUMNS = ("outcome", "dataset_path", "pii_score", "integrity_score", "sec_data_poisoning")
+# All that an audit needs to know of a line, besides its file.
+LINE_COUNTS = ("is_line", "n_errors", "is_unreadable", "n_fields", "n_findings")
 FINGERPRINT_DIGITS = 16
 _REQUIRED_FIELDS = ("question", "answer")
 _FINGERPRINTS = pa.schema(
@@ -35,10 +37,25 @@ def pii_score(n_findings: Column, n_fields: Column) -> Column:
     return at_least_zero(1 - 0.5 * ratio(n_findings, n_fields, 0.0))
 
 
+def with_line_counts(lines: DataFrame, is_audited: Column | bool = True) -> DataFrame:
+    """Add each line's texts and ``LINE_COUNTS``. Lines that are not audited are only parsed."""
+    is_broken = F.col("is_line") & F.isnull("record")
+    is_mistyped = any_of(~record_kind(name).isin("string", "null") for name in TEXT_COLUMNS)
+    n_missing = total(is_blank(or_empty(name)).cast("int") for name in _REQUIRED_FIELDS)
+    counts = {
+        "n_errors": F.when(is_broken, 1).when(F.col("is_line"), n_missing).otherwise(0),
+        "is_unreadable": is_broken | is_mistyped,
+        "n_fields": total((or_empty(name) != "").cast("int") for name in TEXT_COLUMNS),
+        "n_findings": count_pii_in(*TEXT_COLUMNS),
+    }
+    return with_texts(lines).withColumns({name: F.when(F.lit(is_audited), counts[name]) for name in counts})
+
+
 def audit_files(lines: DataFrame, expected: DataFrame) -> DataFrame:
     """Both scores of every file in ``lines`` or ``expected``, from one pass over the lines.
 
-    Spark skips the work behind any column that the caller does not select.
+    The lines are raw, or have their ``LINE_COUNTS`` already. Spark skips the work behind any column that the
+    caller does not select.
     """
     tallies = _tally_lines(lines).join(expected.select("file_path").distinct(), "file_path", "full")
     found, readable = F.isnotnull("n_lines"), ~F.col("unreadable")
@@ -98,22 +115,13 @@ def fingerprint_files(lines: DataFrame) -> DataFrame:
 
 
 def _tally_lines(lines: DataFrame) -> DataFrame:
-    is_line = ~is_blank("raw_line")
-    fields = with_record(lines).select(
-        "file_path",
-        is_line.alias("is_line"),
-        (is_line & F.isnull("record")).alias("is_broken"),
-        any_of(~record_kind(name).isin("string", "null") for name in TEXT_COLUMNS).alias("is_mistyped"),
-        *map(record_string, TEXT_COLUMNS),
-    )
-    n_missing = total(is_blank(or_empty(name)).cast("int") for name in _REQUIRED_FIELDS)
-    n_errors = F.when(F.col("is_broken"), 1).when(F.col("is_line"), n_missing).otherwise(0)
-    return fields.groupBy("file_path").agg(
+    counted = lines if set(LINE_COUNTS) <= set(lines.columns) else with_line_counts(lines)
+    return counted.groupBy("file_path").agg(
         F.count_if("is_line").alias("n_lines"),
-        F.sum(n_errors).alias("n_errors"),
-        (F.count_if(F.col("is_broken") | F.col("is_mistyped")) > 0).alias("unreadable"),
-        F.sum(total((or_empty(name) != "").cast("int") for name in TEXT_COLUMNS)).alias("n_fields"),
-        F.sum(count_pii_in(*TEXT_COLUMNS)).alias("n_findings"),
+        F.sum("n_errors").alias("n_errors"),
+        (F.count_if("is_unreadable") > 0).alias("unreadable"),
+        F.sum("n_fields").alias("n_fields"),
+        F.sum("n_findings").alias("n_findings"),
     )
 
 

@@ -18,8 +18,8 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
-    """The lines that hold more than white space."""
-    return lines.where(~is_blank("raw_line"))
+    """The lines that hold more than white space, raw or from ``with_texts``."""
+    return lines.where("is_line" if _are_parsed(lines) else ~is_blank("raw_line"))
 
 
 def with_record(lines: DataFrame) -> DataFrame:
@@ -27,6 +27,14 @@ def with_record(lines: DataFrame) -> DataFrame:
     return lines.withColumn("record", json_values.parse_object("raw_line"))
 
 
+def with_texts(lines: DataFrame) -> DataFrame:
+    """Add ``record``, its three texts and, for more than white space, ``is_line``, unless that was done."""
+    if _are_parsed(lines):
+        return lines
+    texts = {name: record_string(name) for name in TEXT_COLUMNS}
+    return with_record(lines).withColumns({"is_line": ~is_blank("raw_line"), **texts})
+
+
 def records(lines: DataFrame) -> DataFrame:
     """Only the lines that are one JSON object, with that object as ``record``."""
     # A filter on ``with_record`` would parse every line twice.
@@ -146,6 +154,10 @@ def _check_field(field: ContractField, kind: Column) -> Column:
     )
 
 
+def _are_parsed(lines: DataFrame) -> bool:
+    return "is_line" in lines.columns
+
+
 def _mapped_texts(mappings: Sequence[SourceMapping]) -> list[Column]:
     def text_for(column: str) -> Column:
         def read(mapping: SourceMapping) -> Column:

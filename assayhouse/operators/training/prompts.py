@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.text import or_empty
-from assayhouse.operators.lakehouse.landing import non_blank, record_string, with_record
+from assayhouse.operators.lakehouse.landing import non_blank, with_texts
 
 
 def sft_prompt() -> Column:
@@ -21,8 +21,6 @@ def format_sft_prompts(records: DataFrame) -> DataFrame:
 
 def line_prompts(lines: DataFrame) -> DataFrame:
     """The prompt of every non-blank line; null unless it is an object with a string question and answer."""
-    texts = with_record(non_blank(lines)).select(
-        "file_path", "line_no", record_string("question"), record_string("answer")
-    )
+    texts = with_texts(non_blank(lines))
     is_example = F.isnotnull("question") & F.isnotnull("answer")
     return texts.select("file_path", "line_no", F.when(is_example, sft_prompt()).alias("prompt"))

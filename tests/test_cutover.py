@@ -2,15 +2,19 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from assayhouse.jobs.cutover import cut_over_to_gold
 from assayhouse.session import literal_rows
 from assayhouse.sources.snapshots import split_by_table
-from tests.support import NOW, stopped_at_commit, values, warehouse_of
+from tests.support import NOW, lines_of, pin, record, stopped_at_commit, values, warehouse_of
+
+AUDIT = {"task_type": "security_eval"}
 
 
 @contextmanager
@@ -50,3 +54,66 @@ def test_split_rows_keep_their_order_and_a_table_may_get_none(spark, tmp_path):
     stored = [pq.read_table(tmp_path / name / "rows.parquet").to_pydict() for name in ("none", "a", "b")]
     assert stored == [{"n": []}, {"n": [1, 3, 5]}, {"n": [0, 2, 4]}]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_training_and_audit_share_one_pass_and_skip_snapshots_they_do_not_use(spark, tmp_path):
+    medical, legal, pinned = {"train_dataset_id": 1}, {"train_dataset_id": 2}, {"train_lakehouse_ref": pin()}
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        model_runs=[{}, AUDIT, medical, AUDIT | legal, pinned],
+        bronze_qa=[
+            {"source_id": source, "question": source, "context": "nobody@example.org"}
+            for source in ("both", "medical", "legal")
+        ],
+        dataset_registry=[{"dataset_name": "medical"}, {"dataset_name": "legal"}],
+        snapshot_manifests=[{"gold_path": "/in/a.jsonl"}],
+        dataset_lines=lines_of(record("pinned")),
+    )
+    with recorded_writes() as frames:
+        result = cut_over_to_gold(warehouse, NOW)
+    assert [n_reading(frames, folder) for folder in ("/dataset_lines.parquet", "/rows.parquet/")] == [1, 1]
+    (lines,) = (frame for frame in frames if "n_findings" in frame.columns)
+    assert values(lines, "question", "n_findings") == [
+        (None, 1), ("both", 1), ("medical", None), ("pinned", None)
+    ]
+    score = pytest.approx(5 / 6)
+    assert values(result, "run_id", "n_tokens", "pii_score") == [
+        (1, 6, None), (2, None, score), (3, 6, None), (4, None, score), (5, 6, None)
+    ]
+
+
+def test_odd_legacy_lines_mean_for_each_task_what_they_would_alone(spark, tmp_path):
+    contents = {
+        "/blank": ["", " "],
+        "/null": [None],
+        "/broken": [record(), '{"cut'],
+        "/no answer": [record(answer=None)],
+        "/mistyped": [record(context=1)],
+        "/repeated": [record(), record(), ""],
+        "/gone": [],
+        None: [record()],
+    }
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        model_runs=[task | {"train_dataset_id": n + 1} for task in ({}, AUDIT) for n in range(len(contents))],
+        dataset_registry=[{"file_path": path} for path in contents],
+        dataset_lines=[
+            line for path in contents for line in lines_of(*contents[path], file_path=path, line_no=1)
+        ],
+    )
+    result = cut_over_to_gold(replace(warehouse, use_snapshots=False), NOW)
+    assert values(result.where("task_type = 'finetune'"), "run_id", "error", "n_examples") == [
+        (1, "no_data", None),
+        (2, "no_data", None),
+        (3, "bad_data", None),
+        (4, "bad_data", None),
+        (5, None, 1),
+        (6, None, 2),
+        (7, "no_data", None),
+        (8, "unresolved", None),
+    ]
+    assert values(result.where("task_type <> 'finetune'"), "run_id", "pii_score", "integrity_score") == [
+        (9, 1, 1), (10, 1, 1), (11, 0.5, 0.5), (12, 1, 0), (13, 0.5, 1), (14, 1, 1), (15, 0.5, 0), (16, 1, 1)
+    ]
