gold_cutover_job: read the manifests once for each publication

Symptom: Publishing a snapshot scanned the manifest table twice.
Evidence: The three publications ran six aggregations of about 10,300 rows and two stages each.
Fix: One aggregation finds the current snapshot, the ids in use for this moment and the highest manifest id; a taken id is still refused.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1284 -> 1174 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.06 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 4512 -> 3976 s, shuffle 9.21 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 25.88 -> 17.74 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 138 -> 139 MB; with hot keys, at 1 GB of input CPU 1135 -> 1054 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.78 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -85,11 +85,14 @@ class GoldTable:
         snapshot_id: str | None = None,
         commit_id: str | None = None,
         with_exports: bool = False,
+        last_id: int | None = None,
     ) -> Row:
-        """Write a snapshot and return its manifest. The exports are JSON Lines copies for other tools."""
-        snapshot_id = snapshot_id or snapshot_id_at(now)
-        taken, last_id = False, 0
-        if self.manifests.exists():
+        """Write a snapshot and return its manifest. The exports are JSON Lines copies for other tools.
+
+        A caller that has just found the snapshot id free passes the highest manifest id as ``last_id``.
+        """
+        snapshot_id, taken = snapshot_id or snapshot_id_at(now), False
+        if last_id is None and self.manifests.exists():
             summary = self.manifests.read().agg(F.bool_or(self._is(snapshot_id)), F.max("manifest_id"))
             taken, last_id = summary.first()
         if taken:
@@ -125,15 +128,22 @@ class GoldTable:
 
         A restarted job thus finds its own snapshot, while other rows for the same moment get a numbered id.
         """
-        snapshot_id, current = snapshot_id_at(now), None
+        snapshot_id, current, taken, last_id = snapshot_id_at(now), None, [], None
         if self.manifests.exists():
-            own = self.manifests.read().where(self._is(F.col("snapshot_id")))
-            n_namesakes = F.count_if(F.col("snapshot_id").startswith(snapshot_id))
-            current, n_taken = own.agg(F.max_by(F.struct("*"), "manifest_id"), n_namesakes).first()
+            stored_id = F.col("snapshot_id")
+            is_own = self._is(stored_id)
+            summary = self.manifests.read().agg(
+                F.max_by(F.struct("*"), F.when(is_own, F.col("manifest_id"))),
+                F.collect_list(F.when(is_own & stored_id.startswith(snapshot_id), stored_id)),
+                F.max("manifest_id"),
+            )
+            current, taken, last_id = summary.first()
         if current and current.catalog_commit_id == commit_id and current.snapshot_id.startswith(snapshot_id):
             return current
-        suffix = f"-{n_taken + 1}" if current and n_taken else ""
-        return self.publish(rows, now, snapshot_id + suffix, commit_id, with_exports)
+        snapshot_id += f"-{len(taken) + 1}" if current and taken else ""
+        if snapshot_id in taken:
+            raise SnapshotExistsError(f"{self.name} already has {snapshot_id}")
+        return self.publish(rows, now, snapshot_id, commit_id, with_exports, last_id)
 
     def manifest(self, snapshot_id: str) -> Row | None:
         """The manifest of a snapshot, superseded or not."""

@@ -11,8 +11,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from assayhouse.jobs.cutover import cut_over_to_gold
 from assayhouse.session import literal_rows
-from assayhouse.sources.snapshots import split_by_table
-from tests.support import NOW, lines_of, pin, record, stopped_at_commit, values, warehouse_of
+from assayhouse.sources.snapshots import GoldTable, SnapshotExistsError, snapshot_id_at, split_by_table
+from tests.support import NOW, lines_of, pin, record, stopped_at_commit, table, values, warehouse_of
 
 AUDIT = {"task_type": "security_eval"}
 
@@ -117,3 +117,23 @@ def test_odd_legacy_lines_mean_for_each_task_what_they_would_alone(spark, tmp_pa
     assert values(result.where("task_type <> 'finetune'"), "run_id", "pii_score", "integrity_score") == [
         (9, 1, 1), (10, 1, 1), (11, 0.5, 0.5), (12, 1, 0), (13, 0.5, 1), (14, 1, 1), (15, 0.5, 0), (16, 1, 1)
     ]
+
+
+def test_a_publication_reads_the_manifests_once_and_never_reuses_an_id(spark, tmp_path):
+    name, rows = snapshot_id_at(NOW), table(spark, "bronze_qa", {})
+    branch = {"catalog_name": "nessie", "ref_name": "main"}
+    stored = [
+        *[branch | {"manifest_id": 1, "snapshot_id": name}] * 2,
+        branch | {"snapshot_id": f"{name}-5"},
+        branch | {"snapshot_id": None},
+        {"manifest_id": 40, "snapshot_id": name},
+    ]
+    manifests = warehouse_of(spark, tmp_path, snapshot_manifests=stored).table("snapshot_manifests")
+    gold = GoldTable(f"{tmp_path}/gold", manifests, "gold.qa")
+    with patch.object(manifests, "read", wraps=manifests.read) as read:
+        manifest = gold.publish_once(rows, NOW, "first")
+    assert (manifest.manifest_id, manifest.snapshot_id) == (41, f"{name}-4")
+    assert gold.publish_once(rows, NOW, "first").gold_path == manifest.gold_path
+    with pytest.raises(SnapshotExistsError):
+        gold.publish_once(rows, NOW, "second")
+    assert read.call_count == 1
