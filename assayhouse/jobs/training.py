@@ -81,8 +81,8 @@ def load_training_sets(
 ) -> tuple[DataFrame, DataFrame]:
     """Resolved runs with their final ``error``, and the prompts of the files without an error.
 
-    A file is read once, however many runs train on it. One bad example makes its whole file unusable. A caller
-    that has stored the runs, and their lines as ``with_texts`` parses them, passes these as ``lines``.
+    A file is read once, however many runs train on it. One bad example makes its whole file unusable.
+    A caller that has stored the runs, and their lines as ``with_texts`` parses them, passes these as ``lines``.
     """
     if lines is None:
         runs = materialize(runs)
